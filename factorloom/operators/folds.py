@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from factorloom.columns import PANEL_KEY
 from factorloom.functions.series import counting
 from factorloom.operators.cleaning import finite_or_null
-from factorloom.operators.ordering import number_rows
+from factorloom.operators.ordering import number_all_rows
 from factorloom.settings import Boosting, Training
 
 
@@ -35,7 +35,7 @@ def walk_forward_folds(examples: DataFrame, n_folds: int = Training.n_folds) ->
     The last `n_folds` equal blocks are tested, each by a model trained on all rows before it. The
     first block takes the remainder. Blocks are cut by row, so a date can fall into two of them.
     """
-    numbered = number_rows(examples, [], ["trade_date", "ticker"], "_place", "_size")
+    numbered = number_all_rows(examples, ["trade_date", "ticker"], "_place", "_size")
     block = F.expr(f"_size div {n_folds + 1}")
     blocks_from_end = F.call_function("div", F.col("_size") - F.col("_place"), F.nullifzero(block))
     test_fold = F.when(blocks_from_end < n_folds, n_folds - blocks_from_end).cast("int")
@@ -110,11 +110,14 @@ def validation_split(examples: DataFrame, settings: Boosting = Boosting()) -> Da
     Each class is ordered by a seeded hash of the keys, so the choice does not depend on the order
     or partitioning of the input, and a retried task repeats it.
     """
-    shuffled = [F.xxhash64(F.lit(settings.seed), *PANEL_KEY), *PANEL_KEY]
-    numbered = number_rows(examples, ["target"], shuffled, "_place", "_class_size")
-    has_enough = numbered.agg(F.count("*")).scalar() > settings.min_rows_for_holdout
-    drawn = F.col("_place") <= F.round(F.col("_class_size") * settings.holdout_fraction)
-    return numbered.select(*examples.columns, (has_enough & drawn).alias("is_validation"))
+    shuffled = ["target", F.xxhash64(F.lit(settings.seed), *PANEL_KEY), *PANEL_KEY]
+    numbered = number_all_rows(examples, shuffled, "_place", "_size")
+    n_held_out = F.round(F.count("*") * settings.holdout_fraction)
+    classes = numbered.groupBy("target").agg((F.min("_place") + n_held_out).alias("_first_kept"))
+    drawn = (F.col("_size") > settings.min_rows_for_holdout) & (F.col("_place") < F.col("_first_kept"))
+    # One row per class.
+    marked = numbered.join(F.broadcast(classes), "target")
+    return marked.select(*examples.columns, drawn.alias("is_validation"))
 
 
 def _block_classes(folded: DataFrame) -> DataFrame:

@@ -6,11 +6,12 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from factorloom.columns import PANEL_KEY
+from factorloom.columns import PANEL_KEY, SCORE_KEY
 from factorloom.functions.dates import is_friday, week_of
 from factorloom.functions.numbers import is_price
 from factorloom.functions.series import at_week, collect_series
 from factorloom.operators.cleaning import single_values
+from factorloom.operators.joins import lookup_join
 from factorloom.operators.rolling import series_window
 from factorloom.sources.scratch import materialize
 
@@ -20,6 +21,11 @@ def weekly_sample(rows: DataFrame) -> DataFrame:
     return rows.where(is_friday("trade_date"))
 
 
+def weekly_scores(scores: DataFrame) -> DataFrame:
+    """One score per run, Friday and ticker. Two different scores for one key fail the job."""
+    return single_values(weekly_sample(scores), SCORE_KEY, "prediction_proba")
+
+
 @dataclass(frozen=True)
 class WeeklyMarket:
     """The Fridays of a panel, priced or not, and its tradable close per ticker and Friday."""
@@ -60,12 +66,28 @@ def trading_calendar(scores: DataFrame, market: WeeklyMarket) -> DataFrame:
 
 def price_matrix(panel: DataFrame, market: WeeklyMarket) -> DataFrame:
     """Every ticker of the panel with `closes`, one entry per Friday of the market, gaps as null."""
-    closes = F.transform("fridays", lambda friday: at_week(F.col("prices"), week_of(friday)))
     return (
         panel.select("ticker")
         .distinct()
         .join(market.series(), "ticker", "left")
         .withColumn("fridays", market.friday_list())
-        .withColumn("closes", closes)
+        .withColumn("closes", _on_fridays("prices"))
         .select("ticker", F.size(F.array_compact("closes")).alias("n_prices"), "closes")
     )
+
+
+def score_matrix(scores: DataFrame, market: WeeklyMarket) -> DataFrame:
+    """Each run's tickers with `scores`, one entry per trading date of the run, gaps as null."""
+    fridays = F.sort_array(F.collect_list("trade_date")).alias("fridays")
+    calendars = trading_calendar(scores, market).groupBy("run_id").agg(fridays)
+    packed = collect_series("trade_date", "prediction_proba").alias("series")
+    series = weekly_scores(scores).groupBy("run_id", "ticker").agg(packed)
+    return (
+        lookup_join(series, calendars, ["run_id"])
+        .withColumn("scores", _on_fridays("series"))
+        .select("run_id", "ticker", F.size(F.array_compact("scores")).alias("n_scores"), "scores")
+    )
+
+
+def _on_fridays(series: str) -> Column:
+    return F.transform("fridays", lambda friday: at_week(F.col(series), week_of(friday)))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from factorloom.columns import SCORE_KEY
 from factorloom.functions.numbers import finite, share
 from factorloom.operators.joins import lookup_join
-from factorloom.operators.ordering import number_rows, running_totals
+from factorloom.operators.ordering import number_all_rows, running_totals
 
 # A score above this predicts the positive class.
 DECISION_CUTOFF = 0.5
@@ -98,7 +98,7 @@ def leaderboard(scores: DataFrame, runs: DataFrame) -> DataFrame:
     means = mean_auc(roc_auc(scores, ["run_id", "fold"]), ["run_id"])
     named = runs.select("run_id", "run_name").join(means, "run_id", "right")
     best_first = [F.round("mean_auc", RANKING_DECIMALS).desc(), "run_id"]
-    return number_rows(named, [], best_first, "run_rank")
+    return number_all_rows(named, best_first, "run_rank")
 
 
 def precision_recall_curve(scores: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -55,27 +55,28 @@ def running_totals(
 
 
 def number_rows(
-    rows: DataFrame,
-    by: Sequence[str],
-    order: Sequence[ColumnOrName],
-    name: str,
-    size_name: str | None = None,
+    rows: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName], name: str
 ) -> DataFrame:
-    """Number each group's rows from 1 as `name`, and add the group's size as `size_name`.
+    """Number each group's rows from 1 as `name`. `order` must tell the rows of a group apart."""
+    counted = running_totals(rows.withColumn("_one", F.lit(1)), by, order, ["_one"])
+    return counted.select(*rows.columns, (F.col("_one_before") + 1).alias(name))
 
-    `order` must tell the rows of a group apart.
-    """
-    in_order = _cut(rows, by, order).sortWithinPartitions(*by, *order)
+
+def number_all_rows(
+    rows: DataFrame, order: Sequence[ColumnOrName], name: str, size_name: str | None = None
+) -> DataFrame:
+    """Number a whole table from 1 as `name`, in one shuffle, and add its size as `size_name`."""
+    in_order = _cut(rows, [], order).sortWithinPartitions(*order)
     sliced = materialize(in_order.withColumn("_serial", F.monotonically_increasing_id()))
-    piece = [*by, _SLICE]
-    pieces = sliced.groupBy(*piece).agg(F.count("*").alias("_n"), F.min("_serial").alias("_first"))
-    across = Window.partitionBy(*by).orderBy(_SLICE)
-    earlier = F.coalesce(F.sum("_n").over(across.rowsBetween(*_EARLIER)), F.lit(0))
-    offsets = [(earlier + 1 - F.col("_first")).alias("_shift")]
+    sizes = sliced.groupBy(_SLICE).agg(F.count("*").alias("n"), F.min("_serial").alias("first"))
+    across = Window.orderBy(_SLICE)
+    earlier = F.coalesce(F.sum("n").over(across.rowsBetween(*_EARLIER)), F.lit(0))
+    offsets = [(earlier + 1 - F.col("first")).alias("_shift")]
     if size_name:
-        offsets.append(F.sum("_n").over(across.rowsBetween(*_ALL)).alias(size_name))
+        offsets.append(F.sum("n").over(across.rowsBetween(*_ALL)).alias(size_name))
     return (
-        lookup_join(sliced, pieces.select(*piece, *offsets), piece, "left")
+        # One row per slice.
+        sliced.join(F.broadcast(sizes.select(_SLICE, *offsets)), _SLICE)
         .withColumn(name, F.col("_serial") + F.col("_shift"))
         .drop(_SLICE, "_serial", "_shift")
     )

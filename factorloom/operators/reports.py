@@ -15,6 +15,9 @@ from factorloom.operators.joins import asof_join, lookup_join
 from factorloom.operators.rolling import series_window, so_far
 from factorloom.settings import Period
 
+# Days after the end of a quarter by which most companies have reported.
+PUBLICATION_LAG_DAYS = 45
+
 
 def has_valid_quarter(period: Period = Period()) -> Column:
     """Whether a record names a real quarter of a fiscal year under study; never null."""
@@ -68,6 +71,19 @@ def with_dated_report(bars: DataFrame, reports: DataFrame) -> DataFrame:
     return asof_join(bars, dated, ["ticker"], "trade_date", "report_date")
 
 
+def with_published_report(
+    bars: DataFrame, reports: DataFrame, lag_days: int = PUBLICATION_LAG_DAYS
+) -> DataFrame:
+    """Give each current bar the latest report whose quarter ended at least `lag_days` earlier.
+
+    This avoids look-ahead in a backfilled history, whose fetch times say nothing.
+    """
+    quarter_end = F.last_day(F.add_months("report_date", 2))
+    published_on = F.date_add(quarter_end, lag_days).alias("published_on")
+    dated = reports.select("ticker", "report_date", published_on, *ratio_columns(reports))
+    return asof_join(bars, dated, ["ticker"], "trade_date", "published_on")
+
+
 def with_known_report(bars: DataFrame, reports: DataFrame) -> DataFrame:
     """Give each current bar the newest quarter among the reports fetched before its day."""
     arrivals = Window.partitionBy("ticker").orderBy("known_from", F.desc("report_date"))

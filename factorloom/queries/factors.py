@@ -5,7 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from factorloom.columns import FEATURES, HISTORY_FEATURES, PANEL_KEY, PRICE_FEATURES, RATIOS
 from factorloom.operators import factors, performance
 from factorloom.operators.bars import current_bars
-from factorloom.operators.reports import kept_reports, with_dated_report, with_known_report
+from factorloom.operators.reports import (
+    kept_reports,
+    with_dated_report,
+    with_known_report,
+    with_published_report,
+)
 from factorloom.plans import factor_table
 from factorloom.plans.factor_table import Feeds
 from factorloom.settings import LabelRule
@@ -47,6 +52,12 @@ def bars_with_known_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     return joined.select(*PANEL_KEY, "report_date", "known_from", *RATIOS)
 
 
+def bars_with_published_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every bar with the latest report whose quarter ended at least 45 days earlier."""
+    joined = with_published_report(_bars(spark, data_dir), _reports(spark, data_dir))
+    return joined.select(*PANEL_KEY, "report_date", "published_on", *RATIOS)
+
+
 def factor_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twelve features of the tradable universe, before any screen or label."""
     bars = with_dated_report(Feeds.in_folder(data_dir).bars(spark), _reports(spark, data_dir))

@@ -134,6 +134,13 @@ BARS_WITH_RATIOS = f"select * exclude (volume) from ({with_dated_report(BARS)})"
 
 BARS_WITH_KNOWN_RATIOS = f"select * exclude (close_price, volume) from ({with_known_report(BARS)})"
 
+BARS_WITH_PUBLISHED_RATIOS = f"""
+    select b.ticker, trade_date, report_date, published_on, {RATIO_LIST}
+    from ({BARS}) b asof left join (
+        select *, (report_date + interval 3 month)::date + 44 as published_on from ({KEPT_REPORTS})
+    ) r on b.ticker = r.ticker and trade_date >= published_on
+"""
+
 FACTOR_FEATURES = f"""
     select ticker, trade_date, close_price, avg_turnover, {FEATURE_LIST} from ({_FEATURED})
 """

@@ -6,6 +6,7 @@ from factorloom.operators import exits, market, regime, signals
 from factorloom.operators.backtest import Backtest
 from factorloom.operators.bars import current_bars, index_closes
 from factorloom.operators.market import WeeklyMarket
+from factorloom.operators.performance import trade_stats
 from factorloom.plans.backtest import (
     read_benchmark,
     run_backtest,
@@ -13,7 +14,7 @@ from factorloom.plans.backtest import (
     write_price_matrix,
 )
 from factorloom.plans.model_folder import ModelFolder
-from factorloom.sources.scratch import scratch_folder
+from factorloom.sources.scratch import materialize, scratch_folder
 from factorloom.sources.tables import HOLDINGS, INDEX_BARS, MODEL_RUNS, MODEL_SCORES, PRICES
 
 
@@ -28,6 +29,12 @@ def weekly_price_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_price_matrix(spark, PRICES.path(data_dir), scratch_folder(spark, "price-matrix"))
 
 
+def weekly_score_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each run's Friday scores as a dense matrix over its trading dates, one row per ticker."""
+    weekly = WeeklyMarket.of(PRICES.load(spark, data_dir))
+    return market.score_matrix(MODEL_SCORES.load(spark, data_dir), weekly)
+
+
 def market_regime(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each index day, bullish or bearish against its 200-day average."""
     return regime.market_regime(current_bars(INDEX_BARS.load(spark, data_dir)))
@@ -95,6 +102,20 @@ def backtest_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_positions(positions, scratch_folder(spark, "backtest"))
 
 
+def backtest_equity_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each run's weekly equity under both limits, with its drawdown and the rebased index."""
+    backtest = _backtest(spark, data_dir)
+    positions = materialize(backtest.positions(_thresholds(spark, data_dir)))
+    shown = ("open_positions", "equity", "drawdown", "benchmark_value")
+    return backtest.charted_curve(positions).select("run_id", "trade_date", *shown)
+
+
+def exit_reason_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each exit rule contributed to each run: trade statistics per reason for the sale."""
+    trades = exits.trade_log(_backtest(spark, data_dir).positions(_thresholds(spark, data_dir)))
+    return trade_stats(trades, ["run_id", "reason"]).drop("n_entries")
+
+
 def export_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scores as the backtest receives them: written to headed CSV and read back."""
     return _staged_predictions(spark, data_dir).read_predictions()

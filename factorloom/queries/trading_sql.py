@@ -32,6 +32,15 @@ WEEKLY_PRICE_MATRIX = f"""
     group by ticker
 """
 
+WEEKLY_SCORE_MATRIX = f"""
+    select run_id, ticker, count(prediction_proba)::int as n_scores,
+        list(prediction_proba order by trade_date) as scores
+    from (select distinct run_id, ticker from model_scores where isodow(trade_date) = 5)
+    join ({TRADING_CALENDAR}) using (run_id)
+    left join ({SCORES}) using (run_id, ticker, trade_date)
+    group by run_id, ticker
+"""
+
 MARKET_REGIME = f"""
     select ticker, trade_date, close_price,
         if(count(close_price) {last_rows(200)} >= 100, avg(close_price) {last_rows(200)}, null)
@@ -140,11 +149,12 @@ def _limited(signals: str, book: str) -> str:
     """
 
 
-def _report(positions: str, calendar: str, book: str) -> str:
+def _curve(positions: str, calendar: str, book: str) -> str:
+    """Common table expressions that end in curve, each book's equity on each of its dates."""
     in_order = f"over (partition by {book} order by trade_date)"
     return f"""
-        with positions as materialized (select *, pnl_percent as pnl from ({positions})),
-        curve as (
+        positions as materialized (select *, pnl_percent as pnl from ({positions})),
+        valued as (
             select {book}, trade_date,
                 count(*) filter (entry_date <= trade_date)
                     - count(*) filter (exit_date <= trade_date) as n_open,
@@ -157,17 +167,23 @@ def _report(positions: str, calendar: str, book: str) -> str:
             left join ({FRIDAY_PRICES}) using (ticker, trade_date)
             group by all
         ),
+        curve as (
+            select *, {change("equity", f"lag(equity) {in_order}")} as period_return,
+                {change("equity", f"max(equity) {in_order}")} as drawdown
+            from valued
+        )
+    """
+
+
+def _report(positions: str, calendar: str, book: str) -> str:
+    return f"""
+        with {_curve(positions, calendar, book)},
         risks as (
             select {book}, max(n_open) as max_open, min(trade_date) as start_date,
                 max(trade_date) as end_date, last(equity order by trade_date) as final_value,
                 final_value / 1e9 - 1 as total_return, min(drawdown) as max_drawdown,
                 {SHARPE} as sharpe
-            from (
-                select *, {change("equity", f"lag(equity) {in_order}")} as period_return,
-                    {change("equity", f"max(equity) {in_order}")} as drawdown
-                from curve
-            )
-            group by {book}
+            from curve group by {book}
         ),
         trades as (
             select {book}, count(entry_date) as n_entries, {TRADE_MEASURES}
@@ -198,6 +214,20 @@ BACKTEST_POSITIONS = f"""
     from ({_limited(SIGNALS, "run_id")})
 """
 
+BACKTEST_EQUITY_CURVE = f"""
+    with {_curve(_limited(SIGNALS, "run_id"), TRADING_CALENDAR, "run_id")}
+    select run_id, trade_date, n_open as open_positions, equity, drawdown,
+        close_price * 1e9 / nullif(arg_min(close_price, trade_date) over (partition by run_id), 0)
+            as benchmark_value
+    from curve left join ({BENCHMARK_BARS}) using (trade_date)
+"""
+
+EXIT_REASON_SUMMARY = f"""
+    select run_id, reason, {TRADE_MEASURES}
+    from (select *, pnl_percent as pnl from ({BACKTEST_POSITIONS}))
+    where reason is not null group by run_id, reason
+"""
+
 BACKTEST_REPORT = f"""
     select * exclude (n_entries, max_open)
     from ({_report(_limited(SIGNALS, "run_id"), TRADING_CALENDAR, "run_id")})

@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from datetime import date
+from typing import Self
 
 # Symbols that are not tradable stocks: the benchmark index, funds (FU) and one excluded issuer.
 BENCHMARK = "VNINDEX"
@@ -24,6 +25,11 @@ class Period:
         if self.start > self.end or self.first_fiscal_year > self.last_fiscal_year:
             raise ValueError(f"The period ends before it starts: {self}")
 
+    @classmethod
+    def covering(cls, start: date, end: date) -> Self:
+        """These trading days, with the reports of their years and of the year before."""
+        return cls(start, end, start.year - 1, end.year)
+
 
 @dataclass(frozen=True)
 class Liquidity:

@@ -45,11 +45,11 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def write_json(spark: SparkSession, path: str, document: dict[str, Any]) -> None:
-    """Write a small JSON document, such as a manifest."""
+    """Write a small JSON document, such as a manifest, on one line so that Spark can scan it."""
     file_system, location = _locate(spark, path)
     stream = file_system.create(location, True)
     try:
-        stream.write(json.dumps(document, indent=2).encode())
+        stream.write(json.dumps(document).encode())
     finally:
         stream.close()
 
