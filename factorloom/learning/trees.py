@@ -1,0 +1,107 @@
+"""Fitted regression trees as plain data, and their vectorized evaluation.
+
+MLlib predicts by walking every tree for every row, and permutation importance scores each test row
+over a hundred times. Here all trees are evaluated at once with the bit vectors of QuickScorer
+(Lucchese et al., 2015): a split that a row does not pass rules out the leaves on its left, and the
+row ends in the first leaf that remains.
+"""
+
+import re
+from collections.abc import Callable, Iterator, Sequence
+from itertools import groupby
+from operator import itemgetter
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.regression import RandomForestRegressionModel
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+_NODE = re.compile(r"(If|Else) \(feature (\d+) (?:<=|>) (\S+)\)|Predict: (\S+)")
+
+# Rows are evaluated in blocks of this many, which keeps the working arrays in the CPU's cache.
+_ROWS_PER_BLOCK = 128
+
+
+class Tree(NamedTuple):
+    """The values of the leaves from left to right, and the splits between them.
+
+    A split is (feature, threshold, first, end): rows above the threshold cannot end in the leaves
+    from `first` up to, not including, `end`.
+    """
+
+    leaves: Sequence[float]
+    splits: Sequence[tuple[int, float, int, int]]
+
+
+def trees_of(forest: RandomForestRegressionModel, weight: float) -> list[Tree]:
+    """The forest's trees, read from its exact description, with their values times the weight."""
+    trees = []
+    for description in re.split(r"Tree \d+", forest.toDebugString)[1:]:
+        leaves, splits, firsts = [], [], []
+        for branch, feature, threshold, value in _NODE.findall(description):
+            if branch == "If":
+                firsts.append(len(leaves))
+            elif branch == "Else":
+                splits.append((int(feature), float(threshold), firsts.pop(), len(leaves)))
+            else:
+                leaves.append(weight * float(value))
+        trees.append(Tree(leaves, splits))
+    return trees
+
+
+def tree_sum(trees: Sequence[Tree], features: Column) -> Column:
+    """The sum of the trees' values for an array of features without nulls."""
+
+    @F.arrow_udf("double")
+    def total(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        evaluate = _evaluator(trees)
+        for batch in batches:
+            yield pa.array(np.concatenate([values.sum(axis=1) for values in evaluate(batch)]))
+
+    return total(features)
+
+
+def running_tree_sums(trees: Sequence[Tree], features: Column) -> Column:
+    """Like `tree_sum`, as an array of the sums up to each tree."""
+
+    @F.arrow_udf("array<double>")
+    def totals(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        evaluate = _evaluator(trees)
+        for batch in batches:
+            sums = np.concatenate([values.cumsum(axis=1) for values in evaluate(batch)]).ravel()
+            yield pa.ListArray.from_arrays(np.arange(0, len(sums) + 1, len(trees)), sums)
+
+    return totals(features)
+
+
+def _evaluator(trees: Sequence[Tree]) -> Callable[[pa.ListArray], Iterator[np.ndarray]]:
+    """A function from feature arrays to blocks of values, with one row each and a column per tree."""
+    n_leaves = max(len(tree.leaves) for tree in trees)
+    every_leaf = np.full(len(trees), 2**n_leaves - 1, np.min_scalar_type(2**n_leaves - 1))
+    values = np.concatenate([np.pad(tree.leaves, (0, n_leaves - len(tree.leaves))) for tree in trees])
+    tree_starts = n_leaves * np.arange(len(trees))
+
+    splits = sorted((*split, place) for place, tree in enumerate(trees) for split in tree.splits)
+    lookups = []
+    for feature, own in groupby(splits, key=itemgetter(0)):
+        _, thresholds, firsts, ends, places = zip(*own)
+        # Row k holds, per tree, the leaves that remain above the feature's k lowest thresholds.
+        remaining = np.tile(every_leaf, (len(thresholds) + 1, 1))
+        ruled_out = np.array([2**end - 2**first for first, end in zip(firsts, ends)], every_leaf.dtype)
+        remaining[np.arange(1, len(remaining)), places] ^= ruled_out
+        lookups.append((feature, np.array(thresholds), np.bitwise_and.accumulate(remaining)))
+
+    def evaluate(batch: pa.ListArray) -> Iterator[np.ndarray]:
+        rows = batch.flatten().to_numpy().reshape(len(batch), -1)
+        passed = [(np.searchsorted(cuts, rows[:, n]), remaining) for n, cuts, remaining in lookups]
+        for start in range(0, len(rows), _ROWS_PER_BLOCK):
+            block = slice(start, start + _ROWS_PER_BLOCK)
+            possible = np.tile(every_leaf, (len(rows[block]), 1))
+            for counts, remaining in passed:
+                possible &= remaining.take(counts[block], axis=0)
+            first_possible = np.bitwise_count(~possible & (possible - 1))
+            yield values.take(tree_starts + first_possible)
+
+    return evaluate
