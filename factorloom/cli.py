@@ -71,7 +71,8 @@ def _importance(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _research(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run the four stages of a study, or some of them, reusing those that are finished."""
-    study = Research(spark, _feeds(options), options.index, options.output, LabelRule(options.label))
+    label = LabelRule(options.label)
+    study = Research(spark, _feeds(options), options.index, options.output, label)
     study.run(options.stages, options.force)
     progress = [(stage, study.is_finished(stage)) for stage in STAGES]
     if all(is_finished for _, is_finished in progress):

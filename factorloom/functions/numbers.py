@@ -4,9 +4,10 @@ Spark counts NaN as a value, sorts it above infinity and spreads it through sums
 infinities are turned into null on the way in and wherever a calculation can produce them.
 """
 
+import json
 import math
 import operator
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column
@@ -25,6 +26,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def constant_array(values: Sequence[float | None], element_type: str = "double") -> Column:
+    """A long array of numbers, sent to the JVM as one string rather than element by element."""
+    return F.from_json(F.lit(json.dumps(values)), f"array<{element_type}>")
+
+
 def finite(value: ColumnOrName) -> Column:
     """The value, or null if it is NaN or infinite."""
     if isinstance(value, str):

@@ -77,10 +77,10 @@ def running_tree_sums(trees: Sequence[Tree], features: Column) -> Column:
 
 
 def _evaluator(trees: Sequence[Tree]) -> Callable[[pa.ListArray], Iterator[np.ndarray]]:
-    """A function from feature arrays to blocks of values, with one row each and a column per tree."""
+    """A function from feature arrays to blocks of values: a row per array, a column per tree."""
     n_leaves = max(len(tree.leaves) for tree in trees)
     every_leaf = np.full(len(trees), 2**n_leaves - 1, np.min_scalar_type(2**n_leaves - 1))
-    values = np.concatenate([np.pad(tree.leaves, (0, n_leaves - len(tree.leaves))) for tree in trees])
+    values = np.ravel([np.pad(tree.leaves, (0, n_leaves - len(tree.leaves))) for tree in trees])
     tree_starts = n_leaves * np.arange(len(trees))
 
     splits = sorted((*split, place) for place, tree in enumerate(trees) for split in tree.splits)
@@ -89,7 +89,8 @@ def _evaluator(trees: Sequence[Tree]) -> Callable[[pa.ListArray], Iterator[np.nd
         _, thresholds, firsts, ends, places = zip(*own)
         # Row k holds, per tree, the leaves that remain above the feature's k lowest thresholds.
         remaining = np.tile(every_leaf, (len(thresholds) + 1, 1))
-        ruled_out = np.array([2**end - 2**first for first, end in zip(firsts, ends)], every_leaf.dtype)
+        left_leaves = [2**end - 2**first for first, end in zip(firsts, ends)]
+        ruled_out = np.array(left_leaves, every_leaf.dtype)
         remaining[np.arange(1, len(remaining)), places] ^= ruled_out
         lookups.append((feature, np.array(thresholds), np.bitwise_and.accumulate(remaining)))
 

@@ -119,7 +119,7 @@ def _with_balances(daily: DataFrame, by: Sequence[str], on: str, account: Accoun
 
 
 def _weekly_values(positions: DataFrame, market: WeeklyMarket, by: Sequence[str]) -> DataFrame:
-    """The value of each position on each Friday that it is held, to be summed before any shuffle."""
+    """The value of each position on each Friday that it is held, to be summed before a shuffle."""
     first_week = F.greatest(week_of(F.date_add("entry_date", 6)), week_of(F.col("span.first")))
     last_week = F.least(week_of(F.date_sub("exit_date", 1)), week_of(F.col("span.last")))
     span = F.struct(F.min("trade_date").alias("first"), F.max("trade_date").alias("last"))

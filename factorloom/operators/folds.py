@@ -114,7 +114,8 @@ def validation_split(examples: DataFrame, settings: Boosting = Boosting()) -> Da
     numbered = number_all_rows(examples, shuffled, "_place", "_size")
     n_held_out = F.round(F.count("*") * settings.holdout_fraction)
     classes = numbered.groupBy("target").agg((F.min("_place") + n_held_out).alias("_first_kept"))
-    drawn = (F.col("_size") > settings.min_rows_for_holdout) & (F.col("_place") < F.col("_first_kept"))
+    has_enough = F.col("_size") > settings.min_rows_for_holdout
+    drawn = has_enough & (F.col("_place") < F.col("_first_kept"))
     # One row per class.
     marked = numbered.join(F.broadcast(classes), "target")
     return marked.select(*examples.columns, drawn.alias("is_validation"))

@@ -13,6 +13,7 @@ from factorloom.columns import SCORE_KEY
 from factorloom.functions.numbers import finite, share
 from factorloom.operators.joins import lookup_join
 from factorloom.operators.ordering import number_all_rows, running_totals
+from factorloom.sources.scratch import materialize
 
 # A score above this predicts the positive class.
 DECISION_CUTOFF = 0.5
@@ -118,8 +119,8 @@ def best_threshold(scores: DataFrame, by: Sequence[str]) -> DataFrame:
 def walk_forward_threshold(scores: DataFrame) -> DataFrame:
     """Tune each fold's threshold on the run's earlier folds, and measure it on the fold itself."""
     fold = ["run_id", "fold"]
-    counts = score_counts(scores, fold)
-    folds = scores.select("run_id", F.col("fold").alias("later_fold")).distinct()
+    counts = materialize(score_counts(scores, fold))
+    folds = counts.select("run_id", F.col("fold").alias("later_fold")).distinct()
     history = (
         lookup_join(counts, folds, ["run_id"])
         .where(F.col("fold") < F.col("later_fold"))
@@ -129,15 +130,16 @@ def walk_forward_threshold(scores: DataFrame) -> DataFrame:
     # F1 can only be above 0 if the earlier folds hold a positive.
     tuned = _best_point(history, fold).where(F.col("f1") > 0).select(*fold, "threshold")
 
-    is_signal, actual = F.col("prediction_proba") > F.col("threshold"), F.col("target") == 1
-    n_signals, n_hits = F.count_if(is_signal), F.count_if(is_signal & actual)
+    is_signal = (F.col("score") > F.col("threshold")).cast("int")
+    n_hits = F.sum(is_signal * F.col("positives"))
+    n_signals = n_hits + F.sum(is_signal * F.col("negatives"))
     return (
-        lookup_join(scores, tuned, fold)
+        lookup_join(counts.withColumnRenamed("threshold", "score"), tuned, fold)
         .groupBy(*fold, "threshold")
         .agg(
             n_signals.alias("n_signals"),
             share(n_hits, n_signals).alias("precision"),
-            share(n_hits, F.count_if(actual)).alias("recall"),
+            share(n_hits, F.sum("positives")).alias("recall"),
         )
     )
 

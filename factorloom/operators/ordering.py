@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from factorloom.functions.numbers import ColumnOrName
+from factorloom.functions.numbers import ColumnOrName, constant_array
 from factorloom.operators.joins import lookup_join
 from factorloom.sources.scratch import materialize
 
@@ -68,18 +68,17 @@ def number_all_rows(
     """Number a whole table from 1 as `name`, in one shuffle, and add its size as `size_name`."""
     in_order = _cut(rows, [], order).sortWithinPartitions(*order)
     sliced = materialize(in_order.withColumn("_serial", F.monotonically_increasing_id()))
-    sizes = sliced.groupBy(_SLICE).agg(F.count("*").alias("n"), F.min("_serial").alias("first"))
-    across = Window.orderBy(_SLICE)
-    earlier = F.coalesce(F.sum("n").over(across.rowsBetween(*_EARLIER)), F.lit(0))
-    offsets = [(earlier + 1 - F.col("first")).alias("_shift")]
+    # One row per slice.
+    sizes = sliced.groupBy(_SLICE).agg(F.count("*"), F.min("_serial")).collect()
+    shifts, n_rows = {}, 0
+    for number, size, first_serial in sorted(sizes):
+        shifts[number] = n_rows + 1 - first_serial
+        n_rows += size
+    by_slice = [shifts.get(number) for number in range(max(shifts, default=0) + 1)]
+    added = {name: F.col("_serial") + F.get(constant_array(by_slice, "bigint"), F.col(_SLICE))}
     if size_name:
-        offsets.append(F.sum("n").over(across.rowsBetween(*_ALL)).alias(size_name))
-    return (
-        # One row per slice.
-        sliced.join(F.broadcast(sizes.select(_SLICE, *offsets)), _SLICE)
-        .withColumn(name, F.col("_serial") + F.col("_shift"))
-        .drop(_SLICE, "_serial", "_shift")
-    )
+        added[size_name] = F.lit(n_rows).cast("bigint")
+    return sliced.withColumns(added).drop(_SLICE, "_serial")
 
 
 def top_rows(

@@ -54,14 +54,18 @@ def approx_quantile_profile(
     table: DataFrame, columns: Sequence[str], rank_error: float = 0.0005
 ) -> DataFrame:
     """Percentiles of the finite values from one pass of mergeable sketches."""
-    levels = [percent / 100 for percent in PERCENTILES.values()]
-    cells = _cells(table, columns, []).withColumn("value", finite("value"))
-    sketched = cells.groupBy("feature").agg(
-        F.count("value").alias("n_values"),
-        F.min("value").alias("min"),
-        F.max("value").alias("max"),
-        F.percentile_approx("value", levels, math.ceil(1 / rank_error)).alias("sketch"),
-    )
+    levels = F.lit([percent / 100 for percent in PERCENTILES.values()])
+    profiles = [
+        F.struct(
+            F.lit(name).alias("feature"),
+            F.count(finite(name)).alias("n_values"),
+            F.min(finite(name)).alias("min"),
+            F.max(finite(name)).alias("max"),
+            F.percentile_approx(finite(name), levels, math.ceil(1 / rank_error)).alias("sketch"),
+        )
+        for name in columns
+    ]
+    sketched = table.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
     percentiles = {name: F.get("sketch", place) for place, name in enumerate(PERCENTILES)}
     return sketched.withColumns(percentiles).select("feature", "n_values", *STATISTICS)
 
@@ -119,10 +123,10 @@ def _exact_profile(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     neighbours, percentiles = [], {}
     for name, percent in PERCENTILES.items():
         # Positions are kept in hundredths, so that they stay exact integers.
-        hundredths = f"{percent} * (n_total - 1)"
+        place = f"{percent} * (n_total - 1)"
         neighbours += [
-            F.expr(f"max(if(100 * n_before <= {hundredths}, value, null)) as {name}_low"),
-            F.expr(f"min(if(100 * (n_before + n - 1) >= {hundredths}, value, null)) as {name}_high"),
+            F.expr(f"max(if(100 * n_before <= {place}, value, null)) as {name}_low"),
+            F.expr(f"min(if(100 * (n_before + n - 1) >= {place}, value, null)) as {name}_high"),
         ]
         fraction = F.expr(f"{percent} * (n_values - 1) % 100 / 100d")
         percentiles[name] = _interpolate(F.col(f"{name}_low"), F.col(f"{name}_high"), fraction)

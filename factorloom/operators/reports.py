@@ -97,7 +97,7 @@ def with_known_report(bars: DataFrame, reports: DataFrame) -> DataFrame:
 
 
 def reports_in_force(reports: DataFrame, period: Period = Period()) -> DataFrame:
-    """Repeat each kept report for every `quarter` until the next one: four rows per year at most."""
+    """Repeat each kept report for every `quarter` until the next one: four rows a year at most."""
     next_report = F.lead("report_date").over(series_window(on="report_date"))
     until = F.coalesce(F.add_months(next_report, -3), _last_quarter(period))
     quarters = F.sequence("report_date", "_until", F.expr("interval 3 months"))
@@ -109,7 +109,7 @@ def reports_in_force(reports: DataFrame, period: Period = Period()) -> DataFrame
 def with_report_in_force(
     bars: DataFrame, in_force: DataFrame, period: Period = Period()
 ) -> DataFrame:
-    """`with_dated_report` as an equi-join, for deliveries, of which a ticker may have any number."""
+    """`with_dated_report` as an equi-join, for deliveries: a ticker may have any number of them."""
     quarter = F.least(F.trunc("trade_date", "quarter"), _last_quarter(period))
     keyed = bars.withColumn("quarter", quarter)
     return lookup_join(keyed, in_force, ["ticker", "quarter"], "left").drop("quarter")

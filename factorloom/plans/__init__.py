@@ -1 +1 @@
-"""Batch jobs. Each takes paths, runs operators, writes its results and returns them as read back."""
+"""Batch jobs. Each takes paths, runs operators, writes its results and returns the main one."""

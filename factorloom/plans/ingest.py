@@ -24,7 +24,7 @@ def load_bars(
     output_dir: str,
     period: Period = Period(),
 ) -> DataFrame:
-    """Write `bars`, one per tradable ticker and day, and `quarantine`, the unreadable deliveries."""
+    """Write `bars`, one per tradable ticker and day, and `quarantine`, the unreadable rows."""
     deliveries = tables.DAILY_BARS.read(spark, bars_path)
     listings = tables.LISTINGS.read(spark, listings_path)
     write_table(unreadable_bars(deliveries), f"{output_dir}/quarantine")
@@ -51,7 +51,7 @@ def load_reports(
 
 
 def flatten_responses(spark: SparkSession, responses_path: str, output_dir: str) -> DataFrame:
-    """Write raw answers as `leaves` (one row per ratio), `ratios` (one column each) and `failed`."""
+    """Write raw answers as `leaves` (a row per ratio), `ratios` (a column each) and `failed`."""
     parsed = _parse_and_record_failures(spark, responses_path, output_dir)
     write_table(responses.ratio_table(parsed), f"{output_dir}/ratios")
     return write_table(responses.ratio_leaves(parsed), f"{output_dir}/leaves")

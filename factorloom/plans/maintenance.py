@@ -7,15 +7,13 @@ applied in any order, and a job that stopped is resumed by running it again.
 import logging
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from factorloom.columns import PANEL_KEY, PRICE_FEATURES
 from factorloom.operators.bars import current_bars, newer_bars, unreadable_bars
 from factorloom.operators.factors import with_price_factors
-from factorloom.sources import files
 from factorloom.sources.keyed_table import KeyedTable
-from factorloom.sources.scratch import materialize
 from factorloom.sources.tables import DAILY_BARS, write_table
 
 logger = logging.getLogger(__name__)
@@ -27,9 +25,10 @@ def bar_table(spark: SparkSession, store_dir: str) -> KeyedTable:
 
 
 def batch_counts(spark: SparkSession, store_dir: str) -> DataFrame:
-    """How many bars each batch inserted and updated when it was first applied."""
-    schema = "batch string, n_inserted bigint, n_updated bigint"
-    return spark.read.schema(schema).json(f"{store_dir}/batches")
+    """How many bars each batch inserted and updated."""
+    commits = bar_table(spark, store_dir).commits("batch string, n_inserted long, n_updated long")
+    totals = [F.sum(name).alias(name) for name in ("n_inserted", "n_updated")]
+    return commits.dropna().groupBy("batch").agg(*totals)
 
 
 def upsert_bars(deliveries: DataFrame, store_dir: str, batch: str) -> None:
@@ -39,17 +38,15 @@ def upsert_bars(deliveries: DataFrame, store_dir: str, batch: str) -> None:
     write_table(unreadable_bars(deliveries), f"{store_dir}/quarantine/batch={batch}")
     incoming = current_bars(deliveries)
     stored = table.read() if table.exists() else incoming.limit(0)
-    changes = materialize(newer_bars(incoming, stored))
-
-    # The counts go first: once the changes are in the table, a rerun no longer finds them.
-    record_path = f"{store_dir}/batches/{batch}.json"
-    if not files.read_json(spark, record_path):
-        is_new = F.col("is_new")
-        inserted, updated = changes.agg(F.count_if(is_new), F.count_if(~is_new)).first()
-        record = {"batch": batch, "n_inserted": inserted, "n_updated": updated}
-        files.write_json(spark, record_path, record)
-        logger.info("Batch %s inserts %d bars and updates %d", batch, inserted, updated)
-    table.upsert(changes.drop("is_new"))
+    counts = Observation()
+    changes = newer_bars(incoming, stored).observe(
+        counts,
+        F.lit(batch).alias("batch"),
+        F.count_if(F.col("is_new")).alias("n_inserted"),
+        F.count_if(~F.col("is_new")).alias("n_updated"),
+    )
+    table.upsert(changes.drop("is_new"), counts)
+    logger.info("Applied bar deliveries: %s", counts.get)
 
 
 def catch_up_bars(spark: SparkSession, bars_path: str, store_dir: str, since: date) -> DataFrame:
@@ -88,10 +85,11 @@ def update_price_factors(deliveries: DataFrame, store_dir: str) -> None:
     affected = stored.join(deliveries.select("ticker").distinct(), "ticker", "left_semi")
     before = affected.select(*PANEL_KEY, F.struct(*stored.columns).alias("old"))
     is_newer = F.coalesce(F.col("ingest_seq") > F.col("old.ingest_seq"), F.col("old").isNull())
+    close = F.when(is_newer, F.col("close_price")).otherwise(F.col("old.close_price"))
     merged = before.join(incoming, list(PANEL_KEY), "full").withColumns(
         {
             "ingest_seq": F.greatest("ingest_seq", "old.ingest_seq"),
-            "close_price": F.when(is_newer, F.col("close_price")).otherwise(F.col("old.close_price")),
+            "close_price": close,
             "is_new": F.coalesce("old.is_new", F.lit(True)),
         }
     )

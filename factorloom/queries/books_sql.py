@@ -17,8 +17,10 @@ _POSITIONS = f"""
 """
 _PATHS = f"""
     select h.*, trade_date, price,
-        greatest(entry_price, max(price) over (partition by position_id order by trade_date)) as peak
-    from ({_POSITIONS}) h join ({FRIDAY_PRICES}) p on h.ticker = p.ticker and trade_date > entry_date
+        greatest(entry_price, max(price) over (partition by position_id order by trade_date))
+            as peak
+    from ({_POSITIONS}) h join ({FRIDAY_PRICES}) p
+        on h.ticker = p.ticker and trade_date > entry_date
 """
 _FLOWS = f"""
     select position_id, run_id, entry_date as flow_date, cost as paid, 0 as received, 1 as opened
@@ -100,7 +102,8 @@ EQUITY_CURVE = f"""
 """
 
 EQUITY_DRAWDOWNS = f"""
-    select run_id, trade_date, equity, {change("equity", f"lag(equity) {_BY_RUN}")} as period_return,
+    select run_id, trade_date, equity,
+        {change("equity", f"lag(equity) {_BY_RUN}")} as period_return,
         max(equity) {_BY_RUN} as peak, {change("equity", "peak")} as drawdown
     from ({EQUITY_CURVE})
 """
@@ -113,6 +116,9 @@ BENCHMARK_COMPARISON = f"""
 
 TRADE_STATS = f"""
     select run_id, {TRADE_MEASURES}
-    from (select run_id, if({_IS_CLOSED}, exit_price / entry_price - 1, null) as pnl from ({_POSITIONS}))
+    from (
+        select run_id, if({_IS_CLOSED}, exit_price / entry_price - 1, null) as pnl
+        from ({_POSITIONS})
+    )
     group by run_id
 """

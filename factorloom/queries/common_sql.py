@@ -65,12 +65,15 @@ def ranked(rows: str, by: str = "null", value_inputs: tuple[str, ...] = ("pe", "
 def is_candidate(cutoff: str = "0.3") -> str:
     """Whether both ranks are within the cut-off."""
     return (
-        f"coalesce(round(value_rank, 12) <= {cutoff} and round(quality_rank, 12) <= {cutoff}, false)"
+        f"coalesce(round(value_rank, 12) <= {cutoff}"
+        f" and round(quality_rank, 12) <= {cutoff}, false)"
     )
 
 
 BY_TICKER = "over (partition by ticker order by trade_date)"
-NEXT_504 = "over (partition by ticker order by trade_date rows between 1 following and 504 following)"
+NEXT_504 = """
+    over (partition by ticker order by trade_date rows between 1 following and 504 following)
+"""
 BEST_AHEAD = f"case when count(close_price) {NEXT_504} >= 120 then max(close_price) {NEXT_504} end"
 IS_PRICE = "isfinite(close_price) and close_price > 0"
 

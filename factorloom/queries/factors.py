@@ -61,7 +61,8 @@ def bars_with_published_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
 def factor_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twelve features of the tradable universe, before any screen or label."""
     bars = with_dated_report(Feeds.in_folder(data_dir).bars(spark), _reports(spark, data_dir))
-    return factors.factor_features(bars).select(*PANEL_KEY, "close_price", "avg_turnover", *FEATURES)
+    featured = factors.factor_features(bars)
+    return featured.select(*PANEL_KEY, "close_price", "avg_turnover", *FEATURES)
 
 
 def build_factor_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -101,7 +101,8 @@ def _factor_table(best_close: str, absent: tuple[str, ...] = ()) -> str:
 
 
 _FEATURED = with_price_factors(
-    f"select *, {_growth_and_stability('trade_date')} from ({usable(with_dated_report(STUDY_BARS))})"
+    f"select *, {_growth_and_stability('trade_date')}"
+    f" from ({usable(with_dated_report(STUDY_BARS))})"
 )
 
 LIQUIDITY_SCREEN = f"""

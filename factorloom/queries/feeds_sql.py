@@ -43,7 +43,8 @@ _RESPONSE_LEAVES = """
         from nodes, json_each(node) as child where json_type(node) = 'OBJECT'
     ),
     leaves as (
-        select *, if(json_type(node) in ('DOUBLE', 'BIGINT', 'UBIGINT'), node, null)::double as value
+        select *, if(json_type(node) in ('DOUBLE', 'BIGINT', 'UBIGINT'), node, null)::double
+            as value
         from nodes where json_type(node) is distinct from 'OBJECT'
     )
 """

@@ -18,7 +18,7 @@ def importance_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def importance_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feature's importance over time, with its error band and its place in the fold."""
-    return importance.importance_bands(_history(spark, data_dir))
+    return importance.with_fold_rank(importance.importance_bands(_history(spark, data_dir)))
 
 
 def importance_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

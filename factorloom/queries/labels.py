@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factorloom.columns import PANEL_KEY, RANKS
+from factorloom.functions.numbers import is_price
 from factorloom.operators import labels, ranks
 from factorloom.operators.bars import current_bars
 from factorloom.operators.factors import is_liquid, usable_bars
 from factorloom.operators.reports import with_dated_report, with_known_report
-from factorloom.functions.numbers import is_price
 from factorloom.plans.factor_table import Feeds
 from factorloom.settings import LabelRule
 from factorloom.sources.scratch import materialize
@@ -39,7 +39,8 @@ def composite_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_composite_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pooled ranks from quantile sketches, for panels too large to sort."""
     ranked = ranks.approx_composite_ranks(_panel(spark, data_dir))
-    return _flagged(ranked.withColumns({name: F.round(name, ranks.RANK_DECIMALS) for name in RANKS}))
+    rounded = {name: F.round(name, ranks.RANK_DECIMALS) for name in RANKS}
+    return _flagged(ranked.withColumns(rounded))
 
 
 def daily_composite_ranks(spark: SparkSession, data_dir: str) -> DataFrame:

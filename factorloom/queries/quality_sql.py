@@ -46,7 +46,8 @@ _WARNINGS = """
         if(regexp_matches(feature, 'roe|roa|return') and greatest(max, -min) > 5,
             'RETURN_RANGE', null),
         if(feature like '%pe%' and greatest(max, -min) > 100, 'PE_RANGE', null),
-        if(contains(feature, 'current_ratio') and (min < 0 or max > 100), 'CURRENT_RATIO_RANGE', null)
+        if(contains(feature, 'current_ratio') and (min < 0 or max > 100),
+            'CURRENT_RATIO_RANGE', null)
     )
 """
 

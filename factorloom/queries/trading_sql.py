@@ -53,7 +53,8 @@ RUN_MARKET_REGIME = f"""
     with calendar as ({TRADING_CALENDAR}),
     seen as (
         select run_id, b.trade_date, close_price
-        from calendar c join ({BENCHMARK_BARS}) b on week_no = 1 and b.trade_date >= c.trade_date - 300
+        from calendar c join ({BENCHMARK_BARS}) b
+            on week_no = 1 and b.trade_date >= c.trade_date - 300
     ),
     averaged as (
         select *, case when count(close_price) {last_rows(200, "run_id")} >= 100
@@ -67,8 +68,9 @@ RUN_MARKET_REGIME = f"""
 
 TOP_SIGNALS = f"""
     select run_id, trade_date,
-        row_number() over (partition by run_id, trade_date order by prediction_proba desc, ticker)::int
-            as signal_rank,
+        row_number() over (
+            partition by run_id, trade_date order by prediction_proba desc, ticker
+        )::int as signal_rank,
         ticker, prediction_proba
     from ({SIGNALS}) qualify signal_rank <= 10
 """
@@ -121,7 +123,9 @@ def _with_exits(entries: str) -> str:
 
 def _limited(signals: str, book: str) -> str:
     """The positions under both limits. Each step of the recursion finds a book's next purchase."""
-    entries = f"select * rename (trade_date as entry_date, price as entry_price) from ({_orders(signals)})"
+    entries = f"""
+        select * rename (trade_date as entry_date, price as entry_price) from ({_orders(signals)})
+    """
     return f"""
         with recursive queue as materialized (
             select *, row_number() over (
@@ -189,7 +193,8 @@ def _report(positions: str, calendar: str, book: str) -> str:
             select {book}, count(entry_date) as n_entries, {TRADE_MEASURES}
             from risks left join positions using ({book}) group by {book}
         )
-        select {book}, n_entries, * exclude ({book}, n_entries) from risks join trades using ({book})
+        select {book}, n_entries, * exclude ({book}, n_entries)
+        from risks join trades using ({book})
     """
 
 
@@ -210,7 +215,8 @@ SIGNAL_TRADE_LOG = f"""
 STRATEGY_REPORT = _report(_with_exits(FIRST_ENTRIES), TRADING_CALENDAR, "run_id")
 
 BACKTEST_POSITIONS = f"""
-    select run_id, ticker, entry_date, entry_price, shares, exit_date, exit_price, pnl_percent, reason
+    select run_id, ticker, entry_date, entry_price, shares, exit_date, exit_price, pnl_percent,
+        reason
     from ({_limited(SIGNALS, "run_id")})
 """
 

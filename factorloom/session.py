@@ -14,6 +14,8 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Bars compress to a few bytes each, so even a small shuffle is worth spreading over all cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # No delivery is ever too late, so streaming state has to be able to outgrow the heap.
     "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",

@@ -90,11 +90,12 @@ class Boosting:
 
 @dataclass(frozen=True)
 class Training:
-    """Walk-forward evaluation of the classifier."""
+    """Walk-forward evaluation of the classifier, on all of a table's features but the excluded."""
 
     label_gap_days: int = 21
     n_folds: int = 5
     n_shuffles: int = 10
+    excluded_features: tuple[str, ...] = ()
     boosting: Boosting = Boosting()
 
 

@@ -5,7 +5,7 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
-from factorloom.errors import MissingInputError
+from factorloom.errors import InputError, MissingInputError
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
@@ -13,6 +13,11 @@ def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def _absolute(spark: SparkSession, path: str) -> str:
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString().rstrip("/") + "/"
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     file_system, location = _locate(spark, path)
@@ -25,17 +30,19 @@ def require_path(spark: SparkSession, path: str, what: str) -> None:
         raise MissingInputError(f"Cannot find {what} at {path}")
 
 
+def require_apart(spark: SparkSession, output_path: str, *input_paths: str) -> None:
+    """Stop if overwriting the output would destroy one of the inputs."""
+    for input_path in input_paths:
+        if _absolute(spark, input_path).startswith(_absolute(spark, output_path)):
+            raise InputError(f"Writing to {output_path} would overwrite the input {input_path}")
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether the path names a single file rather than a folder."""
     file_system, location = _locate(spark, path)
     return file_system.getFileStatus(location).isFile()
 
 
-def is_committed(spark: SparkSession, folder: str) -> bool:
-    """Whether a Spark write to the folder ran to its end."""
-    return exists(spark, f"{folder}/_SUCCESS")
-
-
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
     file_system, location = _locate(spark, folder)

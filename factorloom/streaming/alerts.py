@@ -11,7 +11,7 @@ from factorloom.settings import ExitRule
 from factorloom.sources.keyed_table import KeyedTable
 from factorloom.sources.scratch import materialize
 from factorloom.sources.tables import HOLDINGS, PRICES
-from factorloom.streaming.runner import Pace, append_once, read_appended, run_stream
+from factorloom.streaming.runner import Pace, Sink, append_once, read_appended, run_streams
 
 
 def raise_exit_alerts(
@@ -50,7 +50,7 @@ def raise_exit_alerts(
         watch.upsert(outcomes.select("position_id", "peak", "seen_until", has_fired.alias("fired")))
 
     stream = PRICES.stream(spark, prices_path, pace.files_per_batch)
-    run_stream(stream, follow, f"{output_dir}/checkpoint", pace)
+    run_streams(pace, Sink(stream, follow, f"{output_dir}/checkpoint"))
     return read_appended(spark, f"{output_dir}/alerts")
 
 

@@ -7,12 +7,11 @@ from factorloom.columns import CORE_RATIOS, PANEL_KEY, PRICE_FEATURES, RATIOS, R
 from factorloom.operators import factors, reports
 from factorloom.operators.bars import dated_bars, latest_versions, unreadable_bars
 from factorloom.operators.ordering import top_rows
-from factorloom.session import run_together
 from factorloom.settings import Liquidity, Period
 from factorloom.sources.keyed_table import KeyedTable
 from factorloom.sources.scratch import materialize
 from factorloom.sources.tables import DAILY_BARS, RATIO_REPORTS
-from factorloom.streaming.runner import Pace, append_once, read_appended, run_stream
+from factorloom.streaming.runner import Pace, Sink, append_once, read_appended, run_streams
 
 _BAR_FIELDS = ("trade_date", "ingest_seq", "close_price", "volume")
 
@@ -40,7 +39,7 @@ def enrich_bars(
         append_once(enriched, f"{output_dir}/bars", batch_id)
 
     stream = DAILY_BARS.stream(spark, bars_path, pace.files_per_batch)
-    run_stream(stream, enrich, f"{output_dir}/checkpoint", pace)
+    run_streams(pace, Sink(stream, enrich, f"{output_dir}/checkpoint"))
     return read_appended(spark, f"{output_dir}/bars")
 
 
@@ -57,21 +56,18 @@ def keep_first_reports(
     """
     table = KeyedTable(spark, f"{output_dir}/reports", REPORT_KEY)
     deliveries = RATIO_REPORTS.stream(spark, reports_path, pace.files_per_batch)
+    kept = reports.kept_reports(deliveries, period)
+    changed = kept.select(*REPORT_KEY, "ingest_seq", "n_deliveries", *RATIOS)
+    undated = deliveries.where(~reports.has_valid_quarter(period))
 
-    def keep() -> None:
-        kept = reports.kept_reports(deliveries, period)
-        changed = kept.select(*REPORT_KEY, "ingest_seq", "n_deliveries", *RATIOS)
-        run_stream(changed, lambda rows, _: table.upsert(rows), f"{output_dir}/checkpoint", pace)
+    def quarantine(rows: DataFrame, batch_id: int) -> None:
+        append_once(rows, f"{output_dir}/quarantine", batch_id)
 
-    def quarantine() -> None:
-        run_stream(
-            deliveries.where(~reports.has_valid_quarter(period)),
-            lambda rows, batch_id: append_once(rows, f"{output_dir}/quarantine", batch_id),
-            f"{output_dir}/quarantine_checkpoint",
-            pace,
-        )
-
-    run_together(spark, lambda query: query(), [keep, quarantine])
+    run_streams(
+        pace,
+        Sink(changed, lambda rows, _: table.upsert(rows), f"{output_dir}/checkpoint"),
+        Sink(undated, quarantine, f"{output_dir}/quarantine_checkpoint"),
+    )
     return table.read()
 
 
@@ -92,12 +88,13 @@ def track_latest_factors(
     def update(deliveries: DataFrame, _: int) -> None:
         bars = dated_bars(deliveries).select("ticker", *_BAR_FIELDS)
         if table.exists():
-            touched = table.read().join(deliveries.select("ticker").distinct(), "ticker", "left_semi")
+            tickers = deliveries.select("ticker").distinct()
+            touched = table.read().join(tickers, "ticker", "left_semi")
             bars = bars.unionByName(touched.select("ticker", F.inline("recent_bars")))
         table.upsert(_latest_factors(latest_versions(bars), liquidity))
 
     stream = DAILY_BARS.stream(spark, bars_path, pace.files_per_batch)
-    run_stream(stream, update, f"{output_dir}/checkpoint", pace)
+    run_streams(pace, Sink(stream, update, f"{output_dir}/checkpoint"))
     return table.read().drop("recent_bars")
 
 

@@ -39,13 +39,15 @@ def test_the_latest_delivery_wins_even_with_missing_values(spark):
         bar(4, "a", "2021-01-01", 12.0),
     ]
     current = current_bars(frame(spark, DAILY_BARS.schema, deliveries))
-    assert tuples(current, "ticker", "close_price", "volume") == [("A", None, None), ("a", 12.0, 1000)]
+    found = tuples(current, "ticker", "close_price", "volume")
+    assert found == [("A", None, None), ("a", 12.0, 1000)]
 
 
 def test_the_period_includes_the_whole_of_its_first_and_last_day(spark):
     deliveries = [bar(n, "A", f"{day(n)}T23:59:00", 1.0) for n in range(4)]
     listings = frame(spark, LISTINGS.schema, [("A", "MAIN"), ("A", "OTC")])
-    taken = study_bars(frame(spark, DAILY_BARS.schema, deliveries), listings, Period(day(1), day(2)))
+    period = Period(day(1), day(2))
+    taken = study_bars(frame(spark, DAILY_BARS.schema, deliveries), listings, period)
     assert column(taken, "ingest_seq") == [1, 2]
 
 
@@ -108,9 +110,17 @@ def test_the_label_return_in_both_directions(spark, direction, expected):
     assert column(rows, "max_return") == pytest.approx(expected)
 
 
-@pytest.mark.parametrize(("drop_unknown", "expected"), [(False, [1, 0, 0, 0, 0]), (True, [1, 0, 0, 0])])
+@pytest.mark.parametrize(
+    ("drop_unknown", "expected"), [(False, [1, 0, 0, 0, 0]), (True, [1, 0, 0, 0])]
+)
 def test_the_target_includes_both_limits(spark, drop_unknown, expected):
-    cases = [(0.1 + 0.2, 0.3, 0.5), (0.3, 0.3, 0.49), (0.1, 0.31, 9.0), (None, 0.1, 9.0), (0.1, 0.1, None)]
+    cases = [
+        (0.1 + 0.2, 0.3, 0.5),
+        (0.3, 0.3, 0.49),
+        (0.1, 0.31, 9.0),
+        (None, 0.1, 9.0),
+        (0.1, 0.1, None),
+    ]
     schema = "n int, value_rank double, quality_rank double, max_return double"
     rows = frame(spark, schema, [(n, *case) for n, case in enumerate(cases)])
     labelled = labels.with_target(rows, LabelRule(drop_unknown=drop_unknown))

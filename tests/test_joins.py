@@ -78,7 +78,8 @@ def test_a_report_counts_as_published_a_fixed_time_after_its_quarter(spark):
 
 
 def skewed(spark, n_rows):
-    return spark.range(n_rows, numPartitions=8).selectExpr("if(id % 2 = 0, 0, id % 101) as key", "id")
+    rows = spark.range(n_rows, numPartitions=8)
+    return rows.selectExpr("if(id % 2 = 0, 0, id % 101) as key", "id")
 
 
 def test_a_hot_key_is_split_even_between_two_aggregates_on_that_key(spark, configure, as_if_large):
@@ -91,7 +92,8 @@ def test_a_hot_key_is_split_even_between_two_aggregates_on_that_key(spark, confi
     )
     rows = skewed(spark, 100_000)
     joined = lookup_join(rows, rows.groupBy("key").count(), ["key"], "left")
-    result = joined.groupBy("key").agg((F.count("*") == F.max("count")).alias("agrees"), F.sum("id"))
+    agrees = (F.count("*") == F.max("count")).alias("agrees")
+    result = joined.groupBy("key").agg(agrees, F.sum("id"))
     assert all(row.agrees for row in result.collect())
     assert "skew=true" in result._jdf.queryExecution().executedPlan().toString()
 

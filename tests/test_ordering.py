@@ -13,7 +13,9 @@ pytestmark = pytest.mark.usefixtures("as_if_large")
 SCHEMA = "key string, place int, amount bigint"
 ROWS = st.lists(
     st.tuples(
-        st.sampled_from(["hot", "hot", "hot", "", "z", None]), st.integers(-50, 50), st.integers(-9, 9)
+        st.sampled_from(["hot", "hot", "hot", "", "z", None]),
+        st.integers(-50, 50),
+        st.integers(-9, 9),
     ),
     min_size=20,
     max_size=60,
@@ -47,7 +49,7 @@ def test_a_whole_table_is_numbered_in_byte_order(spark):
     names = ["b", "", "B", "é", "😀", "￿", " ", *(f"t{n}" for n in range(40))]
     rows = frame(spark, "name string", [(name,) for name in names]).repartition(3)
     in_order = sorted(names, key=str.encode)
-    expected = [(name, len(names), n) for n, name in enumerate(in_order, start=1)]
+    expected = [(name, n, len(names)) for n, name in enumerate(in_order, start=1)]
     assert_same_rows(number_all_rows(rows, ["name"], "n", "size").collect(), expected)
 
 

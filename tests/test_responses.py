@@ -9,7 +9,8 @@ from tests.support import frame, tuples
 
 
 def parse(spark, *payloads):
-    return responses.parse_responses(frame(spark, RATIO_RESPONSES.schema, list(enumerate(payloads))))
+    answers = frame(spark, RATIO_RESPONSES.schema, list(enumerate(payloads)))
+    return responses.parse_responses(answers)
 
 
 def record(ratios, ticker='"A"', year="2024", quarter="1"):

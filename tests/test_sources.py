@@ -34,7 +34,8 @@ def test_the_features_of_a_factor_table_are_found_by_prefix(spark, folder):
 
 
 def test_csv_gives_back_any_text_and_every_digit(spark, folder):
-    names = [*ODD_NAMES, "name", "null", "\\N", '"', '""', '\\"', "\t", "\r", "\n", "a\\,b", "x" * 5000]
+    lookalikes = ["name", "null", "\\N", '"', '""', '\\"', "a\\,b"]
+    names = [*ODD_NAMES, *lookalikes, "\t", "\r", "\n", "x" * 5000]
     values = [0.1 + 0.2, 5e-324, 1.7976931348623157e308, None, -INF]
     rows = [(name, day(n), values[n % 5]) for n, name in enumerate(names)]
     write_csv(frame(spark, NOTES.schema, rows), f"{folder}/notes")
@@ -79,7 +80,7 @@ def test_an_upsert_that_fails_halfway_leaves_the_table_as_it_was(spark, folder):
     table = KeyedTable(spark, folder, ["key"])
     assert not table.exists()
     table.upsert(pairs(spark, ("a", 1)))
-    failing = spark.range(8).selectExpr("string(id) key", "if(id < 7, 1, raise_error('lost')) value")
+    failing = spark.range(8).selectExpr("string(id) key", "if(id < 7, 1, raise_error('lost')) v")
     with pytest.raises(Exception, match="lost"):
         table.upsert(failing)
     assert tuples(table.read()) == [("a", 1)]

@@ -87,7 +87,11 @@ def test_trade_statistics(spark, exit_prices, expected):
 
 def test_return_drawdown_and_sharpe(spark):
     curves = [[100.0, 110.0, 99.0, 121.0], [90.0], [100.0, 50.0], [100.0] * 4]
-    rows = [(n, friday(w), value, 0) for n, curve in enumerate(curves) for w, value in enumerate(curve)]
+    rows = [
+        (run_id, friday(week), value, 0)
+        for run_id, values in enumerate(curves)
+        for week, value in enumerate(values)
+    ]
     curve = frame(spark, "run_id bigint, trade_date date, equity double, open_positions int", rows)
     report = performance.performance_report(curve, book(spark), account=Account(capital=100.0))
     assert_same_rows(
@@ -136,8 +140,9 @@ def test_copies_are_fine_but_conflicting_prices_or_scores_are_rejected(spark):
     prepare(spark, [score, score], [price, price, (friday(1), "A", None), (friday(1), "A", NAN)])
     with pytest.raises(PySparkException, match="Conflicting close_price"):
         prepare(spark, [score], [price, (friday(0), "A", None)])
+    conflicting = prepare(spark, [score, (1, friday(0), "A", 0.1)], [price])
     with pytest.raises(PySparkException, match="Conflicting prediction_proba"):
-        prepare(spark, [score, (1, friday(0), "A", 0.1)], [price])
+        conflicting.positions(THRESHOLDS.empty(spark))
 
 
 def trade_week_by_week(scores, prices, account, rule):
@@ -149,7 +154,8 @@ def trade_week_by_week(scores, prices, account, rule):
             entered, paid, shares = positions[ticker][:3]
             price = today[ticker]
             held[ticker] = max(held[ticker], price)
-            is_stop = price / paid - 1 >= rule.min_profit and price < held[ticker] * (1 - rule.trail)
+            stop_price = held[ticker] * (1 - rule.trail)
+            is_stop = price / paid - 1 >= rule.min_profit and price < stop_price
             if is_stop or (friday(week) - entered).days >= rule.max_days:
                 cash += shares * price * (1 - account.fee)
                 positions[ticker] = (entered, paid, shares, friday(week), price)
@@ -189,7 +195,7 @@ def test_the_backtest_equals_trading_week_by_week(spark, as_if_large, account, r
     }
     runs = {
         1: {week: dict.fromkeys(tickers, 0.9) for week in prices},
-        2: {week: {name: round(generator.random(), 1) for name in tickers} for week in range(3, 40, 2)},
+        2: {w: {name: round(generator.random(), 1) for name in tickers} for w in range(3, 40, 2)},
     }
     backtest = prepare(
         spark,
