@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from factorloom.columns import PANEL_KEY
 from factorloom.functions.dates import trade_date
-from factorloom.operators.cleaning import finite_or_null
+from factorloom.operators.cleaning import finite_or_null, set_aside
 from factorloom.operators.universe import in_universe
 from factorloom.settings import BENCHMARK, Period
 
 
 def unreadable_bars(deliveries: DataFrame) -> DataFrame:
     """The deliveries whose bar_time does not start with a date, unchanged."""
-    return deliveries.where(trade_date("bar_time").isNull())
+    return set_aside(deliveries, trade_date("bar_time").isNull())
 
 
 def dated_bars(deliveries: DataFrame) -> DataFrame:

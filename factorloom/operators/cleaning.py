@@ -3,7 +3,7 @@
 import math
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factorloom.errors import EmptyInputError
@@ -21,6 +21,11 @@ def drop_incomplete(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
     return rows.dropna(subset=[name for name in columns if name in rows.columns])
 
 
+def set_aside(rows: DataFrame, is_unusable: Column) -> DataFrame:
+    """The unusable rows, gathered so that writing them doesn't leave a tiny file per input file."""
+    return rows.where(is_unusable).hint("rebalance")
+
+
 def single_values(rows: DataFrame, key: Sequence[str], value: str) -> DataFrame:
     """One finite or null value per key. Copies count once; copies that differ fail the job."""
     comparable = F.coalesce(finite(value), F.lit(math.nan))

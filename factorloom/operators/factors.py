@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 from factorloom.columns import CORE_RATIOS, RATIO_FEATURES
 from factorloom.functions.numbers import finite, turnover
 from factorloom.operators.cleaning import drop_incomplete
-from factorloom.operators.rolling import change_over, rolling_mean, rolling_std, series_window
+from factorloom.operators.rolling import (
+    change_over,
+    rolling_mean,
+    rolling_std,
+    series_window,
+    with_wide_std,
+)
 from factorloom.settings import Liquidity
 
 # Window lengths, in rows.
@@ -43,11 +49,12 @@ def with_price_factors(bars: DataFrame) -> DataFrame:
     """Add momentum, and the volatility of one-row returns. A missing close is never filled."""
     series = series_window()
     returns = bars.withColumn("_return", change_over("close_price", series, 1))
+    spread = with_wide_std(returns, "_return", series, VOLATILITY_ROWS)
     factors = {
         "tech_mom_120d": change_over("close_price", series, MOMENTUM_ROWS),
-        "tech_vol_60d": rolling_std("_return", series, VOLATILITY_ROWS),
+        "tech_vol_60d": F.col("frame_std"),
     }
-    return _with_finite(returns, factors).drop("_return")
+    return _with_finite(spread, factors).drop("_return", "frame_std")
 
 
 def with_growth_and_stability(rows: DataFrame, on: str = "trade_date") -> DataFrame:

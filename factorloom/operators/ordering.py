@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from factorloom.functions.numbers import ColumnOrName, constant_array
 from factorloom.operators.joins import lookup_join
+from factorloom.session import task_count
 from factorloom.sources.scratch import materialize
 
 _SLICE = "_slice"
@@ -50,7 +51,9 @@ def running_totals(
         .where(F.col("_n_slices") > 1)
         .select(*piece, *offsets)
     )
-    shifted = lookup_join(sliced, F.broadcast(shared), piece, "left")
+    # Hashing would put several slices into one task, and leave other tasks idle.
+    apart = sliced.repartitionById(task_count(rows.sparkSession), _SLICE)
+    shifted = lookup_join(apart, F.broadcast(shared), piece, "left")
     return shifted.withColumns(totals).drop(_SLICE, *offsets)
 
 

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Collection, Sequence
+from itertools import zip_longest
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -53,21 +54,24 @@ def quantile_profile(table: DataFrame, columns: Sequence[str], by: Sequence[str]
 def approx_quantile_profile(
     table: DataFrame, columns: Sequence[str], rank_error: float = 0.0005
 ) -> DataFrame:
-    """Percentiles of the finite values from one pass of mergeable sketches."""
-    levels = F.lit([percent / 100 for percent in PERCENTILES.values()])
+    """Exact counts and ranges of the finite values, and percentiles within `rank_error`.
+
+    `approxQuantile` merges its sketches as a tree; the SQL aggregate would send all to one task.
+    """
+    values = table.select(*[finite(name).alias(f"c{n}") for n, name in enumerate(columns)])
+    levels = [percent / 100 for percent in PERCENTILES.values()]
+    sketched = values.approxQuantile(values.columns, levels, rank_error)
     profiles = [
         F.struct(
             F.lit(name).alias("feature"),
-            F.count(finite(name)).alias("n_values"),
-            F.min(finite(name)).alias("min"),
-            F.max(finite(name)).alias("max"),
-            F.percentile_approx(finite(name), levels, math.ceil(1 / rank_error)).alias("sketch"),
+            F.count(value).alias("n_values"),
+            F.min(value).cast("double").alias("min"),
+            *[F.lit(x).cast("double").alias(key) for key, x in zip_longest(PERCENTILES, found)],
+            F.max(value).cast("double").alias("max"),
         )
-        for name in columns
+        for name, value, found in zip(columns, values.columns, sketched)
     ]
-    sketched = table.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
-    percentiles = {name: F.get("sketch", place) for place, name in enumerate(PERCENTILES)}
-    return sketched.withColumns(percentiles).select("feature", "n_values", *STATISTICS)
+    return values.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
 
 
 def quality_report(table: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from factorloom.columns import RATIOS, REPORT_KEY, ratio_name
 from factorloom.functions.dates import quarter_date
 from factorloom.functions.numbers import quoted
-from factorloom.operators.cleaning import finite_or_null
+from factorloom.operators.cleaning import finite_or_null, set_aside
 from factorloom.operators.joins import asof_join, lookup_join
 from factorloom.operators.rolling import series_window, so_far
 from factorloom.settings import Period
@@ -25,6 +25,11 @@ def has_valid_quarter(period: Period = Period()) -> Column:
     return F.coalesce(year & F.col("fiscal_quarter").between(1, 4), F.lit(False))
 
 
+def undated_reports(deliveries: DataFrame, period: Period = Period()) -> DataFrame:
+    """The deliveries without a valid quarter, unchanged."""
+    return set_aside(deliveries, ~has_valid_quarter(period))
+
+
 def flatten_ratios(deliveries: DataFrame) -> DataFrame:
     """Replace the nested `ratios` by one column per leaf, under its short name."""
     leaves = {

@@ -1,5 +1,6 @@
 """Rolling statistics over a series. Frames count rows, not days, and nulls take up a place."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -43,14 +44,41 @@ def rolling_std(name: str, series: WindowSpec, n: int, min_values: int | None =
     return F.when(F.count(name).over(frame) >= (min_values or n), F.stddev_samp(name).over(frame))
 
 
+def with_wide_std(rows: DataFrame, name: str, series: WindowSpec, n: int) -> DataFrame:
+    """Add `frame_std`, the sample deviation of the last n rows; null unless all are present.
+
+    Spark re-reads a sliding frame for every row, which costs n steps per row. So the mean and
+    variance are taken over a short block only, and those of the frame's blocks are then pooled:
+    16 steps for 60 rows. Unlike running sums of squares, this forgets an outlier completely.
+    """
+    n_blocks = max(k for k in range(1, math.isqrt(n) + 1) if n % k == 0)
+    length = n // n_blocks
+    block = {
+        "_mean": rolling_mean(name, series, length),
+        "_variance": F.var_pop(name).over(last_rows(series, length)),
+    }
+    blocks = {
+        f"{moment}{k}": F.lag(moment, k * length).over(series)
+        for moment in block
+        for k in range(n_blocks)
+    }
+    mean = "(" + " + ".join(f"_mean{k}" for k in range(n_blocks)) + f") / {n_blocks}"
+    squares = " + ".join(f"_variance{k} + pow(_mean{k} - {mean}, 2)" for k in range(n_blocks))
+    return (
+        rows.withColumns(block)
+        .withColumns(blocks)
+        .withColumn("frame_std", F.expr(f"sqrt(({squares}) * {length} / {n - 1})"))
+        .drop(*block, *blocks)
+    )
+
+
 def with_wide_max(
     rows: DataFrame, name: str, series: WindowSpec, n: int, forward: bool
 ) -> DataFrame:
     """Add `frame_max` and `frame_count` over the n rows that start, or else end, at each row.
 
-    Spark re-reads a sliding frame for every row, which costs n steps per row. Maxima may overlap,
-    so the maximum over 8 rows is widened to 64 and on to n by looking up a few shifted copies,
-    and the count is a difference of running counts: 23 look-ups for 504 rows.
+    Maxima may overlap, so the maximum over 8 rows is widened to 64 and on to n by looking up a few
+    shifted copies, and the count is a difference of running counts: 23 steps for 504 rows.
     """
     shift = F.lead if forward else F.lag
     rows = rows.withColumns({"frame_max": F.col(name), "_seen": F.count(name).over(so_far(series))})

@@ -8,7 +8,7 @@ from factorloom.functions.numbers import turnover
 from factorloom.operators import responses
 from factorloom.operators.bars import study_bars, unreadable_bars
 from factorloom.operators.cleaning import require_rows
-from factorloom.operators.reports import has_valid_quarter, kept_reports, ratio_columns
+from factorloom.operators.reports import kept_reports, ratio_columns, undated_reports
 from factorloom.operators.universe import in_universe
 from factorloom.settings import Period
 from factorloom.sources import tables
@@ -44,7 +44,7 @@ def load_reports(
     deliveries = tables.read_reports(spark, reports_path)
     listings = tables.LISTINGS.read(spark, listings_path)
     require_rows(deliveries, f"There are no ratio reports at {reports_path}")
-    write_table(deliveries.where(~has_valid_quarter(period)), f"{output_dir}/quarantine")
+    write_table(undated_reports(deliveries, period), f"{output_dir}/quarantine")
     reports = in_universe(kept_reports(deliveries, period), listings)
     flat = reports.select(*REPORT_KEY, "report_date", *ratio_columns(reports))
     return write_table(flat, f"{output_dir}/reports", sort_by=REPORT_KEY)

@@ -33,20 +33,19 @@ def trailing_max_return(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def composite_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """All stock-days ranked together on cheapness and quality."""
-    return _flagged(ranks.composite_ranks(_panel(spark, data_dir)))
+    return _flagged(ranks.composite_ranks(_rank_inputs(spark, data_dir)))
 
 
 def approx_composite_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pooled ranks from quantile sketches, for panels too large to sort."""
-    ranked = ranks.approx_composite_ranks(_panel(spark, data_dir))
+    ranked = ranks.approx_composite_ranks(_rank_inputs(spark, data_dir))
     rounded = {name: F.round(name, ranks.RANK_DECIMALS) for name in RANKS}
     return _flagged(ranked.withColumns(rounded))
 
 
 def daily_composite_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stocks ranked within each day, so that no rank depends on the future."""
-    panel = _panel(spark, data_dir)
-    panel = materialize(panel.select(*PANEL_KEY, *ranks.rank_inputs(panel.columns)))
+    panel = _rank_inputs(spark, data_dir)
     days = panel.groupBy("trade_date").agg(F.count("*").alias("n_stocks"))
     # One row per day.
     ranked = ranks.composite_ranks(panel, ["trade_date"]).join(F.broadcast(days), "trade_date")
@@ -87,6 +86,11 @@ def _panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_factors(spark, data_dir).dropDuplicates(list(PANEL_KEY))
 
 
+def _rank_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    panel = _panel(spark, data_dir)
+    return materialize(panel.select(*PANEL_KEY, *ranks.rank_inputs(panel.columns)))
+
+
 def _eligible(bars_with_ratios: DataFrame) -> DataFrame:
     liquid = usable_bars(bars_with_ratios).where(is_liquid())
     return liquid.select(*PANEL_KEY, "close_price", *ranks.rank_inputs(liquid.columns))

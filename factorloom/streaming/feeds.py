@@ -58,15 +58,14 @@ def keep_first_reports(
     deliveries = RATIO_REPORTS.stream(spark, reports_path, pace.files_per_batch)
     kept = reports.kept_reports(deliveries, period)
     changed = kept.select(*REPORT_KEY, "ingest_seq", "n_deliveries", *RATIOS)
-    undated = deliveries.where(~reports.has_valid_quarter(period))
 
     def quarantine(rows: DataFrame, batch_id: int) -> None:
-        append_once(rows, f"{output_dir}/quarantine", batch_id)
+        append_once(reports.undated_reports(rows, period), f"{output_dir}/quarantine", batch_id)
 
     run_streams(
         pace,
         Sink(changed, lambda rows, _: table.upsert(rows), f"{output_dir}/checkpoint"),
-        Sink(undated, quarantine, f"{output_dir}/quarantine_checkpoint"),
+        Sink(deliveries, quarantine, f"{output_dir}/quarantine_checkpoint"),
     )
     return table.read()
 

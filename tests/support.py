@@ -14,6 +14,17 @@ from pyspark.sql.types import StructType
 NAN, INF = math.nan, math.inf
 FIRST_FRIDAY = date(2021, 1, 1)
 
+SPARK_TYPES = {
+    "BOOLEAN": "boolean",
+    "INTEGER": "int",
+    "BIGINT": "bigint",
+    "DOUBLE": "double",
+    "DATE": "date",
+    "VARCHAR": "string",
+    "DOUBLE[]": "array<double>",
+    "VARCHAR[]": "array<string>",
+}
+
 _arrival_order = itertools.count(1_700_000_000)
 
 
@@ -95,7 +106,7 @@ def assert_same_rows(actual, expected):
 
 
 def run_sql(statement, data_dir):
-    """The column names and rows of a DuckDB statement over a folder of tables."""
+    """The typed columns and the rows of a DuckDB statement over a folder of tables."""
     with duckdb.connect() as database:
         for name in os.listdir(data_dir):
             if name.endswith(".parquet"):
@@ -103,12 +114,13 @@ def run_sql(statement, data_dir):
                 files = os.path.join(path, "*.parquet") if os.path.isdir(path) else path
                 database.execute(f"create view {name.removesuffix('.parquet')} as from '{files}'")
         result = database.sql(statement)
-        return list(result.columns), result.fetchall()
+        kinds = [SPARK_TYPES[str(kind)] for kind in result.types]
+        return list(zip(result.columns, kinds)), result.fetchall()
 
 
 def assert_matches_sql(result, statement, data_dir):
     columns, expected = run_sql(statement, data_dir)
-    assert result.columns == columns, f"{result.columns} instead of {columns}"
+    assert result.dtypes == columns, f"{result.dtypes} instead of {columns}"
     assert_same_rows(result.collect(), expected)
 
 

@@ -67,4 +67,4 @@ def test_a_group_with_all_the_rows_is_spread_over_the_tasks(spark):
     per_task = totals.groupBy(F.spark_partition_id()).agg(F.count_if(is_right))
     sizes = [size for _, size in per_task.collect()]
     assert sum(sizes) == 40_000
-    assert max(sizes) < 20_000
+    assert max(sizes) < 7_500
