@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from factorloom.columns import PANEL_KEY
@@ -85,11 +85,9 @@ def fold_summary(folded: DataFrame, n_folds: int = Training.n_folds) -> DataFram
     )
 
 
-def balanced_weights(class_counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Add to each class's `n_rows` the row `weight` that gives all classes the same total."""
-    classes = Window.partitionBy(*by)
-    weight = F.sum("n_rows").over(classes) / (F.count("*").over(classes) * F.col("n_rows"))
-    return class_counts.withColumn("weight", weight)
+def balanced_weight(n_rows: Column | int, n_classes: Column | int, class_size: Column) -> Column:
+    """The row weight that gives every class the same total, and all rows a mean of 1."""
+    return n_rows / (n_classes * class_size.cast("double"))
 
 
 def fold_weights(folded: DataFrame, n_folds: int = Training.n_folds) -> DataFrame:
@@ -101,7 +99,9 @@ def fold_weights(folded: DataFrame, n_folds: int = Training.n_folds) -> DataFram
         .groupBy("fold", "target")
         .agg(F.sum("n_rows").alias("n_rows"))
     )
-    return balanced_weights(classes, ["fold"])
+    fold = Window.partitionBy("fold")
+    weight = balanced_weight(F.sum("n_rows").over(fold), F.count("*").over(fold), F.col("n_rows"))
+    return classes.withColumn("weight", weight)
 
 
 def validation_split(examples: DataFrame, settings: Boosting = Boosting()) -> DataFrame:

@@ -2,7 +2,6 @@
 
 import math
 from collections.abc import Collection, Sequence
-from itertools import zip_longest
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +10,7 @@ from pyspark.sql.types import BooleanType, NumericType
 from factorloom.functions.numbers import finite, quoted
 from factorloom.functions.warnings import NO_WARNINGS, quality_warnings
 from factorloom.operators.ordering import running_totals
+from factorloom.operators.sketches import sketch_columns
 
 # The percentiles of a profile, in percent.
 PERCENTILES = {"p1": 1, "p5": 5, "median": 50, "p95": 95, "p99": 99}
@@ -54,24 +54,11 @@ def quantile_profile(table: DataFrame, columns: Sequence[str], by: Sequence[str]
 def approx_quantile_profile(
     table: DataFrame, columns: Sequence[str], rank_error: float = 0.0005
 ) -> DataFrame:
-    """Exact counts and ranges of the finite values, and percentiles within `rank_error`.
-
-    `approxQuantile` merges its sketches as a tree; the SQL aggregate would send all to one task.
-    """
-    values = table.select(*[finite(name).alias(f"c{n}") for n, name in enumerate(columns)])
+    """Exact counts and ranges of the finite values, and percentiles within `rank_error`."""
     levels = [percent / 100 for percent in PERCENTILES.values()]
-    sketched = values.approxQuantile(values.columns, levels, rank_error)
-    profiles = [
-        F.struct(
-            F.lit(name).alias("feature"),
-            F.count(value).alias("n_values"),
-            F.min(value).cast("double").alias("min"),
-            *[F.lit(x).cast("double").alias(key) for key, x in zip_longest(PERCENTILES, found)],
-            F.max(value).cast("double").alias("max"),
-        )
-        for name, value, found in zip(columns, values.columns, sketched)
-    ]
-    return values.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
+    sketched = sketch_columns(table, columns, levels, rank_error)
+    percentiles = {name: F.get("quantiles", place) for place, name in enumerate(PERCENTILES)}
+    return sketched.withColumns(percentiles).select("feature", "n_values", *STATISTICS)
 
 
 def quality_report(table: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -39,8 +39,7 @@ def composite_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_composite_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pooled ranks from quantile sketches, for panels too large to sort."""
     ranked = ranks.approx_composite_ranks(_rank_inputs(spark, data_dir))
-    rounded = {name: F.round(name, ranks.RANK_DECIMALS) for name in RANKS}
-    return _flagged(ranked.withColumns(rounded))
+    return _flagged(ranked, tolerance=0.0)
 
 
 def daily_composite_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,6 +95,6 @@ def _eligible(bars_with_ratios: DataFrame) -> DataFrame:
     return liquid.select(*PANEL_KEY, "close_price", *ranks.rank_inputs(liquid.columns))
 
 
-def _flagged(ranked: DataFrame, *extras: str) -> DataFrame:
-    flag = ranks.is_good_candidate().alias("is_good_candidate")
+def _flagged(ranked: DataFrame, *extras: str, tolerance: float = ranks.RANK_TOLERANCE) -> DataFrame:
+    flag = ranks.is_good_candidate(tolerance=tolerance).alias("is_good_candidate")
     return ranked.select(*PANEL_KEY, *extras, *RANKS, flag)

@@ -62,6 +62,15 @@ def test_the_report_takes_the_numeric_columns_of_any_table(spark, folder):
         report_quality(spark, f"{folder}/table", f"{folder}/report", exclude=table.columns)
 
 
+def test_sketches_of_unequal_and_disjoint_partitions_are_pooled_by_weight(spark):
+    table = spark.range(100_000, numPartitions=3).union(spark.range(100_000, 100_010, 1, 10))
+    table = table.selectExpr("id", "double(null) as blank")
+    blank, ids = tuples(profiling.approx_quantile_profile(table, ["blank", "id"]))
+    assert blank == ("blank", 0, *[None] * 7)
+    assert ids[:3] + ids[-1:] == ("id", 100_010, 0, 100_009)
+    assert ids[3:-1] == pytest.approx([1000, 5000, 50_005, 95_010, 99_010], abs=51)
+
+
 def test_sketched_percentiles_are_within_a_thousandth_of_their_rank(spark, medium_dir):
     table = load_factors(spark, medium_dir).toArrow()
     rows = quality.approx_quantile_profile(spark, medium_dir).collect()
