@@ -1,14 +1,15 @@
 """Trading days, fiscal quarters and the weekly clock, which ticks on Fridays."""
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from factorloom.functions.numbers import ColumnOrName, as_column
+from factorloom.functions.numbers import ColumnOrName, as_column, constant_array, quoted
 
 _ISO_DATE_PREFIX = r"^(?!0000)\d{4}-\d{2}-\d{2}"
 _FRIDAY = 4
-# 1970-01-02, the Friday of week 0, in days since the epoch.
-_FIRST_FRIDAY = 1
 
 
 def trade_date(bar_time: ColumnOrName) -> Column:
@@ -27,11 +28,38 @@ def is_friday(day: ColumnOrName) -> Column:
     return F.weekday(day) == _FRIDAY
 
 
-def week_of(day: ColumnOrName) -> Column:
-    """The number of the last Friday on or before the day."""
-    return F.floor((F.unix_date(day) - _FIRST_FRIDAY) / 7).cast("int")
+@dataclass(frozen=True)
+class Fridays:
+    """The Fridays of a market, as ascending days since 1970, numbered as weeks from 0.
+
+    Only Fridays that exist get a number, so a stray date centuries away adds just one week.
+    """
+
+    days: Sequence[int]
+
+    @property
+    def last_week(self) -> int:
+        """The highest number; -1 without Fridays."""
+        return len(self.days) - 1
+
+    def contain(self, name: str) -> Column:
+        """Whether the date in the named column is one of these Fridays."""
+        return F.expr(f"unix_date({quoted(name)}) in ({', '.join(map(str, self.days)) or 'null'})")
+
+    def week_of(self, day: ColumnOrName) -> Column:
+        """The number of the last Friday on or before the day, or -1, found by binary search."""
+        days, wanted = constant_array(self.days, "int"), F.unix_date(day)
+        steps = [2**power for power in reversed(range(len(self.days).bit_length()))]
+
+        def advance(week: Column, step: Column) -> Column:
+            return F.when(F.get(days, week + step) <= wanted, week + step).otherwise(week)
+
+        return F.aggregate(constant_array(steps, "int"), F.lit(-1), advance)
 
+    def first_week_from(self, day: ColumnOrName) -> Column:
+        """The number of the first Friday on or after the day."""
+        return self.week_of(F.date_sub(day, 1)) + 1
 
-def friday_of(week: ColumnOrName) -> Column:
-    """The Friday with this number; the inverse of `week_of`."""
-    return F.date_from_unix_date(as_column(week) * 7 + _FIRST_FRIDAY)
+    def date_of(self, week: ColumnOrName) -> Column:
+        """The Friday with this number."""
+        return F.date_from_unix_date(F.get(constant_array(self.days, "int"), as_column(week)))

@@ -9,14 +9,12 @@ and shuffled with, one row per week.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from factorloom.functions.dates import week_of
 from factorloom.functions.numbers import ColumnOrName, as_column
 
 
-def collect_series(friday: ColumnOrName, value: ColumnOrName) -> Column:
-    """Aggregate rows, at most one per Friday, into a series."""
-    week = week_of(friday)
-    point = F.struct(week.alias("week"), as_column(value).alias("value"))
+def collect_series(week: str, value: ColumnOrName) -> Column:
+    """Aggregate rows, at most one per numbered week, into a series."""
+    point = F.struct(F.col(week).alias("week"), as_column(value).alias("value"))
     points = F.sort_array(F.collect_list(point))
     previous_weeks = F.slice(F.array_prepend(points["week"], F.min(week) - 1), 1, F.size(points))
 

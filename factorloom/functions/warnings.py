@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 
 class RangeRule(NamedTuple):
-    """Plausible values of the columns whose lower-cased name contains one of `name_parts`."""
+    """Plausible values of the columns whose name contains one of `name_parts`, in any case."""
 
     code: str
     name_parts: tuple[str, ...]
@@ -38,7 +38,7 @@ def quality_warnings() -> Column:
         F.when(F.col("n_infinite") > 0, "HAS_INF"),
     ]
     for rule in RANGE_RULES:
-        applies = F.lower("feature").rlike("|".join(rule.name_parts))
+        applies = F.col("feature").rlike("(?i)" + "|".join(rule.name_parts))
         outside = (F.col("min") < rule.low) | (F.col("max") > rule.high)
         codes.append(F.when(applies & outside, rule.code))
     return F.coalesce(F.nullif(F.concat_ws("; ", *codes), F.lit("")), F.lit(NO_WARNINGS))

@@ -9,7 +9,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from factorloom.functions.dates import friday_of, week_of
 from factorloom.functions.numbers import finite, is_price
 from factorloom.functions.series import at_week, counting
 from factorloom.operators.joins import salted_join
@@ -52,12 +51,10 @@ def cash_ledger(
 def book_calendar(positions: DataFrame, market: WeeklyMarket) -> DataFrame:
     """The market's Fridays from each run's first purchase on."""
     starts = positions.groupBy("run_id").agg(F.min("entry_date").alias("start"))
-    return (
-        starts.withColumn("fridays", market.friday_list())
-        .withColumn("trade_date", F.explode("fridays"))
-        .where(F.col("trade_date") >= F.col("start"))
-        .select("run_id", "trade_date")
-    )
+    fridays = market.fridays
+    weeks = counting(fridays.first_week_from("start"), F.lit(fridays.last_week))
+    numbered = starts.withColumn("week", F.explode(weeks))
+    return numbered.select("run_id", fridays.date_of("week").alias("trade_date"))
 
 
 def equity_curve(
@@ -120,17 +117,18 @@ def _with_balances(daily: DataFrame, by: Sequence[str], on: str, account: Accoun
 
 def _weekly_values(positions: DataFrame, market: WeeklyMarket, by: Sequence[str]) -> DataFrame:
     """The value of each position on each Friday that it is held, to be summed before a shuffle."""
-    first_week = F.greatest(week_of(F.date_add("entry_date", 6)), week_of(F.col("span.first")))
-    last_week = F.least(week_of(F.date_sub("exit_date", 1)), week_of(F.col("span.last")))
-    span = F.struct(F.min("trade_date").alias("first"), F.max("trade_date").alias("last"))
+    fridays = market.fridays
+    sold_in = F.nvl2("exit_date", fridays.first_week_from("exit_date"), F.lit(len(fridays.days)))
+    held = positions.withColumns(
+        {"first_week": fridays.first_week_from("entry_date"), "last_week": sold_in - 1}
+    )
     price = F.coalesce(at_week(F.col("prices"), F.col("week")), "entry_price")
     return (
-        salted_join(positions, market.series(), "ticker")
-        .withColumn("span", market.fridays.agg(span).scalar())
-        .withColumn("week", F.explode(counting(first_week, last_week)))
+        salted_join(held, market.series(), "ticker")
+        .withColumn("week", F.explode(counting(F.col("first_week"), F.col("last_week"))))
         .select(
             *by,
-            friday_of("week").alias("trade_date"),
+            fridays.date_of("week").alias("trade_date"),
             (F.col("shares") * price).alias("market_value"),
         )
     )

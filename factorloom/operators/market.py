@@ -1,14 +1,15 @@
 """The market as a weekly trader sees it: Fridays, Friday prices and each run's trading dates."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factorloom.columns import PANEL_KEY, SCORE_KEY
-from factorloom.functions.dates import is_friday, week_of
-from factorloom.functions.numbers import is_price
+from factorloom.functions.dates import Fridays, is_friday
+from factorloom.functions.numbers import ColumnOrName, is_price
 from factorloom.functions.series import at_week, collect_series
 from factorloom.operators.cleaning import single_values
 from factorloom.operators.joins import lookup_join
@@ -30,7 +31,7 @@ def weekly_scores(scores: DataFrame) -> DataFrame:
 class WeeklyMarket:
     """The Fridays of a panel, priced or not, and its tradable close per ticker and Friday."""
 
-    fridays: DataFrame
+    fridays: Fridays
     prices: DataFrame
 
     @classmethod
@@ -43,51 +44,48 @@ class WeeklyMarket:
         closes = single_values(rows, PANEL_KEY, "close_price")
         if store:
             rows = closes = materialize(closes)
-        return cls(rows.select("trade_date").distinct(), closes.where(is_price("close_price")))
+        # The calendar bounds this list: 53 entries a year at most.
+        days = sorted(day for (day,) in rows.select(F.unix_date("trade_date")).distinct().collect())
+        return cls(Fridays(days), closes.where(is_price("close_price")))
+
+    def pack(self, rows: DataFrame, by: Sequence[str], value: ColumnOrName, name: str) -> DataFrame:
+        """Turn rows on the market's Fridays into one weekly series per group."""
+        numbered = rows.withColumn("week", self.fridays.week_of("trade_date"))
+        return numbered.groupBy(*by).agg(collect_series("week", value).alias(name))
 
     def series(self) -> DataFrame:
         """One row per priced ticker, with its closes as the weekly series `prices`."""
-        packed = collect_series("trade_date", "close_price")
-        return self.prices.groupBy("ticker").agg(packed.alias("prices"))
-
-    def friday_list(self) -> Column:
-        """All Fridays as one ascending array: 53 entries a year at most."""
-        return self.fridays.agg(F.sort_array(F.collect_list("trade_date"))).scalar()
+        return self.pack(self.prices, ["ticker"], "close_price", "prices")
 
 
 def trading_calendar(scores: DataFrame, market: WeeklyMarket) -> DataFrame:
     """The Fridays that each run's scores have in common with the market, as `week_no` from 1."""
-    dates = weekly_sample(scores).select("run_id", "trade_date").distinct()
-    # The calendar bounds the number of Fridays.
-    common = dates.join(F.broadcast(market.fridays), "trade_date", "left_semi")
-    week_no = F.row_number().over(series_window(["run_id"]))
-    return common.select("run_id", "trade_date", week_no.alias("week_no"))
+    dates = scores.where(market.fridays.contain("trade_date")).select("run_id", "trade_date")
+    return dates.distinct().withColumn("week_no", F.row_number().over(series_window(["run_id"])))
 
 
 def price_matrix(panel: DataFrame, market: WeeklyMarket) -> DataFrame:
     """Every ticker of the panel with `closes`, one entry per Friday of the market, gaps as null."""
+    n_weeks = len(market.fridays.days)
+    blank = F.array_repeat(F.lit(None).cast("double"), n_weeks)
+    padded = F.concat(F.slice(blank, 1, F.col("prices.first_week")), "prices.slots", blank)
     return (
         panel.select("ticker")
         .distinct()
         .join(market.series(), "ticker", "left")
-        .withColumn("fridays", market.friday_list())
-        .withColumn("closes", _on_fridays("prices"))
+        .withColumn("closes", F.coalesce(F.slice(padded, 1, n_weeks), blank))
         .select("ticker", F.size(F.array_compact("closes")).alias("n_prices"), "closes")
     )
 
 
 def score_matrix(scores: DataFrame, market: WeeklyMarket) -> DataFrame:
     """Each run's tickers with `scores`, one entry per trading date of the run, gaps as null."""
-    fridays = F.sort_array(F.collect_list("trade_date")).alias("fridays")
-    calendars = trading_calendar(scores, market).groupBy("run_id").agg(fridays)
-    packed = collect_series("trade_date", "prediction_proba").alias("series")
-    series = weekly_scores(scores).groupBy("run_id", "ticker").agg(packed)
+    weeks = F.sort_array(F.collect_list(market.fridays.week_of("trade_date"))).alias("weeks")
+    calendars = trading_calendar(scores, market).groupBy("run_id").agg(weeks)
+    traded = weekly_scores(scores.where(market.fridays.contain("trade_date")))
+    series = market.pack(traded, ["run_id", "ticker"], "prediction_proba", "series")
     return (
         lookup_join(series, calendars, ["run_id"])
-        .withColumn("scores", _on_fridays("series"))
+        .withColumn("scores", F.transform("weeks", lambda week: at_week(F.col("series"), week)))
         .select("run_id", "ticker", F.size(F.array_compact("scores")).alias("n_scores"), "scores")
     )
-
-
-def _on_fridays(series: str) -> Column:
-    return F.transform("fridays", lambda friday: at_week(F.col(series), week_of(friday)))

@@ -16,8 +16,9 @@ def holding_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exit_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """When and why the exit rules would have sold each position, whatever was booked."""
-    paths = exits.with_path(_positions(spark, data_dir), _market(spark, data_dir))
-    return exits.find_exits(paths).selectExpr(
+    market = _market(spark, data_dir)
+    paths = exits.with_path(_positions(spark, data_dir), market)
+    return exits.find_exits(paths, market.fridays).selectExpr(
         "position_id",
         "exit_date as signal_date",
         "exit_price as signal_price",

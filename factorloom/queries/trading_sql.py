@@ -35,7 +35,7 @@ WEEKLY_PRICE_MATRIX = f"""
 WEEKLY_SCORE_MATRIX = f"""
     select run_id, ticker, count(prediction_proba)::int as n_scores,
         list(prediction_proba order by trade_date) as scores
-    from (select distinct run_id, ticker from model_scores where isodow(trade_date) = 5)
+    from (select distinct run_id, ticker from model_scores where trade_date in ({FRIDAYS}))
     join ({TRADING_CALENDAR}) using (run_id)
     left join ({SCORES}) using (run_id, ticker, trade_date)
     group by run_id, ticker

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factorloom.functions.dates import friday_of
 from factorloom.functions.numbers import is_price
 from factorloom.operators.exits import find_exits, with_path
 from factorloom.operators.market import WeeklyMarket
@@ -34,13 +33,13 @@ def raise_exit_alerts(
     )
 
     def follow(prices: DataFrame, batch_id: int) -> None:
-        positions = _still_watched(open_positions, watch)
-        paths = with_path(positions, WeeklyMarket.of(prices, store=True), after="seen_until")
+        market = WeeklyMarket.of(prices, store=True)
+        paths = with_path(_still_watched(open_positions, watch), market, after="seen_until")
         n_weeks = F.size("path.slots")
         advanced = paths.where(n_weeks > 0).withColumn(
-            "seen_until", friday_of(F.col("path.first_week") + n_weeks - 1)
+            "seen_until", market.fridays.date_of(F.col("path.first_week") + n_weeks - 1)
         )
-        outcomes = materialize(find_exits(advanced, rule, peak="peak"))
+        outcomes = materialize(find_exits(advanced, market.fridays, rule, peak="peak"))
         has_fired = F.col("exit_date").isNotNull()
         alerts = outcomes.where(has_fired).selectExpr(
             "position_id", "exit_date as alert_date", "exit_price as price", "peak", "reason"

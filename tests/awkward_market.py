@@ -1,8 +1,8 @@
 """A small market, made up for the tests, that is as dirty as the schemas allow.
 
 Names hold separators, quotes, line breaks and padding. Any number may be null, NaN, infinite, zero
-or negative. Deliveries repeat, conflict and come late, and one run has enough tickers to run into
-its cash and position limits.
+or negative. Deliveries repeat, conflict and come late, some rows are dated 9999-12-31, and one run
+has enough tickers to run into its cash and position limits.
 """
 
 import json
@@ -127,6 +127,7 @@ class _Market:
 
     def write_panel(self):
         days = [when for when in DAYS if when.weekday() in (1, 4) and not self.chance(0.03)]
+        days.append(date.max)
         rows = []
         for ticker in self.tickers:
             for when, close in self.walk(days[self.random.randrange(40) :], 20_000, 0.06):
@@ -143,7 +144,7 @@ class _Market:
         fridays = [when for when in DAYS if when.weekday() == 4]
         plans = {
             1: (fridays, [*self.tickers, "UNPRICED"], 2),
-            2: (fridays[20::3], self.tickers[:14], 1),
+            2: ([*fridays[20::3], date.max], self.tickers[:14], 1),
             3: (DAYS[:30], self.tickers[:3], 6),
             4: ([when for when in DAYS[:200] if when.weekday() == 1], self.tickers[:2], 0),
             5: (fridays[60:61], self.tickers, 3),

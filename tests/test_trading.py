@@ -2,6 +2,7 @@
 
 import math
 import random
+from datetime import date
 
 import pytest
 from pyspark.errors import PySparkException
@@ -42,8 +43,9 @@ def book(spark, *positions):
     ],
 )
 def test_the_exit_of_a_position_bought_at_100(spark, closes, expected):
-    paths = exits.with_path(book(spark, (friday(0), 100.0, 1, None, None)), market(spark, *closes))
-    assert tuples(exits.find_exits(paths), *exits.EXIT_COLUMNS) == [expected]
+    weekly = market(spark, *closes)
+    paths = exits.with_path(book(spark, (friday(0), 100.0, 1, None, None)), weekly)
+    assert tuples(exits.find_exits(paths, weekly.fridays), *exits.EXIT_COLUMNS) == [expected]
 
 
 def test_a_position_without_a_price_is_valued_at_its_entry_price(spark):
@@ -54,6 +56,12 @@ def test_a_position_without_a_price_is_valued_at_its_entry_price(spark):
     assert column(curve, "market_value") == [99_990_000, 103_323_000, 99_990_000, 0]
 
 
+def test_a_placeholder_date_adds_one_week_to_a_series_not_millennia(spark):
+    rows = [(when, "A", 1.0) for when in (friday(0), friday(1), date.max)]
+    series = WeeklyMarket.of(frame(spark, PRICES.schema, rows)).series()
+    assert series.first().prices.slots == [1.0] * 3
+
+
 def test_the_audit_settles_sales_before_purchases(spark, as_if_large):
     positions = book(
         spark,
