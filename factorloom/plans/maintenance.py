@@ -5,12 +5,14 @@ applied in any order, and a job that stopped is resumed by running it again.
 """
 
 import logging
+import re
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from factorloom.columns import PANEL_KEY, PRICE_FEATURES
+from factorloom.errors import InputError
 from factorloom.operators.bars import current_bars, newer_bars, unreadable_bars
 from factorloom.operators.factors import with_price_factors
 from factorloom.sources.keyed_table import KeyedTable
@@ -33,6 +35,8 @@ def batch_counts(spark: SparkSession, store_dir: str) -> DataFrame:
 
 def upsert_bars(deliveries: DataFrame, store_dir: str, batch: str) -> None:
     """Apply a named batch of deliveries to a bar store, quarantining the unreadable ones."""
+    if not re.fullmatch(r"[\w-]+", batch):
+        raise InputError(f"A batch name becomes a folder name, so it cannot be {batch!r}")
     spark = deliveries.sparkSession
     table = bar_table(spark, store_dir)
     write_table(unreadable_bars(deliveries), f"{store_dir}/quarantine/batch={batch}")

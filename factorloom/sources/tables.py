@@ -7,7 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from factorloom.columns import RATIO_NAMES, feature_columns, ratio_name, require_columns
+from factorloom.columns import RATIOS, feature_columns, ratio_name, require_columns
+from factorloom.errors import SchemaError
 from factorloom.functions.numbers import quoted
 from factorloom.sources import files
 
@@ -179,7 +180,9 @@ def read_reports(spark: SparkSession, path: str, without: Collection[str] = ())
     than a column of nulls, and the features built on it are left out.
     """
     stored = RATIO_REPORTS.stored_schema(spark, path)["ratios"].dataType
-    ratios = _with_leaves(stored, set(RATIO_NAMES.values()) - set(without))
+    ratios = _with_leaves(stored, set(RATIOS) - set(without))
+    if not ratios.fields:
+        raise SchemaError(f"The reports at {path} hold none of the ratios that features need")
     fields = [
         StructField("ratios", ratios) if field.name == "ratios" else field
         for field in StructType.fromDDL(RATIO_REPORTS.schema)

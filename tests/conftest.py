@@ -7,6 +7,7 @@ from hypothesis import HealthCheck, settings
 
 from factorloom.session import build_session
 from tests.awkward_market import write_awkward_market
+from tests.support import AS_IF_LARGE
 
 settings.register_profile(
     "spark",
@@ -21,7 +22,7 @@ settings.load_profile("spark")
 
 @pytest.fixture(scope="session")
 def spark():
-    options = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"}
+    options = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"}
     session = build_session("factorloom-tests", "local[*]", options)
     session.sparkContext.setLogLevel("OFF")
     yield session
@@ -67,10 +68,5 @@ def configure(spark):
 
 @pytest.fixture
 def as_if_large(configure):
-    """Makes Spark treat small tables like large ones: many partitions, no automatic broadcast."""
-    configure(
-        {
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-        }
-    )
+    """Gives the test the plans of large tables."""
+    configure(AS_IF_LARGE)

@@ -14,6 +14,12 @@ from pyspark.sql.types import StructType
 NAN, INF = math.nan, math.inf
 FIRST_FRIDAY = date(2021, 1, 1)
 
+# Makes Spark treat small tables like large ones: many partitions, and no automatic broadcast.
+AS_IF_LARGE = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 SPARK_TYPES = {
     "BOOLEAN": "boolean",
     "INTEGER": "int",
