@@ -9,6 +9,7 @@ from factorloom.columns import PANEL_KEY
 from factorloom.functions.series import counting
 from factorloom.operators.cleaning import finite_or_null
 from factorloom.operators.ordering import number_all_rows
+from factorloom.operators.rolling import series_window
 from factorloom.settings import Boosting, Training
 
 
@@ -18,7 +19,7 @@ def shift_labels(
     """Pair each row's features with its ticker's target exactly `gap_days` later.
 
     A row without such a later row gives no example. The gap moves the label; it puts no embargo
-    between training and test rows, so forward-looking labels still overlap the test period.
+    between training and test rows. For that, see `with_horizon_end` and `fold_roles`.
     """
     key = list(PANEL_KEY)
     inputs = finite_or_null(factors.select(*key, *features)).dropDuplicates(key)
@@ -44,6 +45,46 @@ def walk_forward_folds(examples: DataFrame, n_folds: int = Training.n_folds) ->
     )
 
 
+def with_horizon_end(examples: DataFrame, factors: DataFrame, horizon: int) -> DataFrame:
+    """Add `horizon_end`, the last date that the example's label can depend on.
+
+    That is the ticker's `horizon`-th row after the label date, or its last row if fewer follow.
+    """
+    series = series_window(on="label_date")
+    whole = series.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    end = F.coalesce(F.lead("label_date", horizon).over(series), F.max("label_date").over(whole))
+    days = factors.select("ticker", F.col("trade_date").alias("label_date")).distinct()
+    return examples.join(days.withColumn("horizon_end", end), ["ticker", "label_date"])
+
+
+def fold_roles(folded: DataFrame, n_folds: int = Training.n_folds) -> DataFrame:
+    """Repeat each example for every `fold` that it lies in or before, with its `role` there.
+
+    The role is "test" within the fold's block and "train" before it. If the examples have a
+    `horizon_end`, those for which it reaches the block's first date are "embargoed" instead.
+    """
+    starts = tested_rows(folded).groupBy("fold").agg(F.min("trade_date").alias("_start"))
+    folds = counting(F.coalesce("test_fold", F.lit(1)), F.lit(n_folds))
+    role = F.when(F.col("fold") == F.col("test_fold"), "test")
+    if "horizon_end" in folded.columns:
+        role = role.when(F.col("horizon_end") >= F.col("_start"), "embargoed")
+    # One row per fold.
+    placed = folded.withColumn("fold", F.explode(folds)).join(F.broadcast(starts), "fold")
+    return placed.withColumn("role", role.otherwise("train")).drop("_start", "test_fold")
+
+
+def role_summary(roles: DataFrame) -> DataFrame:
+    """Each fold's rows per role, and the dates that it trains and tests on."""
+    role = F.col("role")
+    counts = [F.count_if(role == name).alias(f"n_{name}") for name in ("train", "embargoed", "test")]
+    ranges = [
+        extreme(F.when(role == name, F.col("trade_date"))).alias(f"{name}_{side}")
+        for name in ("train", "test")
+        for side, extreme in (("start", F.min), ("end", F.max))
+    ]
+    return roles.groupBy("fold").agg(*counts, *ranges)
+
+
 def training_rows(folded: DataFrame, n_folds: int = Training.n_folds) -> DataFrame:
     """Repeat each row for every `fold` that trains on it. Meant to feed an aggregate."""
     later_folds = counting(F.zeroifnull("test_fold") + 1, F.lit(n_folds))
@@ -108,16 +149,20 @@ def validation_split(examples: DataFrame, settings: Boosting = Boosting()) -> Da
     """Add `is_validation`: an exact, stratified hold-out, or none from too few examples.
 
     Each class is ordered by a seeded hash of the keys, so the choice does not depend on the order
-    or partitioning of the input, and a retried task repeats it.
+    or partitioning of the input, and a retried task repeats it. Only the keys are sorted, to find
+    each class's last held-out row; the examples keep their layout and are evaluated again.
     """
-    shuffled = ["target", F.xxhash64(F.lit(settings.seed), *PANEL_KEY), *PANEL_KEY]
-    numbered = number_all_rows(examples, shuffled, "_place", "_size")
+    lot = F.xxhash64(F.lit(settings.seed), *PANEL_KEY).alias("lot")
+    keys = examples.select("target", lot, *PANEL_KEY)
+    numbered = number_all_rows(keys, keys.columns, "_place", "_size")
     n_held_out = F.round(F.count("*") * settings.holdout_fraction)
-    classes = numbered.groupBy("target").agg((F.min("_place") + n_held_out).alias("_first_kept"))
+    ends = numbered.groupBy("target").agg((F.min("_place") + n_held_out - 1).alias("_place"))
     has_enough = F.col("_size") > settings.min_rows_for_holdout
-    drawn = has_enough & (F.col("_place") < F.col("_first_kept"))
-    # One row per class.
-    marked = numbered.join(F.broadcast(classes), "target")
+    # Both broadcasts hold one row per class.
+    last = numbered.where(has_enough).join(F.broadcast(ends), ["target", "_place"])
+    last = materialize(last.select("target", F.struct("lot", *PANEL_KEY).alias("_last")))
+    drawn = F.coalesce(F.struct(lot, *PANEL_KEY) <= F.col("_last"), F.lit(False))
+    marked = examples.join(F.broadcast(last), "target", "left")
     return marked.select(*examples.columns, drawn.alias("is_validation"))
 
 

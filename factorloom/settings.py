@@ -64,11 +64,8 @@ class LabelRule:
 class Boosting:
     """The boosted-tree classifier.
 
-    Each round adds one tree of up to 2 ** `max_depth` leaves at `learning_rate`. The trees of
-    `rounds_per_stage` rounds are grown together, in the same passes over the data; 1 gives
-    classic boosting, one tree at a time. Every stage cuts each feature into `bins_per_stage` new
-    bins, which are finest where the model is least sure. Early stopping needs a hold-out, which is
-    only taken from more than `min_rows_for_holdout` examples.
+    Each round adds one tree of up to 2 ** `max_depth` leaves at `learning_rate`. Early stopping
+    needs a hold-out, which is only taken from more than `min_rows_for_holdout` examples.
     """
 
     max_rounds: int = 500
@@ -77,23 +74,23 @@ class Boosting:
     learning_rate: float = 0.05
     max_depth: int = 5
     min_leaf_rows: int = 20
-    rounds_per_stage: int = 20
-    bins_per_stage: int = 64
+    max_bins: int = 255
     holdout_fraction: float = 0.1
     min_rows_for_holdout: int = 10_000
     seed: int = 42
 
-    def __post_init__(self) -> None:
-        if not 1 <= self.max_depth <= 6:
-            raise ValueError("max_depth must be from 1 to 6: a tree's leaves must fit into 64 bits")
-
 
 @dataclass(frozen=True)
 class Training:
-    """Walk-forward evaluation of the classifier, on all of a table's features but the excluded."""
+    """Walk-forward evaluation of the classifier, on all of a table's features but the excluded.
+
+    With `embargo_rows`, the label's horizon, a fold trains only on the examples whose outcome was
+    settled before its first test date.
+    """
 
     label_gap_days: int = 21
     n_folds: int = 5
+    embargo_rows: int | None = None
     n_shuffles: int = 10
     excluded_features: tuple[str, ...] = ()
     boosting: Boosting = Boosting()
