@@ -43,7 +43,7 @@ def score_counts(scores: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def score_steps(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     """Add to score counts those of all higher scores (`_before`) and of the group (`_total`)."""
-    return running_totals(counts, by, [F.desc("threshold")], ["positives", "negatives"])
+    return running_totals(counts, by, [-F.col("threshold")], ["positives", "negatives"])
 
 
 def auc_of_steps(steps: DataFrame, by: Sequence[str], *extras: Column) -> DataFrame:
@@ -98,7 +98,7 @@ def leaderboard(scores: DataFrame, runs: DataFrame) -> DataFrame:
     """Rank the runs by their mean AUC; an unregistered run has no name."""
     means = mean_auc(roc_auc(scores, ["run_id", "fold"]), ["run_id"])
     named = runs.select("run_id", "run_name").join(means, "run_id", "right")
-    best_first = [F.round("mean_auc", RANKING_DECIMALS).desc(), "run_id"]
+    best_first = [-F.round("mean_auc", RANKING_DECIMALS), "run_id"]
     return number_all_rows(named, best_first, "run_rank")
 
 

@@ -4,16 +4,18 @@ A window puts each group into one task. Here the rows are cut into ordered slice
 instead, so a large group spans many slices and small groups share one. Each slice is summed or
 numbered on its own, and then shifted by what its group holds in earlier slices.
 
-Spark samples the cuts and may choose others on a second evaluation. The sliced rows are therefore
-checkpointed, so that every consumer and every retried task sees the same slices.
+An order is a list of columns or expressions, each ascending with nulls first; see `descending`.
 """
 
+import json
 from collections.abc import Sequence
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from factorloom.functions.numbers import ColumnOrName, constant_array
+from factorloom.functions.numbers import ColumnOrName, as_column, constant_array
 from factorloom.operators.joins import lookup_join
 from factorloom.session import task_count
 from factorloom.sources.scratch import materialize
@@ -21,6 +23,14 @@ from factorloom.sources.scratch import materialize
 _SLICE = "_slice"
 _EARLIER = (Window.unboundedPreceding, -1)
 _ALL = (Window.unboundedPreceding, Window.unboundedFollowing)
+_SLICES_PER_TASK = 2
+_SAMPLED_PER_SLICE = 100
+
+
+def descending(number: ColumnOrName) -> Column:
+    """An ascending sort key that puts high numbers first and nulls last."""
+    column = as_column(number)
+    return F.struct(column.isNull().alias("is_null"), (-column).alias("negated"))
 
 
 def running_totals(
@@ -28,33 +38,32 @@ def running_totals(
 ) -> DataFrame:
     """Add `<amount>_before`, the sum over the group's earlier rows, and `<amount>_total`.
 
-    `order` must tell the rows of a group apart; aggregate ties first.
+    `order` must tell the rows of a group apart; aggregate ties first. The rows are stored, sampled
+    for the bounds of the slices, and shuffled once. The bounds affect balance, never the result.
     """
-    sliced = materialize(_cut(rows, by, order))
-    piece = [*by, _SLICE]
-    pieces = sliced.groupBy(*piece).agg(*[F.sum(name).alias(name) for name in amounts])
-    across = Window.partitionBy(*by).orderBy(_SLICE)
-    within = Window.partitionBy(*piece).orderBy(*order)
-
-    offsets, totals = {}, {}
+    stored = materialize(rows)
+    places = [as_column(place).alias(f"place{n}") for n, place in enumerate(order)]
+    key = F.struct(F.struct(F.lit(0).alias("_any"), *by).alias("group"), *places)
+    bounds = _slice_bounds(stored, key)
+    if all(one["group"] != other["group"] for one, other in pairwise(bounds)):
+        # No group fills a slice, so each fits into a task as it is.
+        return stored.withColumns(_window_totals(by, order, amounts))
+
+    sliced, piece = _with_slice(stored, key, bounds), [*by, _SLICE]
+    pieces = sliced.groupBy(*piece).agg(*[F.sum(name).alias(f"_{name}") for name in amounts])
+    offsets = _window_totals(by, [_SLICE], [*(f"_{name}" for name in amounts), "_pieces"])
+    # Only a slice's first and last group can continue elsewhere: at most two rows per slice.
+    shared = pieces.withColumn("_pieces", F.lit(1)).withColumns(offsets).where("_pieces_total > 1")
+    shifts = {}
     for name in amounts:
-        amount = F.sum(name)
-        offsets[f"_earlier_{name}"] = amount.over(across.rowsBetween(*_EARLIER))
-        offsets[f"_all_{name}"] = amount.over(across.rowsBetween(*_ALL))
-        before = F.coalesce(amount.over(within.rowsBetween(*_EARLIER)), F.lit(0))
-        totals[f"{name}_before"] = F.zeroifnull(f"_earlier_{name}") + before
-        totals[f"{name}_total"] = F.coalesce(f"_all_{name}", amount.over(within.rowsBetween(*_ALL)))
+        shifts[f"{name}_before"] = F.zeroifnull(f"_{name}_before") + F.col(f"{name}_before")
+        shifts[f"{name}_total"] = F.coalesce(f"_{name}_total", f"{name}_total")
 
-    # Only a slice's first and last group can continue elsewhere: at most two rows per slice.
-    shared = (
-        pieces.withColumns({**offsets, "_n_slices": F.count("*").over(across.rowsBetween(*_ALL))})
-        .where(F.col("_n_slices") > 1)
-        .select(*piece, *offsets)
-    )
     # Hashing would put several slices into one task, and leave other tasks idle.
     apart = sliced.repartitionById(task_count(rows.sparkSession), _SLICE)
-    shifted = lookup_join(apart, F.broadcast(shared), piece, "left")
-    return shifted.withColumns(totals).drop(_SLICE, *offsets)
+    summed = apart.withColumns(_window_totals(piece, order, amounts))
+    shifted = lookup_join(summed, F.broadcast(shared.select(*piece, *offsets)), piece, "left")
+    return shifted.withColumns(shifts).drop(_SLICE, *offsets)
 
 
 def number_rows(
@@ -68,8 +77,12 @@ def number_rows(
 def number_all_rows(
     rows: DataFrame, order: Sequence[ColumnOrName], name: str, size_name: str | None = None
 ) -> DataFrame:
-    """Number a whole table from 1 as `name`, in one shuffle, and add its size as `size_name`."""
-    in_order = _cut(rows, [], order).sortWithinPartitions(*order)
+    """Number a whole table from 1 as `name`, in one shuffle, and add its size as `size_name`.
+
+    Spark may cut other ranges on a second evaluation, so the sorted rows are checkpointed.
+    """
+    cut = rows.repartitionByRange(*order).withColumn(_SLICE, F.spark_partition_id())
+    in_order = cut.sortWithinPartitions(*order)
     sliced = materialize(in_order.withColumn("_serial", F.monotonically_increasing_id()))
     # One row per slice.
     sizes = sliced.groupBy(_SLICE).agg(F.count("*"), F.min("_serial")).collect()
@@ -97,5 +110,34 @@ def top_rows(
     return numbered.withColumn(name, F.col(name).cast("int"))
 
 
-def _cut(rows: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
-    return rows.repartitionByRange(*by, *order).withColumn(_SLICE, F.spark_partition_id())
+def _window_totals(
+    by: Sequence[str], order: Sequence[ColumnOrName], amounts: Sequence[str]
+) -> dict[str, Column]:
+    ordered = Window.partitionBy(*by).orderBy(*order)
+    earlier, whole = ordered.rowsBetween(*_EARLIER), ordered.rowsBetween(*_ALL)
+    totals = {}
+    for name in amounts:
+        totals[f"{name}_before"] = F.coalesce(F.sum(name).over(earlier), F.lit(0))
+        totals[f"{name}_total"] = F.sum(name).over(whole)
+    return totals
+
+
+def _slice_bounds(rows: DataFrame, key: Column) -> list[dict]:
+    """Evenly spaced keys of a sample, whose size depends on the number of tasks alone."""
+    n_slices = _SLICES_PER_TASK * task_count(rows.sparkSession)
+    n_rows = max(rows.count(), 1)
+    spacing = min(-(-n_rows // n_slices), _SAMPLED_PER_SLICE)
+    sample = rows.sample(min(spacing * n_slices / n_rows, 1.0), seed=0)
+    spaced = F.filter(F.sort_array(F.collect_list(key)), lambda _, n: (n + 1) % spacing == 0)
+    return json.loads(sample.agg(F.to_json(spaced)).first()[0])
+
+
+def _with_slice(rows: DataFrame, key: Column, bounds: list[dict]) -> DataFrame:
+    """Add the number of bounds below each row's key, by a binary search that Spark can compile."""
+    keyed = rows.withColumns({"_sort_key": key, _SLICE: F.lit(0)})
+    array = F.from_json(F.lit(json.dumps(bounds)), ArrayType(keyed.schema["_sort_key"].dataType))
+    for power in reversed(range(len(bounds).bit_length())):
+        here, ahead = F.col(_SLICE), F.col(_SLICE) + 2**power
+        is_beyond = F.get(array, ahead - 1) < F.col("_sort_key")
+        keyed = keyed.withColumn(_SLICE, F.when(is_beyond, ahead).otherwise(here))
+    return keyed.drop("_sort_key")

@@ -42,7 +42,7 @@ def distinct_signals(scores: DataFrame, thresholds: DataFrame) -> DataFrame:
 
 def strongest_first() -> list[Column]:
     """The order in which the signals of one date are served."""
-    return [F.desc("prediction_proba"), F.asc("ticker")]
+    return [-F.col("prediction_proba"), F.col("ticker")]
 
 
 def top_signals(signals: DataFrame, k: int = 10) -> DataFrame:

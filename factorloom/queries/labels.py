@@ -87,7 +87,7 @@ def _panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _rank_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     panel = _panel(spark, data_dir)
-    return materialize(panel.select(*PANEL_KEY, *ranks.rank_inputs(panel.columns)))
+    return panel.select(*PANEL_KEY, *ranks.rank_inputs(panel.columns))
 
 
 def _eligible(bars_with_ratios: DataFrame) -> DataFrame:

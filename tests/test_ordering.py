@@ -5,7 +5,13 @@ from hypothesis import example, given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from factorloom.operators.ordering import number_all_rows, number_rows, running_totals, top_rows
+from factorloom.operators.ordering import (
+    descending,
+    number_all_rows,
+    number_rows,
+    running_totals,
+    top_rows,
+)
 from tests.support import assert_same_rows, frame
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -26,7 +32,7 @@ ROWS = st.lists(
 @given(rows=ROWS)
 @example(rows=[])
 def test_running_totals(spark, rows):
-    totals = running_totals(frame(spark, SCHEMA, rows), ["key"], [F.desc("place")], ["amount"])
+    totals = running_totals(frame(spark, SCHEMA, rows), ["key"], [descending("place")], ["amount"])
     expected = [
         (
             *row,
