@@ -1,5 +1,6 @@
 """Trading days, fiscal quarters and the weekly clock, which ticks on Fridays."""
 
+from bisect import bisect_right
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -10,6 +11,7 @@ from factorloom.functions.numbers import ColumnOrName, as_column, constant_array
 
 _ISO_DATE_PREFIX = r"^(?!0000)\d{4}-\d{2}-\d{2}"
 _FRIDAY = 4
+_MAX_TABULATED_DAYS = 36_500
 
 
 def trade_date(bar_time: ColumnOrName) -> Column:
@@ -47,8 +49,19 @@ class Fridays:
         return F.expr(f"unix_date({quoted(name)}) in ({', '.join(map(str, self.days)) or 'null'})")
 
     def week_of(self, day: ColumnOrName) -> Column:
-        """The number of the last Friday on or before the day, or -1, found by binary search."""
-        days, wanted = constant_array(self.days, "int"), F.unix_date(day)
+        """The number of the last Friday on or before the day, or -1.
+
+        It is read from a table with an entry per calendar week. Only if stray dates would make
+        that table span centuries is it found by binary search, which Spark cannot compile.
+        """
+        wanted = F.unix_date(day)
+        if self.days and self.days[-1] - self.days[0] <= _MAX_TABULATED_DAYS:
+            every_week = range(self.days[0] - 7, self.days[-1] + 1, 7)
+            table = constant_array([bisect_right(self.days, d) - 1 for d in every_week], "int")
+            within = F.least(F.greatest(wanted, F.lit(every_week[0])), F.lit(every_week[-1]))
+            return F.get(table, ((within - every_week[0]) / 7).cast("int"))
+
+        days = constant_array(self.days, "int")
         steps = [2**power for power in reversed(range(len(self.days).bit_length()))]
 
         def advance(week: Column, step: Column) -> Column:

@@ -26,13 +26,17 @@ def set_aside(rows: DataFrame, is_unusable: Column) -> DataFrame:
     return rows.where(is_unusable).hint("rebalance")
 
 
-def single_values(rows: DataFrame, key: Sequence[str], value: str) -> DataFrame:
-    """One finite or null value per key. Copies count once; copies that differ fail the job."""
+def single_values(rows: DataFrame, key: Sequence[str], value: str, keep: Column) -> DataFrame:
+    """One finite or null value for each key that satisfies `keep`. Copies count once.
+
+    Copies that differ fail the job, under any key: the check is part of the filter, so Spark cannot
+    move the filter ahead of it.
+    """
     comparable = F.coalesce(finite(value), F.lit(math.nan))
-    low, high = F.min(comparable), F.max(comparable)
+    ranges = rows.groupBy(*key).agg(F.min(comparable).alias(value), F.max(comparable).alias("_high"))
     conflict = F.concat(F.lit(f"Conflicting {value} for "), F.to_json(F.struct(*key)))
-    agreed = F.when(low == high, finite(low)).otherwise(F.raise_error(conflict))
-    return rows.groupBy(*key).agg(agreed.alias(value))
+    checked = F.when(F.col(value) == F.col("_high"), keep).otherwise(F.raise_error(conflict))
+    return ranges.where(checked).select(*key, finite(value).alias(value))
 
 
 def require_rows(rows: DataFrame, message: str) -> DataFrame:

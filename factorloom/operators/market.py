@@ -23,8 +23,8 @@ def weekly_sample(rows: DataFrame) -> DataFrame:
 
 
 def weekly_scores(scores: DataFrame) -> DataFrame:
-    """One score per run, Friday and ticker. Two different scores for one key fail the job."""
-    return single_values(weekly_sample(scores), SCORE_KEY, "prediction_proba")
+    """One score per run, Friday and ticker. Conflicting scores on any day fail the job."""
+    return single_values(scores, SCORE_KEY, "prediction_proba", keep=is_friday("trade_date"))
 
 
 @dataclass(frozen=True)
@@ -36,12 +36,12 @@ class WeeklyMarket:
 
     @classmethod
     def of(cls, panel: DataFrame, store: bool = False) -> Self:
-        """Take the market from daily rows. Two different closes for one key fail the job.
+        """Take the market from daily rows. Conflicting closes on any day fail the job.
 
         Set `store` if several jobs will read it.
         """
         rows = weekly_sample(panel)
-        closes = single_values(rows, PANEL_KEY, "close_price")
+        closes = single_values(panel, PANEL_KEY, "close_price", keep=is_friday("trade_date"))
         if store:
             rows = closes = materialize(closes)
         # The calendar bounds this list: 53 entries a year at most.

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from factorloom.operators import books, exits, performance
 from factorloom.operators.bars import index_closes
-from factorloom.operators.market import WeeklyMarket
+from factorloom.operators.market import WeeklyMarket, weekly_sample
 from factorloom.sources.tables import HOLDINGS, INDEX_BARS, PRICES
 
 
@@ -70,7 +70,7 @@ def _positions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _market(spark: SparkSession, data_dir: str) -> WeeklyMarket:
-    return WeeklyMarket.of(PRICES.load(spark, data_dir))
+    return WeeklyMarket.of(weekly_sample(PRICES.load(spark, data_dir)))
 
 
 def _equity(spark: SparkSession, data_dir: str) -> DataFrame:
