@@ -8,22 +8,23 @@ import logging
 import re
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factorloom.columns import PANEL_KEY, PRICE_FEATURES
 from factorloom.errors import InputError
 from factorloom.operators.bars import current_bars, newer_bars, unreadable_bars
 from factorloom.operators.factors import with_price_factors
-from factorloom.sources.keyed_table import KeyedTable
+from factorloom.sources.keyed_table import KeyedTable, by_bucket, by_month
+from factorloom.sources.scratch import materialize
 from factorloom.sources.tables import DAILY_BARS, write_table
 
 logger = logging.getLogger(__name__)
 
 
 def bar_table(spark: SparkSession, store_dir: str) -> KeyedTable:
-    """The current bars of a bar store."""
-    return KeyedTable(spark, f"{store_dir}/bars", PANEL_KEY)
+    """The current bars of a bar store, by month: a day's deliveries touch few of them."""
+    return KeyedTable(spark, f"{store_dir}/bars", PANEL_KEY, by_month("trade_date"))
 
 
 def batch_counts(spark: SparkSession, store_dir: str) -> DataFrame:
@@ -40,17 +41,17 @@ def upsert_bars(deliveries: DataFrame, store_dir: str, batch: str) -> None:
     spark = deliveries.sparkSession
     table = bar_table(spark, store_dir)
     write_table(unreadable_bars(deliveries), f"{store_dir}/quarantine/batch={batch}")
-    incoming = current_bars(deliveries)
-    stored = table.read() if table.exists() else incoming.limit(0)
-    counts = Observation()
-    changes = newer_bars(incoming, stored).observe(
-        counts,
+    incoming = materialize(current_bars(deliveries))
+    changes = incoming.withColumn("is_new", F.lit(True))
+    if table.exists():
+        changes = materialize(newer_bars(incoming, table.read(near=incoming)))
+    counts = changes.agg(
         F.lit(batch).alias("batch"),
         F.count_if(F.col("is_new")).alias("n_inserted"),
         F.count_if(~F.col("is_new")).alias("n_updated"),
-    )
-    table.upsert(changes.drop("is_new"), counts)
-    logger.info("Applied bar deliveries: %s", counts.get)
+    ).first()
+    table.upsert(changes.drop("is_new"), counts.asDict())
+    logger.info("Applied bar deliveries: %s", counts.asDict())
 
 
 def catch_up_bars(spark: SparkSession, bars_path: str, store_dir: str, since: date) -> DataFrame:
@@ -70,7 +71,7 @@ def catch_up_bars(spark: SparkSession, bars_path: str, store_dir: str, since: da
 
 def price_factor_table(spark: SparkSession, store_dir: str) -> KeyedTable:
     """Stored momentum and volatility, next to the closes they were computed from."""
-    return KeyedTable(spark, f"{store_dir}/price_factors", PANEL_KEY)
+    return KeyedTable(spark, f"{store_dir}/price_factors", PANEL_KEY, by_bucket("ticker"))
 
 
 def update_price_factors(deliveries: DataFrame, store_dir: str) -> None:
@@ -85,7 +86,7 @@ def update_price_factors(deliveries: DataFrame, store_dir: str) -> None:
         table.upsert(with_price_factors(incoming.withColumn("is_new", F.lit(False))))
         return
 
-    stored = table.read()
+    stored = table.read(near=deliveries.select("ticker"))
     affected = stored.join(deliveries.select("ticker").distinct(), "ticker", "left_semi")
     before = affected.select(*PANEL_KEY, F.struct(*stored.columns).alias("old"))
     is_newer = F.coalesce(F.col("ingest_seq") > F.col("old.ingest_seq"), F.col("old").isNull())

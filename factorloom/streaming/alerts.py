@@ -7,7 +7,7 @@ from factorloom.functions.numbers import is_price
 from factorloom.operators.exits import find_exits, with_path
 from factorloom.operators.market import WeeklyMarket
 from factorloom.settings import ExitRule
-from factorloom.sources.keyed_table import KeyedTable
+from factorloom.sources.keyed_table import KeyedTable, by_bucket
 from factorloom.sources.scratch import materialize
 from factorloom.sources.tables import HOLDINGS, PRICES
 from factorloom.streaming.runner import Pace, Sink, append_once, read_appended, run_streams
@@ -26,7 +26,7 @@ def raise_exit_alerts(
     A ticker's prices must arrive in date order across batches. The table `watch` keeps each
     position's peak and the date up to which it has been followed, so a repeated price is ignored.
     """
-    watch = KeyedTable(spark, f"{output_dir}/watch", ["position_id"])
+    watch = KeyedTable(spark, f"{output_dir}/watch", ["position_id"], by_bucket("position_id"))
     holdings = HOLDINGS.read(spark, holdings_path)
     open_positions = holdings.where(F.col("exit_date").isNull() & is_price("entry_price")).select(
         "position_id", "ticker", "entry_date", "entry_price"
@@ -34,7 +34,8 @@ def raise_exit_alerts(
 
     def follow(prices: DataFrame, batch_id: int) -> None:
         market = WeeklyMarket.of(prices, store=True)
-        paths = with_path(_still_watched(open_positions, watch), market, after="seen_until")
+        priced = open_positions.join(market.prices.select("ticker").distinct(), "ticker")
+        paths = with_path(_still_watched(materialize(priced), watch), market, after="seen_until")
         n_weeks = F.size("path.slots")
         advanced = paths.where(n_weeks > 0).withColumn(
             "seen_until", market.fridays.date_of(F.col("path.first_week") + n_weeks - 1)
@@ -59,7 +60,7 @@ def _still_watched(positions: DataFrame, watch: KeyedTable) -> DataFrame:
     if not watch.exists():
         return positions.withColumns(at_entry)
     return materialize(
-        positions.join(watch.read(), "position_id", "left")
+        positions.join(watch.read(near=positions), "position_id", "left")
         .where(~F.col("fired").eqNullSafe(True))
         .withColumns({name: F.coalesce(name, start) for name, start in at_entry.items()})
         .drop("fired")

@@ -8,7 +8,7 @@ from factorloom.operators import factors, reports
 from factorloom.operators.bars import dated_bars, latest_versions, unreadable_bars
 from factorloom.operators.ordering import top_rows
 from factorloom.settings import Liquidity, Period
-from factorloom.sources.keyed_table import KeyedTable
+from factorloom.sources.keyed_table import KeyedTable, by_bucket
 from factorloom.sources.scratch import materialize
 from factorloom.sources.tables import DAILY_BARS, RATIO_REPORTS
 from factorloom.streaming.runner import Pace, Sink, append_once, read_appended, run_streams
@@ -54,7 +54,7 @@ def keep_first_reports(
 
     Deliveries without a valid quarter go to `quarantine`, through a second, stateless query.
     """
-    table = KeyedTable(spark, f"{output_dir}/reports", REPORT_KEY)
+    table = KeyedTable(spark, f"{output_dir}/reports", REPORT_KEY, "fiscal_year")
     deliveries = RATIO_REPORTS.stream(spark, reports_path, pace.files_per_batch)
     kept = reports.kept_reports(deliveries, period)
     changed = kept.select(*REPORT_KEY, "ingest_seq", "n_deliveries", *RATIOS)
@@ -82,13 +82,13 @@ def track_latest_factors(
     A row also holds the few recent bars that it depends on. Bars are added and corrected but never
     withdrawn, so an older bar can never matter again, however late its correction comes.
     """
-    table = KeyedTable(spark, f"{output_dir}/factors", ["ticker"])
+    table = KeyedTable(spark, f"{output_dir}/factors", ["ticker"], by_bucket("ticker"))
 
     def update(deliveries: DataFrame, _: int) -> None:
         bars = dated_bars(deliveries).select("ticker", *_BAR_FIELDS)
         if table.exists():
             tickers = deliveries.select("ticker").distinct()
-            touched = table.read().join(tickers, "ticker", "left_semi")
+            touched = table.read(near=tickers).join(tickers, "ticker", "left_semi")
             bars = bars.unionByName(touched.select("ticker", F.inline("recent_bars")))
         table.upsert(_latest_factors(latest_versions(bars), liquidity))
 
@@ -98,7 +98,8 @@ def track_latest_factors(
 
 
 def _latest_factors(bars: DataFrame, liquidity: Liquidity) -> DataFrame:
-    recent = top_rows(bars, ["ticker"], [F.desc("trade_date")], factors.PRICE_HISTORY_ROWS, "age")
+    newest_first = [-F.unix_date("trade_date")]
+    recent = top_rows(bars, ["ticker"], newest_first, factors.PRICE_HISTORY_ROWS, "age")
     measured = factors.with_price_factors(factors.with_avg_turnover(recent))
     shown = ("trade_date", "close_price", "avg_turnover", *PRICE_FEATURES)
     latest = measured.groupBy("ticker").agg(
