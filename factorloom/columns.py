@@ -1,6 +1,6 @@
 """The column vocabulary: panel keys, vendor ratios and the features made from them."""
 
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 
 from factorloom.errors import SchemaError
 
@@ -46,10 +46,10 @@ FACTOR_PREFIXES = ("value_", "quality_", "growth_", "tech_")
 FEATURE_PREFIXES = (*FACTOR_PREFIXES, "flow_", "industry_")
 
 
-def ratio_name(path: Sequence[str]) -> str:
+def ratio_name(path: Sequence[str], names: Mapping[str, str] = RATIO_NAMES) -> str:
     """The column name of the ratio at a path of vendor keys, in whatever case they come."""
     flat = "_".join(path).replace(".", "_").lower()
-    return RATIO_NAMES.get(flat, flat)
+    return names.get(flat, flat)
 
 
 def feature_columns(

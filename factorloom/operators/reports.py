@@ -1,15 +1,16 @@
 """From nested deliveries of quarterly ratios to one flat report per ticker and quarter."""
 
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterator, Mapping
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from factorloom.columns import RATIOS, REPORT_KEY, ratio_name
+from factorloom.columns import RATIO_NAMES, RATIOS, REPORT_KEY, ratio_name
 from factorloom.functions.dates import quarter_date
-from factorloom.functions.numbers import quoted
+from factorloom.functions.numbers import finite, quoted
 from factorloom.operators.cleaning import finite_or_null, set_aside
 from factorloom.operators.joins import asof_join, lookup_join
 from factorloom.operators.rolling import series_window, so_far
@@ -30,13 +31,19 @@ def undated_reports(deliveries: DataFrame, period: Period = Period()) -> DataFra
     return set_aside(deliveries, ~has_valid_quarter(period))
 
 
-def flatten_ratios(deliveries: DataFrame) -> DataFrame:
-    """Replace the nested `ratios` by one column per leaf, under its short name."""
-    leaves = {
-        ratio_name(path): F.col(".".join(map(quoted, ("ratios", *path))))
-        for path in _leaf_paths(deliveries.schema["ratios"].dataType)
+def flatten_ratios(deliveries: DataFrame, names: Mapping[str, str] = RATIO_NAMES) -> DataFrame:
+    """Replace the nested `ratios` by one column per leaf, renamed by `names`.
+
+    Of several leaves that get the same name, the first in the schema with a finite value counts.
+    """
+    leaves = defaultdict(list)
+    for path in _leaf_paths(deliveries.schema["ratios"].dataType):
+        leaves[ratio_name(path, names)].append(F.col(".".join(map(quoted, ("ratios", *path)))))
+    merged = {
+        name: F.coalesce(*map(finite, columns)) if len(columns) > 1 else columns[0]
+        for name, columns in leaves.items()
     }
-    return deliveries.withColumns(leaves).drop("ratios")
+    return deliveries.withColumns(merged).drop("ratios")
 
 
 def _leaf_paths(group: StructType) -> Iterator[tuple[str, ...]]:
@@ -52,12 +59,14 @@ def ratio_columns(rows: DataFrame) -> list[str]:
     return [name for name in RATIOS if name in rows.columns]
 
 
-def kept_reports(deliveries: DataFrame, period: Period = Period()) -> DataFrame:
+def kept_reports(
+    deliveries: DataFrame, period: Period = Period(), names: Mapping[str, str] = RATIO_NAMES
+) -> DataFrame:
     """The first fetched version of each quarter, dated at the quarter's first day.
 
     A restatement neither replaces nor fills a value. Works on streams too.
     """
-    flat = finite_or_null(flatten_ratios(deliveries.where(has_valid_quarter(period))))
+    flat = finite_or_null(flatten_ratios(deliveries.where(has_valid_quarter(period)), names))
     values = ["fetched_at", *ratio_columns(flat)]
     first = flat.groupBy(*REPORT_KEY).agg(
         F.min("ingest_seq").alias("ingest_seq"),

@@ -7,17 +7,17 @@ Arrow batches; everything after that is ordinary Spark.
 
 import json
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import batched
 from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from factorloom.columns import RATIO_NAMES, RATIOS, REPORT_KEY, ratio_name
-from factorloom.errors import InputError
 from factorloom.operators.reports import has_valid_quarter
 from factorloom.settings import Period
 
@@ -25,20 +25,24 @@ RECORD_COLUMNS = ("response_id", "record_index", *REPORT_KEY)
 
 _PARSED_SCHEMA = """
     response_id bigint, record_index int, ticker string, fiscal_year int, fiscal_quarter int,
-    leaves array<struct<ratio_name: string, ratio_value: double, standard_name: string>>,
+    leaves array<struct<
+        ratio_name: string, ratio_value: double, standard_name: string, is_number: boolean
+    >>,
     failure string
 """
-_STANDARD_PATHS = {tuple(path.split("_")): name for path, name in RATIO_NAMES.items()}
 
 
-def parse_responses(responses: DataFrame) -> DataFrame:
-    """One row per record with its `leaves`, and one per failed response with its `failure`."""
+def parse_responses(responses: DataFrame, names: Mapping[str, str] = RATIO_NAMES) -> DataFrame:
+    """One row per record with its `leaves`, and one per failed response with its `failure`.
+
+    A leaf's name is its flattened path, or what `names` maps that to.
+    """
     schema = to_arrow_schema(StructType.fromDDL(_PARSED_SCHEMA))
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for response_id, payload in zip(*batch.columns):
-                if rows := _parse_response(response_id.as_py(), payload.as_py()):
+                if rows := _parse_response(response_id.as_py(), payload.as_py(), names):
                     yield pa.RecordBatch.from_pylist(rows, schema)
 
     return responses.select("response_id", "payload").mapInArrow(parse, _PARSED_SCHEMA)
@@ -51,18 +55,61 @@ def failed_responses(parsed: DataFrame) -> DataFrame:
 
 def ratio_leaves(parsed: DataFrame) -> DataFrame:
     """One row per record and ratio. A leaf that is not a number has a null value."""
-    return parsed.select(*RECORD_COLUMNS, F.inline("leaves")).drop("standard_name")
-
-
-def ratio_table(parsed: DataFrame, max_columns: int = 10_000) -> DataFrame:
-    """One row per record and one column per ratio name found in any payload."""
-    found = ratio_leaves(parsed).select("ratio_name").distinct().take(max_columns + 1)
-    if len(found) > max_columns:
-        raise InputError(f"The responses hold over {max_columns} ratio names, too many for columns")
-    names = sorted(row.ratio_name for row in found)
-    taken = {*RECORD_COLUMNS, *names}
-    cells = [_first_leaf("ratio_name", name).alias(_free_name(name, taken)) for name in names]
-    return _records(parsed).select(*RECORD_COLUMNS, *cells)
+    return parsed.select(*RECORD_COLUMNS, F.inline("leaves")).drop("standard_name", "is_number")
+
+
+def ratio_tables(parsed: DataFrame, columns_per_table: int = 500) -> Iterator[DataFrame]:
+    """One row per record and one column per ratio name found in any payload, in byte order.
+
+    Any number of names is taken: those beyond `columns_per_table` go on in further tables with the
+    same rows. The names are fetched as they are needed.
+    """
+    records = _records(parsed)
+    found = ratio_leaves(parsed).select("ratio_name").distinct().orderBy("ratio_name")
+    names = ()
+    for names in batched((name for (name,) in found.toLocalIterator()), columns_per_table):
+        own = F.filter("leaves", lambda leaf: leaf.ratio_name.between(names[0], names[-1]))
+        yield _as_columns(records.withColumn("leaves", own), names)
+    if not names:
+        yield records.select(*RECORD_COLUMNS)
+
+
+def audit_ratio_map(parsed: DataFrame, names: Mapping[str, str]) -> DataFrame:
+    """How often each ratio path occurs and what `names` makes of it, from leaves not yet renamed.
+
+    There is a row per path in the records or in the map. `name_coverage` is the share of records
+    with a number under any path of the standard name, so a ratio that the vendor has moved to an
+    unmapped path shows as low coverage beside a busy row without a name.
+    """
+    mapping = F.from_json(F.lit(json.dumps(dict(names))), "map<string, string>")
+    numbers = F.filter("leaves", lambda leaf: leaf.is_number)
+    records = _records(parsed).withColumn("numeric", F.array_distinct(numbers.ratio_name))
+    # Each record's distinct paths, those with a number first.
+    paths = F.posexplode(F.array_union("numeric", "leaves.ratio_name")).alias("place", "ratio_path")
+    is_numeric = F.col("place") < F.size("numeric")
+    counts = {
+        "n_records": F.count("*"),
+        "n_numeric": F.count_if(is_numeric),
+        "n_tickers": F.count_distinct(F.when(is_numeric, F.col("ticker"))),
+    }
+    seen = records.select("ticker", "numeric", paths).groupBy("ratio_path")
+    seen = seen.agg(*[count.alias(name) for name, count in counts.items()])
+
+    standard = F.array_distinct(F.transform("numeric", lambda path: mapping[path]))
+    covered = records.select(F.explode(standard).alias("standard_name"))
+    n_records = records.agg(F.count("*")).scalar()
+    mapped = (
+        parsed.sparkSession.range(1, numPartitions=1)
+        .select(F.explode(mapping).alias("ratio_path", "standard_name"))
+        .join(covered.groupBy("standard_name").count(), "standard_name", "left")
+        .withColumn("name_coverage", F.try_divide(F.zeroifnull("count"), n_records))
+    )
+    return seen.join(mapped, "ratio_path", "full").select(
+        "ratio_path",
+        "standard_name",
+        *[F.zeroifnull(name).alias(name) for name in counts],
+        "name_coverage",
+    )
 
 
 def invalid_records(parsed: DataFrame, period: Period = Period()) -> DataFrame:
@@ -72,7 +119,7 @@ def invalid_records(parsed: DataFrame, period: Period = Period()) -> DataFrame:
 
 def first_response_reports(parsed: DataFrame, period: Period = Period()) -> DataFrame:
     """The standard ratios of the earliest record of each ticker and quarter."""
-    ratios = [_first_leaf("standard_name", name).alias(name) for name in RATIOS]
+    ratios = [_standard_leaf(name).alias(name) for name in RATIOS]
     first = F.min_by(F.struct("response_id", *ratios), F.struct("response_id", "record_index"))
     reports = parsed.where(_is_report(period)).groupBy(*REPORT_KEY).agg(first.alias("first"))
     return reports.select(*REPORT_KEY, "first.*")
@@ -86,8 +133,25 @@ def _is_report(period: Period) -> Column:
     return F.col("ticker").isNotNull() & has_valid_quarter(period)
 
 
-def _first_leaf(field: str, name: str) -> Column:
-    place = F.array_position(f"leaves.{field}", name).cast("int")
+def _as_columns(records: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Spread the leaves over columns in one pass, by the hashed field lookup of `from_json`.
+
+    Of equal keys it keeps the last, so the leaves are given in reverse.
+    """
+
+    def member(leaf: Column) -> Column:
+        return F.btrim(F.to_json(F.create_map(leaf.ratio_name, leaf.ratio_value)), F.lit("{}"))
+
+    members = F.array_join(F.transform(F.reverse("leaves"), member), ",")
+    taken = {*RECORD_COLUMNS, *names}
+    found = StructType([StructField(name, DoubleType()) for name in names])
+    shown = StructType([StructField(_free_name(name, taken), DoubleType()) for name in names])
+    cells = F.from_json(F.concat(F.lit("{"), members, F.lit("}")), found).cast(shown)
+    return records.select(*RECORD_COLUMNS, F.inline(F.array(cells)))
+
+
+def _standard_leaf(name: str) -> Column:
+    place = F.array_position("leaves.standard_name", name).cast("int")
     return F.get("leaves.ratio_value", place - 1)
 
 
@@ -100,7 +164,9 @@ def _free_name(name: str, taken: set[str]) -> str:
     return name
 
 
-def _parse_response(response_id: int, payload: str | None) -> list[dict[str, Any]]:
+def _parse_response(
+    response_id: int, payload: str | None, names: Mapping[str, str]
+) -> list[dict[str, Any]]:
     """Decode one payload. A JSON object becomes a tuple of pairs, which keeps repeated keys."""
     try:
         items = json.loads(payload or "", object_pairs_hook=tuple, parse_constant=_not_json)
@@ -109,23 +175,24 @@ def _parse_response(response_id: int, payload: str | None) -> list[dict[str, Any
     if not isinstance(items, list):
         return [{"response_id": response_id, "failure": "not an array"}]
     return [
-        {"response_id": response_id, "record_index": index, **_parse_record(dict(reversed(item)))}
+        {"response_id": response_id, "record_index": index, **_parse_record(item, names)}
         for index, item in enumerate(items)
         if isinstance(item, tuple)
     ]
 
 
-def _parse_record(record: dict[str, Any]) -> dict[str, Any]:
+def _parse_record(pairs: Sequence[tuple[str, Any]], names: Mapping[str, str]) -> dict[str, Any]:
+    record = dict(reversed(pairs))
     ticker, ratios = record.get("ticker"), record.get("ratios")
     return {
         "ticker": _text(ticker) if isinstance(ticker, str) else None,
         "fiscal_year": _integer(record.get("year")),
         "fiscal_quarter": _integer(record.get("quarter")),
-        "leaves": list(_leaves(ratios)) if isinstance(ratios, tuple) else [],
+        "leaves": list(_leaves(ratios, names)) if isinstance(ratios, tuple) else [],
     }
 
 
-def _leaves(ratios: Sequence[tuple[str, Any]]) -> Iterator[tuple[str, float | None, str | None]]:
+def _leaves(ratios: Sequence[tuple[str, Any]], names: Mapping[str, str]) -> Iterator[tuple]:
     """The leaves in document order. Only the first of equal keys can lead to a standard ratio."""
     pending, seen = [((), ratios, True)], set()
     while pending:
@@ -135,8 +202,10 @@ def _leaves(ratios: Sequence[tuple[str, Any]]) -> Iterator[tuple[str, float | No
         if isinstance(value, tuple):
             pending += [((*path, key.lower()), inner, is_first) for key, inner in reversed(value)]
         else:
-            standard_name = _STANDARD_PATHS.get(path) if is_first else None
-            yield _text(ratio_name(path)), _number(value), standard_name
+            flat = ratio_name(path, {})
+            standard_name = names.get(flat) if is_first and tuple(flat.split("_")) == path else None
+            is_number = type(value) in (int, float)
+            yield _text(names.get(flat, flat)), _number(value), standard_name, is_number
 
 
 def _not_json(constant: str) -> None:

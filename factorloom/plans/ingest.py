@@ -1,9 +1,11 @@
 """Loading the vendor's feeds into clean tables, with the rejected rows set aside."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factorloom.columns import PANEL_KEY, RATIOS, REPORT_KEY
+from factorloom.columns import PANEL_KEY, RATIO_NAMES, RATIOS, REPORT_KEY
 from factorloom.functions.numbers import turnover
 from factorloom.operators import responses
 from factorloom.operators.bars import study_bars, unreadable_bars
@@ -39,22 +41,36 @@ def load_reports(
     listings_path: str,
     output_dir: str,
     period: Period = Period(),
+    names: Mapping[str, str] = RATIO_NAMES,
 ) -> DataFrame:
     """Write `reports`, one per tradable ticker and quarter, and `quarantine`, the undated ones."""
-    deliveries = tables.read_reports(spark, reports_path)
+    deliveries = tables.read_reports(spark, reports_path, names=names)
     listings = tables.LISTINGS.read(spark, listings_path)
     require_rows(deliveries, f"There are no ratio reports at {reports_path}")
     write_table(undated_reports(deliveries, period), f"{output_dir}/quarantine")
-    reports = in_universe(kept_reports(deliveries, period), listings)
+    reports = in_universe(kept_reports(deliveries, period, names), listings)
     flat = reports.select(*REPORT_KEY, "report_date", *ratio_columns(reports))
     return write_table(flat, f"{output_dir}/reports", sort_by=REPORT_KEY)
 
 
 def flatten_responses(spark: SparkSession, responses_path: str, output_dir: str) -> DataFrame:
-    """Write raw answers as `leaves` (a row per ratio), `ratios` (a column each) and `failed`."""
+    """Write raw answers as `leaves` (a row per ratio), `ratios` (a column each) and `failed`.
+
+    If there are too many names for one table, the columns go on in `ratios_2`, `ratios_3` and so on.
+    """
     parsed = _parse_and_record_failures(spark, responses_path, output_dir)
-    write_table(responses.ratio_table(parsed), f"{output_dir}/ratios")
-    return write_table(responses.ratio_leaves(parsed), f"{output_dir}/leaves")
+    leaves = write_table(responses.ratio_leaves(parsed), f"{output_dir}/leaves")
+    for number, table in enumerate(responses.ratio_tables(parsed), start=1):
+        write_table(table, f"{output_dir}/ratios" + (f"_{number}" if number > 1 else ""))
+    return leaves
+
+
+def audit_ratio_map(
+    spark: SparkSession, responses_path: str, names: Mapping[str, str], output_dir: str
+) -> DataFrame:
+    """Check a rename map against raw answers. Writes the `audit` and the `failed` responses."""
+    parsed = _parse_and_record_failures(spark, responses_path, output_dir, names={})
+    return write_table(responses.audit_ratio_map(parsed, names), f"{output_dir}/audit")
 
 
 def merge_responses(
@@ -68,7 +84,7 @@ def merge_responses(
 
     The first run fills the table from the report deliveries. Also writes `failed` and `invalid`.
     """
-    table = KeyedTable(spark, f"{output_dir}/reports", REPORT_KEY)
+    table = KeyedTable(spark, f"{output_dir}/reports", REPORT_KEY, "fiscal_year")
     if not table.exists():
         delivered = kept_reports(tables.RATIO_REPORTS.read(spark, reports_path), period)
         no_response = F.lit(None).cast("bigint").alias("response_id")
@@ -78,13 +94,15 @@ def merge_responses(
     parsed = _parse_and_record_failures(spark, responses_path, output_dir)
     write_table(responses.invalid_records(parsed, period), f"{output_dir}/invalid")
     incoming = responses.first_response_reports(parsed, period)
-    stored = table.read()
+    stored = table.read(near=incoming)
     unseen = incoming.join(stored, list(REPORT_KEY), "left_anti")
     table.upsert(unseen.withColumn("origin", F.lit("response")).select(*stored.columns))
     return table.read()
 
 
-def _parse_and_record_failures(spark: SparkSession, path: str, output_dir: str) -> DataFrame:
-    parsed = materialize(responses.parse_responses(tables.RATIO_RESPONSES.read(spark, path)))
+def _parse_and_record_failures(
+    spark: SparkSession, path: str, output_dir: str, names: Mapping[str, str] = RATIO_NAMES
+) -> DataFrame:
+    parsed = materialize(responses.parse_responses(tables.RATIO_RESPONSES.read(spark, path), names))
     write_table(responses.failed_responses(parsed), f"{output_dir}/failed")
     return parsed

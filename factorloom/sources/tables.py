@@ -1,13 +1,13 @@
 """The Parquet tables that the jobs read, with their declared schemas."""
 
 import posixpath
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from factorloom.columns import RATIOS, feature_columns, ratio_name, require_columns
+from factorloom.columns import RATIO_NAMES, RATIOS, feature_columns, ratio_name, require_columns
 from factorloom.errors import SchemaError
 from factorloom.functions.numbers import quoted
 from factorloom.sources import files
@@ -173,14 +173,21 @@ HOLDINGS = Table(
 )
 
 
-def read_reports(spark: SparkSession, path: str, without: Collection[str] = ()) -> DataFrame:
+def read_reports(
+    spark: SparkSession,
+    path: str,
+    without: Collection[str] = (),
+    names: Mapping[str, str] = RATIO_NAMES,
+) -> DataFrame:
     """Scan nested reports, declaring only those standard ratios that the files hold.
 
     A ratio the vendor never sent, or one named in `without`, is then an absent column rather
-    than a column of nulls, and the features built on it are left out.
+    than a column of nulls, and the features built on it are left out. `names` maps the vendor's
+    flattened paths to the standard names.
     """
     stored = RATIO_REPORTS.stored_schema(spark, path)["ratios"].dataType
-    ratios = _with_leaves(stored, set(RATIOS) - set(without))
+    wanted = set(RATIOS) - set(without)
+    ratios = _with_leaves(stored, lambda leaf: ratio_name(leaf, names) in wanted)
     if not ratios.fields:
         raise SchemaError(f"The reports at {path} hold none of the ratios that features need")
     fields = [
@@ -190,14 +197,16 @@ def read_reports(spark: SparkSession, path: str, without: Collection[str] = ())
     return spark.read.schema(StructType(fields)).parquet(path)
 
 
-def _with_leaves(group: StructType, wanted: set[str], path: tuple[str, ...] = ()) -> StructType:
+def _with_leaves(
+    group: StructType, is_wanted: Callable[[Sequence[str]], bool], path: tuple[str, ...] = ()
+) -> StructType:
     kept = StructType()
     for field in group:
         if isinstance(field.dataType, StructType):
-            inner = _with_leaves(field.dataType, wanted, (*path, field.name))
+            inner = _with_leaves(field.dataType, is_wanted, (*path, field.name))
             if inner.fields:
                 kept.add(field.name, inner)
-        elif ratio_name((*path, field.name)) in wanted:
+        elif is_wanted((*path, field.name)):
             kept.add(field.name, DoubleType())
     return kept
 
