@@ -8,8 +8,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from factorloom.columns import RATIO_NAMES
 from factorloom.errors import InputError
-from factorloom.plans import maintenance
+from factorloom.plans import diagnostics, ingest, maintenance
 from factorloom.plans.backtest import run_backtest
 from factorloom.plans.factor_table import Feeds, build_factor_table
 from factorloom.plans.model_folder import ModelFolder
@@ -17,8 +18,8 @@ from factorloom.plans.reporting import report_importance, report_quality
 from factorloom.plans.research import STAGES, Research
 from factorloom.plans.training import pick_stocks, train_walk_forward
 from factorloom.session import build_session
-from factorloom.settings import LabelRule, Period
-from factorloom.sources.tables import DAILY_BARS
+from factorloom.settings import Account, ExitRule, LabelRule, Period, Training
+from factorloom.sources.tables import DAILY_BARS, PRICES
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame]
 
@@ -27,6 +28,7 @@ _PATH_HELP = {
     "listings": "Parquet table of the exchanges' ticker lists",
     "bars": "Parquet table of daily bar deliveries",
     "reports": "Parquet table of quarterly ratio deliveries",
+    "responses": "Parquet table of the vendor's raw answers",
     "factors": "Parquet factor table",
     "prices": "Parquet table with ticker, trade_date and close_price",
     "table": "any Parquet table",
@@ -34,6 +36,29 @@ _PATH_HELP = {
     "store": "folder of the stored bars and price factors",
     "output": "folder to write to",
 }
+# The settings that have an option of the same name. Type and default come from their class.
+_SETTING_HELP = {
+    LabelRule: {
+        "min_gain": "the gain that counts as a success, as a fraction",
+        "horizon": "the trading days within which the gain must come",
+        "min_closes": "the closes within the horizon that a known outcome needs",
+    },
+    Training: {
+        "n_folds": "the number of walk-forward folds",
+        "label_gap_days": "the calendar days between features and their label",
+    },
+    Account: {
+        "capital": "the starting cash",
+        "allocation": "the money spent on each purchase",
+        "max_positions": "the most positions held at once",
+        "fee": "the fee on purchases and sales, as a fraction",
+    },
+    ExitRule: {
+        "min_profit": "the gain from which the trailing stop applies",
+        "trail": "the fall from the peak that triggers the stop",
+        "max_days": "the calendar days after which a position is sold",
+    },
+}
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -51,17 +76,18 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
 def _build(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Build the labelled factor table from the feeds."""
-    return build_factor_table(spark, _feeds(options), options.output, LabelRule(options.label))
+    return build_factor_table(spark, _feeds(options), options.output, _label(options))
 
 
 def _train(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Train and evaluate on walk-forward folds, and save the final model."""
-    return train_walk_forward(spark, options.factors, options.model_dir)
+    return train_walk_forward(spark, options.factors, options.model_dir, _training(options))
 
 
 def _backtest(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Trade the stored predictions week by week."""
-    return run_backtest(spark, options.prices, options.model_dir, options.index, options.output)
+    paths = (options.prices, options.model_dir, options.index, options.output)
+    return run_backtest(spark, *paths, _settings(Account, options), _settings(ExitRule, options))
 
 
 def _importance(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -71,8 +97,16 @@ def _importance(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _research(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run the four stages of a study, or some of them, reusing those that are finished."""
-    label = LabelRule(options.label)
-    study = Research(spark, _feeds(options), options.index, options.output, label)
+    study = Research(
+        spark,
+        _feeds(options),
+        options.index,
+        options.output,
+        _label(options),
+        _training(options),
+        _settings(Account, options),
+        _settings(ExitRule, options),
+    )
     study.run(options.stages, options.force)
     progress = [(stage, study.is_finished(stage)) for stage in STAGES]
     if all(is_finished for _, is_finished in progress):
@@ -99,9 +133,66 @@ def _update(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return maintenance.batch_counts(spark, options.store)
 
 
+def _audit_bars(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Check each stock's bars for gaps, corrections and impossible closes."""
+    return diagnostics.audit_bar_feed(spark, options.bars, options.index, options.output)
+
+
+def _audit_ratios(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Check the map of ratio names against the vendor's raw answers."""
+    return ingest.audit_ratio_map(spark, options.responses, _ratio_names(options), options.output)
+
+
+def _factor_returns(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Measure how well each feature orders a day's stocks by their later returns."""
+    return diagnostics.report_factor_returns(spark, options.factors, options.output)
+
+
+def _folds(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Lay out walk-forward folds whose training labels end before their test period."""
+    layout = (options.n_folds, options.label_gap_days, options.horizon)
+    return diagnostics.plan_embargoed_folds(spark, options.factors, options.output, *layout)
+
+
+def _hits(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Measure how often and how soon the stored signals made the required gain."""
+    folder = ModelFolder(spark, options.model_dir)
+    return diagnostics.report_signal_hits(
+        PRICES.read(spark, options.prices),
+        folder.read_predictions(),
+        folder.read_thresholds(),
+        options.output,
+        _settings(LabelRule, options),
+    )
+
+
+def _settings[T](kind: type[T], options: argparse.Namespace, **others: object) -> T:
+    return kind(**{name: getattr(options, name) for name in _SETTING_HELP[kind]}, **others)
+
+
+def _label(options: argparse.Namespace) -> LabelRule:
+    return _settings(LabelRule, options, direction=options.label)
+
+
+def _training(options: argparse.Namespace) -> Training:
+    return _settings(Training, options, embargo_rows=options.horizon if options.embargo else None)
+
+
+def _ratio_names(options: argparse.Namespace) -> dict[str, str]:
+    return {**RATIO_NAMES, **dict(options.ratio)}
+
+
+def _offer(parser: argparse.ArgumentParser, kind: type, *names: str) -> None:
+    """Add options for some, or else all, of a class's settings."""
+    for name in names or _SETTING_HELP[kind]:
+        flag, default = "--" + name.replace("_", "-"), getattr(kind, name)
+        text = f"{_SETTING_HELP[kind][name]} (default: {default:g})"
+        parser.add_argument(flag, type=type(default), default=default, metavar="N", help=text)
+
+
 def _feeds(options: argparse.Namespace) -> Feeds:
     period = Period.covering(options.start, options.end)
-    return Feeds(options.listings, options.bars, options.reports, period)
+    return Feeds(options.listings, options.bars, options.reports, period, _ratio_names(options))
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -116,21 +207,47 @@ def _parser() -> argparse.ArgumentParser:
         return options
 
     build = job("build", _build, *_FEEDS, "output")
-    job("train", _train, "factors", "model-dir")
+    train = job("train", _train, "factors", "model-dir")
     backtest = job("backtest", _backtest, "prices", "model-dir", "output")
     job("importance", _importance, "model-dir", "output")
     research = job("research", _research, *_FEEDS, "output")
     pick = job("pick", _pick, *_FEEDS, "model-dir", "output")
     job("quality", _quality, "table", "output")
     update = job("update", _update, "bars", "store")
+    audit_bars = job("audit-bars", _audit_bars, "bars", "output")
+    audit_ratios = job("audit-ratios", _audit_ratios, "responses", "output")
+    job("factor-returns", _factor_returns, "factors", "output")
+    folds = job("folds", _folds, "factors", "output")
+    hits = job("hits", _hits, "prices", "model-dir", "output")
 
     for options in (build, research, pick):
         options.add_argument("--start", type=date.fromisoformat, default=Period.start)
         options.add_argument("--end", type=date.fromisoformat, default=Period.end)
     for options in (build, research):
         options.add_argument("--label", choices=("forward", "trailing"), default="forward")
+    for options in (build, research, pick, audit_ratios):
+        options.add_argument(
+            "--ratio",
+            nargs=2,
+            action="append",
+            default=[],
+            metavar=("PATH", "NAME"),
+            help="read a standard ratio from this flattened, lower-case vendor path too",
+        )
+    for options in (build, research, hits):
+        _offer(options, LabelRule)
+    for options in (train, folds):
+        _offer(options, LabelRule, "horizon")
+    for options in (train, research, folds):
+        _offer(options, Training)
+    for options in (train, research):
+        text = "train only on labels whose horizon ends before the test period"
+        options.add_argument("--embargo", action="store_true", help=text)
     for options in (backtest, research):
-        options.add_argument("--index", metavar="PATH", help="index bars, for the market filter")
+        _offer(options, Account)
+        _offer(options, ExitRule)
+    for options in (backtest, research, audit_bars):
+        options.add_argument("--index", metavar="PATH", help="Parquet table of index bars")
     research.add_argument("--stages", nargs="+", choices=list(STAGES), default=list(STAGES))
     research.add_argument("--force", action="store_true", help="redo finished stages")
     update.add_argument("--batch", required=True, help="the name under which to record the batch")

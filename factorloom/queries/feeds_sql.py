@@ -16,7 +16,7 @@ from factorloom.queries.factors_sql import PRICE_FACTORS
 
 _PRICES = each(finite("@") + " as @", ("open_price", "high_price", "low_price", "close_price"))
 
-_RESPONSE_LEAVES = """
+RESPONSE_LEAVES = """
     recursive arrays as (
         select response_id, case when json_valid(payload) then payload::json end as items
         from ratio_responses
@@ -69,14 +69,14 @@ LOAD_RATIO_REPORTS = f"""
 """
 
 FLATTEN_RATIO_RESPONSES = f"""
-    with {_RESPONSE_LEAVES}
+    with {RESPONSE_LEAVES}
     select response_id, record_index, ticker, fiscal_year, fiscal_quarter,
         case flat {_SHORT_NAMES} else flat end as ratio_name, value as ratio_value
     from (select *, replace(array_to_string(keys, '_'), '.', '_') as flat from leaves)
 """
 
 MERGE_RATIO_RESPONSES = f"""
-    with {_RESPONSE_LEAVES},
+    with {RESPONSE_LEAVES},
     versions as (
         select ticker, fiscal_year, fiscal_quarter, 'stored' as origin, null::bigint as response_id,
             0 as record_index, {RATIO_LIST}

@@ -9,7 +9,7 @@ SHIFT_LABELS = f"""
     from panel a join panel b on a.ticker = b.ticker and b.trade_date - a.trade_date = 21
 """
 
-_FOLDS = f"""
+FOLDS = f"""
     examples as (
         select *, row_number() over (order by trade_date, ticker) - 1 as row_idx
         from ({SHIFT_LABELS})
@@ -23,13 +23,13 @@ _FOLDS = f"""
 """
 
 WALK_FORWARD_FOLDS = f"""
-    with {_FOLDS}
+    with {FOLDS}
     select e.ticker, e.trade_date, row_idx, fold as test_fold
     from examples e left join test using (row_idx)
 """
 
 FOLD_SUMMARY = f"""
-    with {_FOLDS}
+    with {FOLDS}
     select fold, n_train, n_test, train_start, train_end, test_start, fold_end_date,
         n_test_positive, n_test_classes
     from (
@@ -45,14 +45,14 @@ FOLD_SUMMARY = f"""
 """
 
 BALANCED_WEIGHTS = f"""
-    with {_FOLDS}
+    with {FOLDS}
     select fold, target, count(*) as n_rows,
         first_row / (count(*) over (partition by fold) * count(*)) as weight
     from train group by fold, target, first_row
 """
 
 STANDARDIZE_FOLDS = f"""
-    with {_FOLDS},
+    with {FOLDS},
     scalers as (
         select fold, {each("avg(@) as mean_@", FEATURES)},
             {each("if(count(distinct @) = 1, 1, stddev_pop(@)) as scale_@", FEATURES)}
