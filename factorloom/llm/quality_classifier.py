@@ -6,7 +6,7 @@ positives. Training minimises this unbiased risk and keeps it from going negativ
 2017). The prior is estimated from the scores of all documents (Garg et al., 2021).
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,13 +28,14 @@ class Learning:
     """The network is fitted on at most `max_examples` positives and as many unlabelled documents.
 
     They are chosen by a seeded hash, and only their features, a few numbers each, are collected.
+    Weights decay by `penalty` over the number of positives, so a few positives give a simple model.
     """
 
     max_examples: int = 20_000
-    hidden_units: int = 16
-    steps: int = 300
+    hidden_units: int = 8
+    steps: int = 200
     rate: float = 0.02
-    decay: float = 1e-3
+    penalty: float = 4.0
     seed: int = 42
 
 
@@ -97,11 +98,16 @@ def with_features(docs: DataFrame) -> DataFrame:
 def fit_quality_model(
     examples: DataFrame, learning: Learning = Learning()
 ) -> tuple[QualityModel, float]:
-    """The model and the estimated class prior, from rows of doc_id, features and `positive`."""
-    positives, unlabelled = (_sample(rows, learning) for rows in (examples.where("positive"), examples))
-    contrast = _train(positives, unlabelled, _contrast_slopes, learning)
-    prior = _estimate_prior(examples, contrast)
-    return _train(positives, unlabelled, _risk_slopes(prior), learning), prior
+    """The model and the estimated class prior, from rows of doc_id, features and `positive`.
+
+    With too few positives to estimate it, the prior is one half.
+    """
+    samples = [_sample(rows, learning) for rows in (examples.where("positive"), examples)]
+    prior = 0.5
+    if all(len(half) for sample in samples for half in sample):
+        contrasts = [_train(*half, _contrast_slopes, learning) for half in zip(*samples)]
+        prior = _estimate_prior(examples, contrasts)
+    return _train(*map(np.concatenate, samples), _risk_slopes(prior), learning), prior
 
 
 def _contrast_slopes(positive: np.ndarray, unlabelled: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -147,19 +153,21 @@ def _train(
         )
         rate = learning.rate * (1 - (step - 1) / learning.steps)
         for layer, gradient, (mean, square) in zip(layers, gradients, moments):
-            gradient[:-1] += learning.decay * layer[:-1]
+            gradient[:-1] += learning.penalty / len(positives) * layer[:-1]
             mean += 0.1 * (gradient - mean)
             square += 0.01 * (gradient**2 - square)
             layer -= rate * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
     return model
 
 
-def _estimate_prior(examples: DataFrame, contrast: QualityModel) -> float:
+def _estimate_prior(examples: DataFrame, contrasts: Sequence[QualityModel]) -> float:
     """Above a score that only good text reaches, corpus share / positives' share is the prior.
 
     Any bad text raises that ratio, so the cut with the lowest upper confidence bound is taken.
+    Each half of the documents is scored by the model of the other, which has not seen them.
     """
-    score_bin = F.floor(contrast.score(F.col("features")) * _SCORE_BINS).alias("bin")
+    scores = F.array(*[model.score(F.col("features")) for model in contrasts])
+    score_bin = F.floor(F.get(scores, 1 - _half()) * _SCORE_BINS).alias("bin")
     bins = examples.select(score_bin, "positive").groupBy("bin")
     histogram = sorted(bins.agg(F.count("*"), F.count_if("positive")).collect(), reverse=True)
     above = np.cumsum(np.array(histogram)[:, 1:], axis=0)
@@ -169,10 +177,17 @@ def _estimate_prior(examples: DataFrame, contrast: QualityModel) -> float:
     return min(float(of_corpus[best] / of_positives[best]), 1.0)
 
 
-def _sample(examples: DataFrame, learning: Learning) -> np.ndarray:
+def _half() -> Column:
+    """0 or 1, the same for all copies of a text."""
+    return F.pmod(F.hash("features"), F.lit(2))
+
+
+def _sample(examples: DataFrame, learning: Learning) -> list[np.ndarray]:
+    """The features of a bounded sample, as one matrix per half."""
     lot = F.xxhash64(F.lit(learning.seed), "doc_id", "features")
-    chosen = examples.orderBy(lot).limit(learning.max_examples).select("features")
-    return np.array([row.features for row in chosen.collect()])
+    chosen = examples.orderBy(lot).limit(learning.max_examples).select("features", _half())
+    features, halves = map(np.array, zip(*chosen.collect()))
+    return [features[halves == half] for half in (0, 1)]
 
 
 def _matrix(features: pa.ListArray) -> np.ndarray:
