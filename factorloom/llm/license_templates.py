@@ -3,7 +3,7 @@
 # A claim of copyright without any grant. It also stands above many open licences, which then win.
 RESERVED = "LicenseRef-AllRightsReserved"
 
-# The standard headers and granting paragraphs of public licences, as their stewards publish them.
+# The titles, headers and granting paragraphs of public licences, as their stewards publish them.
 _MIT_GRANT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this
 software and associated documentation files (the "Software"), to deal in the Software without
 restriction, including without limitation the rights to use, copy, modify, merge, publish,
@@ -61,6 +61,10 @@ TEMPLATES: tuple[tuple[str, str], ...] = (
     (RESERVED, "All rights reserved."),
     ("MIT", _MIT_GRANT),
     ("Apache-2.0", _APACHE_HEADER),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004"),
+    ("GPL-2.0", "GNU GENERAL PUBLIC LICENSE Version 2, June 1991"),
+    ("GPL-3.0", "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
+    ("LGPL-3.0", "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
     ("BSD-2-Clause", _BSD_GRANT),
     ("BSD-3-Clause", _BSD_THIRD_CLAUSE),
     ("ISC", _ISC_GRANT),
@@ -72,4 +76,9 @@ TEMPLATES: tuple[tuple[str, str], ...] = (
     ],
     *[(spdx, notice.format(name)) for spdx, name in _NAMES for notice in _NOTICES],
     *[(spdx, f"SPDX-License-Identifier: {spdx}") for spdx in dict(_NAMES)],
+    *[
+        (spdx, f"SPDX-License-Identifier: {spdx}-{versions}")
+        for spdx in _GNU_LICENSES
+        for versions in ("only", "or-later")
+    ],
 )

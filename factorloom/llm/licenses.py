@@ -2,7 +2,9 @@
 
 Every sentence and every paragraph of a text is a sparse TF-IDF vector, and is compared with the
 templates by cosine. A term weighs the square root of its count times its inverse frequency among
-the licences; a term in no template is as rare as can be. All of it is done in Spark expressions.
+the licences; a term in no template is as rare as can be. A match also needs half of the template's
+terms, or a lone word such as the German "mit" would pass for a licence. All of it is done in Spark
+expressions.
 """
 
 import json
@@ -57,13 +59,14 @@ class TemplateIndex:
         return sorted(keys)
 
     def postings(self) -> Column:
-        """A constant array of term, template, license, the template's `norm`, and `factor`."""
+        """A constant array with an entry per template and term. `factor` weighs a passage's count."""
         rows = [
-            {"term": term, "template": n, "license": name, "norm": norm, "factor": w * self.idf[term]}
+            {"term": term, "template": n, "license": name, "norm": norm}
+            | {"n_terms": len(vector), "factor": w * self.idf[term]}
             for n, (name, norm, vector) in enumerate(zip(self.licenses, self.norms, self.vectors))
             for term, w in vector.items()
         ]
-        fields = "term: string, template: int, license: string, norm: double, factor: double"
+        fields = "term string, template int, license string, norm double, n_terms int, factor double"
         return F.from_json(F.lit(json.dumps(rows)), f"array<struct<{fields}>>")
 
 
@@ -131,8 +134,9 @@ def _best_matches(files: DataFrame, index: TemplateIndex, min_cosine: float) ->
     lengths = terms.join(idf, "term").groupBy(*passage).agg(F.sqrt(squares).alias("length"))
     products = (
         terms.join(postings, "term")
-        .groupBy(*passage, "template", "license", "norm")
-        .agg(F.sum(F.sqrt("count") * F.col("factor")).alias("product"))
+        .groupBy(*passage, "template", "license", "norm", "n_terms")
+        .agg(F.sum(F.sqrt("count") * F.col("factor")).alias("product"), F.count("*").alias("n"))
+        .where("2 * n >= n_terms")
     )
     closest = (
         products.join(lengths, passage)
