@@ -52,8 +52,8 @@ def parse_turns(formatted: Column) -> Column:
     def turns_of(message: Column) -> Column:
         header_and_body = F.split(message, "\n", 2)
         role = F.url_decode(header_and_body[0])
-        texts = F.split(header_and_body[1], rf"\Q{SEPARATOR}\E")
-        return F.transform(texts, lambda t: F.struct(role.alias("role"), _unescape(t).alias("text")))
+        texts = F.transform(F.split(header_and_body[1], rf"\Q{SEPARATOR}\E"), _unescape)
+        return F.transform(texts, lambda text: F.struct(role.alias("role"), text.alias("text")))
 
     messages = F.regexp_extract_all(formatted, F.lit(rf"(?s)\Q{START}\E(.*?)\Q{END}\E"), 1)
     return F.flatten(F.transform(messages, turns_of))

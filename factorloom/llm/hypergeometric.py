@@ -77,9 +77,11 @@ def _multivariate(quotas: Column, total: Column, draws: Column, seed: int, *node
 
     def advance(before: Column, quota: Column) -> Column:
         key = F.xxhash64(F.lit(seed), *node, F.size(before.taken))
+        # The array binds the draw to a name, so that it is made only once.
+        drawn = F.array(hypergeometric(before.total, quota, before.draws, key))
+        rest = before.total - quota
         return F.transform(
-            F.array(hypergeometric(before.total, quota, before.draws, key)),
-            lambda k: state(before.total - quota, before.draws - k, F.array_append(before.taken, k)),
+            drawn, lambda k: state(rest, before.draws - k, F.array_append(before.taken, k))
         )[0]
 
     return F.aggregate(quotas, state(total, draws, F.array().cast("array<long>")), advance).taken

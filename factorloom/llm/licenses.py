@@ -26,6 +26,7 @@ _SENTENCE_END = r"\n|[.!?] "
 _BLANK_LINE = r"\n[ \t\r#*/;-]*\n"
 _LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)(-[^/.]*)?(\.(txt|md|rst|lesser))?$"
 _FILE = ["doc_id", "path"]
+_POSTING = "term string, template int, license string, norm double, n_terms int, factor double"
 
 
 class TemplateIndex:
@@ -48,7 +49,7 @@ class TemplateIndex:
         ]
 
     def key_terms(self, min_cosine: float) -> list[str]:
-        """A match must hold one of these: each template's commoner terms fall short on their own."""
+        """A match must hold one of these: a template's commoner terms alone fall short."""
         keys = set()
         for vector in self.vectors:
             squares = 0.0
@@ -59,15 +60,14 @@ class TemplateIndex:
         return sorted(keys)
 
     def postings(self) -> Column:
-        """A constant array with an entry per template and term. `factor` weighs a passage's count."""
+        """A constant array with an entry per template and term; `factor` weighs its count."""
         rows = [
             {"term": term, "template": n, "license": name, "norm": norm}
             | {"n_terms": len(vector), "factor": w * self.idf[term]}
             for n, (name, norm, vector) in enumerate(zip(self.licenses, self.norms, self.vectors))
             for term, w in vector.items()
         ]
-        fields = "term string, template int, license string, norm double, n_terms int, factor double"
-        return F.from_json(F.lit(json.dumps(rows)), f"array<struct<{fields}>>")
+        return F.from_json(F.lit(json.dumps(rows)), f"array<struct<{_POSTING}>>")
 
 
 def scan_licenses(

@@ -61,7 +61,8 @@ class Mix:
     def usage(self) -> DataFrame:
         """Per document: its size, its source's size and target, the words taken and its shards."""
         shards = F.sort_array(F.collect_list("shard")).alias("shards")
-        drawn = lookup_join(self.sizes, self.draws.groupBy(*_DOCUMENT).agg(shards), _DOCUMENT, "left")
+        placed = self.draws.groupBy(*_DOCUMENT).agg(shards)
+        drawn = lookup_join(self.sizes, placed, _DOCUMENT, "left")
         shards = F.coalesce("shards", F.array().cast("array<int>"))
         return lookup_join(drawn, self.targets, ["source"]).select(
             "doc_id",
@@ -127,7 +128,8 @@ def _deal_blocks(targets: DataFrame, recipe: Recipe) -> tuple[DataFrame, int]:
     leaves = split_quotas(quotas.agg(in_order.alias("quotas")), n_shards, recipe.seed)
 
     first, quota = F.col("range.firsts"), F.col("range.quotas")
-    ranges = leaves.select("shard", F.posexplode(F.arrays_zip("firsts", "quotas")).alias("i", "range"))
-    ranges = ranges.where(quota > 0).withColumn("number", F.col("i") + 1).join(targets, "number")
+    per_source = F.posexplode(F.arrays_zip("firsts", "quotas")).alias("i", "range")
+    ranges = leaves.select("shard", per_source).where(quota > 0)
+    ranges = ranges.withColumn("number", F.col("i") + 1).join(targets, "number")
     block = F.explode(F.sequence(first, first + quota - 1)).alias("block")
     return ranges.select("source", "shard", block), n_shards

@@ -112,8 +112,8 @@ def _bucket_counts(docs: DataFrame, n_buckets: int) -> dict[int, int]:
     """At most `n_buckets` counts leave each task, and as many are collected."""
     split = docs.select(computed_once(words_of(text_or_empty())).alias("words"))
     places = split.select("words", F.posexplode("words").alias("place", "word"))
-    buckets = F.array(*_buckets(F.col("words"), F.col("place"), n_buckets))
-    return dict(places.select(F.explode(buckets).alias("bucket")).groupBy("bucket").count().collect())
+    bucket = F.explode(F.array(*_buckets(F.col("words"), F.col("place"), n_buckets)))
+    return dict(places.select(bucket.alias("bucket")).groupBy("bucket").count().collect())
 
 
 def _mean_log_ratio(words: Column, log_ratios: Sequence[float]) -> Column:

@@ -28,7 +28,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's learned quality. The labels of a third of the ids are held out for testing."""
+    """Each document's learned quality. A third of the labels are held out for testing."""
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
     positives = read_labels(spark, data_dir).where(~held_out & (F.col("quality") == 1))
     return score_quality(read_documents(spark, data_dir), positives).select(
@@ -63,7 +63,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     plain = F.filter("spans", lambda span: ~span.disguised)
 
     def listed(spans: Column | str) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+        items = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(items, ",")
 
     def count(kind: str) -> Column:
         return F.size(F.filter(plain, lambda span: span.kind == kind)).cast("long")

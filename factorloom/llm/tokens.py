@@ -133,5 +133,6 @@ def _safe_cuts(data: np.ndarray) -> np.ndarray:
 
 
 def _binary_slices(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    offsets = pa.py_buffer((bounds * values.itemsize).astype(np.int32))
-    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets, pa.py_buffer(values)])
+    offsets = (bounds * values.itemsize).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
