@@ -14,7 +14,7 @@ FUNNEL_STEPS = ("bars", "reported", "core", "complete", "liquid")
 
 
 def delivered_days(deliveries: DataFrame) -> DataFrame:
-    """A row per ticker and trade_date, null if unreadable, comparing its first and last delivery."""
+    """Per ticker and trade_date, null if unreadable: how the first and last delivery compare."""
     close = finite("close_price")
     first = [F.min_by(value, "ingest_seq") for value in (close, "volume")]
     last = [F.max_by(value, "ingest_seq") for value in (close, "volume")]

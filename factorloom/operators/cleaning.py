@@ -33,10 +33,10 @@ def single_values(rows: DataFrame, key: Sequence[str], value: str, keep: Column)
     move the filter ahead of it.
     """
     comparable = F.coalesce(finite(value), F.lit(math.nan))
-    ranges = rows.groupBy(*key).agg(F.min(comparable).alias(value), F.max(comparable).alias("_high"))
+    low, high = F.min(comparable).alias(value), F.max(comparable).alias("_high")
     conflict = F.concat(F.lit(f"Conflicting {value} for "), F.to_json(F.struct(*key)))
     checked = F.when(F.col(value) == F.col("_high"), keep).otherwise(F.raise_error(conflict))
-    return ranges.where(checked).select(*key, finite(value).alias(value))
+    return rows.groupBy(*key).agg(low, high).where(checked).select(*key, finite(value).alias(value))
 
 
 def require_rows(rows: DataFrame, message: str) -> DataFrame:

@@ -41,11 +41,9 @@ def _fold_measures(fold: int) -> Column:
     def test(pattern: str) -> Column:
         return F.expr(pattern.format(fold))
 
-    up_to_here, in_all = "n{0}_before + n{0}", "n{0}_total"
+    up_to_here, in_all, absent = "n{0}_before + n{0}", "n{0}_total", "rows{0} - n{0}"
     shares = [F.try_divide(side(up_to_here), side(in_all)) for side in (train, test)]
-    missing = [
-        F.try_divide(F.sum(side("rows{0} - n{0}")), F.sum(side("rows{0}"))) for side in (train, test)
-    ]
+    missing = [F.try_divide(F.sum(side(absent)), F.sum(side("rows{0}"))) for side in (train, test)]
     is_outside = (train(up_to_here) == 0) | (train("n{0}_before") == train(in_all))
     outside = F.when(train(in_all) > 0, is_outside.cast("int") * test("n{0}"))
     return F.struct(

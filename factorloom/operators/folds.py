@@ -11,6 +11,7 @@ from factorloom.operators.cleaning import finite_or_null
 from factorloom.operators.ordering import number_all_rows
 from factorloom.operators.rolling import series_window
 from factorloom.settings import Boosting, Training
+from factorloom.sources.scratch import materialize
 
 
 def shift_labels(
@@ -75,8 +76,8 @@ def fold_roles(folded: DataFrame, n_folds: int = Training.n_folds) -> DataFrame:
 
 def role_summary(roles: DataFrame) -> DataFrame:
     """Each fold's rows per role, and the dates that it trains and tests on."""
-    role = F.col("role")
-    counts = [F.count_if(role == name).alias(f"n_{name}") for name in ("train", "embargoed", "test")]
+    role, names = F.col("role"), ("train", "embargoed", "test")
+    counts = [F.count_if(role == name).alias(f"n_{name}") for name in names]
     ranges = [
         extreme(F.when(role == name, F.col("trade_date"))).alias(f"{name}_{side}")
         for name in ("train", "test")

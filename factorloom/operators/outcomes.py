@@ -102,8 +102,9 @@ def factor_returns(
         ]
     ties = cells.where("value is not null").groupBy("trade_date", "place", "value").agg(*sums)
     ties = running_totals(ties, ["trade_date", "place"], ["value"], [f"n{h}" for h in horizons])
-    days = ties.groupBy("trade_date", "place").agg(F.array(*map(_day_measures, horizons)).alias("h"))
-    measured = days.select("place", F.inline("h")).where("ic is not null")
+    measures = F.array(*map(_day_measures, horizons)).alias("measures")
+    days = ties.groupBy("trade_date", "place").agg(measures)
+    measured = days.select("place", F.inline("measures")).where("ic is not null")
 
     # A row without a measure keeps every feature and horizon in the report.
     grid = factors.sparkSession.range(len(features), numPartitions=1).select(

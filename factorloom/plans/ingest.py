@@ -56,7 +56,7 @@ def load_reports(
 def flatten_responses(spark: SparkSession, responses_path: str, output_dir: str) -> DataFrame:
     """Write raw answers as `leaves` (a row per ratio), `ratios` (a column each) and `failed`.
 
-    If there are too many names for one table, the columns go on in `ratios_2`, `ratios_3` and so on.
+    With too many names for one table, the columns go on in `ratios_2`, `ratios_3` and so on.
     """
     parsed = _parse_and_record_failures(spark, responses_path, output_dir)
     leaves = write_table(responses.ratio_leaves(parsed), f"{output_dir}/leaves")

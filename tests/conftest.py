@@ -22,7 +22,12 @@ settings.load_profile("spark")
 
 @pytest.fixture(scope="session")
 def spark():
-    options = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"}
+    options = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "4g",
+        # Thousands of tiny jobs end before the JVM's optimizing compiler would pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    }
     session = build_session("factorloom-tests", "local[*]", options)
     session.sparkContext.setLogLevel("OFF")
     yield session

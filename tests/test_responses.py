@@ -1,11 +1,14 @@
 """Parsing raw vendor answers. All payloads, the broken ones too, are made up for the tests."""
 
-import pytest
+import json
+from pathlib import Path
+
+import pyarrow.parquet as pq
 
-from factorloom.errors import InputError
 from factorloom.operators import responses
+from factorloom.plans.ingest import flatten_responses
 from factorloom.sources.tables import RATIO_RESPONSES
-from tests.support import frame, tuples
+from tests.support import deliver, frame, tuples
 
 
 def parse(spark, *payloads):
@@ -69,8 +72,34 @@ def test_a_report_comes_whole_from_the_first_record_and_the_first_of_equal_keys(
 
 def test_the_flat_table_has_a_column_for_every_name_found(spark):
     parsed = parse(spark, f"[{record('{"b": 1, "Ticker": 2}')}, {record('{"a": {"b": 3}}')}]")
-    table = responses.ratio_table(parsed)
+    (table,) = responses.ratio_tables(parsed)
     assert table.columns[5:] == ["a_b", "b", "ratio_ticker"]
     assert [row[5:] for row in tuples(table)] == [(None, 1.0, 2.0), (3.0, None, None)]
-    with pytest.raises(InputError, match="too many"):
-        responses.ratio_table(parsed, max_columns=2)
+
+
+def test_the_flat_table_takes_the_first_of_equal_keys_and_any_name(spark):
+    ratios = r'{"x": 1, "X": 2, "n": null, "N": 3, "}\"`{": 4, "": 5}'
+    (table,) = responses.ratio_tables(parse(spark, f"[{record(ratios)}]"))
+    cells = dict(list(table.first().asDict().items())[5:])
+    assert cells == {"x": 1.0, "n": None, '}"`{': 4.0, "ratio_": 5.0}
+
+
+def test_ten_thousand_and_one_names_lose_no_leaf_and_no_column(spark, folder):
+    ratios = {f"r{n}": n / 7 for n in range(10_001)}
+    answers = deliver(RATIO_RESPONSES, folder, [(1, f"[{record(json.dumps(ratios))}]")])
+    found = flatten_responses(spark, answers, f"{folder}/out")
+    assert dict(tuples(found, "ratio_name", "ratio_value")) == ratios
+    rows = [pq.read_table(path).to_pylist()[0] for path in Path(folder).glob("out/ratios*")]
+    assert dict(cell for row in rows for cell in list(row.items())[5:]) == ratios
+
+
+def test_the_audit_shows_a_ratio_that_moved_to_an_unmapped_path(spark):
+    ratios = ['{"a": 1, "A": 2}', '{"a": "n/a", "b": 1}', '{"new": {"a": 1}}', "null"]
+    answers = frame(spark, RATIO_RESPONSES.schema, [(1, f"[{','.join(map(record, ratios))}]")])
+    names = {"a": "pe", "b": "pe", "unseen": "pb"}
+    assert tuples(responses.audit_ratio_map(responses.parse_responses(answers, {}), names)) == [
+        ("a", "pe", 2, 1, 1, 0.5),
+        ("b", "pe", 1, 1, 1, 0.5),
+        ("new_a", None, 1, 1, 1, None),
+        ("unseen", "pb", 0, 0, 0, 0.0),
+    ]

@@ -5,10 +5,10 @@ from types import SimpleNamespace
 
 import pytest
 
-from factorloom.errors import MissingInputError, SchemaError
+from factorloom.errors import InputError, MissingInputError, SchemaError
 from factorloom.sources import files, tables
 from factorloom.sources.csv import read_csv, write_csv
-from factorloom.sources.keyed_table import KeyedTable
+from factorloom.sources.keyed_table import KeyedTable, by_bucket
 from factorloom.sources.scratch import shared_folder
 from tests.awkward_market import ODD_NAMES
 from tests.support import INF, assert_same_rows, day, deliver, frame, tuples
@@ -67,17 +67,34 @@ def pairs(spark, *rows):
 
 
 def test_upserts_replace_whole_rows_across_compactions(spark, folder):
-    table, expected = KeyedTable(spark, folder, ["key"], max_changes=2), {}
+    table, expected = KeyedTable(spark, folder, ["key"], "length(key)", max_changes=2), {}
     batches = [{"a": 1, "b": 1}, {"b": None, "c": 2}, {"b": 3}, {}, {"a": None}, {"": 5}]
     for batch in batches:
         table.upsert(pairs(spark, *batch.items()))
         expected |= batch
         assert_same_rows(table.read().collect(), expected.items())
-    assert len(list(Path(folder).glob("*-snapshot"))) == 3
+    live = {Path(name).parent.parent.name for name in table.read().inputFiles()}
+    assert live == {"_version=4", "_version=6", "_version=7"}
+    assert table.superseded() == [f"{folder}/data/_version={n}/_part=1" for n in (1, 2, 3)]
+
+
+def test_only_the_touched_partitions_are_read_and_compacted(spark, folder):
+    table = KeyedTable(spark, folder, ["key"], "length(key)", max_changes=1)
+    table.upsert(pairs(spark))
+    assert tuples(table.read()) == []
+    table.upsert(pairs(spark, ("a", 1), ("b", 1), ("aa", 1)))
+    table.upsert(pairs(spark, ("a", 2)))
+    assert [path.name for path in Path(folder).glob("data/_version=4/_part=*")] == ["_part=1"]
+
+    near = table.read(near=pairs(spark, ("a", None)))
+    assert tuples(near) == [("a", 2)] and len(near.inputFiles()) == 1
+    assert tuples(table.read(near=pairs(spark))) == []
+    with pytest.raises(InputError, match="not partitioned by"):
+        KeyedTable(spark, folder, ["key"], by_bucket("key")).read()
 
 
 def test_an_upsert_that_fails_halfway_leaves_the_table_as_it_was(spark, folder):
-    table = KeyedTable(spark, folder, ["key"])
+    table = KeyedTable(spark, folder, ["key"], by_bucket("key"))
     assert not table.exists()
     table.upsert(pairs(spark, ("a", 1)))
     failing = spark.range(8).selectExpr("string(id) key", "if(id < 7, 1, raise_error('lost')) v")
