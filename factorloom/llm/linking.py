@@ -10,8 +10,6 @@ threshold. It is found in two steps, and every link in both is verified on the w
    are found exactly, and texts that already share a class are never paired.
 """
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -70,8 +68,7 @@ def _with_root(nodes: DataFrame, roots: DataFrame) -> DataFrame:
 
 def _pairs_with_leaders(profiles: DataFrame, bands: DataFrame) -> DataFrame:
     """A bucket's leader is the text with the most widespread shingles: the least edited copy."""
-    spread = F.aggregate("frequencies", F.lit(0.0), lambda total, n: total + F.log(n))
-    typical = profiles.select("node", (spread / F.col("total")).alias("typical"))
+    typical = profiles.select("node", "typical")
     members = bands.join(typical, "node").select("node", "typical", F.explode("bands").alias("key"))
     leaders = (
         members.groupBy("key")
@@ -88,9 +85,9 @@ def _pairs_across_classes(profiles: DataFrame, roots: DataFrame, threshold: floa
     def can_overlap(rest: Column, total: Column, other_total: Column) -> Column:
         return rest * (1 + threshold) >= (threshold - ROUNDING) * (total + other_total)
 
-    prefixes = stored(_with_root(_prefixes(profiles, threshold), roots), "rare-shingles")
-    members = prefixes.select(
-        "node", "root", "total", F.inline(F.arrays_zip("shingles", "rests")).alias("key", "rest")
+    rarest = F.arrays_zip(F.slice("shingles", 1, F.size("rests")), "rests").alias("rarest")
+    members = _with_root(profiles.select("node", "total", rarest), roots).select(
+        "node", "root", "total", F.inline("rarest").alias("key", "rest")
     )
     by_class = members.groupBy("key", "root").agg(
         F.count("*").alias("n"), F.min("total").alias("lightest")
@@ -118,30 +115,6 @@ def _pairs_across_classes(profiles: DataFrame, roots: DataFrame, threshold: floa
     ).select(F.least(one.node, other.node).alias("a"), F.greatest(one.node, other.node).alias("b"))
 
 
-def _prefixes(profiles: DataFrame, threshold: float) -> DataFrame:
-    """The shingles that could be the rarest one shared with a match, and the weight from each on."""
-
-    def cut(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in stream:
-            shingles, weights = batches.ragged(batch["shingles"]), batches.ragged(batch["weights"])
-            sums = [np.cumsum(weights.row(row)[::-1])[::-1] for row in range(len(batch))]
-            rests = weights._replace(values=np.concatenate(sums))
-            totals = batch["total"].to_numpy()[rests.owners()]
-            early = rests.values >= (threshold - ROUNDING) * totals
-            yield pa.record_batch(
-                {
-                    "node": batch["node"],
-                    "total": batch["total"],
-                    "shingles": shingles.where(early).to_arrow(),
-                    "rests": rests.where(early).to_arrow(),
-                }
-            )
-
-    return profiles.select("node", "total", "shingles", "weights").mapInArrow(
-        cut, "node long, total double, shingles array<long>, rests array<double>"
-    )
-
-
 def _verified(pairs: DataFrame, profiles: DataFrame, threshold: float) -> DataFrame:
     """The distinct pairs (a, b) whose weighted Jaccard similarity reaches the threshold."""
 
@@ -162,4 +135,5 @@ def _verified(pairs: DataFrame, profiles: DataFrame, threshold: float) -> DataFr
     for end in ("a", "b"):
         profile = F.struct("shingles", "weights", "total").alias(f"profile_{end}")
         pairs = lookup_join(pairs, profiles.select(F.col("node").alias(end), profile), [end])
-    return pairs.where(similarity("profile_a", "profile_b") >= threshold - ROUNDING).select("a", "b")
+    is_match = similarity("profile_a", "profile_b") >= threshold - ROUNDING
+    return pairs.where(is_match).select("a", "b")

@@ -5,14 +5,12 @@ That factor runs from 1 to 2 in a corpus of any size. Boilerplate counts for les
 words, yet a page copied a million times does not become weightless beside the edits of its copies.
 """
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from factorloom.llm import batches
 from factorloom.llm.linking import band_keys, classify_documents, link_profiles
@@ -100,8 +98,8 @@ def drop_near_duplicates(
 def _classify(docs: DataFrame, settings: WeightedMinHash) -> DataFrame:
     n_texts = docs.select(text_digest(text_or_empty())).distinct().count()
 
-    def idf(frequency: Column) -> Column:
-        return 2 - F.log(frequency) / math.log(max(n_texts, 2))
+    def idf(frequencies: np.ndarray) -> np.ndarray:
+        return 2 - np.log(frequencies) / np.log(max(n_texts, 2))
 
     def band(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sampler = ConsistentSampler(settings.n_bands * settings.band_size, settings.seed)

@@ -4,99 +4,96 @@ Most shingles occur in one text only. They can never be part of an overlap, so a
 the shared shingles and keeps the others as a part of its total weight.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from factorloom.llm import batches
-from factorloom.llm.repeats import is_suspect, sieve_key, sieve_windows
+from factorloom.llm.batches import Ragged
+from factorloom.llm.repeats import RepeatCounts, apply_with_counts, block_count
 from factorloom.llm.tables import stored
-from factorloom.llm.words import computed_once, text_digest, text_or_empty
-from factorloom.operators.joins import lookup_join
+from factorloom.llm.words import text_digest, text_or_empty
 
 # Bounds are widened by this much, so that rounding never costs a pair at the threshold.
 ROUNDING = 1e-9
 
+_PROFILES = """
+    digest binary, total double, typical double,
+    shingles array<long>, weights array<double>, rests array<double>
+"""
+
 
 def shingle_profiles(
     docs: DataFrame,
     width: int,
     threshold: float,
-    idf: Callable[[Column], Column] | None = None,
+    idf: Callable[[np.ndarray], np.ndarray] | None = None,
 ) -> DataFrame:
     """One row per distinct text that could reach the threshold with another.
 
-    The columns are `node` (a unique number), `digest`, the `total` weight, and the arrays
-    `shingles`, `weights` and `frequencies`, rarest shingle first. A shingle weighs its count in the
-    text times `idf` of the number of distinct texts that hold it; without `idf`, it weighs 1.
+    A shingle weighs its count in the text times `idf` of the number of distinct texts that hold
+    it; without `idf`, it weighs 1. A text's Jaccard similarity to any other is at most the shared
+    part of its weight, so leaving out the texts that share less than `threshold` loses no pair.
 
-    A text's Jaccard similarity to any other is at most the shared part of its weight, so leaving
-    out the texts that share less than `threshold` loses no pair.
+    Beside `node`, a unique number, and the text's `digest`, the columns are:
+    - `total`, the weight of all its shingles;
+    - `shingles` and `weights`, the shared ones, rarest first;
+    - `rests`, the weight from each shingle on, for as long as that could still make a match;
+    - `typical`, the mean log frequency, which is highest for the least edited of a set of copies.
     """
-    # Copies fold before the shuffle, and the distinct texts arrive where the join needs them.
+    schema = to_arrow_schema(StructType.fromDDL(_PROFILES))
+
+    def hashes_of(texts: pa.Array) -> np.ndarray:
+        return _distinct_shingles(texts, width)[0].values
+
+    def profile(block: pa.Table, repeats: RepeatCounts) -> pa.Table:
+        shingles, counts = _distinct_shingles(block["text"].combine_chunks(), width)
+        frequencies, owners = repeats.of(shingles.values), shingles.owners()
+        weights = counts * idf(frequencies) if idf else np.ones(len(counts))
+        totals = np.bincount(owners, weights)
+        needed = (threshold - ROUNDING) * totals
+        rows = []
+        for row in np.flatnonzero(np.bincount(owners, weights * (frequencies > 1)) > needed):
+            first, end = shingles.offsets[row : row + 2]
+            shared = first + np.flatnonzero(frequencies[first:end] > 1)
+            # Equally rare shingles stay in the order of their hashes, the same in every text.
+            shared = shared[np.argsort(frequencies[shared], stable=True)]
+            rests = np.cumsum(weights[shared][::-1])[::-1]
+            rows.append(
+                {
+                    "digest": block["digest"][row].as_py(),
+                    "total": totals[row],
+                    "typical": np.log(frequencies[first:end]).mean(),
+                    "shingles": shingles.values[shared].view(np.int64),
+                    "weights": weights[shared],
+                    "rests": rests[rests >= needed[row]],
+                }
+            )
+        return pa.Table.from_pylist(rows, schema)
+
+    n_blocks = block_count(docs)
+    # Copies share a block and fold before the shuffle.
     texts = (
-        docs.groupBy(sieve_key())
+        docs.groupBy(F.pmod(F.xxhash64(text_or_empty()), F.lit(n_blocks)).alias("block"))
         .agg(F.collect_set(text_or_empty()).alias("texts"))
-        .join(sieve_windows(docs, width, cover_short=True), "sieve_key")
-        .select(F.explode("texts").alias("text"), "suspects")
+        .select("block", F.explode("texts").alias("text"))
         .withColumn("digest", text_digest(F.col("text")))
     )
-    counted = _count_suspects(texts, width, as_set=idf is None)
-    counted = counted.withColumn("node", F.monotonically_increasing_id())
-    counted = stored(counted, "shingle-counts")
+    profiles = apply_with_counts(texts, n_blocks, hashes_of, profile, _PROFILES)
+    return stored(profiles.withColumn("node", F.monotonically_increasing_id()), "shingle-profiles")
 
-    occurrences = counted.select(F.explode("shingles").alias("shingle"))
-    frequencies = occurrences.groupBy("shingle").agg(F.count("*").alias("frequency"))
-    # No shingle outweighs a unique one, so counts alone already rule out most texts.
-    hopeful = counted.where(F.col("n_suspect") >= (threshold - ROUNDING) * F.col("n_all"))
-    terms = hopeful.select(
-        "node", "n_all", F.inline(F.arrays_zip("shingles", "counts")).alias("shingle", "count")
-    )
-    shared = lookup_join(terms, frequencies.where("frequency > 1"), ["shingle"])
 
-    idf = idf or (lambda frequency: F.lit(1.0))
-    weight = (F.col("count") * idf(F.col("frequency"))).alias("weight")
-    gathered = shared.groupBy("node").agg(
-        F.sort_array(F.collect_list(F.struct("frequency", "shingle", weight))).alias("terms"),
-        ((F.max("n_all") - F.sum("count")) * idf(F.lit(1))).alias("unique"),
-    )
-    shared_weight = F.aggregate("terms.weight", F.lit(0.0), lambda total, term: total + term)
-    profiles = (
-        gathered.withColumn("shared", computed_once(shared_weight))
-        .withColumn("total", F.col("shared") + F.col("unique"))
-        .where(F.col("shared") >= (threshold - ROUNDING) * F.col("total"))
-        .join(hopeful.select("node", "digest"), "node")
-        .select(
-            "node",
-            "digest",
-            "total",
-            F.col("terms.shingle").alias("shingles"),
-            F.col("terms.weight").alias("weights"),
-            F.col("terms.frequency").alias("frequencies"),
-        )
-    )
-    return stored(profiles, "shingle-profiles")
-
-
-def _count_suspects(texts: DataFrame, width: int, as_set: bool) -> DataFrame:
-    """Each text's distinct suspect `shingles` with their `counts`, and the sums of its counts."""
-
-    def count(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches.small_batches(stream):
-            shingles = batches.hash_shingles(batch["text"], width)
-            suspects = shingles.where(is_suspect(shingles, batch["suspects"]))
-            rows = []
-            for row in range(len(batch)):
-                distinct, counts = np.unique(suspects.row(row), return_counts=True)
-                counts = np.ones_like(counts) if as_set else counts
-                n_alone = len(shingles.row(row)) - len(suspects.row(row))
-                rows.append((distinct.view(np.int64), counts, counts.sum(), counts.sum() + n_alone))
-            names = ["digest", "shingles", "counts", "n_suspect", "n_all"]
-            yield pa.record_batch([batch["digest"], *map(pa.array, zip(*rows))], names)
-
-    return texts.mapInArrow(
-        count, "digest binary, shingles array<long>, counts array<long>, n_suspect long, n_all long"
-    )
+def _distinct_shingles(texts: pa.Array, width: int) -> tuple[Ragged, np.ndarray]:
+    """Each text's distinct shingles in ascending order, and how often it holds each."""
+    shingles = batches.hash_shingles(texts, width)
+    for row in range(len(texts)):
+        shingles.row(row).sort()
+    is_first = np.ones(len(shingles.values) + 1, bool)
+    is_first[1:-1] = shingles.values[1:] != shingles.values[:-1]
+    is_first[shingles.offsets] = True
+    return shingles.where(is_first[:-1]), np.diff(np.flatnonzero(is_first))

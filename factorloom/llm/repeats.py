@@ -1,74 +1,94 @@
-"""A sieve over all word windows of a corpus, which leaves the few that may occur twice."""
+"""Counting every word window of a corpus, and handing the counts back to the texts.
 
-from collections.abc import Iterator
+A row per window would make a shuffle of four times the corpus. So the texts are dealt into blocks
+of about 2 MB. Each block folds its own repeats and sends its distinct hashes, as arrays, to the
+buckets that count them. Only the hashes counted twice or more, a small share, are sent back. A
+passage that fills a third of the corpus thus reaches its bucket just once per block.
+"""
+
+from collections.abc import Callable
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from factorloom.llm import batches
-from factorloom.llm.batches import Ragged
+from factorloom.llm.batches import Ragged, ragged
 from factorloom.llm.tables import stored
 from factorloom.llm.words import text_or_empty
+from factorloom.session import task_count
 
-# 48 bits keep the shuffle small. Among 10 ** 13 windows, 4% would pass the sieve by chance.
-_SIEVE_BITS = np.uint64(2**64 - 2**16)
+_BLOCK_BYTES = 2_000_000
+_PARCELS = "sender long, receiver long, hashes array<long>, counts array<long>"
 
 
-def sieve_key() -> Column:
-    """What joins a document to its row of `sieve_windows`."""
-    return F.xxhash64(text_or_empty()).alias("sieve_key")
+class RepeatCounts(NamedTuple):
+    """The hashes of one block that occur more than once in the corpus, and how often."""
 
+    hashes: np.ndarray
+    counts: np.ndarray
 
-def sieve_windows(docs: DataFrame, width: int, cover_short: bool = False) -> DataFrame:
-    """sieve_key and `suspects`: the starts of a text's windows whose hash is counted twice or more.
+    def of(self, hashes: np.ndarray) -> np.ndarray:
+        """The count of each of the block's hashes."""
+        places = pd.Index(self.hashes).get_indexer(hashes.view(np.int64))
+        return np.append(self.counts, 1)[places]
 
-    No repeated window is missed. Collisions of hashes or keys only add suspects, which the caller
-    tells apart with longer hashes. Texts without suspects have no row.
-    """
 
-    def hash_all(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches.small_batches(stream):
-            windows = batches.hash_windows(batches.hash_words(batch["text"]), width, cover_short)
-            keys, starts = batch["sieve_key"].to_numpy()[windows.owners()], windows.places()
-            again = pd.Series(windows.values).duplicated().to_numpy()
-            spread = salted(windows.values, again, keys + np.arange(len(keys)))
-            yield pa.record_batch(
-                {
-                    "sieve_key": keys,
-                    "hash": (spread & _SIEVE_BITS).view(np.int64),
-                    "start": starts.astype(np.int32),
-                    "seen_twice": pd.Series(windows.values).isin(windows.values[again]).to_numpy(),
-                }
-            )
-
-    windows = docs.select(sieve_key(), text_or_empty().alias("text")).mapInArrow(
-        hash_all, "sieve_key long, hash long, start int, seen_twice boolean"
-    )
-    counted = windows.withColumn("n", F.count("*").over(Window.partitionBy("hash")))
-    suspects = counted.where(F.col("seen_twice") | (F.col("n") > 1))
-    by_text = suspects.groupBy("sieve_key").agg(F.collect_set("start").alias("suspects"))
-    return stored(by_text, "suspect-windows")
+def block_count(docs: DataFrame) -> int:
+    """How many blocks the texts fill. There are as many buckets, so neither grows with the data."""
+    n_bytes = docs.agg(F.sum(F.octet_length(text_or_empty()))).first()[0] or 0
+    return max(-(-n_bytes // _BLOCK_BYTES), task_count(docs.sparkSession))
 
 
-def salted(hashes: np.ndarray, settled: np.ndarray, salts: np.ndarray) -> np.ndarray:
-    """Scatter the windows whose fate their own batch has settled.
+def apply_with_counts(
+    texts: DataFrame,
+    n_blocks: int,
+    hashes_of: Callable[[pa.Array], np.ndarray],
+    finish: Callable[[pa.Table, RepeatCounts], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """Count `hashes_of` every text, then `finish` each block with the counts that concern it.
 
-    Only one occurrence per batch then travels under its true hash, so a passage that fills a third
-    of the corpus still sends just one row per 2 MB of text to the task that counts it.
+    `texts` has the columns `text` and `block`, from 0 to below `n_blocks`. It is evaluated twice.
     """
-    spread = hashes.copy()
-    spread[settled] = batches.scramble(hashes[settled] + salts[settled].astype(np.uint64))
-    return spread
-
-
-def is_suspect(windows: Ragged, suspects: pa.ListArray) -> np.ndarray:
-    """Mark the windows that start at one of their document's suspects."""
-    starts = batches.ragged(suspects)
-    owners = starts.owners()
-    indexes = windows.offsets[owners] + starts.values
-    marks = np.zeros(len(windows.values), bool)
-    marks[indexes[indexes < windows.offsets[owners + 1]]] = True
-    return marks
+
+    def send(key: tuple[pa.Scalar], block: pa.Table) -> pa.Table:
+        hashes, counts = np.unique(hashes_of(block["text"].combine_chunks()), return_counts=True)
+        return _parcels(key[0], ((hashes >> 32) * n_blocks) >> 32, hashes, counts)
+
+    def count(key: tuple[pa.Scalar], parcels: pa.Table) -> pa.Table:
+        hashes, counts = _contents(parcels)
+        codes, _ = pd.factorize(hashes.values)
+        totals = np.bincount(codes, counts.values).astype(np.int64)[codes]
+        senders, repeated = parcels["sender"].to_numpy()[hashes.owners()], totals > 1
+        return _parcels(key[0], senders[repeated], hashes.values[repeated], totals[repeated])
+
+    def receive(block: pa.Table, parcels: pa.Table) -> pa.Table:
+        return finish(block, RepeatCounts(*(part.values for part in _contents(parcels))))
+
+    sent = texts.groupBy("block").applyInArrow(send, _PARCELS)
+    replies = stored(sent.groupBy("receiver").applyInArrow(count, _PARCELS), "repeat-counts")
+    return texts.groupBy("block").cogroup(replies.groupBy("receiver")).applyInArrow(receive, schema)
+
+
+def _parcels(
+    sender: pa.Scalar, receivers: np.ndarray, hashes: np.ndarray, counts: np.ndarray
+) -> pa.Table:
+    """One row for each run of hashes that go to the same receiver."""
+    receivers = receivers.astype(np.int64)
+    starts = np.flatnonzero(np.diff(receivers, prepend=-1))
+    offsets = np.append(starts, len(hashes))
+    return pa.table(
+        {
+            "sender": np.full(len(starts), sender.as_py()),
+            "receiver": receivers[starts],
+            "hashes": Ragged(hashes.view(np.int64), offsets).to_arrow(),
+            "counts": Ragged(counts, offsets).to_arrow(),
+        }
+    )
+
+
+def _contents(parcels: pa.Table) -> list[Ragged]:
+    return [ragged(parcels[name].combine_chunks()) for name in ("hashes", "counts")]

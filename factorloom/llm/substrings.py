@@ -9,18 +9,17 @@ import re
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from factorloom.llm import batches
-from factorloom.llm.repeats import is_suspect, salted, sieve_key, sieve_windows
+from factorloom.llm.repeats import RepeatCounts, apply_with_counts, block_count
 from factorloom.llm.tables import stored
 from factorloom.llm.words import WORD, text_or_empty
 
 _LAST_ID = 2**63 - 1
-_DOCUMENT = ["order_id", "sieve_key"]
+_DOCUMENT = ["order_id", "text_hash"]
 _WORD = re.compile(WORD)
 _INTERVALS = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
 
@@ -39,11 +38,10 @@ def remove_repeated_passages(docs: DataFrame, width: int = 20) -> DataFrame:
     texts = docs.select(
         "doc_id",
         F.coalesce("doc_id", F.lit(_LAST_ID)).alias("order_id"),
-        sieve_key(),
+        F.xxhash64(text_or_empty()).alias("text_hash"),
         text_or_empty().alias("text"),
     )
-    suspected = texts.drop("doc_id").join(sieve_windows(docs, width), "sieve_key")
-    repeats = stored(_later_windows(suspected, width), "repeated-windows")
+    repeats = stored(_later_windows(texts.drop("doc_id"), width), "repeated-windows")
 
     def cut(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches.small_batches(stream):
@@ -64,39 +62,38 @@ def remove_repeated_passages(docs: DataFrame, width: int = 20) -> DataFrame:
     )
 
 
-def _later_windows(suspected: DataFrame, width: int) -> DataFrame:
+def _later_windows(texts: DataFrame, width: int) -> DataFrame:
     """Per document, the sorted `starts` of the windows that are not the first of their kind."""
 
-    def hash_suspects(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches.small_batches(stream):
-            keys = batch.select(_DOCUMENT).to_pandas().drop_duplicates().sort_values(_DOCUMENT)
-            in_order = batch.take(keys.index.to_numpy())
-            low, high = (
-                batches.hash_windows(batches.hash_words(in_order["text"], seed), width)
-                for seed in (1, 2)
-            )
-            chosen = is_suspect(low, in_order["suspects"])
-            windows = keys.iloc[low.owners()[chosen]].assign(
-                low=low.values[chosen],
-                high=high.values[chosen].view(np.int64),
-                start=low.places()[chosen].astype(np.int32),
-            )
-            yield _with_local_repeats(windows)
-
-    windows = suspected.mapInArrow(
-        hash_suspects, "order_id long, sieve_key long, low long, high long, start int, later boolean"
+    def windows_of(texts: pa.Array, seed: int = 0) -> batches.Ragged:
+        return batches.hash_windows(batches.hash_words(texts, seed), width)
+
+    def list_repeated(block: pa.Table, repeats: RepeatCounts) -> pa.Table:
+        keys = block.select(_DOCUMENT).to_pandas().drop_duplicates().sort_values(_DOCUMENT)
+        in_order = block["text"].take(keys.index.to_numpy()).combine_chunks()
+        low, high = windows_of(in_order), windows_of(in_order, seed=1)
+        chosen = np.flatnonzero(repeats.of(low.values) > 1)
+        windows = keys.iloc[low.owners()[chosen]].assign(
+            low=low.values[chosen].view(np.int64),
+            high=high.values[chosen].view(np.int64),
+            start=low.places()[chosen].astype(np.int32),
+        )
+        later = windows.duplicated(["low", "high"]).to_numpy()
+        return pa.Table.from_pandas(windows.assign(later=later), preserve_index=False)
+
+    n_blocks = block_count(texts)
+    repeated = apply_with_counts(
+        texts.withColumn("block", F.pmod(F.xxhash64(*_DOCUMENT), F.lit(n_blocks))),
+        n_blocks,
+        lambda texts: windows_of(texts).values,
+        list_repeated,
+        "order_id long, text_hash long, low long, high long, start int, later boolean",
     )
-    place = F.rank().over(Window.partitionBy("low", "high").orderBy(*_DOCUMENT, "start"))
-    later = windows.withColumn("place", place).where(F.col("later") | (F.col("place") > 1))
-    return later.groupBy(*_DOCUMENT).agg(F.sort_array(F.collect_set("start")).alias("starts"))
-
-
-def _with_local_repeats(windows: pd.DataFrame) -> pa.RecordBatch:
-    """Mark and scatter the windows that follow an equal one in their own, ordered batch."""
-    later = windows.duplicated(["low", "high"]).to_numpy()
-    salts = windows["order_id"].to_numpy() + np.arange(len(windows))
-    low = salted(windows["low"].to_numpy(), later, salts).view(np.int64)
-    return pa.RecordBatch.from_pandas(windows.assign(low=low, later=later), preserve_index=False)
+    # A window that follows an equal one in its own block is settled, and is salted out of the way.
+    salt = F.when(F.col("later"), F.col("order_id")).alias("salt")
+    place = F.rank().over(Window.partitionBy("low", "high", "salt").orderBy(*_DOCUMENT, "start"))
+    later = repeated.select("*", salt).withColumn("place", place).where("later or place > 1")
+    return later.groupBy(*_DOCUMENT).agg(F.sort_array(F.collect_list("start")).alias("starts"))
 
 
 def _merge_windows(starts: np.ndarray, width: int) -> list[tuple[int, int]]:
