@@ -1,27 +1,56 @@
 """Connected components of a graph of any size, by alternating stars (Kiveris et al., 2014)."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factorloom.llm.tables import stored
 from factorloom.operators.joins import lookup_join
 
+_NODES_PER_TASK = 200_000
+
 
-def component_roots(links: DataFrame) -> DataFrame:
+def component_roots(links: DataFrame, n_nodes: int) -> DataFrame:
     """node and `root`, the smallest node of its component, from links with columns a and b.
 
-    Roots have no row of their own. The number of steps grows with the logarithm of a component's
-    size, and no step gathers the neighbours of a node.
+    Roots have no row of their own. `n_nodes` sets the number of tasks, each of which first reduces
+    its own share of the links to stars. The steps after that grow with the logarithm of a
+    component's size, and none of them gathers the neighbours of a node.
     """
-    edges = links.where(F.col("a") != F.col("b")).select(
-        F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")
-    )
-    edges = stored(edges.distinct(), "links")
+    shares = links.select("a", "b").repartition(n_nodes // _NODES_PER_TASK + 1)
+    edges = stored(shares.mapInArrow(_local_stars, "node long, root long"), "links")
     while not _are_stars(edges):
         edges = stored(_small_star(_large_star(edges)), "links")
     return edges
 
 
+def _local_stars(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Union-find over one task's links. It starts afresh whenever it has grown too large."""
+    parents: dict[int, int] = {}
+
+    def root_of(node: int) -> int:
+        while (parent := parents.get(node, node)) != node:
+            parents[node] = parents.get(parent, parent)
+            node = parent
+        return node
+
+    def stars() -> pa.RecordBatch:
+        columns = {"node": list(parents), "root": list(map(root_of, parents))}
+        return pa.record_batch(columns, pa.schema(dict.fromkeys(columns, pa.int64())))
+
+    for batch in stream:
+        for link in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
+            low, high = sorted(map(root_of, link))
+            if low != high:
+                parents[high] = low
+        if len(parents) > _NODES_PER_TASK:
+            yield stars()
+            parents.clear()
+    yield stars()
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Each node hands its larger neighbours over to its smallest one."""
     smallest = edges.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("least"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from factorloom.llm import batches
 from factorloom.llm.linking import band_keys, classify_documents, link_profiles
 from factorloom.llm.profiles import shingle_profiles
-from factorloom.llm.tables import broadcast_if_few, stored
+from factorloom.llm.tables import broadcast_if_few, keeping_only_the_result, stored
 from factorloom.llm.words import text_digest, text_or_empty
 from factorloom.operators.joins import lookup_join
 
@@ -71,6 +71,7 @@ def likeness(one: Column, other: Column) -> Column:
     return agreement(one, other)
 
 
+@keeping_only_the_result
 def fingerprint_classes(
     docs: DataFrame, threshold: float = 0.8, minhash: MinHash = MinHash()
 ) -> DataFrame:
@@ -95,6 +96,6 @@ def fingerprint_classes(
 
     compared = stored(texts.join(candidates, "digest", "left_semi").distinct(), "candidate-texts")
     profiles = shingle_profiles(compared, minhash.width, threshold)
-    banded = bands.join(profiles.select("digest", "node"), "digest").select("node", "bands")
+    banded = bands.join(profiles.select("digest", "node", "typical"), "digest")
     roots = link_profiles(profiles, banded, threshold)
     return classify_documents(docs, roots).select("doc_id", "class_id")

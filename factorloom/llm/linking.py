@@ -34,11 +34,15 @@ def band_keys(signatures: np.ndarray, n_bands: int) -> pa.ListArray:
 
 
 def link_profiles(profiles: DataFrame, bands: DataFrame, threshold: float) -> DataFrame:
-    """digest and `root` of every profile; equal roots mean one class. `bands` has node, bands."""
-    leading = _verified(_pairs_with_leaders(profiles, bands), profiles, threshold)
-    roots = component_roots(leading)
+    """digest and `root` of every profile; equal roots mean one class.
+
+    `bands` holds each profile's node and typical, and the array of its `bands`.
+    """
+    n_nodes = profiles.count()
+    leading = _verified(_pairs_with_leaders(bands), profiles, threshold)
+    roots = component_roots(leading, n_nodes)
     crossing = _verified(_pairs_across_classes(profiles, roots, threshold), profiles, threshold)
-    roots = component_roots(crossing.union(roots))
+    roots = component_roots(crossing.union(roots), n_nodes)
     return _with_root(profiles.select("node", "digest"), roots).drop("node")
 
 
@@ -66,10 +70,9 @@ def _with_root(nodes: DataFrame, roots: DataFrame) -> DataFrame:
     return nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
 
 
-def _pairs_with_leaders(profiles: DataFrame, bands: DataFrame) -> DataFrame:
+def _pairs_with_leaders(bands: DataFrame) -> DataFrame:
     """A bucket's leader is the text with the most widespread shingles: the least edited copy."""
-    typical = profiles.select("node", "typical")
-    members = bands.join(typical, "node").select("node", "typical", F.explode("bands").alias("key"))
+    members = bands.select("node", "typical", F.explode("bands").alias("key"))
     leaders = (
         members.groupBy("key")
         .agg(F.max(F.struct("typical", "node")).node.alias("a"), F.count("*").alias("n"))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from factorloom.llm import batches
 from factorloom.llm.linking import band_keys, classify_documents, link_profiles
 from factorloom.llm.profiles import shingle_profiles
-from factorloom.llm.tables import stored, whole_row
+from factorloom.llm.tables import keeping_only_the_result, stored, whole_row
 from factorloom.llm.words import text_digest, text_or_empty
 from factorloom.operators.joins import lookup_join
 
@@ -86,7 +86,6 @@ def drop_near_duplicates(
     """Exactly one row of each class, with all its columns, even if that row is repeated."""
     key = ["doc_id", "digest"]
     kept = _classify(docs, settings).where("is_kept").groupBy(*key).count()
-    kept = stored(kept, "kept-documents")
     rows = docs.select("doc_id", text_digest(text_or_empty()).alias("digest"), whole_row())
     survivors = lookup_join(rows, kept.select(*key), key, "left_semi")
     # Folding repeated rows takes a second shuffle of the texts, so it is done only if any exist.
@@ -95,6 +94,7 @@ def drop_near_duplicates(
     return survivors.select("row.*")
 
 
+@keeping_only_the_result
 def _classify(docs: DataFrame, settings: WeightedMinHash) -> DataFrame:
     n_texts = docs.select(text_digest(text_or_empty())).distinct().count()
 
@@ -107,12 +107,12 @@ def _classify(docs: DataFrame, settings: WeightedMinHash) -> DataFrame:
             shingles, weights = batches.ragged(batch["shingles"]), batches.ragged(batch["weights"])
             samples = [sampler.sample(shingles.row(n), weights.row(n)) for n in range(len(batch))]
             bands = band_keys(np.stack(samples), settings.n_bands)
-            yield pa.record_batch({"node": batch["node"], "bands": bands})
+            yield batch.select(["node", "typical"]).append_column("bands", bands)
 
     # Sampling only the shingles that occur elsewhere makes matches collide more often, never less.
     profiles = shingle_profiles(docs, settings.width, settings.threshold, idf)
-    bands = profiles.select("node", "shingles", "weights").mapInArrow(
-        band, "node long, bands array<long>"
+    bands = profiles.select("node", "typical", "shingles", "weights").mapInArrow(
+        band, "node long, typical double, bands array<long>"
     )
     roots = link_profiles(profiles, stored(bands, "bands"), settings.threshold)
     return classify_documents(docs, roots)

@@ -1,5 +1,9 @@
 """The input tables of a corpus, and intermediate tables in the cluster's shared folder."""
 
+from collections.abc import Callable
+from contextvars import ContextVar
+from functools import wraps
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,6 +11,7 @@ from factorloom.sources.scratch import scratch_folder
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _MAX_BROADCAST_KEYS = 1_000_000
+_steps_stored: ContextVar[list[str]] = ContextVar("steps_stored")
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,9 +43,29 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
         rows.write.parquet(path, compression="zstd")
     finally:
         spark.conf.set(_RELEASE_SHUFFLES, before)
+    _steps_stored.get([]).append(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def keeping_only_the_result[**P](job: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Store a job's result, then remove the tables that this very call stored on its way there."""
+
+    @wraps(job)
+    def run(*args: P.args, **kwargs: P.kwargs) -> DataFrame:
+        steps: list[str] = []
+        token = _steps_stored.set(steps)
+        try:
+            rows = job(*args, **kwargs)
+        finally:
+            _steps_stored.reset(token)
+        result, spark = stored(rows, "result"), rows.sparkSession
+        for step in map(spark._jvm.org.apache.hadoop.fs.Path, steps):
+            step.getFileSystem(spark._jsc.hadoopConfiguration()).delete(step, True)
+        return result
+
+    return run
+
+
 def broadcast_if_few(keys: DataFrame) -> DataFrame:
     """Count a table of short keys and, up to a million, join it without shuffling the texts."""
     return F.broadcast(keys) if keys.count() <= _MAX_BROADCAST_KEYS else keys
