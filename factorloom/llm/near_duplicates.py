@@ -75,7 +75,8 @@ def near_duplicate_classes(
     Two texts match if the exact weighted Jaccard similarity of their shingles reaches the
     threshold. A class holds all that chains of matches connect; its smallest doc_id names it and
     is kept. Equal texts always share a class, null and empty ones included. A text of fewer words
-    than a shingle is one shingle. Null ids rank last, and repeated rows each get their result.
+    than a shingle is one shingle; one without words matches only its exact copies. Null ids rank
+    last, and repeated rows each get their result.
     """
     return _classify(docs, settings).drop("digest")
 

@@ -1,6 +1,6 @@
 """Quality rules: floors on length and repetition, then a likelihood ratio against trusted text.
 
-Words and word pairs are hashed into buckets, and one multinomial over the buckets is counted on
+Tokens and token pairs are hashed into buckets, and one multinomial over the buckets is counted on
 trusted documents and one on the raw corpus (Xie et al., 2023). A document's score is its mean log
 ratio per n-gram. Everything is a Spark expression, and no text is shuffled.
 """
@@ -16,6 +16,9 @@ from factorloom.functions.numbers import constant_array
 from factorloom.llm.tables import whole_row
 from factorloom.llm.words import WORD, computed_once, text_or_empty, words_of
 
+# Punctuation is a token of its own. Left on the words, litter would spread evenly over the buckets.
+_TOKEN = r"[^\s\p{Punct}]+|\p{Punct}+"
+
 
 @dataclass(frozen=True)
 class QualityRules:
@@ -27,11 +30,11 @@ class QualityRules:
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    min_log_ratio: float = -0.1
+    min_log_ratio: float = -0.15
 
 
 def fit_log_ratios(
-    trusted: DataFrame, raw: DataFrame, n_buckets: int = 16_384, smoothing: float = 5.0
+    trusted: DataFrame, raw: DataFrame, n_buckets: int = 16_384, smoothing: float = 20.0
 ) -> list[float]:
     """log P(bucket | trusted) - log P(bucket | raw), from every n-gram of both tables.
 
@@ -77,6 +80,7 @@ def _judge(
     split = docs.select(carried, text_or_empty().alias("text"))
     split = split.withColumn("words", computed_once(words_of(text)))
     split = split.withColumn("triples", computed_once(_sorted_triples(words)))
+    split = split.withColumn("tokens", computed_once(_tokens_of(text)))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
     counts = {
         "n_words": F.size(words),
@@ -87,7 +91,7 @@ def _judge(
     }
     measures = F.struct(
         *[count.cast("long").alias(name) for name, count in counts.items()],
-        _mean_log_ratio(words, log_ratios).alias("log_ratio"),
+        _mean_log_ratio(F.col("tokens"), log_ratios).alias("log_ratio"),
     )
     key = split.columns[0]
     measured = split.select(key, computed_once(measures).alias("all")).select(key, "all.*")
@@ -102,29 +106,34 @@ def _judge(
     )
 
 
-def _buckets(words: Column, place: Column, n_buckets: int) -> list[Column]:
-    """The buckets of a word and of the pair that it starts; the last word pairs with the end."""
-    word, following = F.get(words, place), F.coalesce(F.get(words, place + 1), F.lit(""))
-    return [F.pmod(F.xxhash64(*gram), F.lit(n_buckets)) for gram in ([word], [word, following])]
+def _tokens_of(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(_TOKEN), 0)
+
+
+def _buckets(token: Column, following: Column, n_buckets: int) -> list[Column]:
+    """The buckets of a token and of the pair that it starts; the last token counts twice."""
+    return [F.pmod(F.hash(*gram), F.lit(n_buckets)) for gram in ([token], [token, following])]
 
 
 def _bucket_counts(docs: DataFrame, n_buckets: int) -> dict[int, int]:
     """At most `n_buckets` counts leave each task, and as many are collected."""
-    split = docs.select(computed_once(words_of(text_or_empty())).alias("words"))
-    places = split.select("words", F.posexplode("words").alias("place", "word"))
-    bucket = F.explode(F.array(*_buckets(F.col("words"), F.col("place"), n_buckets)))
+    split = docs.select(computed_once(_tokens_of(text_or_empty())).alias("tokens"))
+    places = split.select("tokens", F.posexplode("tokens").alias("place", "token"))
+    following = F.get("tokens", F.col("place") + 1)
+    bucket = F.explode(F.array(*_buckets(F.col("token"), following, n_buckets)))
     return dict(places.select(bucket.alias("bucket")).groupBy("bucket").count().collect())
 
 
-def _mean_log_ratio(words: Column, log_ratios: Sequence[float]) -> Column:
+def _mean_log_ratio(tokens: Column, log_ratios: Sequence[float]) -> Column:
     table = constant_array([round(ratio, 4) for ratio in log_ratios], "double")
 
-    def add_word(total: Column, place: Column) -> Column:
-        buckets = _buckets(words, place, len(log_ratios))
-        return sum((F.get(table, bucket.cast("int")) for bucket in buckets), total)
+    def ratio_at(token: Column, following: Column) -> Column:
+        single, pair = _buckets(token, following, len(log_ratios))
+        return F.get(table, single) + F.get(table, pair)
 
-    total = F.aggregate(F.sequence(F.lit(0), F.size(words) - 1), F.lit(0.0), add_word)
-    return F.when(F.size(words) > 0, total / (2 * F.size(words))).otherwise(0.0)
+    ratios = F.zip_with(tokens, F.slice(tokens, 2, F.size(tokens)), ratio_at)
+    total = F.aggregate(ratios, F.lit(0.0), lambda total, ratio: total + ratio)
+    return total / F.greatest(2 * F.size(tokens), F.lit(1))
 
 
 def _sorted_triples(words: Column) -> Column:
