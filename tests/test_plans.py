@@ -4,14 +4,24 @@ import re
 
 import pytest
 
-from factorloom.queries import books, factors, folds, labels, metrics, quality, trading
+from factorloom.operators.ordering import running_totals
+from factorloom.queries import books, diagnostics, factors, folds, labels, metrics, quality, trading
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
 
 @pytest.fixture
-def plan_of(spark, small_dir, configure, capsys):
+def plan_of(spark, small_dir, configure, capsys, monkeypatch):
+    """Gives a query's last plan, after the plan of everything that it materializes on the way."""
     configure({"spark.sql.maxMetadataStringLength": "2000"})
+    frame_type = type(spark.range(0))
+    checkpoint = frame_type.checkpoint
+
+    def explain_and_checkpoint(rows):
+        rows.explain()
+        return checkpoint(rows)
+
+    monkeypatch.setattr(frame_type, "checkpoint", explain_and_checkpoint)
 
     def explain(query):
         query(spark, small_dir).explain()
@@ -37,6 +47,17 @@ def test_repeats_are_folded_before_the_first_shuffle_and_windows_share_the_secon
     assert steps == ["Sort [", "Exchange", "Exchange", "partial_max_by"]
 
 
+@pytest.mark.parametrize("n_groups", [2, 1000])
+def test_running_totals_shuffle_their_rows_once(plan_of, n_groups):
+    def totals(spark, _):
+        rows = spark.range(5000).selectExpr(f"id % {n_groups} as key", "id")
+        return running_totals(rows, ["key"], ["id"], ["id"])
+
+    # What follows the broadcast handles only the sums of the slices.
+    on_the_rows, _, _ = plan_of(totals).partition("BroadcastExchange")
+    assert on_the_rows.count("Exchange") == 1
+
+
 def test_top_signals_are_cut_before_they_are_shuffled(plan_of):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(trading.top_signals))
 
@@ -53,6 +74,7 @@ def test_top_signals_are_cut_before_they_are_shuffled(plan_of):
         trading.buy_signals,
         books.capacity_audit,
         books.exit_rule_sweep,
+        diagnostics.fold_feature_drift,
     ],
 )
 def test_no_plan_has_a_single_partition_a_cross_join_or_a_row_udf(plan_of, query):

@@ -143,14 +143,14 @@ def prepare(spark, scores, prices, **settings):
     return Backtest.prepare(scored, priced, index_bars(spark, []), **settings)
 
 
-def test_copies_are_fine_but_conflicting_prices_or_scores_are_rejected(spark):
-    score, price = (1, friday(0), "A", 0.9), (friday(0), "A", 10.0)
+@pytest.mark.parametrize("when", [friday(0), day(3)], ids=["Friday", "Monday"])
+def test_copies_are_fine_but_conflicting_prices_or_scores_are_rejected(spark, when):
+    score, price = (1, when, "A", 0.9), (when, "A", 10.0)
     prepare(spark, [score, score], [price, price, (friday(1), "A", None), (friday(1), "A", NAN)])
     with pytest.raises(PySparkException, match="Conflicting close_price"):
-        prepare(spark, [score], [price, (friday(0), "A", None)])
-    conflicting = prepare(spark, [score, (1, friday(0), "A", 0.1)], [price])
+        prepare(spark, [score], [price, (when, "A", None)])
     with pytest.raises(PySparkException, match="Conflicting prediction_proba"):
-        conflicting.positions(THRESHOLDS.empty(spark))
+        prepare(spark, [score, (1, when, "A", 0.1)], [price])
 
 
 def trade_week_by_week(scores, prices, account, rule):
