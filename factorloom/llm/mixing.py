@@ -21,6 +21,7 @@ from factorloom.llm.tables import stored, whole_row
 from factorloom.llm.words import WORD, text_or_empty
 from factorloom.operators.joins import lookup_join
 from factorloom.operators.ordering import number_all_rows, running_totals
+from factorloom.session import task_count
 
 _DOCUMENT = ["doc_id", "source"]
 
@@ -75,10 +76,10 @@ class Mix:
         )
 
     def documents(self) -> DataFrame:
-        """The input's rows and columns, once per draw. Each partition is a shuffled shard."""
+        """The input's rows and columns, once per draw. Partitions hold whole, shuffled shards."""
         drawn = lookup_join(self.docs.select(*_DOCUMENT, whole_row()), self.draws, _DOCUMENT)
-        shards = drawn.repartitionById(self.n_shards, "shard")
-        return shards.sortWithinPartitions("place", *_DOCUMENT).select("row.*")
+        shards = drawn.repartitionById(min(self.n_shards, task_count(drawn.sparkSession)), "shard")
+        return shards.sortWithinPartitions("shard", "place", *_DOCUMENT).select("row.*")
 
 
 def source_targets(sizes: DataFrame, recipe: Recipe) -> DataFrame:
