@@ -99,7 +99,7 @@ def strategy_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def backtest_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's positions under the cash limit and the cap of ten."""
     positions = _backtest(spark, data_dir).positions(_thresholds(spark, data_dir))
-    return write_positions(positions, scratch_folder(spark, "backtest"))
+    return write_positions(materialize(positions), scratch_folder(spark, "backtest"))
 
 
 def backtest_equity_curve(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,16 @@ import pytest
 
 from factorloom.operators import audits, outcomes
 from factorloom.plans import diagnostics as jobs
-from factorloom.queries import books, diagnostics, factors, folds, importance, metrics, trading
+from factorloom.queries import (
+    books,
+    diagnostics,
+    factors,
+    folds,
+    importance,
+    labels,
+    metrics,
+    trading,
+)
 from factorloom.settings import LabelRule
 from factorloom.sources import tables
 from tests.support import INF, NAN, assert_same_rows, bar, day, deliver, frame, friday, tuples
@@ -144,6 +153,19 @@ def test_folds_and_drift_of_six_examples(spark, folder):
     )
 
 
+def test_labels_need_the_rank_the_gain_and_enough_later_prices(spark, folder):
+    """A ranks at 0.252 and ends 60% up, which only its first six rows have 120 prices to see."""
+    rows = [(day(n), "A", 16.0 if n == 125 else 10.0, 1, 0, 5.0, 0.2) for n in range(126)]
+    rows += [(day(n), "B", 10.0 + n, 1, 0, 9.0, 0.1) for n in range(126)]
+    schema = f"{tables.FACTOR_HISTORY.schema}, value_pe double, quality_roe double"
+    deliver(tables.FACTOR_HISTORY, folder, rows, schema)
+    assert tuples(labels.label_sensitivity(spark, folder).drop("positive_share")) == [
+        (cutoff, gain, 252, 126 * (cutoff > 20), 6 * (cutoff > 20 and gain < 100))
+        for cutoff in (20, 30, 40, 50)
+        for gain in (25, 50, 100)
+    ]
+
+
 def test_no_training_label_looks_as_far_as_its_folds_first_test_date(spark, folder):
     days = {"A": list(range(62)), "B": [n for n in range(62) if n % 5]}
     rows = [(day(n), ticker, 1.0, 1, 0) for ticker in days for n in days[ticker]]
