@@ -2,23 +2,24 @@
 
 import json
 import os
-from array import array
 from collections.abc import Iterator
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from factorloom.llm import batches
 from factorloom.llm.batches import Ragged
 from factorloom.llm.words import text_or_empty
 
-_MAX_CACHE_BYTES = 100_000_000
-_BYTES_PER_CACHE_ENTRY = 150
-_CHUNKS_PER_CALL = 4096
+_MAX_CACHE_BYTES = 25_000_000
+_CHUNKS_PER_STRING = 64
 
 
 def token_pieces(
@@ -72,14 +73,15 @@ class CachingEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.cuts_words = _keeps_words_apart(json.loads(definition))
-        self.cache: dict[bytes, bytes] = {}
-        self.cache_bytes = 0
+        self.token_bytes = _token_bytes(json.loads(definition))
+        self.chunks = self.chunk_ids = pa.array([], pa.binary())
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text."""
+        if self.token_bytes is None:
+            return self._ask(texts)
         data, bounds = batches.raw_bytes(texts)
-        is_cut = _safe_cuts(data) if self.cuts_words else np.zeros(len(data) + 1, bool)
+        is_cut = _safe_cuts(data)
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         chunks = _binary_slices(data, cuts).dictionary_encode()
@@ -87,28 +89,51 @@ class CachingEncoder:
         return Ragged(ids.values.view("<u4"), ids.offsets[np.searchsorted(cuts, bounds)] // 4)
 
     def _look_up(self, distinct: pa.Array) -> pa.Array:
-        if self.cache_bytes > _MAX_CACHE_BYTES:
-            self.cache, self.cache_bytes = {}, 0
-        chunks = distinct.to_numpy(zero_copy_only=False)
-        ids = list(map(self.cache.get, chunks))
-        unknown = [index for index, found in enumerate(ids) if found is None]
-        for first in range(0, len(unknown), _CHUNKS_PER_CALL):
-            indexes = unknown[first : first + _CHUNKS_PER_CALL]
-            texts = [chunk.decode() for chunk in chunks[indexes]]
-            encodings = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            for index, encoding in zip(indexes, encodings):
-                ids[index] = self.cache[chunks[index]] = array("I", encoding.ids).tobytes()
-            self.cache_bytes += sum(len(ids[index]) + _BYTES_PER_CACHE_ENTRY for index in indexes)
-        return pa.array(ids, pa.large_binary())
+        if self.chunks.nbytes + self.chunk_ids.nbytes > _MAX_CACHE_BYTES:
+            self.chunks = self.chunk_ids = pa.array([], pa.binary())
+        hits = pc.index_in(self.chunks, distinct).fill_null(-1).to_numpy()
+        places = np.full(len(distinct), -1)
+        places[hits[hits >= 0]] = np.flatnonzero(hits >= 0)
+        if len(unknown := distinct.filter(places < 0)):
+            places[places < 0] = len(self.chunks) + np.arange(len(unknown))
+            self.chunks = pa.concat_arrays([self.chunks, unknown])
+            self.chunk_ids = pa.concat_arrays([self.chunk_ids, self._encode_chunks(unknown)])
+        return self.chunk_ids.take(places)
+
+    def _encode_chunks(self, chunks: pa.Array) -> pa.Array:
+        """Join the chunks wherever no token can span the seam, and part the ids by their bytes."""
+        data, bounds = batches.raw_bytes(chunks)
+        is_break = ~_safe_cuts(data)[bounds]
+        is_break[::_CHUNKS_PER_STRING] = True
+        ids = self._ask(_binary_slices(data, bounds[is_break]).cast(pa.string())).values
+        token_starts = batches.offsets_of(self.token_bytes[ids])
+        return _binary_slices(ids, np.searchsorted(token_starts, bounds))
+
+    def _ask(self, texts: pa.Array) -> Ragged:
+        encodings = self.tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), "<u4")
+        return Ragged(ids, batches.offsets_of(list(map(len, encodings))))
+
+
+def _token_bytes(definition: dict) -> np.ndarray | None:
+    """The bytes of text that each id stands for; None if texts may not be cut into chunks."""
+    if not _keeps_words_apart(definition):
+        return None
+    lengths = {number: len(token) for token, number in definition["model"]["vocab"].items()}
+    lengths |= {token["id"]: len(token["content"].encode()) for token in definition["added_tokens"]}
+    return np.bincount(list(lengths), list(lengths.values())).astype(np.int64)
 
 
 def _keeps_words_apart(definition: dict) -> bool:
-    splitter = definition.get("pre_tokenizer") or {}
+    splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
     return (
         splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
         and not definition.get("normalizer")
+        and model.get("type") == "BPE"
+        and not (model.get("continuing_subword_prefix") or model.get("end_of_word_suffix"))
+        and all(byte in model["vocab"] for byte in ByteLevel.alphabet())
         and not any(
             token["lstrip"]
             or token["rstrip"]
