@@ -86,7 +86,7 @@ def scan_licenses(
     found = stored(_best_matches(files, TemplateIndex(templates), min_cosine), "license-matches")
     scanned = lookup_join(files.select(*_FILE), found, _FILE, "left")
     folders = F.array_remove(F.split(F.regexp_extract("path", "^(.*)/", 1), "/"), "")
-    scanned = scanned.withColumn("folder", folders)
+    scanned = stored(scanned.withColumn("folder", folders), "scanned-files")
 
     declared = (
         scanned.where(F.col("path").rlike(_LICENSE_FILE))

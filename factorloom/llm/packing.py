@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from factorloom.llm.tables import stored, whole_row
+from factorloom.llm.tables import whole_row
 from factorloom.operators.ordering import number_rows
 
 
@@ -42,9 +42,10 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     Sequences are numbered from 0 and filled without gaps. Every row is placed, repeated rows and
     null ids included, and a rerun places it alike. Any other length is an error.
     """
-    keyed = stored(pieces.select("doc_id", "piece", "length", whole_row()), "pieces")
+    keyed = pieces.select("doc_id", "piece", "length", whole_row())
+    numbered = number_rows(keyed, ["length"], ["doc_id", "piece"], "number")
     lengths = F.when(F.col("length").between(1, capacity), F.col("length"))
-    histogram = dict(keyed.groupBy(lengths).count().collect())
+    histogram = dict(numbered.groupBy(lengths).count().collect())
     if None in histogram:
         raise ValueError(f"{histogram[None]} pieces are not 1 to {capacity} tokens long")
 
@@ -54,7 +55,6 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     schema = ", ".join(f"{name} long" for name in _Slots._fields)
     slots = F.broadcast(pieces.sparkSession.createDataFrame(slots, schema))
 
-    numbered = number_rows(keyed, ["length"], ["doc_id", "piece"], "number")
     placed = numbered.join(slots, "length").where("number between first and last")
     place = F.col("number") - F.col("first")
     sequence_id = F.col("first_sequence") + F.expr("(number - first) div per_sequence")
