@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from factorloom.llm import batches
 from factorloom.llm.repeats import RepeatCounts, apply_with_counts, block_count
-from factorloom.llm.tables import stored
+from factorloom.llm.tables import keeping_only_the_result, stored
 from factorloom.llm.words import WORD, text_or_empty
 
 _LAST_ID = 2**63 - 1
@@ -41,12 +41,12 @@ def remove_repeated_passages(docs: DataFrame, width: int = 20) -> DataFrame:
         F.xxhash64(text_or_empty()).alias("text_hash"),
         text_or_empty().alias("text"),
     )
-    repeats = stored(_later_windows(texts.drop("doc_id"), width), "repeated-windows")
+    repeats = _later_windows(texts.drop("doc_id"), width)
 
     def cut(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches.small_batches(stream):
-            starts = batches.ragged(batch["starts"])
-            removed = [_merge_windows(starts.row(row), width) for row in range(len(batch))]
+            starts, ends = batches.ragged(batch["starts"]), batches.ragged(batch["ends"])
+            removed = [_merge(starts.row(row), ends.row(row)) for row in range(len(batch))]
             remaining = map(_without_words, batch["text"].to_pylist(), removed)
             yield pa.record_batch(
                 {
@@ -57,13 +57,14 @@ def remove_repeated_passages(docs: DataFrame, width: int = 20) -> DataFrame:
             )
 
     marked = texts.join(repeats, _DOCUMENT, "left")
-    return marked.select(F.col("doc_id").cast("long"), "text", "starts").mapInArrow(
+    return marked.select(F.col("doc_id").cast("long"), "text", "starts", "ends").mapInArrow(
         cut, "doc_id long, text string, removed array<struct<start: int, end: int>>"
     )
 
 
+@keeping_only_the_result
 def _later_windows(texts: DataFrame, width: int) -> DataFrame:
-    """Per document, the sorted `starts` of the windows that are not the first of their kind."""
+    """Per document, the sorted `starts` and `ends` of the stretches that repeat earlier ones."""
 
     def windows_of(texts: pa.Array, seed: int = 0) -> batches.Ragged:
         return batches.hash_windows(batches.hash_words(texts, seed), width)
@@ -79,7 +80,12 @@ def _later_windows(texts: DataFrame, width: int) -> DataFrame:
             start=low.places()[chosen].astype(np.int32),
         )
         later = windows.duplicated(["low", "high"]).to_numpy()
-        return pa.Table.from_pandas(windows.assign(later=later), preserve_index=False)
+        # Settled windows need no row each: one stands for a whole run of them.
+        starts, continues = windows["start"].to_numpy(), np.zeros(len(windows), bool)
+        continues[1:] = later[1:] & later[:-1] & (np.diff(chosen) == 1) & (np.diff(starts) == 1)
+        lengths = starts[~np.roll(continues, -1)] - starts[~continues] + width
+        runs = windows.assign(later=later)[~continues].assign(length=lengths)
+        return pa.Table.from_pandas(runs, preserve_index=False)
 
     n_blocks = block_count(texts)
     repeated = apply_with_counts(
@@ -87,20 +93,22 @@ def _later_windows(texts: DataFrame, width: int) -> DataFrame:
         n_blocks,
         lambda texts: windows_of(texts).values,
         list_repeated,
-        "order_id long, text_hash long, low long, high long, start int, later boolean",
+        "order_id long, text_hash long, low long, high long, start int, later boolean, length int",
     )
     # A window that follows an equal one in its own block is settled, and is salted out of the way.
     salt = F.when(F.col("later"), F.col("order_id")).alias("salt")
     place = F.rank().over(Window.partitionBy("low", "high", "salt").orderBy(*_DOCUMENT, "start"))
-    later = repeated.select("*", salt).withColumn("place", place).where("later or place > 1")
-    return later.groupBy(*_DOCUMENT).agg(F.sort_array(F.collect_list("start")).alias("starts"))
+    ranked = stored(repeated, "window-hashes").select("*", salt).withColumn("place", place)
+    later = ranked.where("later or place > 1").withColumn("end", F.col("start") + F.col("length"))
+    bounds = [F.sort_array(F.collect_list(side)).alias(f"{side}s") for side in ("start", "end")]
+    return later.groupBy(*_DOCUMENT).agg(*bounds)
 
 
-def _merge_windows(starts: np.ndarray, width: int) -> list[tuple[int, int]]:
-    if not len(starts):
-        return []
-    runs = np.split(starts, np.flatnonzero(np.diff(starts) > width) + 1)
-    return [(int(run[0]), int(run[-1]) + width) for run in runs]
+def _merge(starts: np.ndarray, ends: np.ndarray) -> list[tuple[int, int]]:
+    """Join the stretches that overlap or touch."""
+    opens = np.ones(len(starts), bool)
+    opens[1:] = starts[1:] > ends[:-1]
+    return list(zip(starts[opens].tolist(), ends[np.roll(opens, -1)].tolist()))
 
 
 def _without_words(text: str, intervals: list[tuple[int, int]]) -> str:
