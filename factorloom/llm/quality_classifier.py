@@ -185,7 +185,10 @@ def _half() -> Column:
 def _sample(examples: DataFrame, learning: Learning) -> list[np.ndarray]:
     """The features of a bounded sample, as one matrix per half."""
     lot = F.xxhash64(F.lit(learning.seed), "doc_id", "features")
-    chosen = examples.orderBy(lot).limit(learning.max_examples).select("features", _half())
+    # Without this cut, every partition would send in `max_examples` rows of its own.
+    share = (learning.max_examples**0.5 + 4) ** 2 / examples.count()
+    lowest = examples.where(lot / 2.0**64 + 0.5 <= share)
+    chosen = lowest.orderBy(lot).limit(learning.max_examples).select("features", _half())
     features, halves = map(np.array, zip(*chosen.collect()))
     return [features[halves == half] for half in (0, 1)]
 
