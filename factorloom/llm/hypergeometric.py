@@ -14,15 +14,17 @@ _LEVELS_PER_STAGE = 6
 _NODE = "struct<shard: int, width: int, quotas: array<long>, firsts: array<long>>"
 
 
-def split_quotas(root: DataFrame, n_shards: int, seed: int) -> DataFrame:
-    """Split one row's `quotas`, the blocks per source, into rows of shard, `quotas` and `firsts`.
+def split_quotas(roots: DataFrame, n_shards: int, seed: int) -> DataFrame:
+    """Split each `tree`'s `quotas`, its blocks per source, into tree, shard, quotas and `firsts`.
 
-    A shard gets the blocks of source i from firsts[i] on, quotas[i] of them. These ranges are
-    disjoint and complete, and the shards' sizes differ by one block at most.
+    A shard gets the blocks of the tree's source i from firsts[i] on, quotas[i] of them. These
+    ranges are disjoint and complete, and what one tree gives two shards differs by one block at
+    most. A shard that gets nothing from a tree has no row for it.
     """
     quotas, firsts, left = F.col("quotas"), F.col("firsts"), F.col("left")
-    shard, width = F.col("shard"), F.col("width")
-    nodes = root.select(
+    node = tree, shard, width = F.col("tree"), F.col("shard"), F.col("width")
+    nodes = roots.select(
+        tree,
         F.lit(0).alias("shard"),
         F.lit(n_shards).alias("width"),
         quotas,
@@ -31,15 +33,16 @@ def split_quotas(root: DataFrame, n_shards: int, seed: int) -> DataFrame:
     for level in range(1, (n_shards - 1).bit_length() + 1):
         half = F.shiftright(width, 1)
         total = F.aggregate(quotas, F.lit(0).cast("long"), _plus)
-        drawn = _multivariate(quotas, total, F.floor(total * half / width), seed, shard, width)
+        drawn = _multivariate(quotas, total, F.floor(total * half / width), seed, *node)
         rest, moved = F.zip_with(quotas, left, _minus), F.zip_with(firsts, left, _plus)
         children = [(shard, half, left, firsts), (shard + half, width - half, rest, moved)]
         rows = [F.struct(*child).cast(_NODE) for child in children]
-        nodes = nodes.withColumn("left", computed_once(drawn)).select(F.inline(F.array(*rows)))
-        nodes = nodes.where(width > 0)
+        nodes = nodes.withColumn("left", computed_once(drawn))
+        nodes = nodes.select(tree, F.inline(F.array(*rows))).where(F.array_max(quotas) > 0)
         if level % _LEVELS_PER_STAGE == 0:
-            nodes = nodes.repartition("shard")
-    return nodes.drop("width")
+            nodes = nodes.repartition(tree, shard)
+    # Each tree starts one shard further on, or the odd blocks of all would go to the same shards.
+    return nodes.withColumn("shard", ((shard + tree) % n_shards).cast("int")).drop("width")
 
 
 def hypergeometric(total: Column, marked: Column, draws: Column, key: Column) -> Column:

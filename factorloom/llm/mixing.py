@@ -31,7 +31,8 @@ class Recipe:
     """The mix holds `budget` times the corpus's words, and at most `max_passes` of any source.
 
     The sources, in code point order with null last, take the `weights` in turn, starting over when
-    these run out.
+    these run out. A node of the splitting tree holds a number per source, so every
+    `sources_per_tree` sources have a tree of their own, over the same shards.
     """
 
     weights: Sequence[float] = (3, 1, 2)
@@ -39,6 +40,7 @@ class Recipe:
     max_passes: int = 2
     block_words: int = 8192
     shard_blocks: int = 256
+    sources_per_tree: int = 256
     seed: int = 42
 
     def __post_init__(self) -> None:
@@ -121,16 +123,18 @@ def _draw(sizes: DataFrame, targets: DataFrame, recipe: Recipe) -> DataFrame:
 
 
 def _deal_blocks(targets: DataFrame, recipe: Recipe) -> tuple[DataFrame, int]:
-    """source, block and shard, and the number of shards. A tree node holds a number per source."""
+    """source, block and shard, and the number of shards."""
     quotas = targets.withColumn("quota", F.ceil(F.col("target") / recipe.block_words))
     n_blocks = quotas.agg(F.sum("quota")).first()[0] or 1
     n_shards = -(-n_blocks // recipe.shard_blocks)
     in_order = F.sort_array(F.collect_list(F.struct("number", "quota"))).quota
-    leaves = split_quotas(quotas.agg(in_order.alias("quotas")), n_shards, recipe.seed)
+    tree = F.expr(f"(number - 1) div {recipe.sources_per_tree}").alias("tree")
+    leaves = split_quotas(quotas.groupBy(tree).agg(in_order.alias("quotas")), n_shards, recipe.seed)
 
     first, quota = F.col("range.firsts"), F.col("range.quotas")
     per_source = F.posexplode(F.arrays_zip("firsts", "quotas")).alias("i", "range")
-    ranges = leaves.select("shard", per_source).where(quota > 0)
-    ranges = ranges.withColumn("number", F.col("i") + 1).join(targets, "number")
+    ranges = leaves.select("tree", "shard", per_source).where(quota > 0)
+    number = F.col("tree") * recipe.sources_per_tree + F.col("i") + 1
+    ranges = lookup_join(ranges.withColumn("number", number), targets, ["number"])
     block = F.explode(F.sequence(first, first + quota - 1)).alias("block")
     return ranges.select("source", "shard", block), n_shards
