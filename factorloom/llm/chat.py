@@ -9,7 +9,10 @@ therefore forge a marker, and all other characters are left alone. Roles are URL
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from factorloom.llm.tables import broadcast_if_few, stored
 from factorloom.llm.words import computed_once, text_or_empty
+from factorloom.operators.joins import lookup_join
+from factorloom.operators.ordering import number_rows
 
 START, END, SEPARATOR = "<|im_start|>", "<|im_end|>\n", "<|im_sep|>"
 
@@ -20,27 +23,32 @@ _SPANS = "array<struct<start: int, end: int>>"
 def format_conversations(
     turns: DataFrame, trained_role: str = "assistant", turns_per_part: int = 1024
 ) -> DataFrame:
-    """conv_id, part, `formatted` and `loss_spans`, from rows of conv_id, turn, role and text.
+    """conv_id, part, n_parts, `formatted` and `loss_spans`, from conv_id, turn, role and text.
 
     The spans (start, end; code points, end exclusive) cover exactly the texts of `trained_role`.
-    Part n holds the turns numbered from n * `turns_per_part`, so an endless conversation is spread
-    over many rows and tasks; an ordinary one is the single part 0.
+    A conversation is cut after every `turns_per_part` rows, however these are numbered, so an
+    endless one is spread over many rows and tasks; an ordinary one is the single part 0.
 
-    A null role or text is empty. Rows with equal turn numbers all stay, ordered by role and text.
-    Rows without a turn number form a null part, and rows without a conv_id one conversation.
+    A null role or text is empty. Rows with equal turn numbers all stay, ordered by role and, within
+    a part, by text. Rows without a turn number come last, and rows without a conv_id are one
+    conversation. An empty table gives no rows.
     """
-    role = F.coalesce("role", F.lit(""))
-    turn = F.struct("turn", role.alias("role"), text_or_empty().alias("text"))
-    part = F.floor(F.col("turn") / turns_per_part)
+    turn = F.struct(
+        F.col("turn").isNull().alias("is_unnumbered"),
+        F.col("turn").alias("number"),
+        F.coalesce("role", F.lit("")).alias("role"),
+        text_or_empty().alias("text"),
+    )
     collected = (
-        turns.select("conv_id", part.alias("part"), turn.alias("turn"))
-        .groupBy("conv_id", "part")
+        _with_parts(turns.select("conv_id", turn.alias("turn")), turns_per_part)
+        .groupBy("conv_id", "part", "n_parts")
         .agg(F.sort_array(F.collect_list("turn")).alias("turns"))
     )
     merged = F.aggregate("turns", F.array().cast(_MESSAGES), _add_turn)
     return collected.withColumn("messages", computed_once(merged)).select(
         "conv_id",
         "part",
+        "n_parts",
         F.concat_ws("", F.transform("messages", _render)).alias("formatted"),
         _loss_spans(F.col("messages"), trained_role).alias("loss_spans"),
     )
@@ -70,6 +78,21 @@ def text_under_mask(formatted: Column, loss_spans: Column) -> Column:
     )
 
 
+def _with_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """Add `part` and `n_parts`. Only the conversations that need a cut are sorted to find it."""
+    n_parts = F.ceil(F.count("*") / turns_per_part).alias("n_parts")
+    long = stored(turns.groupBy("conv_id").agg(n_parts).where("n_parts > 1"), "long-conversations")
+    sized = lookup_join(turns, broadcast_if_few(long), ["conv_id"], "left")
+    whole = sized.where("n_parts is null").withColumns({"n_parts": F.lit(1), "part": F.lit(0)})
+
+    # The serial number lets even copies of one row spread over tasks. Their order cannot be seen.
+    to_cut = sized.where("n_parts > 1").withColumn("serial", F.monotonically_increasing_id())
+    order = [F.col("turn").dropFields("text"), F.xxhash64("turn.text"), "serial"]
+    numbered = number_rows(to_cut, ["conv_id", "n_parts"], order, "place")
+    part = F.expr(f"(place - 1) div {turns_per_part}").alias("part")
+    return whole.unionByName(numbered.select(*sized.columns, part))
+
+
 def _escape(text: Column) -> Column:
     return F.regexp_replace(text, r"<(\\*+)\|", r"<\\$1|")
 

@@ -23,7 +23,7 @@ def test_adjacent_turns_of_a_role_share_a_message_and_only_answers_are_masked(sp
     turns = [(1, 2, "assistant", "b"), (1, 0, "user", "😀<|x"), (1, 1, "assistant", "a")]
     text = "<|im_start|>user\n😀<\\|x<|im_end|>\n<|im_start|>assistant\na<|im_sep|>b<|im_end|>\n"
     formatted = format_conversations(documents(spark, turns, TURNS))
-    assert tuples(formatted) == [(1, 0, text, [(55, 56), (66, 67)])]
+    assert tuples(formatted) == [(1, 0, 1, text, [(55, 56), (66, 67)])]
 
 
 def test_hostile_texts_and_roles_come_back_unchanged(spark):
@@ -44,8 +44,7 @@ def test_hostile_texts_and_roles_come_back_unchanged(spark):
 def test_nulls_ties_and_repeats_all_stay(spark):
     turns = [(None, 0, "user", "b"), *[(None, 0, "user", "a")] * 2, (None, None, "assistant", None)]
     assert tuples(read_back(format_conversations(documents(spark, turns, TURNS)))) == [
-        (None, 0, [("user", "a"), ("user", "a"), ("user", "b")], ""),
-        (None, None, [("assistant", "")], ""),
+        (None, 0, [("user", "a"), ("user", "a"), ("user", "b"), ("assistant", "")], ""),
     ]
     assert format_conversations(documents(spark, [], TURNS)).collect() == []
 
@@ -54,3 +53,22 @@ def test_an_endless_conversation_comes_in_bounded_parts(spark):
     turns = documents(spark, [(1, n, "assistant", str(n)) for n in range(7)], TURNS)
     parts = tuples(read_back(format_conversations(turns, turns_per_part=3)))
     assert [masked for *_, masked in parts] == ["012", "345", "6"]
+
+
+def test_parts_are_bounded_however_the_turns_are_numbered(spark, as_if_large):
+    turns = [
+        *[(1, 10**12 * n, "assistant", str(n)) for n in (-1, 0, 1)],
+        *[(2, 0, "assistant", "c")] * 250,
+        *[(None, None, "assistant", "z")] * 100,
+        (None, 5, "assistant", "a"),
+    ]
+    formatted = format_conversations(documents(spark, turns, TURNS), turns_per_part=100)
+    masked = text_under_mask(F.col("formatted"), F.col("loss_spans"))
+    assert tuples(formatted, "conv_id", "part", "n_parts", masked) == [
+        (1, 0, 1, "-101"),
+        (2, 0, 3, "c" * 100),
+        (2, 1, 3, "c" * 100),
+        (2, 2, 3, "c" * 50),
+        (None, 0, 2, "a" + "z" * 99),
+        (None, 1, 2, "z"),
+    ]
