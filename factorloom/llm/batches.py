@@ -62,6 +62,16 @@ def small_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield batch.slice(first, end - first)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system, ahead of work that needs a lot of it.
+
+    Spark reuses a Python worker for job after job. Arrow's allocator and that of the C library each
+    hold on to their own peak, so a worker would grow to the sum of what its jobs needed.
+    """
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def raw_bytes(values: pa.Array) -> Ragged:
     """The bytes of each string or binary value, without copying them."""
     values = values.cast(pa.large_binary())

@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from factorloom.llm.batches import release_memory
 from factorloom.llm.disguises import undisguise
 from factorloom.llm.words import text_or_empty
 
@@ -51,6 +52,7 @@ def redact_personal_data(docs: DataFrame) -> DataFrame:
 
     @F.arrow_udf("string")
     def redacted(texts: pa.Array) -> pa.Array:
+        release_memory()
         return pa.array([_redact(text.as_py()) for text in texts], pa.string())
 
     return docs.withColumn("text", redacted(F.col("text").cast("string")))

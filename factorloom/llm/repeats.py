@@ -4,6 +4,9 @@ A row per window would make a shuffle of four times the corpus. So the texts are
 of about 2 MB. Each block folds its own repeats and sends its distinct hashes, as arrays, to the
 buckets that count them. Only the hashes counted twice or more, a small share, are sent back. A
 passage that fills a third of the corpus thus reaches its bucket just once per block.
+
+The arrays shorten as the blocks multiply. From about 500 GB of text on they hold a hash or two, and
+the shuffle, though still in proportion to the corpus, is no smaller than a row per window.
 """
 
 from collections.abc import Callable
@@ -15,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from factorloom.llm.batches import Ragged, ragged
+from factorloom.llm.batches import Ragged, ragged, release_memory
 from factorloom.llm.tables import stored
 from factorloom.llm.words import text_or_empty
 from factorloom.session import task_count
@@ -55,6 +58,7 @@ def apply_with_counts(
     """
 
     def send(key: tuple[pa.Scalar], block: pa.Table) -> pa.Table:
+        release_memory()
         hashes, counts = np.unique(hashes_of(block["text"].combine_chunks()), return_counts=True)
         return _parcels(key[0], ((hashes >> 32) * n_blocks) >> 32, hashes, counts)
 

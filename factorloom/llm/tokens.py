@@ -35,6 +35,7 @@ def token_pieces(
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text("utf-8"))
 
     def cut(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        batches.release_memory()
         encoder = CachingEncoder(definition.value)
         for batch in batches.small_batches(stream):
             encoded = encoder.encode(batch["text"])
@@ -53,6 +54,8 @@ def token_pieces(
                     "ids": _binary_slices(ids, bounds),
                 }
             )
+        del encoder
+        batches.release_memory()
 
     return docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text")).mapInArrow(
         cut, "doc_id long, piece int, start long, length long, ids binary"
