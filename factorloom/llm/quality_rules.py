@@ -76,10 +76,13 @@ def keep_good_documents(
 def _judge(
     docs: DataFrame, carried: Column, log_ratios: Sequence[float], rules: QualityRules
 ) -> DataFrame:
-    text, words = F.col("text"), F.col("words")
+    text, words, keys = F.col("text"), F.col("words"), F.col("keys")
     split = docs.select(carried, text_or_empty().alias("text"))
     split = split.withColumn("words", computed_once(words_of(text)))
-    split = split.withColumn("triples", computed_once(_sorted_triples(words)))
+    split = split.withColumn("keys", computed_once(_triple_keys(words)))
+    # Apart from any lambda, the sort is compiled and works on primitive numbers.
+    split = split.withColumn("keys", computed_once(F.sort_array(keys)))
+    split = split.withColumn("triples", computed_once(_suspect_triples(words, keys)))
     split = split.withColumn("tokens", computed_once(_tokens_of(text)))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
     counts = {
@@ -136,14 +139,35 @@ def _mean_log_ratio(tokens: Column, log_ratios: Sequence[float]) -> Column:
     return total / F.greatest(2 * F.size(tokens), F.lit(1))
 
 
-def _sorted_triples(words: Column) -> Column:
-    """Every three consecutive words with their place, sorted so that equal triples are adjacent.
+def _triple_keys(words: Column) -> Column:
+    """A number per word: a hash of the three words from there on, then its place, in 32 bits each.
 
-    The last two are padded with nulls, which equal nothing.
+    Numbers sort much faster than words, and few triples share a hash unless they are equal.
     """
-    shifted = [F.slice(words, n + 1, F.size(words)).alias(name) for n, name in enumerate("abc")]
-    places = F.sequence(F.lit(0), F.greatest(F.size(words) - 1, F.lit(0)))
-    return F.sort_array(F.arrays_zip(*shifted, places.alias("place")))
+
+    def key(word: Column, place: Column) -> Column:
+        hashed = F.xxhash64(word, F.get(words, place + 1), F.get(words, place + 2))
+        return F.shiftleft(hashed, 32).bitwiseOR(place)
+
+    return F.transform(words, key)
+
+
+def _suspect_triples(words: Column, sorted_keys: Column) -> Column:
+    """The triples that share their hash with another, with their place; equal ones are adjacent.
+
+    A text's last two are padded with nulls, which equal nothing.
+    """
+
+    def is_suspect(key: Column, index: Column) -> Column:
+        before, after = (F.shiftright(F.get(sorted_keys, index + step), 32) for step in (-1, 1))
+        return (F.shiftright(key, 32) == before) | (F.shiftright(key, 32) == after)
+
+    def triple(key: Column) -> Column:
+        place = key.bitwiseAND(2**31 - 1).cast("int")
+        three = [F.get(words, place + n).alias(name) for n, name in enumerate("abc")]
+        return F.struct(*three, place.alias("place"))
+
+    return F.sort_array(F.transform(F.filter(sorted_keys, is_suspect), triple))
 
 
 def _repeated_word_count(triples: Column) -> Column:
