@@ -1,11 +1,13 @@
 """Column expressions."""
 
+from collections import Counter
 from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
 from factorloom.functions import dates, numbers, series
+from factorloom.functions.permutations import permuted
 from tests.support import INF, NAN, column, day, frame, friday, tuples
 
 
@@ -77,3 +79,23 @@ def test_a_series_keeps_gaps_and_can_be_read_and_clipped(spark):
         [1.0],
         [],
     )
+
+
+def permutations(rows):
+    """The whole permutation of each row's `size` and `key`."""
+    size = F.col("size")
+    places = F.transform(F.sequence(F.lit(0), size - 1), lambda n: permuted(n, size, F.col("key")))
+    return [tuple(order) for (order,) in rows.select(places).collect()]
+
+
+def test_a_keyed_permutation_is_one_to_one_at_every_size(spark):
+    found = permutations(spark.range(1, 140).selectExpr("id as size", "id % 3 as key"))
+    assert [sorted(order) for order in found] == [list(range(n)) for n in range(1, 140)]
+    huge = permuted(F.col("id"), F.lit(10**15 + 7), F.lit(1))
+    places = {place for (place,) in spark.range(10**15 - 500, 10**15).select(huge).collect()}
+    assert len(places) == 500 and min(places) < 10**13 and 0.99e15 < max(places) < 10**15 + 7
+
+
+def test_keys_choose_evenly_among_the_permutations(spark):
+    counts = Counter(permutations(spark.range(6000).selectExpr("5L as size", "id as key")))
+    assert len(counts) == 120 and sum((n - 50) ** 2 / 50 for n in counts.values()) < 170
