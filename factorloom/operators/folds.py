@@ -1,6 +1,7 @@
 """Training examples and their expanding walk-forward folds."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,7 +12,9 @@ from factorloom.operators.cleaning import finite_or_null
 from factorloom.operators.ordering import number_all_rows
 from factorloom.operators.rolling import series_window
 from factorloom.settings import Boosting, Training
-from factorloom.sources.scratch import materialize
+
+# Each pass of the search for the end of a hold-out settles this many bits of a 64-bit hash.
+_BITS_PER_PASS = 10
 
 
 def shift_labels(
@@ -149,22 +152,45 @@ def fold_weights(folded: DataFrame, n_folds: int = Training.n_folds) -> DataFram
 def validation_split(examples: DataFrame, settings: Boosting = Boosting()) -> DataFrame:
     """Add `is_validation`: an exact, stratified hold-out, or none from too few examples.
 
-    Each class is ordered by a seeded hash of the keys, so the choice does not depend on the order
-    or partitioning of the input, and a retried task repeats it. Only the keys are sorted, to find
-    each class's last held-out row; the examples keep their layout and are evaluated again.
+    The examples are read a few times, so store them first if they are costly.
+    """
+    # One row per class.
+    class_sizes = dict(examples.dropna(subset="target").groupBy("target").count().collect())
+    return examples.withColumn("is_validation", is_held_out(examples, class_sizes, settings))
+
+
+def is_held_out(examples: DataFrame, class_sizes: Mapping[int, int], settings: Boosting) -> Column:
+    """Whether an example is in the share of its class with the lowest seeded hashes of the key.
+
+    The choice does not depend on the order or partitioning of the input, and a retried task repeats
+    it. The hash at which each share ends is found without a sort: a histogram of the leading bits
+    shows which bin holds it, the next pass looks into that bin only, and so on. A pass shuffles
+    nothing but its counts, and a trillion examples need five of them.
     """
-    lot = F.xxhash64(F.lit(settings.seed), *PANEL_KEY).alias("lot")
-    keys = examples.select("target", lot, *PANEL_KEY)
-    numbered = number_all_rows(keys, keys.columns, "_place", "_size")
-    n_held_out = F.round(F.count("*") * settings.holdout_fraction)
-    ends = numbered.groupBy("target").agg((F.min("_place") + n_held_out - 1).alias("_place"))
-    has_enough = F.col("_size") > settings.min_rows_for_holdout
-    # Both broadcasts hold one row per class.
-    last = numbered.where(has_enough).join(F.broadcast(ends), ["target", "_place"])
-    last = materialize(last.select("target", F.struct("lot", *PANEL_KEY).alias("_last")))
-    drawn = F.coalesce(F.struct(lot, *PANEL_KEY) <= F.col("_last"), F.lit(False))
-    marked = examples.join(F.broadcast(last), "target", "left")
-    return marked.select(*examples.columns, drawn.alias("is_validation"))
+    if sum(class_sizes.values()) <= settings.min_rows_for_holdout:
+        return F.lit(False)
+    lot = F.xxhash64(F.lit(settings.seed), *PANEL_KEY)
+    examples, ends = examples.dropna(subset="target"), dict.fromkeys(class_sizes, -(2**63))
+    missing = {
+        target: min(math.floor(size * settings.holdout_fraction + 0.5), size - 1)
+        for target, size in class_sizes.items()
+    }
+    for shift in range(64 - _BITS_PER_PASS, 0, -_BITS_PER_PASS):
+        bins = sorted(examples.groupBy("target", F.shiftright(lot, shift)).count().collect())
+        found = set()
+        for target, prefix, n_rows in bins:
+            if target in found:
+                continue
+            if n_rows <= missing[target]:
+                missing[target] -= n_rows
+            else:
+                ends[target] = prefix << shift
+                found.add(target)
+        end = F.create_map(*[F.lit(n) for pair in ends.items() for n in pair])[F.col("target")]
+        if not any(missing.values()):
+            break
+        examples = examples.where(F.shiftright(lot, shift) == F.shiftright(end.cast("long"), shift))
+    return F.coalesce(lot < end, F.lit(False))
 
 
 def _block_classes(folded: DataFrame) -> DataFrame:

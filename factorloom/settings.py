@@ -85,7 +85,7 @@ class Training:
     """Walk-forward evaluation of the classifier, on all of a table's features but the excluded.
 
     With `embargo_rows`, the label's horizon, a fold trains only on the examples whose outcome was
-    settled before its first test date.
+    settled before its first test date. With `n_shuffles` of 0, no importance is measured.
     """
 
     label_gap_days: int = 21

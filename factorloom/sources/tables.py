@@ -4,7 +4,9 @@ import posixpath
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from factorloom.columns import RATIO_NAMES, RATIOS, feature_columns, ratio_name, require_columns
@@ -50,6 +52,12 @@ class Table:
         nulls = [f"cast(null as {kind}) as {quoted(name)}" for name, kind in self.columns.items()]
         return spark.range(1).selectExpr(*nulls).limit(0)
 
+    def holding(self, spark: SparkSession, rows: Sequence[Sequence[object]]) -> DataFrame:
+        """A few rows that are already at hand, such as the measures of a model."""
+        schema = StructType.fromDDL(self.schema)
+        named = [dict(zip(self.columns, row, strict=True)) for row in rows]
+        return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(schema)), schema)
+
     def stream(
         self, spark: SparkSession, path: str, files_per_batch: int | None = None
     ) -> DataFrame:
