@@ -1,8 +1,8 @@
 """From raw bar deliveries, which may be late, repeated or corrected, to one bar per day."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factorloom.columns import PANEL_KEY
@@ -12,6 +12,11 @@ from factorloom.operators.universe import in_universe
 from factorloom.settings import BENCHMARK, Period
 
 
+def fetched_before(day: date) -> Column:
+    """Whether a delivery arrived before the day began."""
+    return F.col("fetched_at") < F.lit(day).cast("timestamp_ntz")
+
+
 def unreadable_bars(deliveries: DataFrame) -> DataFrame:
     """The deliveries whose bar_time does not start with a date, unchanged."""
     return set_aside(deliveries, trade_date("bar_time").isNull())

@@ -6,16 +6,20 @@ applied in any order, and a job that stopped is resumed by running it again.
 
 import logging
 import re
+import uuid
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factorloom.columns import PANEL_KEY, PRICE_FEATURES
 from factorloom.errors import InputError
-from factorloom.operators.bars import current_bars, newer_bars, unreadable_bars
+from factorloom.operators import lookback
+from factorloom.operators.bars import current_bars, fetched_before, newer_bars, unreadable_bars
 from factorloom.operators.factors import with_price_factors
-from factorloom.sources.keyed_table import KeyedTable, by_bucket, by_month
+from factorloom.session import side_by_side
+from factorloom.sources.keyed_table import KeyedTable
+from factorloom.sources.partitioning import by_month
 from factorloom.sources.scratch import materialize
 from factorloom.sources.tables import DAILY_BARS, write_table
 
@@ -40,8 +44,11 @@ def upsert_bars(deliveries: DataFrame, store_dir: str, batch: str) -> None:
         raise InputError(f"A batch name becomes a folder name, so it cannot be {batch!r}")
     spark = deliveries.sparkSession
     table = bar_table(spark, store_dir)
-    write_table(unreadable_bars(deliveries), f"{store_dir}/quarantine/batch={batch}")
-    incoming = materialize(current_bars(deliveries))
+    incoming, _ = side_by_side(
+        spark,
+        lambda: materialize(current_bars(deliveries)),
+        lambda: write_table(unreadable_bars(deliveries), f"{store_dir}/quarantine/batch={batch}"),
+    )
     changes = incoming.withColumn("is_new", F.lit(True))
     if table.exists():
         changes = materialize(newer_bars(incoming, table.read(near=incoming)))
@@ -59,47 +66,43 @@ def catch_up_bars(spark: SparkSession, bars_path: str, store_dir: str, since: da
     deliveries = DAILY_BARS.read(spark, bars_path)
     table = bar_table(spark, store_dir)
     if not table.exists():
-        upsert_bars(deliveries.where(_fetched_before(since)), store_dir, "initial")
+        upsert_bars(deliveries.where(fetched_before(since)), store_dir, "initial")
 
-    later = deliveries.where(~_fetched_before(since))
+    later = materialize(deliveries.where(~fetched_before(since)))
     quarter = F.trunc(F.to_date("fetched_at"), "quarter")
     for start, end in sorted(later.select(quarter, F.add_months(quarter, 3)).distinct().collect()):
-        batch = later.where(~_fetched_before(start) & _fetched_before(end))
+        batch = later.where(~fetched_before(start) & fetched_before(end))
         upsert_bars(batch, store_dir, f"{start.year}Q{start.month // 3 + 1}")
     return table.read()
 
 
 def price_factor_table(spark: SparkSession, store_dir: str) -> KeyedTable:
-    """Stored momentum and volatility, next to the closes they were computed from."""
-    return KeyedTable(spark, f"{store_dir}/price_factors", PANEL_KEY, by_bucket("ticker"))
+    """Stored momentum and volatility by month, next to the closes they were computed from."""
+    return KeyedTable(spark, f"{store_dir}/price_factors", PANEL_KEY, by_month("trade_date"))
 
 
 def update_price_factors(deliveries: DataFrame, store_dir: str) -> None:
-    """Recompute the tickers that have deliveries, and upsert only the rows that changed.
+    """Recompute the rows that the deliveries can affect, and upsert only those that changed.
 
-    A late or corrected bar also changes the rows after it. The first call builds the table; bars
-    that later calls add to it are marked `is_new`.
+    A late or corrected bar also changes the 120 rows after it. Only the months within 120 rows of a
+    delivery are read, so a new day costs about half a year of history. The calendar that finds them
+    is committed together with the rows. The first call builds the table; bars that later calls add
+    to it are marked `is_new`.
     """
-    table = price_factor_table(deliveries.sparkSession, store_dir)
-    incoming = current_bars(deliveries).select(*PANEL_KEY, "ingest_seq", "close_price")
-    if not table.exists():
-        table.upsert(with_price_factors(incoming.withColumn("is_new", F.lit(False))))
-        return
-
-    stored = table.read(near=deliveries.select("ticker"))
-    affected = stored.join(deliveries.select("ticker").distinct(), "ticker", "left_semi")
-    before = affected.select(*PANEL_KEY, F.struct(*stored.columns).alias("old"))
-    is_newer = F.coalesce(F.col("ingest_seq") > F.col("old.ingest_seq"), F.col("old").isNull())
-    close = F.when(is_newer, F.col("close_price")).otherwise(F.col("old.close_price"))
-    merged = before.join(incoming, list(PANEL_KEY), "full").withColumns(
-        {
-            "ingest_seq": F.greatest("ingest_seq", "old.ingest_seq"),
-            "close_price": close,
-            "is_new": F.coalesce("old.is_new", F.lit(True)),
-        }
-    )
-    is_unchanged = F.struct(*stored.columns).eqNullSafe(F.col("old"))
-    table.upsert(with_price_factors(merged).where(~is_unchanged).select(*stored.columns))
+    spark = deliveries.sparkSession
+    table = price_factor_table(spark, store_dir)
+    incoming = materialize(current_bars(deliveries).select(*PANEL_KEY, "ingest_seq", "close_price"))
+    if table.exists():
+        calendar = spark.read.parquet(f"{table.path}/{table.state()['calendar']}")
+        stored = _read_months(table, materialize(lookback.months_within_reach(calendar, incoming)))
+        changes = materialize(lookback.refreshed_factors(stored, incoming))
+        calendar = lookback.row_calendar(changes.where("is_added"), before=calendar)
+    else:
+        changes = with_price_factors(incoming.withColumn("is_new", F.lit(False)))
+        calendar = lookback.row_calendar(incoming)
+    name = f"calendars/{uuid.uuid4().hex}"
+    write_table(calendar, f"{table.path}/{name}", sort_by=lookback.TICKER_MONTH)
+    table.upsert(changes.drop("is_added"), state={"calendar": name})
 
 
 def catch_up_price_factors(
@@ -109,10 +112,14 @@ def catch_up_price_factors(
     deliveries = DAILY_BARS.read(spark, bars_path)
     table = price_factor_table(spark, store_dir)
     if not table.exists():
-        update_price_factors(deliveries.where(_fetched_before(since)), store_dir)
-    update_price_factors(deliveries.where(~_fetched_before(since)), store_dir)
+        update_price_factors(deliveries.where(fetched_before(since)), store_dir)
+    update_price_factors(deliveries.where(~fetched_before(since)), store_dir)
     return table.read().select(*PANEL_KEY, *PRICE_FEATURES, "is_new")
 
 
-def _fetched_before(day: date) -> Column:
-    return F.col("fetched_at") < F.lit(day).cast("timestamp_ntz")
+def _read_months(table: KeyedTable, months: DataFrame) -> DataFrame:
+    """The rows of the given tickers and months. Files of other months are not opened."""
+    ends = F.explode(F.array("month", F.last_day("month"))).alias("trade_date")
+    rows = table.read(near=months.select("ticker", ends))
+    wanted = rows.select("*", lookback.month()).join(months, lookback.TICKER_MONTH, "left_semi")
+    return wanted.select(*rows.columns)

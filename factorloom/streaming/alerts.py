@@ -7,7 +7,8 @@ from factorloom.functions.numbers import is_price
 from factorloom.operators.exits import find_exits, with_path
 from factorloom.operators.market import WeeklyMarket
 from factorloom.settings import ExitRule
-from factorloom.sources.keyed_table import KeyedTable, by_bucket
+from factorloom.sources.keyed_table import KeyedTable
+from factorloom.sources.partitioning import Buckets
 from factorloom.sources.scratch import materialize
 from factorloom.sources.tables import HOLDINGS, PRICES
 from factorloom.streaming.runner import Pace, Sink, append_once, read_appended, run_streams
@@ -26,7 +27,7 @@ def raise_exit_alerts(
     A ticker's prices must arrive in date order across batches. The table `watch` keeps each
     position's peak and the date up to which it has been followed, so a repeated price is ignored.
     """
-    watch = KeyedTable(spark, f"{output_dir}/watch", ["position_id"], by_bucket("position_id"))
+    watch = KeyedTable(spark, f"{output_dir}/watch", ["position_id"], Buckets(("position_id",)))
     holdings = HOLDINGS.read(spark, holdings_path)
     open_positions = holdings.where(F.col("exit_date").isNull() & is_price("entry_price")).select(
         "position_id", "ticker", "entry_date", "entry_price"

@@ -8,7 +8,8 @@ from factorloom.operators import factors, reports
 from factorloom.operators.bars import dated_bars, latest_versions, unreadable_bars
 from factorloom.operators.ordering import top_rows
 from factorloom.settings import Liquidity, Period
-from factorloom.sources.keyed_table import KeyedTable, by_bucket
+from factorloom.sources.keyed_table import KeyedTable
+from factorloom.sources.partitioning import Buckets
 from factorloom.sources.scratch import materialize
 from factorloom.sources.tables import DAILY_BARS, RATIO_REPORTS
 from factorloom.streaming.runner import Pace, Sink, append_once, read_appended, run_streams
@@ -82,7 +83,7 @@ def track_latest_factors(
     A row also holds the few recent bars that it depends on. Bars are added and corrected but never
     withdrawn, so an older bar can never matter again, however late its correction comes.
     """
-    table = KeyedTable(spark, f"{output_dir}/factors", ["ticker"], by_bucket("ticker"))
+    table = KeyedTable(spark, f"{output_dir}/factors", ["ticker"], Buckets(("ticker",)))
 
     def update(deliveries: DataFrame, _: int) -> None:
         bars = dated_bars(deliveries).select("ticker", *_BAR_FIELDS)

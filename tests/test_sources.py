@@ -8,7 +8,8 @@ import pytest
 from factorloom.errors import InputError, MissingInputError, SchemaError
 from factorloom.sources import files, tables
 from factorloom.sources.csv import read_csv, write_csv
-from factorloom.sources.keyed_table import KeyedTable, by_bucket
+from factorloom.sources.keyed_table import KeyedTable
+from factorloom.sources.partitioning import Buckets
 from factorloom.sources.scratch import shared_folder
 from tests.awkward_market import ODD_NAMES
 from tests.support import INF, assert_same_rows, day, deliver, frame, tuples
@@ -90,11 +91,11 @@ def test_only_the_touched_partitions_are_read_and_compacted(spark, folder):
     assert tuples(near) == [("a", 2)] and len(near.inputFiles()) == 1
     assert tuples(table.read(near=pairs(spark))) == []
     with pytest.raises(InputError, match="not partitioned by"):
-        KeyedTable(spark, folder, ["key"], by_bucket("key")).read()
+        KeyedTable(spark, folder, ["key"], Buckets(("key",))).read()
 
 
 def test_an_upsert_that_fails_halfway_leaves_the_table_as_it_was(spark, folder):
-    table = KeyedTable(spark, folder, ["key"], by_bucket("key"))
+    table = KeyedTable(spark, folder, ["key"], Buckets(("key",)))
     assert not table.exists()
     table.upsert(pairs(spark, ("a", 1)))
     failing = spark.range(8).selectExpr("string(id) key", "if(id < 7, 1, raise_error('lost')) v")
