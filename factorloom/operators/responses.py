@@ -20,6 +20,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 from factorloom.columns import RATIO_NAMES, RATIOS, REPORT_KEY, ratio_name
 from factorloom.operators.reports import has_valid_quarter
 from factorloom.settings import Period
+from factorloom.sources.scratch import materialize, scratch_folder
 
 RECORD_COLUMNS = ("response_id", "record_index", *REPORT_KEY)
 
@@ -62,16 +63,25 @@ def ratio_tables(parsed: DataFrame, columns_per_table: int = 500) -> Iterator[Da
     """One row per record and one column per ratio name found in any payload, in byte order.
 
     Any number of names is taken: those beyond `columns_per_table` go on in further tables with the
-    same rows. The names are fetched as they are needed.
+    same rows. One pass over the leaves then routes each to its table's folder, so a table reads
+    only its own. The names are fetched as they are needed.
     """
-    records = _records(parsed)
-    found = ratio_leaves(parsed).select("ratio_name").distinct().orderBy("ratio_name")
-    names = ()
-    for names in batched((name for (name,) in found.toLocalIterator()), columns_per_table):
-        own = F.filter("leaves", lambda leaf: leaf.ratio_name.between(names[0], names[-1]))
-        yield _as_columns(records.withColumn("leaves", own), names)
-    if not names:
+    spark, records = parsed.sparkSession, _records(parsed)
+    found = materialize(ratio_leaves(parsed).select("ratio_name").distinct().orderBy("ratio_name"))
+
+    def names_by_table() -> Iterator[tuple[str, ...]]:
+        return batched((name for (name,) in found.toLocalIterator()), columns_per_table)
+
+    first_names = [names[0] for names in names_by_table()]
+    if not first_names:
         yield records.select(*RECORD_COLUMNS)
+    routed = _routed(records, first_names[1:])
+    if len(first_names) > 1:
+        path = scratch_folder(spark, "routed-leaves")
+        routed.write.partitionBy("table_no").parquet(path)
+        routed = spark.read.schema(routed.schema).parquet(path)
+    for number, names in enumerate(names_by_table()):
+        yield _as_columns(routed.where(F.col("table_no") == number), names)
 
 
 def audit_ratio_map(parsed: DataFrame, names: Mapping[str, str]) -> DataFrame:
@@ -133,21 +143,34 @@ def _is_report(period: Period) -> Column:
     return F.col("ticker").isNotNull() & has_valid_quarter(period)
 
 
-def _as_columns(records: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Spread the leaves over columns in one pass, by the hashed field lookup of `from_json`.
+def _routed(records: DataFrame, cuts: Sequence[str]) -> DataFrame:
+    """One row per record and `table_no`, with that table's leaves as JSON `members`.
 
-    Of equal keys it keeps the last, so the leaves are given in reverse.
+    A record's leaves are sorted by name together with a line break for each name that starts a new
+    table. JSON text holds no line breaks of its own, so the n-th line belongs to the n-th table.
+    Equal names come in reverse, because `from_json` keeps the last.
     """
 
-    def member(leaf: Column) -> Column:
-        return F.btrim(F.to_json(F.create_map(leaf.ratio_name, leaf.ratio_value)), F.lit("{}"))
+    def member(leaf: Column, place: Column) -> Column:
+        pair = F.btrim(F.to_json(F.create_map(leaf.ratio_name, leaf.ratio_value)), F.lit("{}"))
+        text = F.concat(pair, F.lit(",")).alias("text")
+        return F.struct(leaf.ratio_name.alias("ratio"), (-place).alias("tie"), text)
+
+    listed = json.dumps([{"ratio": name, "tie": -(2**31), "text": "\n"} for name in cuts])
+    breaks = F.from_json(F.lit(listed), "array<struct<ratio: string, tie: int, text: string>>")
+    in_order = F.sort_array(F.concat(F.transform("leaves", member), breaks))
+    lines = F.split(F.array_join(in_order.text, ""), "\n")
+    return records.select(*RECORD_COLUMNS, F.posexplode(lines).alias("table_no", "members"))
+
 
-    members = F.array_join(F.transform(F.reverse("leaves"), member), ",")
+def _as_columns(routed: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Spread one table's members over columns, by the hashed field lookup of `from_json`."""
     taken = {*RECORD_COLUMNS, *names}
     found = StructType([StructField(name, DoubleType()) for name in names])
     shown = StructType([StructField(_free_name(name, taken), DoubleType()) for name in names])
-    cells = F.from_json(F.concat(F.lit("{"), members, F.lit("}")), found).cast(shown)
-    return records.select(*RECORD_COLUMNS, F.inline(F.array(cells)))
+    members = F.concat(F.lit("{"), F.rtrim("members", F.lit(",")), F.lit("}"))
+    cells = F.from_json(members, found).cast(shown)
+    return routed.select(*RECORD_COLUMNS, F.inline(F.array(cells)))
 
 
 def _standard_leaf(name: str) -> Column:

@@ -1,6 +1,7 @@
 """Parsing raw vendor answers. All payloads, the broken ones too, are made up for the tests."""
 
 import json
+import re
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -84,6 +85,21 @@ def test_the_flat_table_takes_the_first_of_equal_keys_and_any_name(spark):
     assert cells == {"x": 1.0, "n": None, '}"`{': 4.0, "ratio_": 5.0}
 
 
+def test_each_further_table_has_every_record_and_reads_only_its_own_leaves(spark, capsys):
+    ratios = ['{"e": 5, "c": 3, "C": 9, "a\\n,": 1}', '{"d": 4, "b": 2}', "null"]
+    found = list(responses.ratio_tables(parse(spark, f"[{','.join(map(record, ratios))}]"), 2))
+    assert [table.columns[5:] for table in found] == [["a\n,", "b"], ["c", "d"], ["e"]]
+    assert [[row[5:] for row in tuples(table)] for table in found] == [
+        [(1.0, None), (None, 2.0), (None, None)],
+        [(3.0, None), (None, 4.0), (None, None)],
+        [(5.0,), (None,), (None,)],
+    ]
+    found[2].explain()
+    assert re.search(r"PartitionFilters: .*table_no#\d+ = 2", capsys.readouterr().out)
+    (bare,) = responses.ratio_tables(parse(spark, f"[{record('{}')}]"))
+    assert tuples(bare) == [(0, 0, "A", 2024, 1)]
+
+
 def test_ten_thousand_and_one_names_lose_no_leaf_and_no_column(spark, folder):
     ratios = {f"r{n}": n / 7 for n in range(10_001)}
     answers = deliver(RATIO_RESPONSES, folder, [(1, f"[{record(json.dumps(ratios))}]")])
