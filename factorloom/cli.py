@@ -10,16 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from factorloom.columns import RATIO_NAMES
 from factorloom.errors import InputError
-from factorloom.plans import diagnostics, ingest, maintenance
-from factorloom.plans.backtest import run_backtest
-from factorloom.plans.factor_table import Feeds, build_factor_table
+from factorloom.plans import backtest, diagnostics, ingest, maintenance
+from factorloom.plans.factor_table import Feeds, build_factor_table, report_factor_changes
 from factorloom.plans.model_folder import ModelFolder
 from factorloom.plans.reporting import report_importance, report_quality
 from factorloom.plans.research import STAGES, Research
-from factorloom.plans.training import pick_stocks, train_walk_forward
+from factorloom.plans.training import pick_stocks, train_under_embargo, train_walk_forward
 from factorloom.session import build_session
 from factorloom.settings import Account, ExitRule, LabelRule, Period, Training
-from factorloom.sources.tables import DAILY_BARS, PRICES
+from factorloom.sources.tables import DAILY_BARS, HOLDINGS, PRICES
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame]
 
@@ -31,6 +30,7 @@ _PATH_HELP = {
     "responses": "Parquet table of the vendor's raw answers",
     "factors": "Parquet factor table",
     "prices": "Parquet table with ticker, trade_date and close_price",
+    "holdings": "Parquet table of booked positions",
     "table": "any Parquet table",
     "model-dir": "folder of predictions, thresholds, importance and the final model",
     "store": "folder of the stored bars and price factors",
@@ -79,15 +79,46 @@ def _build(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return build_factor_table(spark, _feeds(options), options.output, _label(options))
 
 
+def _changes(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Show which factor rows the deliveries since a date added, removed, revised or relabelled."""
+    feeds, label = _feeds(options), _label(options)
+    return report_factor_changes(spark, feeds, options.since, options.output, label)
+
+
+def _restatements(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """List every version of each quarterly report."""
+    return ingest.write_restatement_history(spark, options.reports, options.output)
+
+
 def _train(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Train and evaluate on walk-forward folds, and save the final model."""
     return train_walk_forward(spark, options.factors, options.model_dir, _training(options))
 
 
+def _train_embargoed(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Score the folds under an embargo, and compare their AUC with that of a training without."""
+    settings = _settings(Training, options, embargo_rows=options.horizon)
+    paths = (options.factors, options.model_dir)
+    return train_under_embargo(spark, *paths, settings, options.baseline)
+
+
 def _backtest(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Trade the stored predictions week by week."""
     paths = (options.prices, options.model_dir, options.index, options.output)
-    return run_backtest(spark, *paths, _settings(Account, options), _settings(ExitRule, options))
+    return backtest.run_backtest(spark, *paths, *_rules(options))
+
+
+def _exposure(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Measure each run's backtest against the index: excess return, beta and alpha."""
+    inputs = _trading_inputs(spark, options)
+    return backtest.report_market_exposure(*inputs, options.output, *_rules(options))
+
+
+def _orders(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """List what each book should sell and buy on its latest trading Friday."""
+    inputs = (HOLDINGS.read(spark, options.holdings), *_trading_inputs(spark, options))
+    orders = backtest.write_order_sheet(*inputs, options.output, *_rules(options))
+    return orders.orderBy("run_id", "order_no")
 
 
 def _importance(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -104,8 +135,7 @@ def _research(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         options.output,
         _label(options),
         _training(options),
-        _settings(Account, options),
-        _settings(ExitRule, options),
+        *_rules(options),
     )
     study.run(options.stages, options.force)
     progress = [(stage, study.is_finished(stage)) for stage in STAGES]
@@ -170,6 +200,17 @@ def _settings[T](kind: type[T], options: argparse.Namespace, **others: object) -
     return kind(**{name: getattr(options, name) for name in _SETTING_HELP[kind]}, **others)
 
 
+def _rules(options: argparse.Namespace) -> tuple[Account, ExitRule]:
+    return _settings(Account, options), _settings(ExitRule, options)
+
+
+def _trading_inputs(spark: SparkSession, options: argparse.Namespace) -> tuple[DataFrame, ...]:
+    """Prices, predictions, thresholds and the benchmark."""
+    folder, prices = ModelFolder(spark, options.model_dir), PRICES.read(spark, options.prices)
+    index = backtest.read_benchmark(spark, options.index)
+    return prices, folder.read_predictions(), folder.read_thresholds(), index
+
+
 def _label(options: argparse.Namespace) -> LabelRule:
     return _settings(LabelRule, options, direction=options.label)
 
@@ -207,8 +248,15 @@ def _parser() -> argparse.ArgumentParser:
         return options
 
     build = job("build", _build, *_FEEDS, "output")
+    changes = job("changes", _changes, *_FEEDS, "output")
+    job("restatements", _restatements, "reports", "output")
     train = job("train", _train, "factors", "model-dir")
-    backtest = job("backtest", _backtest, "prices", "model-dir", "output")
+    embargoed = job("train-embargoed", _train_embargoed, "factors", "model-dir")
+    trading = (
+        job("backtest", _backtest, "prices", "model-dir", "output"),
+        job("exposure", _exposure, "prices", "model-dir", "output"),
+        job("orders", _orders, "holdings", "prices", "model-dir", "output"),
+    )
     job("importance", _importance, "model-dir", "output")
     research = job("research", _research, *_FEEDS, "output")
     pick = job("pick", _pick, *_FEEDS, "model-dir", "output")
@@ -220,12 +268,12 @@ def _parser() -> argparse.ArgumentParser:
     folds = job("folds", _folds, "factors", "output")
     hits = job("hits", _hits, "prices", "model-dir", "output")
 
-    for options in (build, research, pick):
+    for options in (build, changes, research, pick):
         options.add_argument("--start", type=date.fromisoformat, default=Period.start)
         options.add_argument("--end", type=date.fromisoformat, default=Period.end)
-    for options in (build, research):
+    for options in (build, changes, research):
         options.add_argument("--label", choices=("forward", "trailing"), default="forward")
-    for options in (build, research, pick, audit_ratios):
+    for options in (build, changes, research, pick, audit_ratios):
         options.add_argument(
             "--ratio",
             nargs=2,
@@ -234,20 +282,22 @@ def _parser() -> argparse.ArgumentParser:
             metavar=("PATH", "NAME"),
             help="read a standard ratio from this flattened, lower-case vendor path too",
         )
-    for options in (build, research, hits):
+    for options in (build, changes, research, hits):
         _offer(options, LabelRule)
-    for options in (train, folds):
+    for options in (train, embargoed, folds):
         _offer(options, LabelRule, "horizon")
-    for options in (train, research, folds):
+    for options in (train, embargoed, research, folds):
         _offer(options, Training)
     for options in (train, research):
         text = "train only on labels whose horizon ends before the test period"
         options.add_argument("--embargo", action="store_true", help=text)
-    for options in (backtest, research):
+    for options in (*trading, research):
         _offer(options, Account)
         _offer(options, ExitRule)
-    for options in (backtest, research, audit_bars):
+    for options in (*trading, research, audit_bars):
         options.add_argument("--index", metavar="PATH", help="Parquet table of index bars")
+    changes.add_argument("--since", required=True, type=date.fromisoformat, metavar="DATE")
+    embargoed.add_argument("--baseline", metavar="PATH", help="model folder of a plain training")
     research.add_argument("--stages", nargs="+", choices=list(STAGES), default=list(STAGES))
     research.add_argument("--force", action="store_true", help="redo finished stages")
     update.add_argument("--batch", required=True, help="the name under which to record the batch")

@@ -116,17 +116,22 @@ def best_threshold(scores: DataFrame, by: Sequence[str]) -> DataFrame:
     return _best_point(score_counts(scores, by), by)
 
 
-def walk_forward_threshold(scores: DataFrame) -> DataFrame:
-    """Tune each fold's threshold on the run's earlier folds, and measure it on the fold itself."""
-    fold = ["run_id", "fold"]
-    counts = materialize(score_counts(scores, fold))
+def earlier_counts(counts: DataFrame) -> DataFrame:
+    """For each run and fold, the score counts of the run's earlier folds. Reads `counts` twice."""
     folds = counts.select("run_id", F.col("fold").alias("later_fold")).distinct()
-    history = (
+    return (
         lookup_join(counts, folds, ["run_id"])
         .where(F.col("fold") < F.col("later_fold"))
         .groupBy("run_id", F.col("later_fold").alias("fold"), "threshold")
         .agg(F.sum("positives").alias("positives"), F.sum("negatives").alias("negatives"))
     )
+
+
+def walk_forward_threshold(scores: DataFrame) -> DataFrame:
+    """Tune each fold's threshold on the run's earlier folds, and measure it on the fold itself."""
+    fold = ["run_id", "fold"]
+    counts = materialize(score_counts(scores, fold))
+    history = earlier_counts(counts)
     # F1 can only be above 0 if the earlier folds hold a positive.
     tuned = _best_point(history, fold).where(F.col("f1") > 0).select(*fold, "threshold")
 

@@ -11,9 +11,10 @@ from factorloom.operators import responses
 from factorloom.operators.bars import study_bars, unreadable_bars
 from factorloom.operators.cleaning import require_rows
 from factorloom.operators.reports import kept_reports, ratio_columns, undated_reports
+from factorloom.operators.revisions import report_versions
 from factorloom.operators.universe import in_universe
 from factorloom.settings import Period
-from factorloom.sources import tables
+from factorloom.sources import files, tables
 from factorloom.sources.keyed_table import KeyedTable
 from factorloom.sources.scratch import materialize
 from factorloom.sources.tables import write_table
@@ -53,6 +54,15 @@ def load_reports(
     return write_table(flat, f"{output_dir}/reports", sort_by=REPORT_KEY)
 
 
+def write_restatement_history(
+    spark: SparkSession, reports_path: str, output_path: str, period: Period = Period()
+) -> DataFrame:
+    """Write every version of each report: what `load_reports`, which keeps the first, hides."""
+    files.require_apart(spark, output_path, reports_path)
+    versions = report_versions(tables.RATIO_REPORTS.read(spark, reports_path), period)
+    return write_table(versions, output_path, sort_by=[*REPORT_KEY, "version_no"])
+
+
 def flatten_responses(spark: SparkSession, responses_path: str, output_dir: str) -> DataFrame:
     """Write raw answers as `leaves` (a row per ratio), `ratios` (a column each) and `failed`.
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from factorloom.columns import RATIO_NAMES, feature_columns
-from factorloom.operators import audits
+from factorloom.operators import audits, correlations
 from factorloom.operators.drift import feature_drift
 from factorloom.operators.folds import shift_labels, walk_forward_folds
 from factorloom.operators.signals import registered_thresholds
@@ -64,3 +64,9 @@ def fold_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     features = feature_columns(factors.columns)
     examples = shift_labels(factors, features).drop("label_date", "target")
     return feature_drift(walk_forward_folds(examples), features)
+
+
+def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How closely each pair of features moves together, by value and by rank."""
+    factors = tables.load_factors(spark, data_dir)
+    return correlations.feature_correlations(factors, feature_columns(factors.columns))

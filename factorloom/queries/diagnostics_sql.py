@@ -1,5 +1,7 @@
 """DuckDB statements of what the diagnostic queries return."""
 
+from itertools import combinations
+
 from factorloom.columns import FEATURES
 from factorloom.queries.common_sql import (
     BARS,
@@ -186,3 +188,25 @@ FOLD_FEATURE_DRIFT = f"""
         max(abs(distance)) as ks_distance, avg(is_outside::int) as outside_share
     from compared group by fold, feature
 """
+
+FEATURE_CORRELATIONS = f"""
+    with pairs(feature_a, feature_b) as (
+        values {", ".join(map(str, combinations(sorted(FEATURES), 2)))}
+    ),
+    ranked as (
+        select *, (rank() over (partition by feature order by value)
+            + (count(*) over (partition by feature, value) - 1) / 2)
+            / count(*) over (partition by feature) as percentile
+        from (unpivot ({PANEL}) on {FEATURE_LIST} into name feature value value)
+    ),
+    measured as (
+        select a.feature as feature_a, b.feature as feature_b, count(*) as n_rows,
+            least(count(distinct a.value), count(distinct b.value)) > 1 as both_vary,
+            if(both_vary, corr(a.value, b.value), null) as correlation,
+            if(both_vary, corr(a.percentile, b.percentile), null) as rank_correlation
+        from ranked a join ranked b using (ticker, trade_date)
+        where a.feature < b.feature group by a.feature, b.feature
+    )
+    select feature_a, feature_b, coalesce(n_rows, 0) as n_rows, correlation, rank_correlation
+    from pairs left join measured using (feature_a, feature_b)
+"""

@@ -1,5 +1,7 @@
 """Features from bars and reports, and the labelled factor table."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from factorloom.columns import FEATURES, HISTORY_FEATURES, PANEL_KEY, PRICE_FEATURES, RATIOS
@@ -17,6 +19,9 @@ from factorloom.settings import LabelRule
 from factorloom.sources.scratch import scratch_folder
 from factorloom.sources.tables import DAILY_BARS, FACTOR_HISTORY, RATIO_REPORTS
 
+# The day from which deliveries count as later than the last build.
+CHANGES_SINCE = date(2025, 1, 1)
+
 
 def liquidity_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which each stock was liquid enough to trade."""
@@ -84,6 +89,12 @@ def build_factor_table_fewer_ratios(spark: SparkSession, data_dir: str) -> DataF
     return factor_table.build_factor_table(spark, feeds, output_path, without_ratios=unused)
 
 
+def factor_table_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of the factor table that later deliveries added, removed, revised or relabelled."""
+    feeds, output_dir = Feeds.in_folder(data_dir), scratch_folder(spark, "factor-changes")
+    return factor_table.report_factor_changes(spark, feeds, CHANGES_SINCE, output_dir)
+
+
 def store_complete_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the archived factor table that have every feature, stored for training."""
     output_path = scratch_folder(spark, "factors")

@@ -1,6 +1,6 @@
 """DuckDB statements of what the factor queries return."""
 
-from factorloom.columns import FEATURES, RATIO_FEATURES
+from factorloom.columns import FEATURES, RANKS, RATIO_FEATURES
 from factorloom.queries.common_sql import (
     BARS,
     BEST_AHEAD,
@@ -13,6 +13,7 @@ from factorloom.queries.common_sql import (
     SHARPE,
     STUDY_BARS,
     change,
+    each,
     finite,
     is_candidate,
     last_rows,
@@ -153,3 +154,22 @@ BUILD_FACTOR_TABLE_TRAILING = _factor_table(BEST_BEHIND)
 BUILD_FACTOR_TABLE_FEWER_RATIOS = _factor_table(BEST_AHEAD, ("value_ps", "quality_current_ratio"))
 
 STORE_COMPLETE_FACTORS = f"select * from ({PANEL}) where list_count([{FEATURE_LIST}]) = 12"
+
+_FETCHED_EARLY = "where fetched_at < '2025-01-01'"
+_EARLY_FACTOR_TABLE = BUILD_FACTOR_TABLE.replace(
+    "from daily_bars", f"from (from daily_bars {_FETCHED_EARLY})"
+).replace("from ratio_reports", f"from (from ratio_reports {_FETCHED_EARLY})")
+_REVISED = each("if(abs(n.@ - o.@) > 1e-6, '@', null)", ("close_price", "volume", *FEATURES))
+
+FACTOR_TABLE_CHANGES = f"""
+    select ticker, trade_date,
+        case when old_target is null then 'added' when new_target is null then 'removed'
+            when old_target <> new_target then 'relabelled'
+            when len(changed_columns) > 0 then 'revised' else 'same' end as status,
+        * exclude (ticker, trade_date)
+    from (
+        select ticker, trade_date, list_sort(list_distinct([{_REVISED}])) as changed_columns,
+            o.target as old_target, n.target as new_target, {each("n.@ - o.@ as @_shift", RANKS)}
+        from ({_EARLY_FACTOR_TABLE}) o full join ({BUILD_FACTOR_TABLE}) n using (ticker, trade_date)
+    )
+"""

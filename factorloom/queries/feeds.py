@@ -31,6 +31,12 @@ def load_ratio_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.load_reports(spark, reports_path, LISTINGS.path(data_dir), output_dir)
 
 
+def ratio_restatement_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each quarterly report, with the days on which it was in force."""
+    reports_path, output_path = RATIO_REPORTS.path(data_dir), scratch_folder(spark, "restatements")
+    return ingest.write_restatement_history(spark, reports_path, output_path)
+
+
 def flatten_ratio_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per ratio in the vendor's raw answers, whatever their shape."""
     output_dir = scratch_folder(spark, "responses")
@@ -50,6 +56,6 @@ def upsert_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_price_factors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored momentum and volatility after a refresh of only the tickers with new deliveries."""
+    """Stored momentum and volatility after a refresh of only the rows near new deliveries."""
     bars_path, store_dir = DAILY_BARS.path(data_dir), scratch_folder(spark, "bar-store")
     return maintenance.catch_up_price_factors(spark, bars_path, store_dir, FACTOR_UPDATES_SINCE)

@@ -1,11 +1,12 @@
 """DuckDB statements of what the feed queries return."""
 
-from factorloom.columns import RATIO_NAMES
+from factorloom.columns import RATIO_NAMES, RATIOS
 from factorloom.queries.common_sql import (
     BARS,
     IS_LISTED,
     KEPT_REPORTS,
     RATIO_LIST,
+    RAW_RATIOS,
     STUDY_BARS,
     TRADABLE,
     dated,
@@ -68,6 +69,27 @@ LOAD_RATIO_REPORTS = f"""
     from ({KEPT_REPORTS}) where {IS_LISTED}
 """
 
+_RESTATED = each("if(@ is distinct from lag(@, 1, @) over arrivals, '@', null)", RATIOS)
+_ARRIVALS = "arrivals as (partition by ticker, fiscal_year, fiscal_quarter order by ingest_seq)"
+
+RATIO_RESTATEMENT_HISTORY = f"""
+    with deliveries as (
+        select * replace ({each(finite("@") + " as @", RATIOS)})
+        from (select *, {RAW_RATIOS} from ratio_reports)
+        where fiscal_year between 2017 and 2025 and fiscal_quarter between 1 and 4
+    ),
+    versions as (
+        select *, fetched_at::date + 1 as known_from,
+            list_sort(list_distinct([{_RESTATED}])) as changed_ratios
+        from deliveries window {_ARRIVALS}
+        qualify row_number() over arrivals = 1 or len(changed_ratios) > 0
+    )
+    select ticker, fiscal_year, fiscal_quarter, (row_number() over arrivals)::int as version_no,
+        ingest_seq, known_from, lead(known_from) over arrivals as known_until, changed_ratios,
+        {RATIO_LIST}
+    from versions window {_ARRIVALS}
+"""
+
 FLATTEN_RATIO_RESPONSES = f"""
     with {RESPONSE_LEAVES}
     select response_id, record_index, ticker, fiscal_year, fiscal_quarter,

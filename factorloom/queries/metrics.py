@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from factorloom.operators import approx_metrics, metrics
+from factorloom.operators import approx_metrics, calibration, metrics
 from factorloom.plans.model_folder import ModelFolder
-from factorloom.sources.scratch import scratch_folder
+from factorloom.sources.scratch import materialize, scratch_folder
 from factorloom.sources.tables import MODEL_RUNS, MODEL_SCORES
 
 
@@ -39,6 +39,11 @@ def walk_forward_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.walk_forward_threshold(_scores(spark, data_dir))
 
 
+def calibrated_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each score as a probability that matches the labels of its run's earlier folds."""
+    return calibration.calibrated_scores(materialize(_scores(spark, data_dir)))
+
+
 def approx_run_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's pooled AUC to within 0.005, from a histogram."""
     return approx_metrics.approx_roc_auc(_scores(spark, data_dir), ["run_id"])

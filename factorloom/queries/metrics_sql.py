@@ -81,3 +81,28 @@ WALK_FORWARD_THRESHOLD = f"""
     from ({SCORES}) join ({_best_point(_EARLIER_SCORES, "run_id, fold")}) using (run_id, fold)
     group by run_id, fold, threshold
 """
+
+# The isotonic fit at a score is the highest, over all starts up to it, of the lowest mean label of
+# any stretch from that start.
+CALIBRATED_SCORES = f"""
+    with scores as ({SCORES}),
+    history as (
+        select run_id, f.fold, prediction_proba as score, count(*) as n, sum(target) as hits,
+            sum(count(*)) over rising as n_up_to, sum(sum(target)) over rising as hits_up_to
+        from (select distinct run_id, fold from scores) f join scores s using (run_id)
+        where s.fold < f.fold group by run_id, f.fold, prediction_proba
+        window rising as (partition by run_id, f.fold order by prediction_proba)
+    ),
+    fits as (
+        select run_id, fold, a.score, max(min(
+            (b.hits_up_to - a.hits_up_to + a.hits)::double / (b.n_up_to - a.n_up_to + a.n)
+        )) over (partition by run_id, fold order by a.score) as fit
+        from history a join history b using (run_id, fold)
+        where b.score >= a.score group by run_id, fold, a.score
+    )
+    select s.*, coalesce(fit, lowest) as calibrated_proba
+    from scores s asof left join fits f
+        on s.run_id = f.run_id and s.fold = f.fold and prediction_proba >= score
+    left join (select run_id, fold, min(fit) as lowest from fits group by all) l
+        on s.run_id = l.run_id and s.fold = l.fold
+"""

@@ -9,7 +9,9 @@ from factorloom.operators.market import WeeklyMarket
 from factorloom.operators.performance import trade_stats
 from factorloom.plans.backtest import (
     read_benchmark,
+    report_market_exposure,
     run_backtest,
+    write_order_sheet,
     write_positions,
     write_price_matrix,
 )
@@ -135,6 +137,24 @@ def backtest_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return _backtest(spark, data_dir).threshold_sweep().select("run_id", "threshold_pct", *outcome)
 
 
+def market_exposure_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each run's backtest beat the index, and how much of it is mere market exposure."""
+    return report_market_exposure(*_inputs(spark, data_dir), scratch_folder(spark, "exposure"))
+
+
+def weekly_order_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sell and buy orders of each run's booked positions for its latest trading Friday."""
+    holdings, output_dir = HOLDINGS.load(spark, data_dir), scratch_folder(spark, "orders")
+    return write_order_sheet(holdings, *_inputs(spark, data_dir), output_dir)
+
+
+def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, ...]:
+    """Prices, predictions, thresholds and the benchmark."""
+    prices, scores = PRICES.load(spark, data_dir), MODEL_SCORES.load(spark, data_dir)
+    index = read_benchmark(spark, INDEX_BARS.path(data_dir))
+    return prices, scores, _thresholds(spark, data_dir), index
+
+
 def _thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     return signals.registered_thresholds(MODEL_RUNS.load(spark, data_dir))
 

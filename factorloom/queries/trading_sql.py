@@ -251,3 +251,63 @@ BACKTEST_THRESHOLD_SWEEP = f"""
     select run_id, threshold_pct, n_entries, n_trades, final_value, total_return, max_drawdown
     from ({_report(_limited(_SWEEP_SIGNALS, _SWEEP_BOOK), _SWEEP_CALENDAR, _SWEEP_BOOK)})
 """
+
+MARKET_EXPOSURE_REPORT = f"""
+    with {_curve(_limited(SIGNALS, "run_id"), TRADING_CALENDAR, "run_id")},
+    steps as (
+        select run_id, equity / lag(equity) over in_order - 1 as r,
+            close_price / lag(close_price) over in_order - 1 as m
+        from curve join ({BENCHMARK_BARS}) using (trade_date) where close_price > 0
+        window in_order as (partition by run_id order by trade_date)
+    )
+    select run_id, count(m) as n_returns, product(1 + r) - product(1 + m) as excess_return,
+        if(stddev_samp(m) >= 1e-12, regr_slope(r, m), null) as beta,
+        52 * (avg(r) - beta * avg(m)) as alpha, sqrt(52) * stddev_samp(r - m) as tracking_error,
+        if(stddev_samp(r - m) >= 1e-12, 52 * avg(r - m) / tracking_error, null) as information_ratio
+    from (select distinct run_id from curve) left join steps using (run_id) group by run_id
+"""
+
+WEEKLY_ORDER_SHEET = f"""
+    with dates as (
+        select run_id, max(trade_date) as order_date from ({TRADING_CALENDAR}) group by run_id
+    ),
+    book as (
+        select *, coalesce(
+            isfinite(exit_price) and entry_date < exit_date and exit_date < order_date, false
+        ) as is_closed
+        from holdings join dates using (run_id)
+        where isfinite(entry_price) and entry_price > 0 and entry_date < order_date
+    ),
+    paths as (
+        select *, greatest(entry_price, max(price) over (partition by position_id)) as peak
+        from book join ({FRIDAY_PRICES}) using (ticker)
+        where not is_closed and entry_date < trade_date and trade_date <= order_date
+    ),
+    events as (
+        select run_id, 0 as step, (not is_closed)::int as opened,
+            if(is_closed, shares * exit_price * 0.9975, 0) - shares * entry_price * 1.0025 as net
+        from book
+        union all by name
+        select run_id, 1 as step, -1 as opened, shares * price * 0.9975 as net, 'SELL' as side,
+            ticker, position_id, shares, price, {EXIT_REASON} as reason
+        from paths where trade_date = order_date and reason is not null
+        union all by name
+        select run_id, 2 as step, 1 as opened, -cost as net, 'BUY' as side, ticker, shares, price,
+            prediction_proba
+        from ({BUY_SIGNALS}) join dates using (run_id) anti join book using (run_id, ticker)
+        where trade_date = order_date
+    ),
+    filled as (
+        select *, 1e9 + sum(net) over so_far as cash_after from events
+        window so_far as (
+            partition by run_id order by step, position_id, prediction_proba desc, ticker
+        )
+        qualify step = 1 or step = 2 and sum(opened) over so_far <= 10 and cash_after - net >= 1e8
+    )
+    select run_id,
+        row_number() over (
+            partition by run_id order by step, position_id, prediction_proba desc, ticker
+        )::int as order_no,
+        order_date, side, ticker, position_id, shares, price, reason, cash_after
+    from filled join dates using (run_id)
+"""

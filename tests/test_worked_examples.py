@@ -18,7 +18,18 @@ from factorloom.queries import (
 )
 from factorloom.settings import LabelRule
 from factorloom.sources import tables
-from tests.support import INF, NAN, assert_same_rows, bar, day, deliver, frame, friday, tuples
+from tests.support import (
+    INF,
+    NAN,
+    assert_same_rows,
+    bar,
+    day,
+    deliver,
+    frame,
+    friday,
+    report,
+    tuples,
+)
 
 ONE_FEATURE = f"{tables.FACTOR_HISTORY.schema}, value_x double"
 
@@ -186,13 +197,47 @@ def test_the_wait_runs_to_the_first_price_with_the_gain(spark):
     assert tuples(waits.drop("ticker")) == [(day(0), 6), (day(2), None), (day(6), 4), (day(8), 2)]
 
 
+def test_hits_rates_and_the_median_wait_of_a_runs_signals(spark):
+    closes = {"A": [10, 15, 1, 1], "B": [10, 11, 12, 20], "C": [10, 9, 8, 7], "D": [10, 9, 16, 9]}
+    closes |= {"E": [10, 14, 14, 14], "UNKNOWN": [10, 99]}
+    prices = [(day(n), name, float(c)) for name in closes for n, c in enumerate(closes[name])]
+    strengths = dict(zip(closes, [0.9, 0.8, 0.7, 0.6, 0.1, 0.9]))
+    scores = [(run, day(0), name, 1, 0, p) for run in (1, 1, 2) for name, p in strengths.items()]
+    hits = outcomes.signal_hits(
+        frame(spark, tables.MODEL_SCORES.schema, scores),
+        frame(spark, "run_id bigint, threshold double", [(1, 0.6), (2, 0.95)]),
+        frame(spark, tables.PRICES.schema, prices),
+        LabelRule(horizon=3, min_closes=2),
+    )
+    expected = [(1, 5, 3, 2, 2 / 3, 0.6, 10 / 9, 2.0), (2, 5, 0, 0, None, 0.6, None, None)]
+    assert_same_rows(hits.collect(), expected)
+
+
+def test_the_funnel_shows_where_each_stock_loses_its_days(spark, folder):
+    """Of 150 bars, the mean turnover costs the first 20 and momentum the next 120."""
+    closes = {"GOOD": 1e4, "CHEAP": 4e3, "BANK": 1e4, "LOSS": 1e4, "SILENT": 1e4}
+    deliver(tables.LISTINGS, folder, [(name, "MAIN") for name in (*closes, "IDLE")])
+    bars = [bar(n, name, day(n), closes[name], 10**6) for name in closes for n in range(150)]
+    deliver(tables.DAILY_BARS, folder, bars)
+    gaps = {"GOOD": {}, "CHEAP": {}, "BANK": {"grossmargin": None}, "LOSS": {"pe": NAN}}
+    deliver(tables.RATIO_REPORTS, folder, [report(1, name, 2021, 1, **gaps[name]) for name in gaps])
+    assert tuples(diagnostics.screening_funnel(spark, folder)) == [
+        ("BANK", 150, 150, 130, 0, 0, "complete", ["quality_gross_margin"]),
+        ("CHEAP", 150, 150, 130, 10, 0, "liquid", []),
+        ("GOOD", 150, 150, 130, 10, 10, None, []),
+        ("IDLE", 0, 0, 0, 0, 0, "bars", []),
+        ("LOSS", 150, 150, 0, 0, 0, "core", []),
+        ("SILENT", 150, 0, 0, 0, 0, "reported", []),
+    ]
+
+
 def test_the_rank_correlation_and_spread_of_a_day_with_a_tie(spark):
     stocks = dict(zip("ABCDE", [(1.0, 9.0), (2.0, 12.0), (2.0, 10.0), (3.0, 11.0), (NAN, 99.0)]))
     rows = [(day(0), name, 10.0, 1, 0, value) for name, (value, _) in stocks.items()]
     rows += [(day(1), name, close, 1, 0, 0.0) for name, (_, close) in stocks.items()]
-    report = outcomes.factor_returns(frame(spark, ONE_FEATURE, rows), ["value_x"], [1, 2])
+    returns = outcomes.factor_returns(frame(spark, ONE_FEATURE, rows), ["value_x"], [1, 2])
     expected = [(1, 1, 3 / math.sqrt(4.5 * 5), None, 0.2), (2, 0, None, None, None)]
-    assert_same_rows(report.drop("feature").collect(), expected)
+    assert_same_rows(returns.drop("feature").collect(), expected)
 
 
 def test_gaps_count_market_days_only(spark):
