@@ -2,6 +2,7 @@
 
 import random
 import re
+from hashlib import sha256
 
 from tests.support import frame
 
@@ -22,6 +23,10 @@ ODD_ROWS = [
 ]
 
 
+def digest(text):
+    return sha256(text.encode()).hexdigest()
+
+
 def words(text):
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
