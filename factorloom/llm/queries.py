@@ -10,13 +10,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factorloom.llm import pii
+from factorloom.llm.clustering import cluster_vectors
 from factorloom.llm.mixing import Mix
 from factorloom.llm.near_duplicates import near_duplicate_classes
+from factorloom.llm.nearest import top_inner_products
 from factorloom.llm.packing import pack_pieces
 from factorloom.llm.quality_classifier import score_quality
 from factorloom.llm.quality_rules import fit_log_ratios, judge_documents
 from factorloom.llm.substrings import remove_repeated_passages
-from factorloom.llm.tables import broadcast_if_few, read_documents, read_labels
+from factorloom.llm.tables import broadcast_if_few, read_documents, read_embeddings, read_labels
 from factorloom.llm.tokens import token_pieces
 from factorloom.llm.words import computed_once, words_of
 
@@ -87,6 +89,26 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing_manifest(read_documents(spark, data_dir))
 
 
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hundredth embedding, the ten of all others with the highest inner product."""
+    embeddings = read_embeddings(spark, data_dir)
+    return top_inner_products(embeddings.where(F.col("vec_id") % 100 == 0), embeddings)
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's cluster and distance, with the inertia and a digest of its centroid."""
+    members, clusters, inertia = cluster_vectors(read_embeddings(spark, data_dir))
+    listed = F.array_join(F.col("centroid").cast("array<string>"), ",")
+    shown = {
+        "cluster_inertia": F.col("cluster_inertia"),
+        "inertia": F.lit(inertia).cast("long"),
+        "centroid_sha256": F.sha2(listed, 256),
+    }
+    # One row per cluster.
+    described = members.join(F.broadcast(clusters.withColumns(shown)), "cluster")
+    return described.select(*members.columns, *shown)
+
+
 def trusted_documents(docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents that the folder's labels mark as good."""
     good = read_labels(docs.sparkSession, data_dir).where("quality = 1").select("doc_id")

@@ -29,6 +29,11 @@ def read_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/conversations.parquet")
 
 
+def read_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """vec_id, embedding, label."""
+    return spark.read.parquet(f"{data_dir}/embeddings.parquet")
+
+
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute the rows once, into a new Parquet table that outlives any executor.
 
