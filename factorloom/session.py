@@ -1,7 +1,9 @@
 """A Spark session set up for these jobs. The library also runs on any session of your own."""
 
-from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+import uuid
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor, wait
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -57,3 +59,22 @@ def run_together[T, R](
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """The results of independent steps. All run to their end before the first failure is raised."""
     return run_together(spark, lambda step: step(), steps)
+
+
+@contextmanager
+def in_background[R](spark: SparkSession, step: Callable[[], R]) -> Iterator[Future[R]]:
+    """Start a step whose result may not be needed. Leaving the block cancels what is left of it."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+
+    def tagged() -> R:
+        context.addJobTag(tag)
+        return step()
+
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(inheritable_thread_target(spark)(tagged))
+        try:
+            yield running
+        finally:
+            # A cancellation that falls between two of the step's jobs misses it.
+            while wait([running], timeout=0.05).not_done:
+                context.cancelJobsWithTag(tag)
