@@ -6,6 +6,8 @@ one message, with `<|im_sep|>` between them so that they can be told apart again
 therefore forge a marker, and all other characters are left alone. Roles are URL-encoded.
 """
 
+from itertools import chain
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from factorloom.operators.ordering import number_rows
 START, END, SEPARATOR = "<|im_start|>", "<|im_end|>\n", "<|im_sep|>"
 
 _MESSAGES = "array<struct<role: string, texts: array<string>>>"
+_NEIGHBOURS = ("role_before", "role_after")
 _SPANS = "array<struct<start: int, end: int>>"
 
 
@@ -27,11 +30,14 @@ def format_conversations(
 
     The spans (start, end; code points, end exclusive) cover exactly the texts of `trained_role`.
     A conversation is cut after every `turns_per_part` rows, however these are numbered, so an
-    endless one is spread over many rows and tasks; an ordinary one is the single part 0.
-
-    A null role or text is empty. Rows with equal turn numbers all stay, ordered by role and, within
-    a part, by text. Rows without a turn number come last, and rows without a conv_id are one
-    conversation. An empty table gives no rows.
+    endless one is spread over many rows and tasks; an ordinary one is the single part 0. The cuts
+    change nothing: a message goes on across them, and the parts laid end to end are the same text
+    with the same mask for any part size. Spans count from the start of their part.
+
+    A null role or text is empty. Rows with equal turn numbers all stay, ordered by role and text.
+    Rows without a turn number come last, and rows without a conv_id are one conversation. Other
+    columns are ignored, whatever their names. A task holds a few copies of one part at a time. An
+    empty table gives no rows.
     """
     turn = F.struct(
         F.col("turn").isNull().alias("is_unnumbered"),
@@ -39,12 +45,13 @@ def format_conversations(
         F.coalesce("role", F.lit("")).alias("role"),
         text_or_empty().alias("text"),
     )
+    neighbours = [F.max(name).alias(name) for name in _NEIGHBOURS]
     collected = (
         _with_parts(turns.select("conv_id", turn.alias("turn")), turns_per_part)
         .groupBy("conv_id", "part", "n_parts")
-        .agg(F.sort_array(F.collect_list("turn")).alias("turns"))
+        .agg(F.sort_array(F.collect_list("turn")).alias("turns"), *neighbours)
     )
-    merged = F.aggregate("turns", F.array().cast(_MESSAGES), _add_turn)
+    merged = F.aggregate("turns", F.array().cast(_MESSAGES), _add_turn, _with_markers)
     return collected.withColumn("messages", computed_once(merged)).select(
         "conv_id",
         "part",
@@ -55,7 +62,7 @@ def format_conversations(
 
 
 def parse_turns(formatted: Column) -> Column:
-    """The original turns (role, text) of a formatted conversation."""
+    """The original turns (role, text) of a whole formatted conversation."""
 
     def turns_of(message: Column) -> Column:
         header_and_body = F.split(message, "\n", 2)
@@ -79,7 +86,10 @@ def text_under_mask(formatted: Column, loss_spans: Column) -> Column:
 
 
 def _with_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
-    """Add `part` and `n_parts`. Only the conversations that need a cut are sorted to find it."""
+    """Add `part` and `n_parts`. Only the conversations that need a cut are sorted to find it.
+
+    At each cut, two rows without a turn tell the parts their `role_before` and `role_after`.
+    """
     n_parts = F.ceil(F.count("*") / turns_per_part).alias("n_parts")
     long = stored(turns.groupBy("conv_id").agg(n_parts).where("n_parts > 1"), "long-conversations")
     sized = lookup_join(turns, broadcast_if_few(long), ["conv_id"], "left")
@@ -87,10 +97,14 @@ def _with_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
 
     # The serial number lets even copies of one row spread over tasks. Their order cannot be seen.
     to_cut = sized.where("n_parts > 1").withColumn("serial", F.monotonically_increasing_id())
-    order = [F.col("turn").dropFields("text"), F.xxhash64("turn.text"), "serial"]
-    numbered = number_rows(to_cut, ["conv_id", "n_parts"], order, "place")
-    part = F.expr(f"(place - 1) div {turns_per_part}").alias("part")
-    return whole.unionByName(numbered.select(*sized.columns, part))
+    numbered = number_rows(to_cut, ["conv_id", "n_parts"], ["turn", "serial"], "place")
+    part, role, none = F.expr(f"(place - 1) div {turns_per_part}"), F.col("turn.role"), F.lit(None)
+    following = F.when(F.col("place") % turns_per_part == 0, part + 1)
+    preceding = F.when((F.col("place") - 1) % turns_per_part == 0, part - 1)
+    rows = (part, "turn", none, none), (following, none, role, none), (preceding, none, none, role)
+    sent = F.stack(F.lit(len(rows)), *chain(*rows))
+    cut = numbered.select("conv_id", "n_parts", sent.alias("part", "turn", *_NEIGHBOURS))
+    return whole.unionByName(cut.where("part between 0 and n_parts - 1"), allowMissingColumns=True)
 
 
 def _escape(text: Column) -> Column:
@@ -111,12 +125,21 @@ def _add_turn(messages: Column, turn: Column) -> Column:
     )
 
 
-def _header(message: Column) -> Column:
-    return F.concat(F.lit(START), F.url_encode(message.role), F.lit("\n"))
+def _with_markers(messages: Column) -> Column:
+    """Add each message's `opening` and `closing`, which differ where it spans a cut."""
+
+    def marked(message: Column, place: Column) -> Column:
+        is_resumed = (place == 0) & (message.role == F.col("role_before"))
+        goes_on = (place == F.size(messages) - 1) & (message.role == F.col("role_after"))
+        header = F.concat(F.lit(START), F.url_encode(message.role), F.lit("\n"))
+        opened = message.withField("opening", F.when(is_resumed, SEPARATOR).otherwise(header))
+        return opened.withField("closing", F.when(goes_on, "").otherwise(END))
+
+    return F.transform(messages, marked)
 
 
 def _render(message: Column) -> Column:
-    return F.concat(_header(message), F.array_join(message.texts, SEPARATOR), F.lit(END))
+    return F.concat(message.opening, F.array_join(message.texts, SEPARATOR), message.closing)
 
 
 def _loss_spans(messages: Column, trained_role: str) -> Column:
@@ -130,11 +153,10 @@ def _loss_spans(messages: Column, trained_role: str) -> Column:
             spans = F.when(message.role == trained_role, F.concat(state.spans, span))
             return cursor(end + len(SEPARATOR), spans.otherwise(state.spans))
 
-        return F.aggregate(
-            message.texts,
-            cursor(before.at + F.length(_header(message)), before.spans),
-            pass_text,
-            lambda state: cursor(state.at - len(SEPARATOR) + len(END), state.spans),
-        )
+        def close(state: Column) -> Column:
+            return cursor(state.at - len(SEPARATOR) + F.length(message.closing), state.spans)
+
+        opened = cursor(before.at + F.length(message.opening), before.spans)
+        return F.aggregate(message.texts, opened, pass_text, close)
 
     return F.aggregate(messages, cursor(F.lit(0), F.array().cast(_SPANS)), pass_message).spans

@@ -1,6 +1,7 @@
 """Formatted conversations can be read back exactly. All turns are made up for the tests."""
 
 import random
+from itertools import groupby
 
 from pyspark.sql import functions as F
 
@@ -72,3 +73,22 @@ def test_parts_are_bounded_however_the_turns_are_numbered(spark, as_if_large):
         (None, 0, 2, "a" + "z" * 99),
         (None, 1, 2, "z"),
     ]
+
+
+def test_text_and_mask_of_3000_turns_with_ties_do_not_depend_on_the_part_size(spark, as_if_large):
+    generator, roles = random.Random(4), ["assistant"] * 3 + ["user"]
+    rows = [(1, n // 7, generator.choice(roles), f"{generator.randrange(9)}") for n in range(3000)]
+    text, spans = "", []
+    for role, turns in groupby(sorted(rows), lambda row: row[2]):
+        for place, (*_, said) in enumerate(turns):
+            text += f"<|im_sep|>{said}" if place else f"<|im_start|>{role}\n{said}"
+            spans += [(len(text) - len(said), len(text))] * (role == "assistant")
+        text += "<|im_end|>\n"
+
+    for size in (1, 1024, 3000):
+        parts = format_conversations(documents(spark, rows, TURNS), turns_per_part=size)
+        joined, mask = "", []
+        for _, formatted, own in tuples(parts, "part", "formatted", "loss_spans"):
+            mask += [(len(joined) + start, len(joined) + end) for start, end in own]
+            joined += formatted
+        assert (joined, mask) == (text, spans)
