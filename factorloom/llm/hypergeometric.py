@@ -3,46 +3,56 @@
 After a perfect shuffle, the numbers of each source's blocks in the first half follow a multivariate
 hypergeometric law, and so on within each half. Drawing these splits down a binary tree gives every
 shard its exact quota of each source, without the blocks themselves being touched.
+
+A row cannot hold a number for every one of very many sources, so they come in groups. The groups
+share one draw: it is first split between the two halves of all groups, then between the quarters,
+and so on down to each group. Every group repeats the splits on its own way down from the same
+seeds, so all agree without a shuffle, and the law is the same however the sources are grouped.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factorloom.llm.words import computed_once
+from factorloom.operators.joins import lookup_join
 
 _LEVELS_PER_STAGE = 6
-_NODE = "struct<shard: int, width: int, quotas: array<long>, firsts: array<long>>"
+_NODE = """struct<
+    shard: int, width: int, quotas: array<long>, firsts: array<long>, totals: array<long>
+>"""
 
 
-def split_quotas(roots: DataFrame, n_shards: int, seed: int) -> DataFrame:
-    """Split each `tree`'s `quotas`, its blocks per source, into tree, shard, quotas and `firsts`.
+def split_quotas(groups: DataFrame, n_shards: int, seed: int) -> DataFrame:
+    """Split each `group`'s `quotas`, its blocks per source, into group, shard, quotas and `firsts`.
 
-    A shard gets the blocks of the tree's source i from firsts[i] on, quotas[i] of them. These
-    ranges are disjoint and complete, and what one tree gives two shards differs by one block at
-    most. A shard that gets nothing from a tree has no row for it.
+    Groups are numbered from 0, and are read several times. A shard gets the blocks of the group's
+    source i from firsts[i] on, quotas[i] of them. These ranges are disjoint and complete, and two
+    shards differ by one block at most. A shard that gets nothing from a group has no row for it.
     """
     quotas, firsts, left = F.col("quotas"), F.col("firsts"), F.col("left")
-    node = tree, shard, width = F.col("tree"), F.col("shard"), F.col("width")
-    nodes = roots.select(
-        tree,
-        F.lit(0).alias("shard"),
-        F.lit(n_shards).alias("width"),
-        quotas,
-        F.transform(quotas, lambda quota: quota * 0).alias("firsts"),
-    )
+    totals, halves = F.col("totals"), F.col("halves")
+    node = group, shard, width = F.col("group"), F.col("shard"), F.col("width")
+    zeros = F.transform(quotas, lambda quota: quota * 0)
+    root = {"shard": F.lit(0), "width": F.lit(n_shards), "firsts": zeros}
+    nodes = _with_enclosing_totals(groups).withColumns(root)
     for level in range(1, (n_shards - 1).bit_length() + 1):
         half = F.shiftright(width, 1)
-        total = F.aggregate(quotas, F.lit(0).cast("long"), _plus)
-        drawn = _multivariate(quotas, total, F.floor(total * half / width), seed, *node)
+        shared = _shared_draws(totals, F.floor(totals[0] * half / width), seed, *node)
+        own = _multivariate(quotas, F.element_at(totals, -1), F.element_at(halves, -1), seed, *node)
         rest, moved = F.zip_with(quotas, left, _minus), F.zip_with(firsts, left, _plus)
-        children = [(shard, half, left, firsts), (shard + half, width - half, rest, moved)]
-        rows = [F.struct(*child).cast(_NODE) for child in children]
-        nodes = nodes.withColumn("left", computed_once(drawn))
-        nodes = nodes.select(tree, F.inline(F.array(*rows))).where(F.array_max(quotas) > 0)
+        children = [
+            (shard, half, left, firsts, halves),
+            (shard + half, width - half, rest, moved, F.zip_with(totals, halves, _minus)),
+        ]
+        nodes = (
+            nodes.withColumn("halves", computed_once(shared))
+            .withColumn("left", computed_once(own))
+            .select(group, F.inline(F.array(*[F.struct(*child).cast(_NODE) for child in children])))
+            .where(F.array_max(quotas) > 0)
+        )
         if level % _LEVELS_PER_STAGE == 0:
-            nodes = nodes.repartition(tree, shard)
-    # Each tree starts one shard further on, or the odd blocks of all would go to the same shards.
-    return nodes.withColumn("shard", ((shard + tree) % n_shards).cast("int")).drop("width")
+            nodes = nodes.repartition(group, shard)
+    return nodes.drop("width", "totals")
 
 
 def hypergeometric(total: Column, marked: Column, draws: Column, key: Column) -> Column:
@@ -72,6 +82,33 @@ def hypergeometric(total: Column, marked: Column, draws: Column, key: Column) ->
     return F.aggregate(later, state(F.lit(0.0), bid(F.lit(0.0), low)), advance).best.k
 
 
+def _with_enclosing_totals(groups: DataFrame) -> DataFrame:
+    """Add `totals`: the blocks of all groups, of the group's half of them, and so on to its own."""
+    n_halvings = (groups.agg(F.max("group")).first()[0] or 0).bit_length()
+    own = F.aggregate("quotas", F.lit(0).cast("long"), _plus).alias("own")
+    heights = F.explode(F.sequence(F.lit(0), F.lit(n_halvings))).alias("height")
+    within = groups.select("group", own, heights).withColumn("set", F.expr("`group` >> height"))
+    sets = within.groupBy("height", "set").agg(F.sum("own").alias("total"))
+    downward = F.sort_array(F.collect_list(F.struct("height", "total")), asc=False).total
+    paths = lookup_join(within, sets, ["height", "set"]).groupBy("group")
+    return groups.join(paths.agg(downward.alias("totals")), "group")
+
+
+def _shared_draws(totals: Column, draws: Column, seed: int, group: Column, *node: Column) -> Column:
+    """How many of a node's draws fall to each of the sets that enclose a group."""
+
+    def descend(taken: Column, inner: Column) -> Column:
+        outer, draws = F.element_at(totals, F.size(taken)), F.element_at(taken, -1)
+        own_set = F.call_function("shiftright", group, F.size(totals) - F.size(taken) - 1)
+        is_first = own_set % 2 == 0
+        key = F.xxhash64(F.lit(f"{seed} sets"), *node, F.size(taken), F.shiftright(own_set, 1))
+        first = hypergeometric(outer, F.when(is_first, inner).otherwise(outer - inner), draws, key)
+        own = F.transform(F.array(first), lambda k: F.when(is_first, k).otherwise(draws - k))
+        return F.concat(taken, own)
+
+    return F.aggregate(F.slice(totals, 2, F.size(totals)), F.array(draws), descend)
+
+
 def _multivariate(quotas: Column, total: Column, draws: Column, seed: int, *node: Column) -> Column:
     """Draw source after source, each from what the earlier ones have left."""
 

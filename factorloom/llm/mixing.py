@@ -7,7 +7,8 @@ shard is shuffled on its own. All planning is done on sizes, in Spark expression
 Documents are drawn whole, so a source misses its target by at most half a document. A null source
 is a source of its own. Texts without words, null ones included, are never drawn. Rows that share a
 doc_id and source count as one document and are drawn together. The same seed gives the same mix
-under any partitioning.
+under any partitioning. Further columns travel along unchanged, whatever their names. A text is only
+counted and moved, so its length costs no memory beyond its own row. An empty table gives no rows.
 """
 
 from collections.abc import Sequence
@@ -31,8 +32,8 @@ class Recipe:
     """The mix holds `budget` times the corpus's words, and at most `max_passes` of any source.
 
     The sources, in code point order with null last, take the `weights` in turn, starting over when
-    these run out. A node of the splitting tree holds a number per source, so every
-    `sources_per_tree` sources have a tree of their own, over the same shards.
+    these run out. `sources_per_row` bounds the rows of the splitting tree, and has no effect on
+    the law of the deal.
     """
 
     weights: Sequence[float] = (3, 1, 2)
@@ -40,7 +41,7 @@ class Recipe:
     max_passes: int = 2
     block_words: int = 8192
     shard_blocks: int = 256
-    sources_per_tree: int = 256
+    sources_per_row: int = 256
     seed: int = 42
 
     def __post_init__(self) -> None:
@@ -128,13 +129,13 @@ def _deal_blocks(targets: DataFrame, recipe: Recipe) -> tuple[DataFrame, int]:
     n_blocks = quotas.agg(F.sum("quota")).first()[0] or 1
     n_shards = -(-n_blocks // recipe.shard_blocks)
     in_order = F.sort_array(F.collect_list(F.struct("number", "quota"))).quota
-    tree = F.expr(f"(number - 1) div {recipe.sources_per_tree}").alias("tree")
-    leaves = split_quotas(quotas.groupBy(tree).agg(in_order.alias("quotas")), n_shards, recipe.seed)
+    groups = quotas.groupBy(F.expr(f"(number - 1) div {recipe.sources_per_row}").alias("group"))
+    leaves = split_quotas(groups.agg(in_order.alias("quotas")), n_shards, recipe.seed)
 
     first, quota = F.col("range.firsts"), F.col("range.quotas")
     per_source = F.posexplode(F.arrays_zip("firsts", "quotas")).alias("i", "range")
-    ranges = leaves.select("tree", "shard", per_source).where(quota > 0)
-    number = F.col("tree") * recipe.sources_per_tree + F.col("i") + 1
+    ranges = leaves.select("group", "shard", per_source).where(quota > 0)
+    number = F.col("group") * recipe.sources_per_row + F.col("i") + 1
     ranges = lookup_join(ranges.withColumn("number", number), targets, ["number"])
     block = F.explode(F.sequence(first, first + quota - 1)).alias("block")
     return ranges.select("source", "shard", block), n_shards

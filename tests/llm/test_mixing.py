@@ -1,6 +1,7 @@
 """Targets, draws and shards of a mix, and the law of the splitting tree."""
 
 import math
+import statistics
 from collections import Counter
 from dataclasses import replace
 
@@ -13,7 +14,7 @@ from tests.llm.corpus import ODD_ROWS, documents, prose, words
 from tests.support import assert_same_rows, frame, tuples
 
 SCHEMA = "doc_id bigint, text string, source string"
-ROOTS = "tree bigint, quotas array<bigint>"
+ROOTS = "group bigint, quotas array<bigint>"
 SOURCES = ["hot", "hot", "hot", "B", "a", "é", None]
 ROWS = [
     *[(n, prose(n, 5 + n % 40), SOURCES[n % 7]) for n in range(700)],
@@ -68,8 +69,8 @@ def test_a_rerun_on_another_layout_draws_the_same(spark, mix, as_if_large):
     assert tuples(again.draws) == tuples(mix.draws)
 
 
-def test_sources_beyond_one_tree_lose_no_draw(spark, mix):
-    forest = Mix(documents(spark, ROWS, SCHEMA), replace(SMALL_SHARDS, sources_per_tree=2))
+def test_sources_beyond_one_row_lose_no_draw(spark, mix):
+    forest = Mix(documents(spark, ROWS, SCHEMA), replace(SMALL_SHARDS, sources_per_row=2))
     draw = ("doc_id", "source", "pass")
     assert tuples(forest.draws, *draw) == tuples(mix.draws, *draw)
     assert {shard for (shard,) in tuples(forest.draws, "shard")} == set(range(mix.n_shards))
@@ -96,7 +97,38 @@ def test_the_tree_deals_every_block_exactly_once(spark):
         assert sorted(blocks) == list(range(quota))
 
 
-def test_the_odd_blocks_of_many_trees_spread_over_all_shards(spark):
-    roots = frame(spark, ROOTS, [(tree, [1, 0]) for tree in range(12)])
+def test_the_odd_blocks_of_many_groups_spread_over_all_shards(spark):
+    roots = frame(spark, ROOTS, [(group, [1, 0]) for group in range(12)])
     shards = Counter(leaf.shard for leaf in split_quotas(roots, 4, seed=1).collect())
     assert shards == dict.fromkeys(range(4), 3)
+
+
+def test_300_sources_in_groups_are_dealt_by_one_joint_draw(spark):
+    """Each of 128 shards is 30 of 3,840 blocks, drawn without replacement."""
+    quotas = [[12] * 128, [15] * 128, [9] * 32 + [8] * 12]
+    leaves = split_quotas(frame(spark, ROOTS, enumerate(quotas)), 128, seed=1).collect()
+    sizes = Counter({(leaf.group, leaf.shard): sum(leaf.quotas) for leaf in leaves})
+    assert {sum(sizes[group, shard] for group in range(3)) for shard in range(128)} == {30}
+    for group, own in enumerate(quotas):
+        dealt = [leaf.quotas for leaf in leaves if leaf.group == group]
+        assert list(map(sum, zip(*dealt))) == own
+        share, spread = sum(own) / 3840, statistics.pvariance(sizes[group, n] for n in range(128))
+        assert spread == pytest.approx(30 * share * (1 - share) * 3810 / 3839, rel=0.35)
+
+
+def test_targets_equal_resharing_step_by_step(spark):
+    sizes = [7**n % 1000 for n in range(300)]
+    weights, targets = [(3, 1, 2)[n % 3] for n in range(300)], {}
+    while len(targets) < 300:
+        rest = [n for n in range(300) if n not in targets]
+        level = (1.5 * sum(sizes) - sum(targets.values())) / sum(weights[n] for n in rest)
+        capped = {n: 2 * sizes[n] for n in rest if level * weights[n] > 2 * sizes[n]}
+        targets |= capped or {n: level * weights[n] for n in rest}
+    sources = frame(spark, "source int, size bigint", enumerate(sizes))
+    assert_same_rows(tuples(source_targets(sources, Recipe()), "source", "target"), targets.items())
+
+
+def test_an_empty_table_and_a_very_long_text(spark):
+    assert Mix(documents(spark, [], SCHEMA)).usage().collect() == []
+    alone = Mix(documents(spark, [(1, "a " * 500_000, "s")], SCHEMA), Recipe(budget=2))
+    assert tuples(alone.usage(), "size", "taken") == [(500_000, 1_000_000)]
