@@ -3,18 +3,22 @@
 Pieces of equal length are interchangeable, so the packing is planned on the histogram of lengths.
 That has at most `capacity` entries for a corpus of any size, and the plan is global: no shard
 leaves a half-empty sequence behind. Spark then numbers the pieces of each length and looks up
-their places.
+their places. The pieces of a length and the sequences are both numbered at random, so reading the
+sequences in order gives a shuffled stream, in which copies of a document meet only by chance.
 """
 
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from factorloom.functions.numbers import constant_array
+from factorloom.functions.permutations import permuted
 from factorloom.llm.tables import whole_row
+from factorloom.llm.words import computed_once
 from factorloom.operators.ordering import number_rows
 
 
@@ -36,11 +40,12 @@ class _Slots(NamedTuple):
     first_offset: int
 
 
-def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
+def pack_pieces(pieces: DataFrame, capacity: int = 2048, seed: int = 42) -> DataFrame:
     """Add `sequence_id` and `offset` to rows with doc_id, piece and a length of 1 to `capacity`.
 
     Sequences are numbered from 0 and filled without gaps. Every row is placed, repeated rows and
-    null ids included, and a rerun places it alike. Any other length is an error.
+    null ids included, and a rerun places it alike. Any other length is an error. Other columns stay
+    as they are, but for two of the added names, which are replaced. An empty table stays empty.
     """
     keyed = pieces.select("doc_id", "piece", "length", whole_row())
     numbered = number_rows(keyed, ["length"], ["doc_id", "piece"], "number")
@@ -51,13 +56,19 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
 
     # Every pattern at least halves the stock of one length, so the plan's size depends on the
     # capacity and not on the corpus.
-    slots = pd.DataFrame(_lay_out(plan_patterns(histogram, capacity)), columns=_Slots._fields)
+    patterns = list(plan_patterns(histogram, capacity))
+    slots = pd.DataFrame(_lay_out(patterns), columns=_Slots._fields)
     schema = ", ".join(f"{name} long" for name in _Slots._fields)
     slots = F.broadcast(pieces.sparkSession.createDataFrame(slots, schema))
 
-    placed = numbered.join(slots, "length").where("number between first and last")
-    place = F.col("number") - F.col("first")
-    sequence_id = F.col("first_sequence") + F.expr("(number - first) div per_sequence")
+    stocks = constant_array([histogram.get(length) for length in range(capacity + 1)], "long")
+    stock, key = F.get(stocks, F.col("length").cast("int")), F.xxhash64(F.lit(seed), "length")
+    drawn = numbered.withColumn("lot", computed_once(permuted(F.col("number") - 1, stock, key) + 1))
+    placed = drawn.join(slots, "length").where("lot between first and last")
+    place = F.col("lot") - F.col("first")
+    planned = F.col("first_sequence") + F.expr("(lot - first) div per_sequence")
+    n_sequences = max(sum(pattern.repeats for pattern in patterns), 1)
+    sequence_id = permuted(planned, F.lit(n_sequences), F.lit(seed))
     offset = F.col("first_offset") + place % F.col("per_sequence") * F.col("length")
     row = F.col("row").withField("sequence_id", sequence_id).withField("offset", offset)
     return placed.select(row.alias("row")).select("row.*")
@@ -110,7 +121,7 @@ def fullest_combination(stock: Mapping[int, int], room: int) -> Counter[int]:
     return chosen
 
 
-def _lay_out(patterns: Iterator[Pattern]) -> Iterator[_Slots]:
+def _lay_out(patterns: Iterable[Pattern]) -> Iterator[_Slots]:
     used, sequence = Counter(), 0
     for pieces, repeats in patterns:
         offset = 0

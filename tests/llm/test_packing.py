@@ -5,6 +5,7 @@ import random
 from array import array
 from collections import Counter
 from pathlib import Path
+from zlib import crc32
 
 import pyarrow as pa
 import pytest
@@ -18,6 +19,7 @@ from factorloom.llm.packing import (
     pack_pieces,
     plan_patterns,
 )
+from factorloom.llm.queries import packing_manifest
 from factorloom.llm.tokens import CachingEncoder, token_pieces
 from tests.llm.corpus import ODD_ROWS, documents, prose
 from tests.support import assert_same_rows, tuples
@@ -94,6 +96,24 @@ def test_a_hot_length_and_repeated_rows_each_get_their_own_place(spark, as_if_la
     assert tuples(packed, "sequence_id", "offset", "row") == expected
 
 
+def test_copies_meet_only_by_chance_and_sequences_come_in_random_order(spark):
+    pieces = [(n, 0, 2 + 3 * (n < 1000)) for n in range(2000)] * 2
+    packed = pack_pieces(documents(spark, pieces, PIECES), 10)
+    rows = tuples(packed, "doc_id", "sequence_id")
+    # Of 1,400 sequences, a copy's own and the two beside it would hold about seven of the others.
+    assert sum(second - first < 2 for (_, first), (_, second) in zip(rows[::2], rows[1::2])) < 20
+    assert {sequence_id for _, sequence_id in rows} == set(range(1400))
+    assert 900 < sum(sequence_id < 700 for _, sequence_id in rows[:2000]) < 1100
+
+
+def test_the_manifest_has_the_checksum_of_each_pieces_ids(spark):
+    text = prose(1, 2000)
+    ids = [*Tokenizer.from_file(tokenizer_path()).encode(text, add_special_tokens=False).ids, 0]
+    found = tuples(packing_manifest(documents(spark, [(1, text)])), "start", "length", "ids_crc32")
+    assert len(found) > 1 and sum(length for _, length, _ in found) == len(ids)
+    assert all(crc == crc32(array("I", ids[start:][:length])) for start, length, crc in found)
+
+
 def test_a_piece_that_cannot_fit_is_an_error(spark):
     with pytest.raises(ValueError, match="2 pieces"):
         pack_pieces(documents(spark, [(1, 0, 11), (2, 0, None), (3, 0, 10)], PIECES), 10)
