@@ -12,23 +12,32 @@ _LOOKALIKES = {
     **str.maketrans("αικνορυΑΒΕΖΗΙΚΜΝΟΡΤΥΧ", "aikvopuABEZHIKMNOPTYX"),
     **str.maketrans("‐‒–−。", "----."),
 }
-_DIGIT_NAMES = ("zero", "one", "two", "three", "four", "five", "six", "seven", "eight", "nine")
+# The digits from 0 to 9 in English, and in German, French and Spanish.
+_ENGLISH = "zero one two three four five six seven eight nine".split()
+_OTHER_LANGUAGES = (
+    "null eins zwei drei vier fünf sechs sieben acht neun".split(),
+    "zéro un deux trois quatre cinq six sept huit neuf".split(),
+    "cero uno dos tres cuatro cinco seis siete ocho nueve".split(),
+)
+_DIGITS = {name: str(n) for names in (_ENGLISH, *_OTHER_LANGUAGES) for n, name in enumerate(names)}
+_DIGITS["oh"] = "0"
 
-_NAME = "|".join(_DIGIT_NAMES)
-_AT = r" ?[\[({<] ?(?:at|@) ?[\])}>] ?"
-_DOT = r"(?: ?[\[({<] ?(?:dot|\.) ?[\])}>] ?| dot )"
-_ANY_CASE = re.ASCII | re.IGNORECASE
+_NAME = "|".join(_DIGITS)
+_GAP = " {0,4}"
+_AT = rf"{_GAP}[\[({{<]{_GAP}(?:at|@){_GAP}[\])}}>]{_GAP}"
+_DOT = rf"(?:{_GAP}[\[({{<]{_GAP}(?:dot|\.){_GAP}[\])}}>]{_GAP}| {_GAP}dot {_GAP})"
 
 # Everything but ASCII and accented Latin letters.
 _FOREIGN = re.compile(r"[^\x00-\x7F\xC0-ſ]")
-_SPELLED_DIGIT = re.compile(rf"\b({_NAME})\b(?:[ -](?=(?:{_NAME})\b))?", _ANY_CASE)
+_SPELLED_DIGIT = re.compile(rf"(?<!\w)({_NAME})\b(?:[ -]{_GAP}(?=(?:{_NAME})\b))?")
+_AFTER_A_NAME = re.compile(rf"\b(?:{_NAME})[ -]{_GAP}\Z")
 # A bare "at" is ordinary prose unless the domain after it is disguised too.
 _SPELLED_SIGN = re.compile(
-    rf"(?=[ \[({{<p])(?:"
-    rf"(?P<at>{_AT}| @ | at (?=[a-z0-9.-]++{_DOT}[a-z]))"
+    rf"(?=[ \[({{<p])(?={_GAP} ?(?:[\[({{<@]|at |dot |plus))(?:"
+    rf"(?P<at>{_AT}| {_GAP}(?:@ {_GAP}|at {_GAP}(?=[a-z0-9.-]++{_DOT}[a-z])))"
     rf"|(?P<dot>{_DOT})"
     rf"|(?P<plus>\bplus ?(?=[0-9])))",
-    _ANY_CASE,
+    re.ASCII,
 )
 _SIGNS = {"at": "@", "dot": ".", "plus": "+"}
 
@@ -56,16 +65,12 @@ class Undisguised(NamedTuple):
 
 
 def undisguise(text: str) -> Undisguised:
-    """Normalise homoglyphs, then English digit names, then spelled-out @, . and + signs."""
-    passes = []
-    for pattern, rewrite in (
-        (_FOREIGN, _plain_character),
-        (_SPELLED_DIGIT, lambda match: str(_DIGIT_NAMES.index(match[1].lower()))),
-        (_SPELLED_SIGN, lambda match: _SIGNS[match.lastgroup]),
-    ):
-        text, edits = _transduce(text, pattern, rewrite)
-        passes.append(edits)
-    return Undisguised(text, passes)
+    """Normalise homoglyphs and case, then digits' names, then spelled-out @, . and + signs."""
+    text, glyphs = _transduce(text, _FOREIGN, _plain_character)
+    # The dotted capital I is the one letter whose lower case is longer.
+    text, digits = _transduce(text.replace("İ", "ı").lower(), _SPELLED_DIGIT, _plain_digit)
+    text, signs = _transduce(text, _SPELLED_SIGN, lambda match: _SIGNS[match.lastgroup])
+    return Undisguised(text, [glyphs, digits, signs])
 
 
 def _plain_character(match: re.Match) -> str:
@@ -78,6 +83,15 @@ def _plain_character(match: re.Match) -> str:
     return folded if folded.isascii() else character
 
 
+def _plain_digit(match: re.Match) -> str:
+    """Words like "oh", "un" and "dos" are digits only beside the name of another digit."""
+    name, start = match[1].lower(), match.start()
+    is_followed = match.end(1) < match.end()
+    if name in _ENGLISH or is_followed or _AFTER_A_NAME.search(match.string, start - 12, start):
+        return _DIGITS[name]
+    return match[0]
+
+
 def _transduce(
     text: str, pattern: re.Pattern, rewrite: Callable[[re.Match], str]
 ) -> tuple[str, list[_Edit]]:
@@ -85,7 +99,7 @@ def _transduce(
 
     def replace(match: re.Match) -> str:
         output = rewrite(match)
-        if not len(output) == len(match[0]) == 1:
+        if output != match[0] and not len(output) == len(match[0]) == 1:
             start = edits[-1].end + match.start() - edits[-1].source_end
             edits.append(_Edit(start, start + len(output), *match.span()))
         return output

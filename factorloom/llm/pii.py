@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factorloom.llm.batches import release_memory
+from factorloom.llm.credentials import find_credentials
 from factorloom.llm.disguises import undisguise
 from factorloom.llm.words import text_or_empty
 
@@ -22,6 +23,15 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGIT = re.compile(r"[0-9]")
 
+# An "at" or @ between spaces is usually prose. It makes an address only before a country code or a
+# common top-level domain, and not if the domain starts or ends with an English function word.
+_BARE_AT = re.compile(r"(?i)\w +(?:at|@) +\w")
+_COMMON_ENDINGS = frozenset("com org net edu gov mil int info biz xyz app dev".split())
+_FUNCTION_WORDS = frozenset(
+    "a an the this that each every any some my your his her its our their".split()
+    + "as at be by if in is it of on or so to".split()
+)
+
 _SPANS = "array<struct<kind: string, start: int, end: int, disguised: boolean>>"
 _SPAN = pa.struct(
     {"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "disguised": pa.bool_()}
@@ -33,7 +43,9 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 
     Spans count code points of the original text, end exclusive, and are ordered by kind as in
     KINDS, then by start. A disguised span is one that shows only after `undisguise`; it may
-    overlap a plain one. Null and empty texts have no spans. Repeated rows each get their result.
+    overlap a plain one. Null and empty texts have no spans. Repeated rows each get their result, and
+    an empty table gives none. Other columns are ignored, whatever their names. Time is linear in a
+    text's length, and memory is a few copies of one text.
     """
 
     @F.arrow_udf(_SPANS)
@@ -46,8 +58,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 def redact_personal_data(docs: DataFrame) -> DataFrame:
     """The same rows and columns, with each span in `text` replaced by a tag such as <EMAIL>.
 
-    Overlapping spans become one tag, that of the first. All other characters stay as they are,
-    and a null text stays null.
+    Credentials become <SECRET>. Overlapping spans become one tag, that of the first. All other
+    characters and columns stay as they are, a null text stays null, and an empty table empty.
     """
 
     @F.arrow_udf("string")
@@ -64,10 +76,10 @@ def find_spans(text: str) -> list[tuple[str, int, int, bool]]:
     normal = undisguise(text)
     found = set(plain)
     if normal.text != text:
-        found.update(
-            (kind, *normal.source_span(start, end))
-            for kind, start, end in _identifiers(normal.text)
-        )
+        for kind, *span in _identifiers(normal.text):
+            start, end = normal.source_span(*span)
+            if kind != "email" or _is_address(normal.text[slice(*span)], written=text[start:end]):
+                found.add((kind, start, end))
     in_order = sorted(found, key=lambda span: (KINDS.index(span[0]), span))
     return [(*span, span not in plain) for span in in_order]
 
@@ -75,8 +87,9 @@ def find_spans(text: str) -> list[tuple[str, int, int, bool]]:
 def _redact(text: str | None) -> str | None:
     if not text:
         return text
+    spans = [*find_spans(text), *(("secret", *span) for span in find_credentials(text))]
     parts, done = [], 0
-    for kind, start, end, _ in sorted(find_spans(text), key=lambda span: (span[1], -span[2])):
+    for kind, start, end, *_ in sorted(spans, key=lambda span: (span[1], -span[2])):
         if start >= done:
             parts += [text[done:start], f"<{kind.upper()}>"]
         done = max(done, end)
@@ -105,6 +118,15 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
             floor = domain.start()
 
 
+def _is_address(undisguised: str, written: str) -> bool:
+    """Whether what looks like an e-mail address only without its disguise is likely to be one."""
+    host, *_, ending = undisguised.lower().partition("@")[2].split(".")
+    if len(ending) < 2 or not ending.isalpha():
+        return False
+    is_known = len(ending) == 2 or ending in _COMMON_ENDINGS
+    return not _BARE_AT.search(written) or is_known and _FUNCTION_WORDS.isdisjoint((host, ending))
+
+
 def _is_ip(match: str) -> bool:
     parts = [part.lstrip("0") for part in match.split(".")]
     return all(len(part) <= 3 and int(part or 0) <= 255 for part in parts)

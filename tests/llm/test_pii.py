@@ -44,6 +44,10 @@ def test_plain_spans_are_those_of_the_simple_patterns(text):
     ("kind", "disguised"),
     [
         ("email", "kim [at] example [dot] com"),
+        ("email", "kim  [at]  example  [dot]  com"),
+        ("email", "kim  at  example  dot  de"),
+        ("email", "kim @ example.org"),
+        ("email", "kim ( at ) example ( dot ) museum"),
         ("email", "kim(AT)example.com"),
         ("email", "kim dot lee at mail dot example dot org"),
         ("email", "kim＠ехample．com"),
@@ -53,6 +57,9 @@ def test_plain_spans_are_those_of_the_simple_patterns(text):
         ("card", " ".join(["four two"] * 8)),
         ("card", "４２４２ ٤٢٤٢ 𝟒𝟐𝟒𝟐 4242"),
         ("phone", "plus one two-zero-two Five five five 0 1 four three"),
+        ("phone", "plus one two oh two five five five oh one four oh"),
+        ("phone", "plus eins zwei null zwei fünf fünf fünf null eins vier drei"),
+        ("card", " ".join(["quatre deux"] * 4 + ["cuatro  dos"] * 4)),
     ],
 )
 def test_a_disguised_identifier_maps_back_to_its_own_characters(kind, disguised):
@@ -63,15 +70,39 @@ def test_a_disguised_identifier_maps_back_to_its_own_characters(kind, disguised)
 
 @pytest.mark.parametrize(
     "text",
-    ["look at example.com", "at one, I saw a dot", "4242 4242 4242 4243", "1.2.3.256", "+1 2"],
+    [
+        "look at example.com",
+        "at one, I saw a dot",
+        "Bought 10 shares @ 12.50 each",
+        "Look at the dot product first",
+        "They laughed at the dot com bubble",
+        "Aim at red dot on the wall",
+        "4242 4242 4242 4243",
+        "+1 202 5550 un",
+        "1.2.3.256",
+        "+1 2",
+    ],
 )
 def test_prose_and_invalid_numbers_are_left_alone(text):
     assert find_spans(text) == []
 
 
+def test_only_the_values_of_credentials_are_redacted(spark):
+    # These credentials are made up for the test.
+    ordinary = 'A token: "one" and title = "a_long_harmless_name"'
+    texts = {
+        f'token = "{"0f" * 20}"#': 'token = "<SECRET>"#',
+        "{'DB_Password': 'made-up-42'}": "{'DB_Password': '<SECRET>'}",
+        f"key AKIA{'X' * 16}, ghp_{'x' * 36}.": "key <SECRET>, <SECRET>.",
+        ordinary: ordinary,
+    }
+    redacted = redact_personal_data(documents(spark, enumerate(texts)))
+    assert tuples(redacted, "doc_id", "text") == list(enumerate(texts.values()))
+
+
 def test_long_hostile_texts_take_linear_time():
     started = time.process_time()
-    for unit in ("a", "1", "@", " @a.b", "+1", "0.0", " at a", "one ", "("):
+    for unit in ("a", "1", "@", " @a.b", "+1", "0.0", " at a", "one ", "un, ", "(", " "):
         find_spans(unit * (100_000 // len(unit)) + "@")
     assert time.process_time() - started < 10
 
