@@ -1,10 +1,12 @@
 """Licence scans: which licence a file declares, or else inherits from the directories above it.
 
-Every sentence and every paragraph of a text is a sparse TF-IDF vector, and is compared with the
-templates by cosine. A term weighs the square root of its count times its inverse frequency among
-the licences; a term in no template is as rare as can be. A match also needs half of the template's
-terms, or a lone word such as the German "mit" would pass for a licence. All of it is done in Spark
-expressions.
+Passages of text are sparse TF-IDF vectors, and are compared with templates by cosine. A term weighs
+the square root of its count times its inverse frequency among the licences; a term in no template
+is as rare as can be. A match also needs half of the template's terms, or a lone word such as the
+German "mit" would pass for a licence. All of it is done in Spark expressions.
+
+In an ordinary file, any sentence or paragraph may be a notice. Licences, however, quote and borrow
+from each other, so no passage speaks for a licence file: it must match as a whole, or by its title.
 """
 
 import json
@@ -16,15 +18,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from factorloom.llm.license_templates import RESERVED, TEMPLATES
+from factorloom.llm.license_templates import FULL_TEXTS, RESERVED, TEMPLATES, TITLES
 from factorloom.llm.tables import stored
-from factorloom.llm.words import computed_once, text_or_empty
+from factorloom.llm.words import computed_once, text_digest, text_or_empty
 from factorloom.operators.joins import lookup_join
 
 _TERM = r"[0-9]+(?:\.[0-9]+)?|[a-zÀ-῿぀-힯]+"
 _SENTENCE_END = r"\n|[.!?] "
 _BLANK_LINE = r"\n[ \t\r#*/;-]*\n"
 _LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)(-[^/.]*)?(\.(txt|md|rst|lesser))?$"
+# Copyright lines and web addresses, which differ between copies of one licence.
+_PARTICULARS = r"(?m)^[ \t]*(copyright +(\(c\)|©|[0-9])|©).*|https?://\S+"
+_SPDX_TAG = r"SPDX-License-Identifier: *([\w.+()-]+(?: +(?:OR|AND|WITH) +[\w.+()-]+)*+)"
 _FILE = ["doc_id", "path"]
 _POSTING = "term string, template int, license string, norm double, n_terms int, factor double"
 
@@ -71,25 +76,49 @@ class TemplateIndex:
 
 
 def scan_licenses(
-    files: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES, min_cosine: float = 0.75
+    files: DataFrame,
+    templates: Sequence[tuple[str, str]] = TEMPLATES,
+    min_cosine: float = 0.75,
+    full_texts: Sequence[tuple[str, str]] = FULL_TEXTS,
+    min_file_cosine: float = 0.9,
 ) -> DataFrame:
     """doc_id, path, `license`, `cosine`, `origin` and `declared_in`, from doc_id, path and text.
 
     A file's own notice, anywhere in its text, comes first (origin "own"). Otherwise the nearest
     directory above it that has a LICENSE or COPYING file decides ("inherited"); if that file is not
     recognised the licence is null, for it overrides those further up. With neither, the origin is
-    "none". Of several findings a grant beats a reservation, then the longer match wins.
+    "none". Of several findings a grant beats a reservation, then the longer match wins. `spdx_tag`
+    is the file's first SPDX expression as written, such as "MIT OR Apache-2.0".
+
+    A licence file needs `min_file_cosine`: between all of its text and one of the `full_texts` or
+    `templates`, or between one of its first two paragraphs and the title of a long licence.
 
     Paths are separated by slashes. A null path inherits nothing, and a null text declares nothing.
-    Every row is returned; rows equal in doc_id and path count as one file.
+    Every row is returned, so an empty table gives none; rows equal in doc_id and path count as one
+    file. Other columns are ignored, whatever their names. A task holds a few copies of one text.
     """
-    found = stored(_best_matches(files, TemplateIndex(templates), min_cosine), "license-matches")
-    scanned = lookup_join(files.select(*_FILE), found, _FILE, "left")
+    text, is_license = F.col("text"), F.coalesce(F.col("path").rlike(_LICENSE_FILE), F.lit(False))
+    lowered = computed_once(F.lower(text_or_empty())).alias("text")
+    others = files.where(~is_license).select(*_FILE, lowered)
+    general = F.regexp_replace(text, _PARTICULARS, "")
+    named = files.where(is_license).select(*_FILE, lowered).withColumn("text", general)
+    named = stored(named, "license-files")
+
+    paragraphs = F.split(text, _BLANK_LINE)
+    opening = F.slice(F.filter(paragraphs, lambda paragraph: paragraph.rlike(_TERM)), 1, 2)
+    findings = (
+        _matches(others, F.concat(F.split(text, _SENTENCE_END), paragraphs), templates, min_cosine)
+        .union(_matches(named, F.array(text), [*full_texts, *templates], min_file_cosine))
+        .union(_matches(named, opening, TITLES, min_file_cosine))
+    )
+    found = stored(findings.groupBy(*_FILE).agg(F.max("match").alias("match")), "license-matches")
+    tag = F.when(text.contains("SPDX-"), F.nullif(F.regexp_extract(text, _SPDX_TAG, 1), F.lit("")))
+    scanned = lookup_join(files.select(*_FILE, tag.alias("spdx_tag")), found, _FILE, "left")
     folders = F.array_remove(F.split(F.regexp_extract("path", "^(.*)/", 1), "/"), "")
     scanned = stored(scanned.withColumn("folder", folders), "scanned-files")
 
     declared = (
-        scanned.where(F.col("path").rlike(_LICENSE_FILE))
+        scanned.where(is_license)
         .groupBy(F.col("folder").alias("ancestor"))
         .agg(F.max(F.struct("match", "path")).alias("parent"))
     )
@@ -110,26 +139,25 @@ def scan_licenses(
         ruling.match.cosine.alias("cosine"),
         F.when(is_own, "own").when(has_parent, "inherited").otherwise("none").alias("origin"),
         ruling.path.alias("declared_in"),
+        "spdx_tag",
     )
 
 
-def _best_matches(files: DataFrame, index: TemplateIndex, min_cosine: float) -> DataFrame:
-    """The `match` of each file that has one. Each passage stands for its closest template."""
-    one_row = files.sparkSession.range(1, numPartitions=1)
+def _matches(
+    files: DataFrame, cut: Column, templates: Sequence[tuple[str, str]], min_cosine: float
+) -> DataFrame:
+    """A `match` with its closest template for each passage in the array `cut` that has one."""
+    index, one_row = TemplateIndex(templates), files.sparkSession.range(1, numPartitions=1)
     vocabulary = F.from_json(F.lit(json.dumps(index.idf)), "map<string, double>")
     idf = F.broadcast(one_row.select(F.explode(vocabulary).alias("term", "idf")))
     postings = F.broadcast(one_row.select(F.inline(index.postings())))
 
     # A notice that millions of files carry is scored once.
-    passages = stored(_hopeful_passages(files, index, min_cosine), "license-passages")
-    passage = ["known", "n_unknown"]
-    count = F.size(F.filter("known", lambda term: term == F.col("term")))
-    terms = (
-        passages.select(*passage)
-        .distinct()
-        .withColumn("term", F.explode(F.array_distinct("known")))
-        .withColumn("count", computed_once(count))
-    )
+    key = text_digest(F.concat_ws(" ", "known")).alias("key")
+    passages = stored(_hopeful(files, cut, index, min_cosine).select("*", key), "license-passages")
+    passage = ["key", "n_unknown"]
+    distinct = passages.select(*passage, "known").distinct()
+    terms = distinct.withColumn("term", F.explode("known")).groupBy(*passage, "term").count()
     squares = F.sum(F.col("count") * F.col("idf") ** 2) + F.col("n_unknown") * index.unknown_idf**2
     lengths = terms.join(idf, "term").groupBy(*passage).agg(F.sqrt(squares).alias("length"))
     products = (
@@ -148,20 +176,18 @@ def _best_matches(files: DataFrame, index: TemplateIndex, min_cosine: float) ->
     )
     is_grant, strength = F.col("license") != RESERVED, F.col("cosine") * F.col("norm")
     match = F.struct(is_grant.alias("is_grant"), strength.alias("strength"), "license", "cosine")
-    return lookup_join(passages, closest, passage).groupBy(*_FILE).agg(F.max(match).alias("match"))
+    return lookup_join(passages, closest, passage).select(*_FILE, match.alias("match"))
 
 
-def _hopeful_passages(files: DataFrame, index: TemplateIndex, min_cosine: float) -> DataFrame:
+def _hopeful(files: DataFrame, cut: Column, index: TemplateIndex, min_cosine: float) -> DataFrame:
     """The passages' `known` terms and how many others they have. Both filters are exact.
 
     No term outweighs an unknown one, so the squared cosine is at most the share of known terms.
     """
     text = F.col("text")
-    passages = F.concat(F.split(text, _SENTENCE_END), F.split(text, _BLANK_LINE))
     known = F.filter("terms", lambda term: term.isin(sorted(index.idf)))
     return (
-        files.select(*_FILE, computed_once(F.lower(text_or_empty())).alias("text"))
-        .select(*_FILE, F.explode(passages).alias("text"))
+        files.select(*_FILE, F.explode(cut).alias("text"))
         .select(*_FILE, computed_once(F.regexp_extract_all(text, F.lit(_TERM), 0)).alias("terms"))
         .select(*_FILE, F.size("terms").alias("n_terms"), computed_once(known).alias("known"))
         .where(F.size("known") >= min_cosine**2 * F.col("n_terms"))

@@ -1,16 +1,26 @@
-"""Licence matching and inheritance. All files, authors and notices are made up for the tests."""
+"""Licence matching and inheritance. But for the system's licences, all files are made up."""
 
 import math
 import random
 import re
 from collections import Counter
+from pathlib import Path, PurePosixPath
 
-from factorloom.llm.license_templates import RESERVED, TEMPLATES
+import pytest
+
+from factorloom.llm.license_templates import FULL_TEXTS, RESERVED, TEMPLATES
 from factorloom.llm.licenses import TemplateIndex, scan_licenses
 from tests.llm.corpus import ODD_ROWS, documents, edited, prose
 from tests.support import assert_same_rows, tuples
 
 FILES = "doc_id bigint, path string, text string"
+SYSTEM_FOLDER = Path("/usr/share/common-licenses")
+SYSTEM_LICENSES = {
+    "Artistic": None,
+    "BSD": "BSD-3-Clause",
+    **{name: f"{name}.0" for name in ("GPL-1", "GPL-2", "GPL-3", "LGPL-2", "LGPL-3")},
+    **{n: n for n in "Apache-2.0 CC0-1.0 GFDL-1.2 GFDL-1.3 LGPL-2.1 MPL-1.1 MPL-2.0".split()},
+}
 WRAPPED_HEADER = """/*
  * Copyright 2020 Example Works. All rights reserved.
  *
@@ -65,5 +75,37 @@ def test_cosines_equal_a_dense_comparison_with_every_template(spark):
     assert_same_rows(tuples(found, "doc_id", "cosine"), expected)
 
 
+@pytest.mark.skipif(not SYSTEM_FOLDER.exists(), reason="needs the licence texts of a Debian system")
+def test_real_licence_files_are_named_rightly_or_left_unknown(spark):
+    texts = {name: (SYSTEM_FOLDER / name).read_text() for name in SYSTEM_LICENSES}
+    texts |= {
+        "mit": f"MIT License\n\nCopyright (c) 2020 Example Works\n\n{dict(FULL_TEXTS)['MIT']}",
+        "mostly other terms": f"{prose(1, 300)}\n\nReleased under the MIT License.",
+    }
+    expected = SYSTEM_LICENSES | {"mit": "MIT", "mostly other terms": None}
+    files = documents(spark, [(0, f"{name}/COPYING", text) for name, text in texts.items()], FILES)
+    found = tuples(scan_licenses(files), "path", "license")
+    assert {path.removesuffix("/COPYING"): name for path, name in found} == expected
+
+
+def test_inheritance_equals_walking_up_a_random_tree(spark):
+    generator, tag = random.Random(3), "(MIT OR Apache-2.0) AND GPL-2.0-or-later"
+    notices = {"MIT": "Released under the MIT License.", "ISC": dict(FULL_TEXTS)["ISC"], None: "No"}
+    folders = [PurePosixPath(*generator.choices(["a", "ab", "b"], k=n % 5 + 1)) for n in range(200)]
+    declared = {folder / "LICENSE": generator.choice(list(notices)) for folder in folders[1:40:3]}
+    rows = [(-1, str(path), notices[name]) for path, name in declared.items()]
+    rows += [(n, str(folder / "code.c"), "") for n, folder in enumerate(folders)]
+    rows += [(-2, "tagged.c", f"/* SPDX-License-Identifier: {tag} */")]
+
+    def walk_up(folder):
+        paths = (ancestor / "LICENSE" for ancestor in (folder, *folder.parents))
+        return next(((declared[p], str(p)) for p in paths if p in declared), (None, None))
+
+    found = scan_licenses(documents(spark, rows, FILES)).collect()
+    inherited = [(row.doc_id, row.license, row.declared_in) for row in found if row.doc_id >= 0]
+    assert_same_rows(inherited, [(n, *walk_up(folder)) for n, folder in enumerate(folders)])
+    assert [row.spdx_tag for row in found if row.spdx_tag] == [tag]
+
+
 def test_an_empty_table_stays_empty(spark):
     assert scan_licenses(documents(spark, [], FILES)).collect() == []
