@@ -2,5 +2,6 @@
 
 Operators read `doc_id` and `text` from a DataFrame and ignore its other columns, whatever their
 names. A null text is an empty one. Words are runs of characters other than ASCII white space.
-Nothing else in the library depends on this subpackage.
+Operators on conversations and embeddings read those tables' columns in the same way. Nothing else
+in the library depends on this subpackage.
 """

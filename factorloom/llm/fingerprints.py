@@ -80,7 +80,8 @@ def fingerprint_classes(
     Texts that share a band with another are candidates, and two of them match if the exact Jaccard
     similarity of their shingle sets reaches the threshold. Equal texts always share a class, null
     and empty ones included. Repeated rows each get their result, and a class of null ids only has
-    a null class id.
+    a null class id. An empty table gives no rows, and other columns are ignored, whatever their
+    names. A text is hashed whole, which takes memory in proportion to its length.
     """
 
     @F.arrow_udf("array<long>")

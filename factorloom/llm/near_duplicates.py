@@ -25,7 +25,11 @@ _SHINGLES_PER_STEP = 256
 
 @dataclass(frozen=True)
 class WeightedMinHash:
-    """Texts match from `threshold` on. They are sampled `n_bands` * `band_size` times."""
+    """Texts match from `threshold` on. They are sampled `n_bands` * `band_size` times.
+
+    One changed word spoils `width` shingles, so the defaults allow for about one word in fifty. For
+    looser copies, lower the threshold and use more and smaller bands, such as 0.5 with 32 of 3.
+    """
 
     width: int = 5
     threshold: float = 0.8
@@ -76,7 +80,9 @@ def near_duplicate_classes(
     threshold. A class holds all that chains of matches connect; its smallest doc_id names it and
     is kept. Equal texts always share a class, null and empty ones included. A text of fewer words
     than a shingle is one shingle; one without words matches only its exact copies. Null ids rank
-    last, and repeated rows each get their result.
+    last, and repeated rows each get their result. An empty table gives no rows, and other columns
+    are ignored, whatever their names. A task holds a block of about 2 MB of whole texts with their
+    hashes; a longer text makes its block larger.
     """
     return _classify(docs, settings).drop("digest")
 

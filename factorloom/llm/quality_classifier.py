@@ -72,6 +72,8 @@ def score_quality(
 
     A score depends on the text alone; a null text scores as the empty one. Repeated rows are each
     scored. Without any positive among the documents nothing can be learned, and all score 0.5.
+    An empty table gives no rows, and other columns are ignored, whatever their names. A text is
+    measured whole, which takes memory in proportion to its length.
     """
     positives = positive_ids.select("doc_id", F.lit(True).alias("positive")).distinct()
     examples = with_features(docs).join(positives, "doc_id", "left")

@@ -61,7 +61,9 @@ def judge_documents(
     the lines with a word that equal an earlier line, and `n_repeat_words` the words inside any
     three-word sequence that occurs twice. `base_failed` marks a text that is too short or too
     repetitive; `kept` also needs `log_ratio` to reach the threshold. A null or empty text measures
-    0 throughout and is too short. Repeated rows each get the same verdict.
+    0 throughout and is too short. Repeated rows each get the same verdict, an empty table gives no
+    rows, and other columns are ignored, whatever their names. A task holds one text at a time, with
+    a few arrays as long as its words.
     """
     return _judge(docs, F.col("doc_id"), log_ratios, rules)
 

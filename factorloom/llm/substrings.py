@@ -33,7 +33,9 @@ def remove_repeated_passages(docs: DataFrame, width: int = 20) -> DataFrame:
 
     Every row is returned. A null text comes back empty, and one of under `width` words whole.
     Null ids come last. Rows equal in doc_id and text are one document and get the same result;
-    different texts under one doc_id are ordered by their hashes.
+    different texts under one doc_id are ordered by their hashes. An empty table gives no rows, and
+    other columns are ignored, whatever their names. A task holds a block of about 2 MB of whole
+    texts with their hashes; a longer text makes its block larger.
     """
     texts = docs.select(
         "doc_id",

@@ -1,14 +1,17 @@
 """The quality rules and the quality classifier, on made-up prose and deliberately spoiled text."""
 
+import math
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from factorloom.llm import queries
 from factorloom.llm.quality_classifier import (
     Learning,
+    _risk_slopes,
     fit_quality_model,
     score_quality,
     with_features,
@@ -16,7 +19,7 @@ from factorloom.llm.quality_classifier import (
 from factorloom.llm.quality_rules import fit_log_ratios, judge_documents, keep_good_documents
 from factorloom.llm.tables import read_documents, read_labels
 from tests.llm.corpus import ODD_ROWS, documents, prose, words
-from tests.support import assert_same_rows, pairwise_auc, tuples
+from tests.support import assert_same_rows, frame, pairwise_auc, tuples
 
 CLEAN = [(n, prose(n, 60 + 3 * (n % 100))) for n in range(300)]
 LITTER = ["### ", " | ", "$$$ "]
@@ -64,6 +67,38 @@ def test_the_rules_keep_exactly_the_text_that_is_like_the_trusted(spark, others)
     assert tuples(kept, "doc_id", "text") == CLEAN
 
 
+def test_the_log_ratio_equals_counting_every_token_and_pair(spark):
+    def grams(text):
+        tokens = re.findall(r"[^\s,.#|$]+|[,.#|$]+", text)
+        return [(token, None) for token in tokens] + list(zip(tokens, [*tokens[1:], None]))
+
+    trusted, raw = CLEAN[:3], CLEAN[:6] + SPOILED[:3]
+    seen = frame(spark, "a string, b string", {gram for _, text in raw for gram in grams(text)})
+    bucket = {(a, b): n for a, b, n in seen.selectExpr("*", "pmod(hash(a, b), 64)").collect()}
+    good, usual = (Counter(bucket[g] for _, t in rows for g in grams(t)) for rows in (trusted, raw))
+    scale = good.total() / usual.total()
+    ratios = [math.log((good[n] + 20) / (usual[n] * scale + 20)) for n in range(64)]
+    fitted = fit_log_ratios(documents(spark, trusted), documents(spark, raw), n_buckets=64)
+    assert fitted == pytest.approx(ratios)
+    means = {n: np.mean([ratios[bucket[gram]] for gram in grams(text)]) for n, text in raw}
+    judged = judge_documents(documents(spark, raw), fitted)
+    assert dict(tuples(judged, "doc_id", "log_ratio")) == pytest.approx(means, abs=1e-4)
+
+
+@pytest.mark.parametrize("corpus_odds", [1.0, -4.0], ids=["risk", "climbing back from below 0"])
+def test_the_slopes_are_the_derivatives_of_the_non_negative_risk(corpus_odds):
+    def objective(log_odds):
+        positive, unlabelled = (1 / (1 + np.exp(-log_odds))).mean(axis=1)
+        on_bad_text = unlabelled - 0.6 * positive
+        return 0.6 * (1 - positive) + on_bad_text if on_bad_text >= 0 else -on_bad_text
+
+    log_odds = np.array([[0.5, 2.0, -1.0], [corpus_odds, corpus_odds - 1, corpus_odds + 1]])
+    nudges = 1e-6 * np.eye(6).reshape(6, 2, 3)
+    numeric = [(objective(log_odds + step) - objective(log_odds - step)) / 2e-6 for step in nudges]
+    slopes = np.concatenate(_risk_slopes(0.6)(*(1 / (1 + np.exp(-log_odds))))) / 3
+    assert slopes.tolist() == pytest.approx(numeric, abs=1e-7)
+
+
 def test_without_trusted_text_only_the_base_rules_apply(spark):
     nothing = documents(spark, [])
     assert fit_log_ratios(nothing, documents(spark, SPOILED), n_buckets=3) == [0.0] * 3
@@ -80,7 +115,8 @@ def test_the_classifier_finds_the_prior_and_the_bad_text_without_a_bad_example(s
 
 
 def test_every_row_gets_a_score_from_its_text_alone(spark):
-    docs = documents(spark, [*CLEAN[:40], *SPOILED[:10], *ODD_ROWS, (777, CLEAN[0][1])])
+    added = [(777, CLEAN[0][1]), (778, f"{prose(1, 1000)} " * 400)]
+    docs = documents(spark, [*CLEAN[:40], *SPOILED[:10], *ODD_ROWS, *added])
     scores = tuples(score_quality(docs, documents(spark, [*CLEAN[:20], CLEAN[0], (None, "")])))
     assert len(scores) == docs.count() and all(0 <= score <= 1 for _, score in scores)
     assert dict(scores)[777] == dict(scores)[0] and dict(scores)[9001] == dict(scores)[9002]
