@@ -25,8 +25,8 @@ def spark():
     options = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
-        # Thousands of tiny jobs end before the JVM's optimizing compiler would pay off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        # Hundreds of queries generate more code than the JVM has room for by default.
+        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=1g",
     }
     session = build_session("factorloom-tests", "local[*]", options)
     session.sparkContext.setLogLevel("OFF")
