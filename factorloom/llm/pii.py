@@ -43,9 +43,9 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 
     Spans count code points of the original text, end exclusive, and are ordered by kind as in
     KINDS, then by start. A disguised span is one that shows only after `undisguise`; it may
-    overlap a plain one. Null and empty texts have no spans. Repeated rows each get their result, and
-    an empty table gives none. Other columns are ignored, whatever their names. Time is linear in a
-    text's length, and memory is a few copies of one text.
+    overlap a plain one. Null and empty texts have no spans. Repeated rows each get their result,
+    and an empty table gives none. Other columns are ignored, whatever their names. Time is linear
+    in a text's length, and memory is a few copies of one text.
     """
 
     @F.arrow_udf(_SPANS)

@@ -64,7 +64,7 @@ def test_deep_branches_across_three_levels_of_bands_with_odd_rows(spark, as_if_l
     for _ in range(60):
         stem = generator.choice(paths)[: generator.randrange(16)]
         paths.append(stem + generator.choices(["a", "b c", ""], k=generator.randrange(9)))
-    rows = [(n * 30_000, 2 * d, "user", t) for n, own in enumerate(paths) for d, t in enumerate(own)]
+    rows = [(n * 30_000, d, "user", t) for n, own in enumerate(paths) for d, t in enumerate(own)]
     rows += [(-n * 20_000, 0, "user", "a") for n in range(1, 30)]
     rows += [(1, None, None, None), (1, 5, "user", "b"), *[(1, 5, "user", "a")] * 2]
     rows += [(2, 0, "", ""), (3, 0, "us", "er:a"), (4, 0, "us:er", "a"), (None, 0, "tool", "😀")]
