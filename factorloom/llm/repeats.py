@@ -2,14 +2,16 @@
 
 A row per window would make a shuffle of four times the corpus. So the texts are dealt into blocks
 of about 2 MB. Each block folds its own repeats and sends its distinct hashes, as arrays, to the
-buckets that count them. Only the hashes counted twice or more, a small share, are sent back. A
-passage that fills a third of the corpus thus reaches its bucket just once per block.
+buckets that count them. Only the hashes counted twice or more, a small share, are sent back.
 
-The arrays shorten as the blocks multiply. From about 500 GB of text on they hold a hash or two, and
-the shuffle, though still in proportion to the corpus, is no smaller than a row per window.
+No bucket hears from more than 16,384 senders. More blocks than that form groups with buckets of
+their own, which fold the group's repeats and send them on as if they were blocks; the totals come
+back the same way. So even a passage that is in every block overloads no task, and the arrays do not
+dwindle as the blocks multiply. One such level counts 32 GB of text, and two count 500 TB.
 """
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -24,6 +26,7 @@ from factorloom.llm.words import text_or_empty
 from factorloom.session import task_count
 
 _BLOCK_BYTES = 2_000_000
+_MAX_SENDERS = 2**14
 _PARCELS = "sender long, receiver long, hashes array<long>, counts array<long>"
 
 
@@ -45,6 +48,17 @@ def block_count(docs: DataFrame) -> int:
     return max(-(-n_bytes // _BLOCK_BYTES), task_count(docs.sparkSession))
 
 
+def group_spans(n_blocks: int) -> list[int]:
+    """How many consecutive blocks make a group, level by level. The last group holds them all."""
+    n_levels = 1
+    while _MAX_SENDERS**n_levels < n_blocks:
+        n_levels += 1
+    n_senders = math.floor(n_blocks ** (1 / n_levels))
+    while n_senders**n_levels < n_blocks:
+        n_senders += 1
+    return [n_senders**level for level in range(1, n_levels + 1)]
+
+
 def apply_with_counts(
     texts: DataFrame,
     n_blocks: int,
@@ -56,25 +70,59 @@ def apply_with_counts(
 
     `texts` has the columns `text` and `block`, from 0 to below `n_blocks`. It is evaluated twice.
     """
+    spans = group_spans(n_blocks)
 
     def send(key: tuple[pa.Scalar], block: pa.Table) -> pa.Table:
         release_memory()
         hashes, counts = np.unique(hashes_of(block["text"].combine_chunks()), return_counts=True)
-        return _parcels(key[0], ((hashes >> 32) * n_blocks) >> 32, hashes, counts)
+        return _to_buckets(key[0], spans[0], hashes, counts)
+
+    def receive(block: pa.Table, parcels: pa.Table) -> pa.Table:
+        return finish(block, _repeats_in(parcels))
+
+    replies = _replies(texts.groupBy("block").applyInArrow(send, _PARCELS), spans[1:])
+    return texts.groupBy("block").cogroup(replies.groupBy("receiver")).applyInArrow(receive, schema)
+
+
+def _replies(sent: DataFrame, wider_spans: Sequence[int]) -> DataFrame:
+    """Parcels that give each sender the corpus-wide counts of those of its hashes that repeat."""
 
     def count(key: tuple[pa.Scalar], parcels: pa.Table) -> pa.Table:
         hashes, counts = _contents(parcels)
         codes, _ = pd.factorize(hashes.values)
         totals = np.bincount(codes, counts.values).astype(np.int64)[codes]
-        senders, repeated = parcels["sender"].to_numpy()[hashes.owners()], totals > 1
-        return _parcels(key[0], senders[repeated], hashes.values[repeated], totals[repeated])
+        return _to_senders(key[0], parcels["sender"], hashes, totals)
 
-    def receive(block: pa.Table, parcels: pa.Table) -> pa.Table:
-        return finish(block, RepeatCounts(*(part.values for part in _contents(parcels))))
+    def pass_on(key: tuple[pa.Scalar], parcels: pa.Table) -> pa.Table:
+        hashes, counts = _contents(parcels)
+        distinct, codes = np.unique(hashes.values.view(np.uint64), return_inverse=True)
+        sums = np.bincount(codes, counts.values).astype(np.int64)
+        return _to_buckets(key[0], wider_spans[0], distinct, sums)
+
+    def pass_back(key: tuple[pa.Scalar], parcels: pa.Table, answers: pa.Table) -> pa.Table:
+        hashes, _ = _contents(parcels)
+        totals = _repeats_in(answers).of(hashes.values)
+        return _to_senders(key[0], parcels["sender"], hashes, totals)
+
+    if not wider_spans:
+        return stored(sent.groupBy("receiver").applyInArrow(count, _PARCELS), "repeat-counts")
+    buckets = stored(sent, "group-hashes").groupBy("receiver")
+    answers = _replies(buckets.applyInArrow(pass_on, _PARCELS), wider_spans[1:])
+    answered = buckets.cogroup(answers.groupBy("receiver"))
+    return stored(answered.applyInArrow(pass_back, _PARCELS), "repeat-counts")
 
-    sent = texts.groupBy("block").applyInArrow(send, _PARCELS)
-    replies = stored(sent.groupBy("receiver").applyInArrow(count, _PARCELS), "repeat-counts")
-    return texts.groupBy("block").cogroup(replies.groupBy("receiver")).applyInArrow(receive, schema)
+
+def _to_buckets(sender: pa.Scalar, span: int, hashes: np.ndarray, counts: np.ndarray) -> pa.Table:
+    """Deal ascending hashes, by their leading bits, to the `span` buckets of the sender's group."""
+    first_bucket = sender.as_py() // span * span
+    return _parcels(sender, first_bucket + (((hashes >> 32) * span) >> 32), hashes, counts)
+
+
+def _to_senders(
+    bucket: pa.Scalar, senders: pa.ChunkedArray, hashes: Ragged, totals: np.ndarray
+) -> pa.Table:
+    receivers, repeated = senders.to_numpy()[hashes.owners()], totals > 1
+    return _parcels(bucket, receivers[repeated], hashes.values[repeated], totals[repeated])
 
 
 def _parcels(
@@ -96,3 +144,7 @@ def _parcels(
 
 def _contents(parcels: pa.Table) -> list[Ragged]:
     return [ragged(parcels[name].combine_chunks()) for name in ("hashes", "counts")]
+
+
+def _repeats_in(replies: pa.Table) -> RepeatCounts:
+    return RepeatCounts(*(part.values for part in _contents(replies)))

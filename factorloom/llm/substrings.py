@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from factorloom.llm import batches
-from factorloom.llm.repeats import RepeatCounts, apply_with_counts, block_count
+from factorloom.llm.repeats import RepeatCounts, apply_with_counts, block_count, group_spans
 from factorloom.llm.tables import keeping_only_the_result, stored
 from factorloom.llm.words import WORD, text_or_empty
 
@@ -90,18 +90,22 @@ def _later_windows(texts: DataFrame, width: int) -> DataFrame:
         return pa.Table.from_pandas(runs, preserve_index=False)
 
     n_blocks = block_count(texts)
+    block = F.pmod(F.xxhash64(*_DOCUMENT), F.lit(n_blocks))
     repeated = apply_with_counts(
-        texts.withColumn("block", F.pmod(F.xxhash64(*_DOCUMENT), F.lit(n_blocks))),
+        texts.withColumn("block", block),
         n_blocks,
         lambda texts: windows_of(texts).values,
         list_repeated,
         "order_id long, text_hash long, low long, high long, start int, later boolean, length int",
     )
-    # A window that follows an equal one in its own block is settled, and is salted out of the way.
-    salt = F.when(F.col("later"), F.col("order_id")).alias("salt")
+    windows, is_later = stored(repeated, "window-hashes"), F.col("later")
     place = F.rank().over(Window.partitionBy("low", "high", "salt").orderBy(*_DOCUMENT, "start"))
-    ranked = stored(repeated, "window-hashes").select("*", salt).withColumn("place", place)
-    later = ranked.where("later or place > 1").withColumn("end", F.col("start") + F.col("length"))
+    # Of equal windows, only the first of each block, and then of each group of blocks, goes on to
+    # meet the others. The rest are settled, and are salted out of the way.
+    for span in group_spans(n_blocks):
+        salt = F.when(is_later, -1 - block).otherwise(block - block % span)
+        windows = windows.withColumn("salt", salt).withColumn("later", is_later | (place > 1))
+    later = windows.where(is_later).withColumn("end", F.col("start") + F.col("length"))
     bounds = [F.sort_array(F.collect_list(side)).alias(f"{side}s") for side in ("start", "end")]
     return later.groupBy(*_DOCUMENT).agg(*bounds)
 

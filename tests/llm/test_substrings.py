@@ -2,7 +2,7 @@
 
 import random
 
-from factorloom.llm import batches
+from factorloom.llm import batches, repeats
 from factorloom.llm.substrings import remove_repeated_passages
 from tests.llm.corpus import ODD_ROWS, documents, prose, words
 from tests.support import assert_same_rows, tuples
@@ -46,6 +46,12 @@ def test_only_the_first_occurrence_stays_however_the_rows_are_batched(spark, con
     assert_equals_brute_force(spark, passages())
 
 
+def test_groups_of_blocks_find_the_same_first_occurrences(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "_MAX_SENDERS", 3)
+    assert len(repeats.group_spans(8)) == 2
+    assert_equals_brute_force(spark, passages())
+
+
 def test_collisions_of_the_counted_hash_change_nothing(spark, monkeypatch):
     def collide_at_first(texts, seed=0, hash_words=batches.hash_words):
         hashes = hash_words(texts, seed)
