@@ -7,7 +7,8 @@ threshold. It is found in two steps, and every link in both is verified on the w
    proportion to a bucket's size, and joins the bulk of every class.
 2. The links that are still missing run between different classes. Two similar texts must share one
    of their rarest shingles (the prefix and position filters of Xiao et al., 2008), so these links
-   are found exactly, and texts that already share a class are never paired.
+   are found exactly, and texts that already share a class are never paired. A shingle that would
+   give a text many partners makes no pairs: its texts are compared in tiles (`crowds.py`).
 """
 
 import numpy as np
@@ -17,11 +18,15 @@ from pyspark.sql import functions as F
 
 from factorloom.llm import batches
 from factorloom.llm.components import component_roots
+from factorloom.llm.crowds import links_in_crowds
 from factorloom.llm.profiles import ROUNDING
 from factorloom.llm.tables import stored
 from factorloom.llm.words import text_digest, text_or_empty
 from factorloom.operators.joins import lookup_join
 
+# A shingle is crowded if more texts than this hold it outside of its main class.
+_MAX_PAIRED_OUTSIDERS = 32
+
 
 def band_keys(signatures: np.ndarray, n_bands: int) -> pa.ListArray:
     """Cut each row of a matrix of signatures into bands, and hash every band to a bucket."""
@@ -41,7 +46,7 @@ def link_profiles(profiles: DataFrame, bands: DataFrame, threshold: float) -> Da
     n_nodes = profiles.count()
     leading = _verified(_pairs_with_leaders(bands), profiles, threshold)
     roots = component_roots(leading, n_nodes)
-    crossing = _verified(_pairs_across_classes(profiles, roots, threshold), profiles, threshold)
+    crossing = _links_across_classes(profiles, roots, threshold)
     roots = component_roots(crossing.union(roots), n_nodes)
     return _with_root(profiles.select("node", "digest"), roots).drop("node")
 
@@ -82,12 +87,28 @@ def _pairs_with_leaders(bands: DataFrame) -> DataFrame:
     return led.select("a", F.col("node").alias("b"))
 
 
-def _pairs_across_classes(profiles: DataFrame, roots: DataFrame, threshold: float) -> DataFrame:
-    """Pairs from different classes that share a rare shingle and have enough weight after it."""
+def _links_across_classes(profiles: DataFrame, roots: DataFrame, threshold: float) -> DataFrame:
+    """Links that connect every two classes between which there is a match."""
+    holders = stored(_contested_shingles(profiles, roots, threshold), "contested-shingles")
+    outsiders = holders.where("root != main")
+    counts = outsiders.groupBy("key").agg(F.count("*").alias("n_outsiders"))
+    crowds = stored(counts.where(F.col("n_outsiders") > _MAX_PAIRED_OUTSIDERS), "crowded-shingles")
+    few = lookup_join(outsiders, crowds.select("key"), ["key"], "left_anti")
+    links = _verified(_pairs_across_classes(holders, few, threshold), profiles, threshold)
+    if crowds.isEmpty():
+        return links
+    return links.union(links_in_crowds(lookup_join(holders, crowds, ["key"]), profiles, threshold))
+
+
+def _can_overlap(rest: Column, total: Column, other_total: Column, threshold: float) -> Column:
+    return rest * (1 + threshold) >= (threshold - ROUNDING) * (total + other_total)
 
-    def can_overlap(rest: Column, total: Column, other_total: Column) -> Column:
-        return rest * (1 + threshold) >= (threshold - ROUNDING) * (total + other_total)
 
+def _contested_shingles(profiles: DataFrame, roots: DataFrame, threshold: float) -> DataFrame:
+    """The rare shingles that several classes hold, with the holders that could match from there.
+
+    A shingle's `main` class is the one that holds it most often.
+    """
     rarest = F.arrays_zip(F.slice("shingles", 1, F.size("rests")), "rests").alias("rarest")
     members = _with_root(profiles.select("node", "total", rarest), roots).select(
         "node", "root", "total", F.inline("rarest").alias("key", "rest")
@@ -104,17 +125,19 @@ def _pairs_across_classes(profiles: DataFrame, roots: DataFrame, threshold: floa
         )
         .where("n_classes > 1")
     )
-    hopeful = lookup_join(members, contested, ["key"]).where(
-        can_overlap(F.col("rest"), F.col("total"), F.col("lightest"))
+    return lookup_join(members, contested, ["key"]).where(
+        _can_overlap(F.col("rest"), F.col("total"), F.col("lightest"), threshold)
     )
-    hopeful = stored(hopeful, "contested-shingles")
 
+
+def _pairs_across_classes(holders: DataFrame, outsiders: DataFrame, threshold: float) -> DataFrame:
+    """Pairs from different classes that share a rare shingle and have enough weight after it."""
     one, other = F.col("one"), F.col("other")
-    outsiders = hopeful.where("root != main").select("key", F.struct("*").alias("other"))
-    pairs = lookup_join(hopeful.select("key", F.struct("*").alias("one")), outsiders, ["key"])
+    others = outsiders.select("key", F.struct("*").alias("other"))
+    pairs = lookup_join(holders.select("key", F.struct("*").alias("one")), others, ["key"])
     return pairs.where(
         ((one.root == one.main) | (one.root < other.root))
-        & can_overlap(F.least(one.rest, other.rest), one.total, other.total)
+        & _can_overlap(F.least(one.rest, other.rest), one.total, other.total, threshold)
     ).select(F.least(one.node, other.node).alias("a"), F.greatest(one.node, other.node).alias("b"))
 
 

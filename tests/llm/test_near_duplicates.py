@@ -7,9 +7,11 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from factorloom.llm import crowds, linking
 from factorloom.llm.components import component_roots
 from factorloom.llm.near_duplicates import (
     ConsistentSampler,
+    WeightedMinHash,
     drop_near_duplicates,
     near_duplicate_classes,
 )
@@ -21,6 +23,7 @@ from tests.llm.corpus import (
     near_copies,
     prose,
     shingles,
+    words,
 )
 from tests.support import assert_same_rows, frame, tuples
 
@@ -36,9 +39,7 @@ def test_samples_agree_as_often_as_the_weighted_jaccard_similarity(spread):
     assert agreed.mean() == pytest.approx(similarity, abs=0.05)
 
 
-def test_classes_equal_those_of_comparing_all_pairs(spark, configure):
-    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    rows = near_copies()
+def weighted_classes_by_brute_force(rows):
     texts = {text or "" for _, text in rows}
     frequencies = Counter(shingle for text in texts for shingle in set(shingles(text)))
 
@@ -48,12 +49,48 @@ def test_classes_equal_those_of_comparing_all_pairs(spark, configure):
             for shingle, count in Counter(shingles(text)).items()
         }
 
-    expected = classes_by_brute_force(rows, tf_idf)
+    return classes_by_brute_force(rows, tf_idf)
+
+
+def test_classes_equal_those_of_comparing_all_pairs(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = near_copies()
+    expected = weighted_classes_by_brute_force(rows)
     found = near_duplicate_classes(documents(spark, rows))
     assert_same_rows(tuples(found, "doc_id", "class_id"), expected)
     assert 50 < Counter(class_id for _, class_id in expected).most_common(1)[0][1] < 170
 
 
+def filled_in(template, seed):
+    """Three words are replaced. Two such texts match only if two of the places are the same."""
+    parts = words(template)
+    for place in random.Random(seed).sample(range(6, len(parts) - 5, 6), 3):
+        parts[place] = f"field{seed}"
+    return " ".join(parts)
+
+
+def test_crowds_just_below_the_threshold_lose_no_link_and_make_few_pairs(spark, monkeypatch):
+    rows = [(n, filled_in(prose(n % 2, 320), n)) for n in range(240)]
+    n_pairs, n_matches, verified = [], [], linking._verified
+
+    def counted(pairs, *arguments):
+        matches = verified(pairs, *arguments)
+        n_pairs.append(pairs.distinct().count())
+        n_matches.append(matches.count())
+        return matches
+
+    monkeypatch.setattr(linking, "_verified", counted)
+    monkeypatch.setattr(crowds, "_TILE_SHINGLES", 8000)
+    # One long band hardly ever collides, which leaves the links to the tiles.
+    found = near_duplicate_classes(documents(spark, rows), WeightedMinHash(n_bands=1, band_size=96))
+    expected = weighted_classes_by_brute_force(rows)
+    assert_same_rows(tuples(found, "doc_id", "class_id"), expected)
+    n_merged = sum(doc_id != class_id for doc_id, class_id in expected)
+    assert 2 * sum(n_matches) < n_merged < 200
+    # Nearly every pair within the two families passes the filters.
+    assert sum(n_pairs) < 0.1 * 2 * math.comb(120, 2)
+
+
 def test_exactly_one_row_of_each_class_stays_with_its_columns(spark):
     text = prose(1, 300)
     docs = documents(spark, [(3, text), (2, edited(text, 1, 1)), (4, prose(2, 300)), *ODD_ROWS])
