@@ -9,13 +9,19 @@ import re
 import uuid
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from factorloom.columns import PANEL_KEY, PRICE_FEATURES
 from factorloom.errors import InputError
 from factorloom.operators import lookback
-from factorloom.operators.bars import current_bars, fetched_before, newer_bars, unreadable_bars
+from factorloom.operators.bars import (
+    current_bars,
+    dated_bars,
+    fetched_before,
+    newer_bars,
+    unreadable_bars,
+)
 from factorloom.operators.factors import with_price_factors
 from factorloom.session import side_by_side
 from factorloom.sources.keyed_table import KeyedTable
@@ -44,33 +50,28 @@ def upsert_bars(deliveries: DataFrame, store_dir: str, batch: str) -> None:
         raise InputError(f"A batch name becomes a folder name, so it cannot be {batch!r}")
     spark = deliveries.sparkSession
     table = bar_table(spark, store_dir)
-    incoming, _ = side_by_side(
+    (changes, counts), _ = side_by_side(
         spark,
-        lambda: materialize(current_bars(deliveries)),
+        lambda: _counted_changes(deliveries, table),
         lambda: write_table(unreadable_bars(deliveries), f"{store_dir}/quarantine/batch={batch}"),
     )
-    changes = incoming.withColumn("is_new", F.lit(True))
-    if table.exists():
-        changes = materialize(newer_bars(incoming, table.read(near=incoming)))
-    counts = changes.agg(
-        F.lit(batch).alias("batch"),
-        F.count_if(F.col("is_new")).alias("n_inserted"),
-        F.count_if(~F.col("is_new")).alias("n_updated"),
-    ).first()
-    table.upsert(changes.drop("is_new"), counts.asDict())
-    logger.info("Applied bar deliveries: %s", counts.asDict())
+    table.upsert(changes, {"batch": batch, **counts})
+    logger.info("Applied the bar deliveries of %s: %s", batch, counts)
 
 
 def catch_up_bars(spark: SparkSession, bars_path: str, store_dir: str, since: date) -> DataFrame:
     """Store what was fetched before `since`, then apply the rest by calendar quarter of arrival."""
     deliveries = DAILY_BARS.read(spark, bars_path)
     table = bar_table(spark, store_dir)
-    if not table.exists():
-        upsert_bars(deliveries.where(fetched_before(since)), store_dir, "initial")
 
-    later = materialize(deliveries.where(~fetched_before(since)))
-    quarter = F.trunc(F.to_date("fetched_at"), "quarter")
-    for start, end in sorted(later.select(quarter, F.add_months(quarter, 3)).distinct().collect()):
+    def store_history() -> None:
+        if not table.exists():
+            upsert_bars(deliveries.where(fetched_before(since)), store_dir, "initial")
+
+    _, (later, quarters) = side_by_side(
+        spark, store_history, lambda: _with_quarters(deliveries.where(~fetched_before(since)))
+    )
+    for start, end in quarters:
         batch = later.where(~fetched_before(start) & fetched_before(end))
         upsert_bars(batch, store_dir, f"{start.year}Q{start.month // 3 + 1}")
     return table.read()
@@ -117,6 +118,29 @@ def catch_up_price_factors(
     return table.read().select(*PANEL_KEY, *PRICE_FEATURES, "is_new")
 
 
+def _counted_changes(deliveries: DataFrame, table: KeyedTable) -> tuple[DataFrame, dict[str, int]]:
+    """Store the bars that the deliveries insert or update, and count both kinds in that pass."""
+    incoming = current_bars(deliveries)
+    changes = incoming.withColumn("is_new", F.lit(True))
+    if table.exists():
+        changes = newer_bars(incoming, table.read(near=dated_bars(deliveries)))
+    # The counts are taken after the last shuffle, where a task that is run again counts only once.
+    counts = Observation()
+    counted = changes.observe(
+        counts,
+        F.count_if(F.col("is_new")).alias("n_inserted"),
+        F.count_if(~F.col("is_new")).alias("n_updated"),
+    )
+    return materialize(counted.drop("is_new")), counts.get
+
+
+def _with_quarters(deliveries: DataFrame) -> tuple[DataFrame, list[tuple[date, date]]]:
+    """The stored deliveries, and the first day of each quarter of arrival and of the next."""
+    stored = materialize(deliveries)
+    quarter = F.trunc(F.to_date("fetched_at"), "quarter")
+    return stored, sorted(stored.select(quarter, F.add_months(quarter, 3)).distinct().collect())
+
+
 def _read_months(table: KeyedTable, months: DataFrame) -> DataFrame:
     """The rows of the given tickers and months. Files of other months are not opened."""
     ends = F.explode(F.array("month", F.last_day("month"))).alias("trade_date")
