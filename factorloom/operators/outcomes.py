@@ -2,8 +2,11 @@
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from factorloom.columns import PANEL_KEY
 from factorloom.functions.numbers import finite, is_price
@@ -13,6 +16,7 @@ from factorloom.operators.metrics import usable_scores
 from factorloom.operators.ordering import running_totals
 from factorloom.operators.rolling import series_window
 from factorloom.operators.signals import is_signal, with_threshold
+from factorloom.operators.spreading import ROWS_PER_TASK, spread, spread_repeats
 from factorloom.settings import LabelRule
 from factorloom.sources.scratch import materialize
 
@@ -21,6 +25,10 @@ RETURN_HORIZONS = (21, 120, 504)
 # The spread compares the stocks above the upper share of a day's ranks with those up to the lower.
 BOTTOM_SHARE, TOP_SHARE = 0.3, 0.7
 
+_DAY_MEASURES = pa.schema(
+    {"place": pa.int32(), "horizon_rows": pa.int32(), "ic": pa.float64(), "spread": pa.float64()}
+)
+
 
 def waits_for_gain(panel: DataFrame, rule: LabelRule = LabelRule()) -> DataFrame:
     """Each priced row with enough prices ahead, and `wait_days` until it first shows the gain.
@@ -79,32 +87,34 @@ def signal_hits(
 
 
 def factor_returns(
-    factors: DataFrame, features: Sequence[str], horizons: Sequence[int] = RETURN_HORIZONS
+    factors: DataFrame,
+    features: Sequence[str],
+    horizons: Sequence[int] = RETURN_HORIZONS,
+    max_day_rows: int = ROWS_PER_TASK,
 ) -> DataFrame:
     """Per feature and horizon, how well the feature orders each day's stocks by later return.
 
     A day's `ic` is the rank correlation of feature and return, and its spread the mean return of
-    the highest-ranked stocks less that of the lowest. Ranks come from running totals, so a day may
-    hold any number of stocks.
+    the highest-ranked stocks less that of the lowest. A day of up to `max_day_rows` is ranked
+    within one task. The ranks of a larger one come from running totals, so it may be of any size.
     """
-    ranked = _with_return_ranks(factors, features, horizons)
-    cells = ranked.select("*", F.posexplode("values").alias("place", "value"))
-    sums = []
-    for h in horizons:
-        rank = F.get(f"ranks{h}", F.col("place"))
-        sums += [
-            F.count(f"return{h}").alias(f"n{h}"),
-            F.struct(
-                F.sum(rank).alias("ranks"),
-                F.sum(rank * rank).alias("squares"),
-                F.sum(f"return{h}").alias("returns"),
-            ).alias(f"sums{h}"),
-        ]
-    ties = cells.where("value is not null").groupBy("trade_date", "place", "value").agg(*sums)
-    ties = running_totals(ties, ["trade_date", "place"], ["value"], [f"n{h}" for h in horizons])
-    measures = F.array(*map(_day_measures, horizons)).alias("measures")
-    days = ties.groupBy("trade_date", "place").agg(measures)
-    measured = days.select("place", F.inline("measures")).where("ic is not null")
+    # One row per day.
+    sizes = factors.groupBy("trade_date").count()
+    n_rows, largest = sizes.agg(F.zeroifnull(F.sum("count")), F.zeroifnull(F.max("count"))).first()
+    values = F.array(*map(finite, features)).cast("array<double>").alias("values")
+    returns = {
+        f"return{h}": F.lead("close_price", h).over(series_window()) / F.col("close_price") - 1
+        for h in horizons
+    }
+    rows = _prices(spread_repeats(factors, ["ticker"]), values)
+    rows = rows.withColumns(returns).drop("ticker", "close_price")
+    if largest <= max_day_rows:
+        measured = _measure_whole_days(rows, n_rows, horizons)
+    else:
+        crowded = F.broadcast(sizes.where(F.col("count") > max_day_rows))
+        small, large = (lookup_join(rows, crowded, ["trade_date"], how) for how in ("anti", "semi"))
+        sliced = _measure_sliced_days(large, len(features), horizons)
+        measured = _measure_whole_days(small, n_rows, horizons).unionByName(sliced)
 
     # A row without a measure keeps every feature and horizon in the report.
     grid = factors.sparkSession.range(len(features), numPartitions=1).select(
@@ -128,23 +138,78 @@ def _prices(panel: DataFrame, *others: Column) -> DataFrame:
     return panel.dropDuplicates(list(PANEL_KEY)).select(*PANEL_KEY, price, *others)
 
 
+def _measure_whole_days(rows: DataFrame, n_rows: int, horizons: Sequence[int]) -> DataFrame:
+    """The `ic` and `spread` of each day, feature and horizon at which both sides vary."""
+
+    def measure(day: pa.Table) -> pa.Table:
+        values = day["values"].combine_chunks().flatten().to_numpy(zero_copy_only=False)
+        features, found = list(map(_tie_numbers, values.reshape(len(day), -1).T)), []
+        for horizon in horizons:
+            returns = day[f"return{horizon}"].to_numpy()
+            outcomes = _tie_numbers(returns)
+            for place, feature in enumerate(features):
+                both = (feature >= 0) & (outcomes >= 0)
+                if measures := _ic_and_spread(feature[both], outcomes[both], returns[both]):
+                    found.append(dict(zip(_DAY_MEASURES.names, (place, horizon, *measures))))
+        return pa.Table.from_pylist(found, _DAY_MEASURES)
+
+    days = spread(rows, ["trade_date"], n_rows).groupBy("trade_date")
+    return days.applyInArrow(measure, from_arrow_schema(_DAY_MEASURES))
+
+
+def _tie_numbers(values: np.ndarray) -> np.ndarray:
+    """Each value's place among the distinct ones, from 0; -1 for a gap."""
+    return np.where(np.isnan(values), -1, np.unique(values, return_inverse=True)[1])
+
+
+def _average_ranks(ties: np.ndarray) -> np.ndarray:
+    sizes = np.bincount(ties)
+    return (sizes.cumsum() - (sizes - 1) / 2)[ties]
+
+
+def _ic_and_spread(
+    feature_ties: np.ndarray, return_ties: np.ndarray, returns: np.ndarray
+) -> tuple[float, float | None] | None:
+    n, ranks = len(returns), _average_ranks(feature_ties)
+    x, y = ranks - (n + 1) / 2, _average_ranks(return_ties) - (n + 1) / 2
+    scale = np.sqrt((x * x).sum() * (y * y).sum())
+    if not scale:
+        return None
+    top, bottom = returns[ranks / n > TOP_SHARE], returns[ranks / n <= BOTTOM_SHARE]
+    return (x * y).sum() / scale, top.mean() - bottom.mean() if len(top) and len(bottom) else None
+
+
+def _measure_sliced_days(rows: DataFrame, n_features: int, horizons: Sequence[int]) -> DataFrame:
+    """The same measures for days that span many tasks."""
+    ranked = _with_return_ranks(materialize(rows), n_features, horizons)
+    cells = ranked.select("*", F.posexplode("values").alias("place", "value"))
+    sums = []
+    for h in horizons:
+        rank = F.get(f"ranks{h}", F.col("place"))
+        sums += [
+            F.count(f"return{h}").alias(f"n{h}"),
+            F.struct(
+                F.sum(rank).alias("ranks"),
+                F.sum(rank * rank).alias("squares"),
+                F.sum(f"return{h}").alias("returns"),
+            ).alias(f"sums{h}"),
+        ]
+    ties = cells.where("value is not null").groupBy("trade_date", "place", "value").agg(*sums)
+    ties = running_totals(ties, ["trade_date", "place"], ["value"], [f"n{h}" for h in horizons])
+    measures = F.array(*map(_day_measures, horizons)).alias("measures")
+    days = ties.groupBy("trade_date", "place").agg(measures)
+    return days.select("place", F.inline("measures")).where("ic is not null")
+
+
 def _centered_rank(count: str) -> Column:
     """The average rank of a tie, less the mean rank of its group."""
     return F.expr(f"{count}_before + ({count} - {count}_total) / 2d")
 
 
-def _with_return_ranks(
-    factors: DataFrame, features: Sequence[str], horizons: Sequence[int]
-) -> DataFrame:
-    """Per horizon h, `return<h>` and `ranks<h>`: its rank among the rows that have each feature."""
-    rows = _prices(factors, F.array(*map(finite, features)).alias("values"))
-    returns = {
-        f"return{h}": F.lead("close_price", h).over(series_window()) / F.col("close_price") - 1
-        for h in horizons
-    }
-    rows = materialize(rows.withColumns(returns).drop("ticker", "close_price"))
-
-    tie, counts = ["trade_date", "horizon", "return"], [f"has{n}" for n in range(len(features))]
+def _with_return_ranks(rows: DataFrame, n_features: int, horizons: Sequence[int]) -> DataFrame:
+    """Per horizon h, add `ranks<h>`: that of `return<h>` among the rows that have each feature."""
+    returns = [f"return{h}" for h in horizons]
+    tie, counts = ["trade_date", "horizon", "return"], [f"has{n}" for n in range(n_features)]
     present = [F.count(F.get("values", n)).alias(name) for n, name in enumerate(counts)]
     long = rows.select("*", F.posexplode(F.array(*returns)).alias("horizon", "return"))
     ties = long.where("return is not null").groupBy(*tie).agg(*present)
@@ -153,7 +218,8 @@ def _with_return_ranks(
     for number, h in enumerate(horizons):
         own = ranks.where(F.col("horizon") == number).drop("horizon")
         own = own.toDF("trade_date", f"return{h}", f"ranks{h}")
-        rows = lookup_join(rows, own, ["trade_date", f"return{h}"], "left")
+        # There is a rank for nearly every row, however small the compressed source makes them look.
+        rows = lookup_join(rows, own.hint("merge"), ["trade_date", f"return{h}"], "left")
     return rows
 
 
