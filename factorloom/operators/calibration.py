@@ -1,40 +1,63 @@
 """Turning scores into probabilities by isotonic regression on each run's earlier folds.
 
 The fit pools neighbouring scores whose share of positives does not rise. Pooling gives the same
-steps in whatever order it is done, so tasks first pool ranges of scores on their own, and only
-their steps, a few for thousands of scores, meet in the task that finishes a history. MLlib's
-isotonic regression fits one history per job and interpolates; here all are fitted at once.
+steps in whatever order it is done, so tasks first pool ranges of scores on their own, for all later
+folds at once, and only their steps, a few for thousands of scores, meet in the task that finishes a
+history. MLlib's isotonic regression fits one history per job and interpolates; here all are fitted
+at once.
 """
 
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factorloom.operators.joins import lookup_join
-from factorloom.operators.metrics import earlier_counts, score_counts
 from factorloom.sources.scratch import materialize
 
 _FOLD = ["run_id", "fold"]
+_BLOCK_NUMBERS = ("after_fold", "up_to_fold", "positives", "negatives")
 
 
 def calibrated_scores(scores: DataFrame) -> DataFrame:
     """Add `calibrated_proba` to usable scores: how often such a score was right in earlier folds.
 
     A score takes the step at or below it, or else the lowest step. A run's first fold has no
-    history, and gets null. The scores are read twice, so store them first if they are costly.
+    history, and gets null. The scores are read three times, so store them first if they are costly.
     """
-    history = earlier_counts(materialize(score_counts(scores, _FOLD)))
     step = F.struct("threshold", (F.col("positives") / F.col("n_rows")).alias("share"))
-    in_order = F.sort_array(F.collect_list(step)).alias("_steps")
-    fits = isotonic_steps(history).groupBy(*_FOLD).agg(in_order)
-    calibrated = _step_at(F.col("_steps"), F.col("prediction_proba")).share
-    fitted = lookup_join(scores, fits, _FOLD, "left")
+    in_order = F.sort_array(F.collect_list(step))
+    fits = isotonic_steps(pooled_histories(scores)).groupBy(*_FOLD)
+    fits = materialize(fits.agg(in_order.threshold.alias("_from"), in_order.share.alias("_shares")))
+    most_steps = fits.agg(F.max(F.array_size("_from"))).first()[0] or 0
+    fitted = _with_step(lookup_join(scores, fits, _FOLD, "left"), most_steps)
+    calibrated = F.get("_shares", F.col("_step"))
     return fitted.select(*scores.columns, calibrated.alias("calibrated_proba"))
 
 
+def pooled_histories(scores: DataFrame) -> DataFrame:
+    """For each run and fold, the score counts of the run's earlier folds, already partly pooled.
+
+    Each score is shuffled once, however many folds follow its own.
+    """
+    order = ["run_id", "threshold"]
+    points = scores.where(F.col("fold").isNotNull()).selectExpr(
+        "run_id", "prediction_proba as threshold", "bigint(fold)", "nvl(target, -1) as target"
+    )
+    schema = points.select(*order, *[F.lit(0).cast("long").alias(n) for n in _BLOCK_NUMBERS]).schema
+    ranges = points.repartitionByRange(*order).sortWithinPartitions(*order)
+    blocks = materialize(ranges.mapInArrow(_pool_batches, schema))
+    folds = blocks.select("run_id", F.col("after_fold").alias("fold")).distinct()
+    return (
+        lookup_join(blocks, folds, ["run_id"])
+        .where("after_fold < fold and fold <= up_to_fold")
+        .groupBy(*_FOLD, "threshold")
+        .agg(F.sum("positives").alias("positives"), F.sum("negatives").alias("negatives"))
+    )
+
+
 def isotonic_steps(counts: DataFrame) -> DataFrame:
     """Pool score counts into steps of `positives` among `n_rows`, each from its `threshold` on."""
     n_rows = (F.col("positives") + F.col("negatives")).alias("n_rows")
@@ -46,6 +69,40 @@ def isotonic_steps(counts: DataFrame) -> DataFrame:
     return pooled(pooled(points.repartitionByRange(*order)).repartition(*_FOLD))
 
 
+def _pool_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pool each batch of sorted scores once per fold that a run has in it.
+
+    The blocks of a fold and those before it serve every fold `after_fold`, `up_to_fold`: the run's
+    next one in the batch. A tie must be pooled as a whole, so the batch's first and last score,
+    which may go on in another batch, stay blocks of their own.
+    """
+    for batch in filter(len, batches):
+        runs = batch["run_id"].dictionary_encode(null_encoding="encode").indices.to_numpy()
+        scores, folds, targets = (column.to_numpy() for column in batch.columns[1:])
+        ties = np.cumsum(_changes(runs) | _changes(scores))
+        stretches = runs + (ties > 1) + (ties == ties[-1])
+
+        numbers, places = np.unique(folds, return_inverse=True)
+        pairs, own = np.unique(runs.astype(np.int64) * len(numbers) + places, return_inverse=True)
+        pair_folds, n_folds = numbers[pairs % len(numbers)], np.bincount(pairs // len(numbers))
+        first_pairs, next_folds = n_folds.cumsum() - n_folds, np.roll(pair_folds, -1)
+        next_folds[first_pairs + n_folds - 1] = np.iinfo(np.int64).max
+
+        is_labelled = (targets == 0) | (targets == 1)
+        for level in range(n_folds.max()):
+            latest = first_pairs[runs] + level
+            rows = np.flatnonzero(is_labelled & (own <= latest) & (level < n_folds[runs]))
+            if not len(rows):
+                continue
+            starts = np.flatnonzero(_changes(ties[rows]))
+            counts = np.add.reduceat(targets[rows] == 1, starts), np.diff(starts, append=len(rows))
+            firsts, positives, sizes = _pool_counts(_changes(stretches[rows[starts]]), *counts)
+            heads = rows[starts[firsts]]
+            served = pair_folds[latest[heads]], next_folds[latest[heads]]
+            columns = [*batch.take(heads).columns[:2], *served, positives, sizes - positives]
+            yield pa.record_batch(columns, ["run_id", "threshold", *_BLOCK_NUMBERS])
+
+
 def _pool_stream(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Only the steps of a batch's last history are carried on, as the next may continue it."""
     carried = []
@@ -59,25 +116,37 @@ def _pool_stream(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _pool(points: pa.Table) -> tuple[pa.Table, int]:
     """The steps of sorted points, and the index of the last history's first step."""
     runs, folds, _, positives, sizes = (column.to_numpy() for column in points.columns)
-    opens_history = np.r_[True, (runs[1:] != runs[:-1]) | (folds[1:] != folds[:-1])]
-    firsts = np.arange(len(points))
+    opens_history = _changes(runs) | _changes(folds)
+    firsts, positives, sizes = _pool_counts(opens_history, positives, sizes)
+    steps = pa.table([*points.take(firsts).columns[:3], positives, sizes], schema=points.schema)
+    return steps, int(np.flatnonzero(opens_history[firsts])[-1])
+
+
+def _pool_counts(
+    is_barrier: np.ndarray, positives: np.ndarray, sizes: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The first point, positives and size of each step. Every barrier starts a new one."""
+    firsts = np.arange(len(sizes))
     while True:
         shares = positives / sizes
-        starts = np.flatnonzero(opens_history[firsts] | np.r_[True, shares[1:] > shares[:-1]])
+        starts = np.flatnonzero(is_barrier[firsts] | np.r_[True, shares[1:] > shares[:-1]])
         if len(starts) == len(firsts):
-            break
+            return firsts, positives, sizes
         firsts = firsts[starts]
         positives, sizes = np.add.reduceat(positives, starts), np.add.reduceat(sizes, starts)
-    steps = pa.table([*points.take(firsts).columns[:3], positives, sizes], schema=points.schema)
-    return steps, int(np.flatnonzero(opens_history[firsts])[-1])
 
 
-def _step_at(steps: Column, score: Column) -> Column:
-    """A binary search for the last step that starts at or below the score."""
+def _changes(values: np.ndarray) -> np.ndarray:
+    return np.r_[True, values[1:] != values[:-1]]
 
-    def advance(found: Column, power: Column) -> Column:
-        ahead = found + F.call_function("shiftleft", F.lit(1), power)
-        return F.when(F.get(steps, ahead).threshold <= score, ahead).otherwise(found)
 
-    powers = F.sequence(F.ceil(F.log2(F.array_size(steps))).cast("int"), F.lit(0))
-    return F.get(steps, F.aggregate(powers, F.lit(0), advance))
+def _with_step(rows: DataFrame, most_steps: int) -> DataFrame:
+    """Add `_step`, the last that starts at or below the score.
+
+    Spark compiles this binary search together with the join, so no row gets a copy of its steps.
+    """
+    rows, here = rows.withColumn("_step", F.lit(0)), F.col("_step")
+    for power in reversed(range(most_steps.bit_length())):
+        is_reached = F.get("_from", here + 2**power) <= F.col("prediction_proba")
+        rows = rows.withColumn("_step", F.when(is_reached, here + 2**power).otherwise(here))
+    return rows

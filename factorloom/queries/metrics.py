@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from factorloom.operators import approx_metrics, calibration, metrics
 from factorloom.plans.model_folder import ModelFolder
-from factorloom.sources.scratch import materialize, scratch_folder
-from factorloom.sources.tables import MODEL_RUNS, MODEL_SCORES
+from factorloom.sources.scratch import scratch_folder
+from factorloom.sources.tables import MODEL_RUNS, MODEL_SCORES, write_table
 
 
 def fold_auc(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +41,8 @@ def walk_forward_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def calibrated_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each score as a probability that matches the labels of its run's earlier folds."""
-    return calibration.calibrated_scores(materialize(_scores(spark, data_dir)))
+    stored = write_table(_scores(spark, data_dir), scratch_folder(spark, "scores"))
+    return calibration.calibrated_scores(stored)
 
 
 def approx_run_auc(spark: SparkSession, data_dir: str) -> DataFrame:
