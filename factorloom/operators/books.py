@@ -15,6 +15,7 @@ from factorloom.operators.joins import salted_join
 from factorloom.operators.market import WeeklyMarket
 from factorloom.operators.ordering import running_totals
 from factorloom.operators.rolling import series_window, so_far
+from factorloom.operators.spreading import spread, tasks_for
 from factorloom.settings import Account
 
 BOOK = ("run_id",)
@@ -53,7 +54,10 @@ def book_calendar(positions: DataFrame, market: WeeklyMarket) -> DataFrame:
     starts = positions.groupBy("run_id").agg(F.min("entry_date").alias("start"))
     fridays = market.fridays
     weeks = counting(fridays.first_week_from("start"), F.lit(fridays.last_week))
-    numbered = starts.withColumn("week", F.explode(weeks))
+    # The starts are few enough to end up in one task, but each turns into hundreds of rows. By run
+    # alone, Spark could take this shuffle for the one before it and leave it out.
+    dealt = spread(starts, ["run_id", "start"], starts.count() * len(fridays.days))
+    numbered = dealt.withColumn("week", F.explode(weeks))
     return numbered.select("run_id", fridays.date_of("week").alias("trade_date"))
 
 
@@ -123,8 +127,10 @@ def _weekly_values(positions: DataFrame, market: WeeklyMarket, by: Sequence[str]
         {"first_week": fridays.first_week_from("entry_date"), "last_week": sold_in - 1}
     )
     price = F.coalesce(at_week(F.col("prices"), F.col("week")), "entry_price")
+    n_values = held.selectExpr("sum(greatest(last_week - first_week + 1, 0))").first()[0] or 0
+    n_tasks = tasks_for(positions.sparkSession, n_values)
     return (
-        salted_join(held, market.series(), "ticker")
+        salted_join(held, market.series(), "ticker", min_tasks=n_tasks)
         .withColumn("week", F.explode(counting(F.col("first_week"), F.col("last_week"))))
         .select(
             *by,

@@ -27,7 +27,7 @@ def lookup_join(
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, key: str, rows_per_salt: int = 500
+    rows: DataFrame, lookup: DataFrame, key: str, rows_per_salt: int = 500, min_tasks: int = 1
 ) -> DataFrame:
     """Left-join a lookup with one row per key, ahead of work that is costly for every row.
 
@@ -42,7 +42,7 @@ def salted_join(
         .orderBy(F.desc("_n_salts"), key)
         .limit(_MAX_SALTED_KEYS)
     )
-    n_tasks = task_count(rows.sparkSession)
+    n_tasks = max(task_count(rows.sparkSession), min_tasks)
     n_salts = F.least(F.coalesce("_n_salts", F.lit(1)), F.lit(8 * n_tasks))
     dealt = (
         rows.join(F.broadcast(frequent), key, "left")
