@@ -9,6 +9,7 @@ from factorloom.operators import labels, ranks
 from factorloom.operators.bars import current_bars
 from factorloom.operators.factors import is_liquid, usable_bars
 from factorloom.operators.reports import with_dated_report, with_known_report
+from factorloom.operators.spreading import spread_repeats
 from factorloom.plans.factor_table import Feeds
 from factorloom.settings import LabelRule
 from factorloom.sources.scratch import materialize
@@ -82,7 +83,7 @@ def class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_factors(spark, data_dir).dropDuplicates(list(PANEL_KEY))
+    return spread_repeats(load_factors(spark, data_dir), ["ticker"]).dropDuplicates(list(PANEL_KEY))
 
 
 def _rank_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
