@@ -86,4 +86,7 @@ def factor_changes(old: DataFrame, new: DataFrame) -> DataFrame:
 
 def _names_where(names: Iterable[str], holds: Callable[[str], Column]) -> Column:
     """An array of the names for which the condition holds, in byte order."""
-    return F.array_compact(F.array(*[F.when(holds(name), name) for name in sorted(names)]))
+    # Spark compiles this, whereas array_compact would have it interpret every condition.
+    nothing = F.array().cast("array<string>")
+    found = [F.when(holds(name), F.lit([name])).otherwise(nothing) for name in sorted(names)]
+    return F.concat(nothing, *found)
