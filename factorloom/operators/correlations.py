@@ -4,17 +4,21 @@ import json
 from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from factorloom.columns import PANEL_KEY
 from factorloom.errors import SchemaError
 from factorloom.functions.numbers import finite
-from factorloom.operators.joins import lookup_join
 from factorloom.operators.ordering import running_totals
-from factorloom.session import task_count
+from factorloom.operators.spreading import spread, spread_repeats, tasks_for
 from factorloom.sources.scratch import materialize
 
+# Blocks are hashed to tasks, which evens out only if there are many of them.
+_BLOCKS_PER_TASK = 32
+
 
 def feature_correlations(panel: DataFrame, features: Sequence[str]) -> DataFrame:
     """For every pair of features, the correlation of their values and of their percentiles.
@@ -49,23 +53,46 @@ def feature_correlations(panel: DataFrame, features: Sequence[str]) -> DataFrame
 
 
 def _with_percentiles(panel: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Each distinct row's `values` and their `percentiles`, as arrays with null for a gap."""
-    rows = materialize(panel.select(*PANEL_KEY, *features).dropDuplicates(list(PANEL_KEY)))
+    """Each distinct row's `values` and their `percentiles`, as arrays with null for a gap.
+
+    The rows stay whole, in blocks of tickers. Only a block's distinct values travel to be ranked,
+    so even a value that fills a whole column adds just one row per block.
+    """
+    n_rows = panel.count()
+    n_blocks = _BLOCKS_PER_TASK * tasks_for(panel.sparkSession, n_rows)
+    block = F.pmod(F.xxhash64("ticker"), F.lit(n_blocks)).alias("block")
+    values = F.array(*map(finite, features)).cast("array<double>").alias("values")
+    distinct = spread_repeats(panel, ["ticker"]).dropDuplicates(list(PANEL_KEY))
+    rows = spread(materialize(distinct.select(block, values)), ["block"], n_rows)
+
     cell = ["place", "value"]
-    cells = rows.select(*PANEL_KEY, F.posexplode(F.array(*map(finite, features))).alias(*cell))
-    cells = cells.where(F.col("value").isNotNull())
-    ties = cells.groupBy(*cell).agg(F.count("*").alias("n"))
-    percentile = (F.col("n_before") + (F.col("n") + 1) / 2) / F.col("n_total")
-    ranked = running_totals(ties, ["place"], ["value"], ["n"]).withColumn("percentile", percentile)
-    placed = lookup_join(cells, ranked.select(*cell, "percentile"), cell)
-
-    def per_feature(name: str) -> Column:
-        entries = [F.expr(f"max(if(place = {n}, {name}, null))") for n in range(len(features))]
-        return F.array(*entries).alias(f"{name}s")
-
-    # Forming the pairs costs far more than the size of the rows suggests.
-    regrouped = placed.repartition(task_count(panel.sparkSession), *PANEL_KEY).groupBy(*PANEL_KEY)
-    return regrouped.agg(per_feature("value"), per_feature("percentile"))
+    cells = rows.select("block", F.posexplode("values").alias(*cell)).dropna()
+    held = cells.groupBy("block", *cell).agg(F.count("*").alias("n"))
+    totals = running_totals(held, ["place"], ["value", "block"], ["n"])
+    tie = Window.partitionBy("_tie", *cell)
+    percentile = (F.min("n_before").over(tie) + (F.sum("n").over(tie) + 1) / 2) / F.col("n_total")
+    # A window by a double would be shuffled anew, as Spark first normalizes its zeros.
+    ties = spread(totals.withColumn("_tie", F.xxhash64(*cell)), ["_tie"], n_rows)
+    ranked = ties.select(F.col("block").alias("owner"), *cell, percentile.alias("percentile"))
+
+    both = rows.groupBy("block").cogroup(spread(ranked, ["owner"], n_rows).groupBy("owner"))
+    return both.applyInArrow(_look_up, "values array<double>, percentiles array<double>")
+
+
+def _look_up(block: pa.Table, ranked: pa.Table) -> pa.Table:
+    """Give a block's rows the percentiles of its distinct values."""
+    rows = block["values"].combine_chunks()
+    cells = rows.flatten().to_numpy(zero_copy_only=False).reshape(len(rows), -1)
+    places, values, shares = (ranked[name].to_numpy() for name in ("place", "value", "percentile"))
+    found = np.empty_like(cells)
+    for place, column in enumerate(cells.T):
+        own = np.flatnonzero(places == place)
+        own = own[values[own].argsort()]
+        # A gap sorts after every value.
+        found[:, place] = np.r_[shares[own], np.nan][np.searchsorted(values[own], column)]
+    percentiles = pa.array(found.ravel(), from_pandas=True)
+    offsets = np.arange(len(rows) + 1, dtype=np.int32) * cells.shape[1]
+    return pa.table({"values": rows, "percentiles": pa.ListArray.from_arrays(offsets, percentiles)})
 
 
 def _correlation(x: str, y: str) -> Column:
