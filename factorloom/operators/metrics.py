@@ -13,6 +13,7 @@ from factorloom.columns import SCORE_KEY
 from factorloom.functions.numbers import finite, share
 from factorloom.operators.joins import lookup_join
 from factorloom.operators.ordering import number_all_rows, running_totals
+from factorloom.operators.spreading import spread_repeats
 from factorloom.sources.scratch import materialize
 
 # A score above this predicts the positive class.
@@ -25,7 +26,8 @@ RANKING_DECIMALS = 10
 
 def usable_scores(scores: DataFrame) -> DataFrame:
     """The rows with a finite score, each once."""
-    return scores.where(finite("prediction_proba").isNotNull()).dropDuplicates(list(SCORE_KEY))
+    usable = scores.where(finite("prediction_proba").isNotNull())
+    return spread_repeats(usable, SCORE_KEY).dropDuplicates(list(SCORE_KEY))
 
 
 def class_counts() -> list[Column]:
