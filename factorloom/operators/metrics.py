@@ -13,7 +13,7 @@ from factorloom.columns import SCORE_KEY
 from factorloom.functions.numbers import finite, share
 from factorloom.operators.joins import lookup_join
 from factorloom.operators.ordering import number_all_rows, running_totals
-from factorloom.operators.spreading import spread_repeats
+from factorloom.operators.spreading import spread, spread_repeats
 from factorloom.sources.scratch import materialize
 
 # A score above this predicts the positive class.
@@ -119,13 +119,20 @@ def best_threshold(scores: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def earlier_counts(counts: DataFrame) -> DataFrame:
-    """For each run and fold, the score counts of the run's earlier folds. Reads `counts` twice."""
-    folds = counts.select("run_id", F.col("fold").alias("later_fold")).distinct()
+    """For each run and fold, the score counts of the run's earlier folds, from stored `counts`.
+
+    A count is repeated for the later folds only in the task that sums it.
+    """
+    folds = counts.groupBy("run_id").agg(F.collect_set("fold").alias("folds"))
+    # Grouping by a double would be shuffled anew, as Spark first normalizes its zeros.
+    tied = lookup_join(counts, folds, ["run_id"]).withColumn("_tie", F.hash("run_id", "threshold"))
     return (
-        lookup_join(counts, folds, ["run_id"])
+        spread(tied, ["_tie"], counts.count())
+        .withColumn("later_fold", F.explode("folds"))
         .where(F.col("fold") < F.col("later_fold"))
-        .groupBy("run_id", F.col("later_fold").alias("fold"), "threshold")
+        .groupBy("_tie", "run_id", F.col("later_fold").alias("fold"), "threshold")
         .agg(F.sum("positives").alias("positives"), F.sum("negatives").alias("negatives"))
+        .drop("_tie")
     )
 
 
