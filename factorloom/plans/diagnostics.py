@@ -53,7 +53,8 @@ def plan_embargoed_folds(
     """Every example's role in each fold under an embargo. Writes sizes and dates as `folds`."""
     factors = read_factors(spark, factors_path)
     examples = folds.shift_labels(factors, gap_days=gap_days).drop("target")
-    folded = folds.walk_forward_folds(folds.with_horizon_end(examples, factors, horizon), n_folds)
+    examples = folds.with_horizon_end(examples, factors, horizon)
+    folded = folds.walk_forward_folds(examples, n_folds, factors.count())
     roles = folds.fold_roles(folded, n_folds)
     write_csv(folds.role_summary(roles).orderBy("fold"), f"{output_dir}/folds")
     return roles.select("fold", *PANEL_KEY, "label_date", "horizon_end", "role")

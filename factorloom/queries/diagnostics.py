@@ -63,7 +63,7 @@ def fold_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     factors = tables.load_factors(spark, data_dir)
     features = feature_columns(factors.columns)
     examples = shift_labels(factors, features).drop("label_date", "target")
-    return feature_drift(walk_forward_folds(examples), features)
+    return feature_drift(walk_forward_folds(examples, n_rows=factors.count()), features)
 
 
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
