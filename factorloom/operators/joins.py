@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from factorloom.operators.spreading import tasks_for
 from factorloom.session import task_count
 
 # Any key beyond this many of the most frequent holds under 1/10,000 of the rows.
@@ -26,6 +27,21 @@ def lookup_join(
     return rows.join(lookup.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
+def spread_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Join a lookup of any size, with one row per key. Null keys match each other.
+
+    Each task holds a bounded share of the lookup in a hash table, and the rows stream past it
+    unsorted. A key's rows share a task, so see `lookup_join` if one key can have most of them.
+    `lookup` is counted first, so it should be stored.
+    """
+    n_tasks = tasks_for(rows.sparkSession, lookup.count())
+    # Unlike null itself, a struct with a null field equals its like.
+    key = F.struct(*on)
+    keyed = lookup.withColumn("_key", key).drop(*on).repartition(n_tasks, "_key")
+    dealt = rows.repartition(n_tasks, key)
+    return dealt.join(keyed.hint("shuffle_hash"), key == F.col("_key")).drop("_key")
+
+
 def salted_join(
     rows: DataFrame, lookup: DataFrame, key: str, rows_per_salt: int = 500, min_tasks: int = 1
 ) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from factorloom.columns import PANEL_KEY, SCORE_KEY
 from factorloom.functions.numbers import finite
-from factorloom.operators.joins import lookup_join
+from factorloom.operators.joins import lookup_join, spread_join
 from factorloom.operators.market import WeeklyMarket
 from factorloom.operators.ordering import top_rows
 from factorloom.settings import DEFAULT_THRESHOLD, Account
@@ -62,12 +62,15 @@ def exclude_traded(signals: DataFrame, holdings: DataFrame) -> DataFrame:
 def buy_orders(
     signals: DataFrame, market: WeeklyMarket, regime: DataFrame, account: Account = Account()
 ) -> DataFrame:
-    """The signals on bullish trading dates that have a price, in whole shares and with the fee."""
+    """The signals on bullish trading dates that have a price, in whole shares and with the fee.
+
+    The market and the regime are read twice, so store them first.
+    """
     open_dates = regime.where("is_bullish").select("run_id", "trade_date", "week_no")
-    allowed = lookup_join(signals, open_dates, ["run_id", "trade_date"])
+    allowed = spread_join(signals, open_dates, ["run_id", "trade_date"])
     prices = market.prices.withColumnRenamed("close_price", "price")
     return (
-        lookup_join(allowed, prices, PANEL_KEY)
+        spread_join(allowed, prices, PANEL_KEY)
         .withColumn("shares", F.floor(F.try_divide(F.lit(account.allocation), "price")))
         .where(F.col("shares") > 0)
         .withColumn("cost", F.col("shares") * F.col("price") * (1 + account.fee))

@@ -64,9 +64,9 @@ def untraded_signals(spark: SparkSession, data_dir: str) -> DataFrame:
 def buy_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The priced and sized Friday orders that pass the threshold and the market filter."""
     scores = market.weekly_sample(MODEL_SCORES.load(spark, data_dir))
-    weekly = WeeklyMarket.of(market.weekly_sample(PRICES.load(spark, data_dir)))
+    weekly = WeeklyMarket.of(market.weekly_sample(PRICES.load(spark, data_dir)), store=True)
     index = index_closes(INDEX_BARS.load(spark, data_dir))
-    dates = regime.run_market_regime(market.trading_calendar(scores, weekly), index)
+    dates = materialize(regime.run_market_regime(market.trading_calendar(scores, weekly), index))
     chosen = signals.distinct_signals(scores, _thresholds(spark, data_dir))
     return signals.buy_orders(chosen, weekly, dates).drop("week_no")
 

@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from factorloom.operators import reports
-from factorloom.operators.joins import asof_join, lookup_join, salted_join
+from factorloom.operators.joins import asof_join, lookup_join, salted_join, spread_join
 from factorloom.sources.tables import RATIO_REPORTS
 from tests.support import assert_same_rows, column, frame, report, tuples
 
@@ -104,6 +104,14 @@ def test_null_keys_find_each_other_in_a_lookup(spark):
     assert tuples(lookup_join(rows, lookup, ["key"], "left")) == [(1, None), (None, "none")]
 
 
+def test_a_spread_join_keeps_repeated_rows_and_matches_null_keys(spark):
+    keys = [(1, "A"), (1, None), (None, "A"), (None, None), (0, "")]
+    known = [(*key, n) for n, key in enumerate(keys)]
+    rows = frame(spark, "run_id int, ticker string", [*keys, *keys, (2, "A")])
+    lookup = frame(spark, "run_id bigint, ticker string, value int", [*known, (1, "B", 9)])
+    assert_same_rows(spread_join(rows, lookup, ["run_id", "ticker"]).collect(), known * 2)
+
+
 def test_a_salted_join_equals_a_plain_one_and_spreads_the_hot_key(spark, as_if_large):
     rows = skewed(spark, 20_000)
     lookup = spark.range(50).selectExpr("id as key", "id * 2 as value")
